@@ -14,19 +14,15 @@ from pyspark.sql import functions as F
 
 from tastemesh.factorization import kernels
 from tastemesh.factorization.model import AlsParams, FactorModel
-from tastemesh.operators import joins
+from tastemesh.operators.alternating import AlternatingLayout
 from tastemesh.operators.joins import count_by, skew_join
-from tastemesh.operators.profiling import matrix_shape
-from tastemesh.operators.ratings import KINDS, PAIR
-from tastemesh.session import shuffle_partitions
+from tastemesh.operators.ratings import OTHER_ID, PAIR
 from tastemesh.sources.scratch import materialize
 
 # A user or item with more ratings has them summed where they lie, not gathered in one task.
 MAX_GATHERED_RATINGS = 2_000_000
 
-_OTHER_ID = {"user": "item_id", "item": "user_id"}
 _SOLVED = "id bigint, n_ratings bigint, factors array<double>"
-_MIN_RATINGS_PER_TASK = 50_000
 _ITERATIONS_PER_TABLE = 3
 
 
@@ -36,7 +32,7 @@ def solve(ratings: DataFrame, kind: str, fixed: DataFrame, params: AlsParams) ->
     Ratings whose other side has no vector are left out, also from `n_ratings`.
     """
     key = f"{kind}_id"
-    points = _points(skew_join(ratings, fixed, _OTHER_ID[kind]), key)
+    points = _points(skew_join(ratings, fixed, OTHER_ID[kind]), key)
     heavy = count_by(ratings, key, "n").where(f"n > {MAX_GATHERED_RATINGS}").select(key).toDF("id")
     if heavy.isEmpty():
         solved = _solve_sorted(_gathered(points), params)
@@ -49,32 +45,12 @@ def solve(ratings: DataFrame, kind: str, fixed: DataFrame, params: AlsParams) ->
     return materialize(solved.withColumnRenamed("id", key), f"{kind}_factors")
 
 
-class AlternatingSolver:
-    """Runs whole iterations over one set of ratings. Use it as a context manager.
-
-    If both factor tables are counted small enough to broadcast, the ratings are cached sorted by
-    user and by item, and a half step needs no shuffle. Otherwise each half step is a `solve`.
-    """
+class AlternatingSolver(AlternatingLayout):
+    """Runs whole iterations over one set of ratings. Use it as a context manager."""
 
     def __init__(self, ratings: DataFrame, params: AlsParams) -> None:
-        self.ratings = ratings.select(*PAIR, "rating")
+        super().__init__(ratings.select(*PAIR, "rating"), bytes_per_id=8 * params.rank + 48)
         self.params = params
-        self._sorted_by: dict[str, DataFrame] = {}
-
-    def __enter__(self) -> AlternatingSolver:
-        shape = matrix_shape(self.ratings).first()
-        vector_bytes = 8 * self.params.rank + 48
-        if max(shape.n_users, shape.n_items) * vector_bytes <= joins.MAX_BROADCAST_BYTES:
-            useful_tasks = shape.n_pairs // _MIN_RATINGS_PER_TASK + 1
-            width = min(useful_tasks, shuffle_partitions(self.ratings.sparkSession))
-            for kind in KINDS:
-                spread = self.ratings.repartition(width, f"{kind}_id")
-                self._sorted_by[kind] = spread.sortWithinPartitions(f"{kind}_id").persist()
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        while self._sorted_by:
-            self._sorted_by.popitem()[1].unpersist()
 
     def iterate(self, users: DataFrame, iterations: int) -> FactorModel:
         """From one vector for each user, solve all items and then all users, `iterations` times."""
@@ -86,15 +62,14 @@ class AlternatingSolver:
         return FactorModel(self._written(self._half_step("user", items)), items, self.params)
 
     def _half_step(self, kind: str, fixed: DataFrame) -> DataFrame:
-        if not self._sorted_by:
+        if not self.is_presorted:
             return solve(self.ratings, kind, fixed, self.params)
         key = f"{kind}_id"
-        joined = self._sorted_by[kind].join(F.broadcast(fixed), _OTHER_ID[kind])
-        points = _points(joined.sortWithinPartitions(key), key)
+        points = _points(self.joined(kind, fixed).sortWithinPartitions(key), key)
         return _solve_sorted(points, self.params).withColumnRenamed("id", key)
 
     def _written(self, factors: DataFrame) -> DataFrame:
-        return materialize(factors, "factors") if self._sorted_by else factors
+        return materialize(factors, "factors") if self.is_presorted else factors
 
 
 def _points(joined: DataFrame, key: str) -> DataFrame:

@@ -14,53 +14,70 @@ from tastemesh.factorization import solver
 from tastemesh.factorization.model import DEFAULT_PARAMS, AlsParams, FactorModel
 from tastemesh.factorization.solver import AlternatingSolver, solve
 from tastemesh.operators.joins import count_by, skew_join
-from tastemesh.operators.ordering import with_position
-from tastemesh.operators.ratings import KINDS, Holdout, by_kind, of_kind
+from tastemesh.operators.ordering import with_small_number
+from tastemesh.operators.ratings import KINDS, Holdout
 from tastemesh.session import run_together
 from tastemesh.sources.location import Location
-from tastemesh.sources.scratch import checkpoint_root, materialize
+from tastemesh.sources.scratch import materialize, materialize_measuring
 from tastemesh.stores.models import ModelStore
 
 # Factor f of a user starts at (1 + (m * f * f + f) mod 97) / 97, where m is the id mod 97.
 START_MODULUS = 97
 
-_MAX_MLLIB_IDS = 2**31 - 1
 _MIN_RATINGS_PER_BLOCK = 75_000
 _MAX_RATINGS_PER_BLOCK = 20_000_000
 
 
+class _Numbering:
+    """The users or the items of some ratings, each with a number that MLlib can take as its id."""
+
+    def __init__(self, ratings: DataFrame, kind: str) -> None:
+        self.kind, self.key = kind, f"{kind}_id"
+        self.table, (self.highest, self.most_ratings, self.n_ratings) = materialize_measuring(
+            with_small_number(count_by(ratings, self.key, "n_ratings"), self.key, kind),
+            f"{kind}_numbers",
+            f"max({kind})",
+            "max(n_ratings)",
+            "sum(n_ratings)",
+        )
+
+    def suits_mllib(self) -> bool:
+        return self.highest < 2**31 and 0 < self.most_ratings <= solver.MAX_GATHERED_RATINGS
+
+    def apply(self, ratings: DataFrame) -> DataFrame:
+        return skew_join(ratings, self.table.drop("n_ratings"), self.key).drop(self.key)
+
+    def restore(self, fitted: DataFrame) -> DataFrame:
+        vectors = fitted.selectExpr(f"id AS {self.kind}", "features::array<double> AS factors")
+        return materialize(self.table.join(vectors, self.kind).drop(self.kind), "factors")
+
+
 class Trainer:
     """Prepares a set of ratings once, so that models with different settings can be fitted to it.
 
-    MLlib does the fitting, on ids numbered to fit its 32 bits. It keeps all ratings of an id in one
-    block, so ratings with a very large user or item, or too many ids, go to `AlternatingSolver`.
+    MLlib does the fitting, on ids renumbered to fit its 32 bits. It keeps all ratings of an id in
+    one block, so ratings with a very large user or item, or too many ids, go to `AlternatingSolver`.
     """
 
     def __init__(self, ratings: DataFrame) -> None:
+        self.spark = ratings.sparkSession
         self.ratings = ratings
-        counts = by_kind(*(count_by(ratings, f"{kind}_id", "n_ratings") for kind in KINDS))
-        self._index = with_position(counts, ["kind", "id"])
-        n_ids, most, twice_total = self._index.selectExpr(
-            "count(*)", "max(n_ratings)", "sum(n_ratings)"
-        ).first()
+        self._users, self._items = run_together(
+            self.spark, (partial(_Numbering, ratings, kind) for kind in KINDS)
+        )
         self._numbered = None
-        if 0 < n_ids <= _MAX_MLLIB_IDS and most <= solver.MAX_GATHERED_RATINGS:
-            self._n_ratings = twice_total // 2
-            for kind in KINDS:
-                numbers = of_kind(self._index, kind).selectExpr(f"{kind}_id", f"position AS {kind}")
-                ratings = skew_join(ratings, numbers, f"{kind}_id")
-            self._numbered = materialize(ratings.select(*KINDS, "rating"), "numbered_ratings")
+        if self._users.suits_mllib() and self._items.suits_mllib():
+            self._numbered = materialize(self._items.apply(self._users.apply(ratings)), "numbered")
 
     def fit(self, params: AlsParams = DEFAULT_PARAMS) -> FactorModel:
-        """Fit one model to the ratings."""
+        """Fit one model. MLlib cuts its lineage in the session's checkpoint folder."""
         if self._numbered is None:
             with AlternatingSolver(self.ratings, params) as steps:
                 return steps.iterate(starting_users(self.ratings, params.rank), params.iterations)
-        spark = self.ratings.sparkSession
-        checkpoint_root(spark)
+        n_ratings = self._users.n_ratings
         blocks = max(
-            min(spark.sparkContext.defaultParallelism, self._n_ratings // _MIN_RATINGS_PER_BLOCK),
-            math.ceil(self._n_ratings / _MAX_RATINGS_PER_BLOCK),
+            min(self.spark.sparkContext.defaultParallelism, n_ratings // _MIN_RATINGS_PER_BLOCK),
+            math.ceil(n_ratings / _MAX_RATINGS_PER_BLOCK),
         )
         fitted = ALS(
             rank=params.rank,
@@ -70,15 +87,15 @@ class Trainer:
             numUserBlocks=blocks,
             numItemBlocks=blocks,
         ).fit(self._numbered)
-        tables = {"user": fitted.userFactors, "item": fitted.itemFactors}
-        users, items = run_together(spark, (partial(self._restore_ids, *t) for t in tables.items()))
+        users, items = run_together(
+            self.spark,
+            [
+                partial(self._users.restore, fitted.userFactors),
+                partial(self._items.restore, fitted.itemFactors),
+            ],
+        )
         return FactorModel(users, items, params)
 
-    def _restore_ids(self, kind: str, fitted: DataFrame) -> DataFrame:
-        vectors = fitted.selectExpr("id AS position", "cast(features AS array<double>) AS factors")
-        named = of_kind(self._index, kind).join(vectors, "position").drop("position")
-        return materialize(named, f"{kind}_factors")
-
 
 def fit(ratings: DataFrame, params: AlsParams = DEFAULT_PARAMS) -> FactorModel:
     """Train a model on explicit ratings, without bias terms."""

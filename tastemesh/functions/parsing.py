@@ -1,7 +1,7 @@
 """Strict conversion of text fields.
 
 A bare cast accepts more than the file formats allow (`4.5f`, `0x1p2`, `NaN`, control characters),
-so each field has to match its pattern first.
+so each field has to match its pattern first. Spaces and tabs around a field are allowed.
 """
 
 from __future__ import annotations
@@ -20,11 +20,6 @@ def split_fields(line: str, n_fields: int) -> Column:
     return F.expr(f"split({line}, ',', {n_fields + 1})")
 
 
-def trimmed_field(fields: str, index: int) -> Column:
-    """One of the split fields without surrounding spaces and tabs; null if the line is short."""
-    return F.expr(f"btrim(get({fields}, {index}), ' \\t')")
-
-
 def parse_id(field: str) -> Column:
     """ASCII digits with an optional sign, as a bigint; null for anything else or on overflow."""
     return F.expr(f"if({_matches(field, ID_PATTERN)}, try_cast({field} AS bigint), NULL)")
@@ -41,4 +36,4 @@ def holds_no_value(field: str) -> Column:
 
 
 def _matches(field: str, pattern: str) -> str:
-    return f"{field} RLIKE r'\\A{pattern}\\z'"
+    return f"{field} RLIKE r'\\A[ \\t]*+{pattern}[ \\t]*+\\z'"

@@ -57,8 +57,8 @@ def _load(
     shape: Callable[[DataFrame], DataFrame],
 ) -> JobReport:
     with job_run(spark, output, {name: source}, stop_on) as run:
-        return run.step(
-            name,
-            write=lambda folder: shape(run.records[name].accepted).write.parquet(folder.path),
-            measure=lambda folder: {"n_rows": spark.read.parquet(folder.path).count()},
-        )
+
+        def work(_: Location) -> dict[str, int]:
+            return {"n_rows": run.table(name, lambda: shape(run.records[name].accepted)).count()}
+
+        return run.step(name, work)

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.numeric import FIVE_STARS, RatingScale
-from tastemesh.operators.joins import broadcast_if_small, skew_join
+from tastemesh.operators.alternating import AlternatingLayout
+from tastemesh.operators.joins import skew_join
 from tastemesh.operators.ratings import KINDS, PAIR, overall_mean, with_mean
 from tastemesh.sources.scratch import materialize
 
 _BIAS_ROW_BYTES = 32
-_SWEEPS_PER_TABLE = 2
+_SWEEPS_PER_TABLE = 3
 # Two predictors whose squared correlation is this close to 1 carry the same information.
 _COLLINEAR = 1e-12
 
@@ -47,30 +48,24 @@ def predict_with_biases(
     """
     if sweeps < 1:
         raise ValueError(f"sweeps must be at least 1, got {sweeps}")
-    totals = train.select(
-        F.coalesce(F.avg("rating"), F.lit(scale.default)).alias("mean"),
-        *(F.approx_count_distinct(f"{kind}_id").alias(kind) for kind in KINDS),
-    ).first()
-    residuals = train.select(*PAIR, (F.col("rating") - totals["mean"]).alias("residual"))
-
-    def with_bias(rows: DataFrame, kind: str, biases: DataFrame | None) -> DataFrame:
-        if biases is None:
-            return rows.withColumn(f"{kind}_bias", F.lit(0.0))
-        lookup = broadcast_if_small(biases, totals[kind], _BIAS_ROW_BYTES)
-        return skew_join(rows, lookup, f"{kind}_id", "left")
-
-    def fit(kind: str, other: str, other_biases: DataFrame | None) -> DataFrame:
-        bias = F.expr(f"avg(residual - {other}_bias) / {1 + regularization}D AS {kind}_bias")
-        return with_bias(residuals, other, other_biases).groupBy(f"{kind}_id").agg(bias)
-
-    users = None
-    for sweep in range(1, sweeps):
-        users = fit("user", "item", fit("item", "user", users))
-        if sweep % _SWEEPS_PER_TABLE == 0:
-            users = materialize(users, "user_biases")
-    items = materialize(fit("item", "user", users), "item_biases")
-    biased = with_bias(with_bias(pairs, "item", items), "user", fit("user", "item", items))
-    total = F.expr("coalesce(user_bias, 0) + coalesce(item_bias, 0)") + totals["mean"]
+    mean = overall_mean(train, scale.default)
+    residuals = train.select(*PAIR, (F.col("rating") - mean).alias("residual"))
+
+    def fit(kind: str, rows: DataFrame) -> DataFrame:
+        bias = F.expr(f"avg(residual - bias) / {1 + regularization}D AS bias")
+        return rows.groupBy(f"{kind}_id").agg(bias)
+
+    with AlternatingLayout(residuals, _BIAS_ROW_BYTES) as layout:
+        items = fit("item", residuals.withColumn("bias", F.lit(0.0)))
+        for sweep in range(1, sweeps):
+            if sweep % _SWEEPS_PER_TABLE == 0:
+                items = materialize(items, "item_biases")
+            items = fit("item", layout.joined("item", fit("user", layout.joined("user", items))))
+        items = materialize(items, "item_biases")
+        users = materialize(fit("user", layout.joined("user", items)), "user_biases")
+    biased = skew_join(pairs, users.toDF("user_id", "user_bias"), "user_id", "left")
+    biased = skew_join(biased, items.toDF("item_id", "item_bias"), "item_id", "left")
+    total = F.expr("coalesce(user_bias, 0) + coalesce(item_bias, 0)") + mean
     return biased.select(*PAIR, scale.clamp(total).alias("prediction"))
 
 

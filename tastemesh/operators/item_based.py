@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemesh.functions.dates import utc_month
 from tastemesh.functions.numeric import FIVE_STARS, RatingScale
-from tastemesh.operators.joins import intersect_lists, skew_join
+from tastemesh.operators.joins import count_by, intersect_lists, skew_join, walk_list
 from tastemesh.operators.ordering import top_k
 from tastemesh.operators.overlaps import ITEMS, NEAREST
 from tastemesh.operators.ratings import PAIR, with_mean
 from tastemesh.operators.recommending import best_unrated
 from tastemesh.sources.scratch import materialize
 
+# While no item has more similarities than this, every pair simply goes through its item's.
+MAX_WALKED_SIMILARITIES = 256
+
 
 @dataclass(frozen=True)
 class ItemBasedPredictor:
@@ -36,7 +40,10 @@ class ItemBasedPredictor:
         """
         rated = self.train.withColumnRenamed("item_id", "neighbor_id")
         links = ITEMS.both_ways(self.similarities)
-        found = intersect_lists(pairs, rated, links, ("user_id", "item_id"), "neighbor_id")
+        if self._has_long_lists:
+            found = intersect_lists(pairs, links, rated, ("item_id", "user_id"), "neighbor_id")
+        else:
+            found = walk_list(pairs, links, rated, ("item_id", "user_id"), "neighbor_id")
         return found if k is None else top_k(found, PAIR, NEAREST, k).drop("rank")
 
     def predict(self, pairs: DataFrame, k: int | None = None) -> DataFrame:
@@ -85,6 +92,11 @@ class ItemBasedPredictor:
             *PAIR, "month", "rating", "prediction", "estimate IS NULL AS is_fallback"
         )
 
+    @cached_property
+    def _has_long_lists(self) -> bool:
+        sizes = count_by(ITEMS.both_ways(self.similarities), "item_id", "n")
+        return not sizes.where(f"n > {MAX_WALKED_SIMILARITIES}").isEmpty()
+
     def _estimate(self) -> Column:
         """Aggregate: the clamped weighted mean of a pair's neighbours; null without any weight."""
         return self.scale.clamp(F.expr("try_divide(sum(similarity * rating), sum(abs(similarity)))"))

@@ -17,7 +17,7 @@ from tastemesh.operators import overlaps
 from tastemesh.operators.joins import count_by, intersect_lists, skew_join, tiled_join
 from tastemesh.operators.ordering import top_k
 from tastemesh.operators.overlaps import ITEMS, Axis
-from tastemesh.sources.scratch import materialize
+from tastemesh.sources.scratch import materialize, materialize_measuring
 
 DEFAULT_THRESHOLD = 0.5
 
@@ -57,14 +57,17 @@ def similar_pairs(
     need_as_larger = f"greatest({min_common}, ceil({loose}D * size))"
     need_as_smaller = f"greatest({min_common}, ceil({2 * loose / (1 + loose)}D * size))"
     ranked = _with_remaining(skew_join(skew_join(members, shared, "element"), sets, "owner"))
-    prefixes = materialize(ranked.where(f"remaining >= {need_as_larger}"), "prefixes")
+    prefixes, (max_degree,) = materialize_measuring(
+        ranked.where(f"remaining >= {need_as_larger}"), "prefixes", "max(degree)"
+    )
 
     matches = tiled_join(
         prefixes.where(f"remaining >= {need_as_smaller}"),
         prefixes,
-        ["element"],
+        "element",
         "owner",
         may_reach(threshold) & F.expr("l.wanted OR r.wanted"),
+        max_group=max_degree,
     )
     # Common elements that the prefixes did not match can only follow the last one that they did.
     candidates = (
@@ -147,12 +150,11 @@ def nearest_items(interactions: DataFrame, k: int = 10) -> DataFrame:
     rater in common a smaller set is always more similar, so just the `k + 1` smallest items of each
     anchor can make a list, and only they are offered to the others.
     """
-    members = ITEMS.members(interactions)
-    anchored = overlaps.anchor(members)
-    overlapping = overlaps.shared_elements(anchored).selectExpr(
+    anchored = overlaps.AnchoredSets(ITEMS.members(interactions))
+    overlapping = anchored.shared_elements().selectExpr(
         *overlaps.PAIR_COLUMNS, "l.size + r.size AS total_size", "1 AS n"
     )
-    sets = anchored.where("element = anchor").select("owner", "anchor", "size")
+    sets = anchored.members.where("element = anchor").select("owner", "anchor", "size")
     smallest = top_k(sets, ["anchor"], ["-size", "owner"], k + 1).selectExpr(
         "anchor", "owner AS other", "size AS other_size"
     )

@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.session import shuffle_partitions
-from tastemesh.sources.scratch import materialize
+from tastemesh.sources.scratch import materialize, materialize_measuring
 
 TILE_ROWS = 2048
-MAX_BROADCAST_BYTES = 64 * 1024**2
 
 
 def skew_join(
@@ -29,11 +28,6 @@ def skew_join(
     return left.withColumns(hidden).join(right.withColumns(hidden), keys, how).withColumns(hidden)
 
 
-def broadcast_if_small(rows: DataFrame, n_rows: int, bytes_per_row: int) -> DataFrame:
-    """Mark `rows` for broadcast if their counted size allows it; leave them to a shuffle if not."""
-    return F.broadcast(rows) if n_rows * bytes_per_row <= MAX_BROADCAST_BYTES else rows
-
-
 def count_by(rows: DataFrame, key: str, name: str) -> DataFrame:
     """The number of rows for each value of `key`, in a column called `name`."""
     return rows.groupBy(key).agg(F.expr(f"count(*) AS {name}"))
@@ -52,24 +46,37 @@ class Tiling:
     """Cuts the crowded keys of a many-to-many match into tiles of about `TILE_ROWS` rows a side.
 
     Every left tile of a key meets every right tile under `tile_keys` of its own, so each pair of
-    rows meets exactly once and no task has to pair a whole large group.
+    rows meets exactly once and no task has to pair a whole large group. A caller who knows that no
+    key has more than `max_group` rows on a side may spare the count that finds the crowded keys.
     """
 
-    def __init__(self, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
-        self.keys = list(keys)
-        self.tile_keys = [*keys, "left_tile", "right_tile"]
-        sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))
-        tiles = sides.groupBy(*keys).agg(
+    def __init__(
+        self, left: DataFrame, right: DataFrame, key: str, max_group: int | None = None
+    ) -> None:
+        self.key = key
+        self.tile_keys = [key]
+        self._crowded = None
+        if max_group is not None and max_group <= TILE_ROWS:
+            return
+        sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
+        tiles = sides.groupBy(key).agg(
             F.expr(f"int(ceil(count_if(is_left) / {TILE_ROWS})) AS left_tiles"),
             F.expr(f"int(ceil(count_if(NOT is_left) / {TILE_ROWS})) AS right_tiles"),
         )
-        self._crowded = materialize(tiles.where("left_tiles > 1 OR right_tiles > 1"), "crowded")
+        crowded, (n_crowded,) = materialize_measuring(
+            tiles.where("left_tiles > 1 OR right_tiles > 1"), "crowded_keys", "count(*)"
+        )
+        if n_crowded:
+            self._crowded = crowded
+            self.tile_keys += ["left_tile", "right_tile"]
 
     def deal(
         self, rows: DataFrame, *, left_by: str | None = None, right_by: str | None = None
     ) -> DataFrame:
-        """Add the tile columns: hashed from the column named for a side, else each of its tiles."""
-        tiled = skew_join(rows, self._crowded, self.keys, "left")
+        """Place rows in tiles: by a hash of the column named for a side, else in each of them."""
+        if self._crowded is None:
+            return rows
+        tiled = skew_join(rows, self._crowded, self.key, "left")
         for side, column in (("left", left_by), ("right", right_by)):
             n_tiles = f"coalesce({side}_tiles, 1)"
             every_tile = f"explode(sequence(0, {n_tiles} - 1))"
@@ -83,16 +90,28 @@ class Tiling:
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], member: str, condition: Column
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    member: str,
+    condition: Column,
+    max_group: int | None = None,
 ) -> DataFrame:
     """A many-to-many join, aliased `l` and `r`, whose crowded keys are tiled by `member`."""
-    tiling = Tiling(left, right, keys)
+    tiling = Tiling(left, right, key, max_group)
     left_tiles = tiling.spread(tiling.deal(left, left_by=member)).alias("l")
     right_tiles = tiling.spread(tiling.deal(right, right_by=member)).alias("r")
-    same_tile = F.expr(" AND ".join(f"l.{key} = r.{key}" for key in tiling.tile_keys))
+    same_tile = F.expr(" AND ".join(f"l.{name} = r.{name}" for name in tiling.tile_keys))
     return left_tiles.join(right_tiles.hint("merge"), same_tile & condition)
 
 
+def walk_list(
+    pairs: DataFrame, walked: DataFrame, probed: DataFrame, keys: tuple[str, str], element: str
+) -> DataFrame:
+    """Expand each pair by the `walked` list of `keys[0]`, keeping what `keys[1]` has in `probed`."""
+    return skew_join(skew_join(pairs, walked, keys[0]), probed, [keys[1], element])
+
+
 def intersect_lists(
     pairs: DataFrame, left: DataFrame, right: DataFrame, keys: tuple[str, str], element: str
 ) -> DataFrame:
@@ -108,10 +127,6 @@ def intersect_lists(
     routed = materialize(
         sized.selectExpr(*pairs.columns, "n_left <= n_right AS walk_left"), "routed_pairs"
     )
-    from_left = skew_join(routed.where("walk_left"), left, left_key)
-    from_right = skew_join(routed.where("NOT walk_left"), right, right_key)
-    return (
-        skew_join(from_left, right, [right_key, element])
-        .unionByName(skew_join(from_right, left, [left_key, element]))
-        .drop("walk_left")
-    )
+    from_left = walk_list(routed.where("walk_left"), left, right, keys, element)
+    from_right = walk_list(routed.where("NOT walk_left"), right, left, keys[::-1], element)
+    return from_left.unionByName(from_right).drop("walk_left")

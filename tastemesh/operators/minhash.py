@@ -107,7 +107,7 @@ def bucket_load(signed: DataFrame, banding: Banding) -> DataFrame:
 def candidates(signed: DataFrame, banding: Banding) -> DataFrame:
     """The distinct, unverified pairs `item_a < item_b` that share a bucket."""
     banded = bands(signed, banding).select("item_id", "bucket_id")
-    matches = tiled_join(banded, banded, ["bucket_id"], "item_id", F.expr("l.item_id < r.item_id"))
+    matches = tiled_join(banded, banded, "bucket_id", "item_id", F.expr("l.item_id < r.item_id"))
     return matches.selectExpr("l.item_id AS item_a", "r.item_id AS item_b").distinct()
 
 
@@ -162,7 +162,7 @@ def _band_then_verify(interactions: DataFrame, banding: Banding, threshold: floa
     signature = min_hashes(banding.family, banding.n_hashes, "element")
     sets = materialize(jaccard.summarize_sets(members, [signature]), "signatures")
     banded = bands(sets, banding).drop("band", "bucket")
-    matches = tiled_join(banded, banded, ["bucket_id"], "owner", jaccard.may_reach(threshold))
+    matches = tiled_join(banded, banded, "bucket_id", "owner", jaccard.may_reach(threshold))
     verified = jaccard.verify(jaccard.candidate_columns(matches).distinct(), members, threshold)
     return ITEMS.name_pair(verified)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tastemesh.operators.joins import count_by, skew_join, tiled_join
-from tastemesh.sources.scratch import materialize
+from tastemesh.sources.scratch import materialize_measuring
 
 PAIR_COLUMNS = (
     "least(l.owner, r.owner) AS owner_a",
@@ -68,36 +68,44 @@ def flag_wanted(sets: DataFrame, involving: DataFrame | None) -> DataFrame:
     return sets.join(flags, "owner", "left").fillna(False, "wanted")
 
 
-def anchor(members: DataFrame, involving: DataFrame | None = None) -> DataFrame:
-    """Write the members with their element's `degree` and their set's `size`, `anchor`, `wanted`.
+class AnchoredSets:
+    """Members written with their element's `degree` and their set's `size`, `anchor` and `wanted`.
 
     A `rating` column is measured from the owner's rating of the anchor, which then counts as 0.
     """
-    values = [name for name in members.columns if name == "rating"]
-    with_degree = skew_join(members, count_by(members, "element", "degree"), "element")
-    sets = with_degree.groupBy("owner").agg(
-        F.expr("count(*) AS size"), F.max(F.struct("degree", "element", *values)).alias("top")
-    )
-    anchored = skew_join(with_degree, flag_wanted(sets, involving), "owner").selectExpr(
-        "owner",
-        "element",
-        "degree",
-        "size",
-        "top.element AS anchor",
-        "wanted",
-        *(f"{name} - top.{name} AS {name}" for name in values),
-    )
-    return materialize(anchored, "anchored")
-
-
-def shared_elements(anchored: DataFrame) -> DataFrame:
-    """Rows `l` and `r` for each element that two sets share, unless it anchors both.
-
-    Each such element appears once for the pair, with the two sets in no particular order.
-    """
-    once = "(r.element = r.anchor OR l.owner < r.owner)"
-    condition = F.expr(f"{once} AND (l.wanted OR r.wanted)")
-    return tiled_join(anchored.where("element != anchor"), anchored, ["element"], "owner", condition)
+
+    def __init__(self, members: DataFrame, involving: DataFrame | None = None) -> None:
+        values = [name for name in members.columns if name == "rating"]
+        with_degree = skew_join(members, count_by(members, "element", "degree"), "element")
+        sets = with_degree.groupBy("owner").agg(
+            F.expr("count(*) AS size"), F.max(F.struct("degree", "element", *values)).alias("top")
+        )
+        anchored = skew_join(with_degree, flag_wanted(sets, involving), "owner").selectExpr(
+            "owner",
+            "element",
+            "degree",
+            "size",
+            "top.element AS anchor",
+            "wanted",
+            *(f"{name} - top.{name} AS {name}" for name in values),
+        )
+        # An element with a higher degree than this anchors every set that holds it.
+        self.members, (self.max_joined_degree,) = materialize_measuring(
+            anchored, "anchored", "max(if(element = anchor, 0, degree))"
+        )
+
+    def shared_elements(self, max_degree: int | None = None) -> DataFrame:
+        """Rows `l` and `r` for each element that two sets share, unless it anchors both.
+
+        Each such element appears once for the pair, with the two sets in no particular order.
+        Elements above `max_degree` are passed over.
+        """
+        limit = self.max_joined_degree if max_degree is None else max_degree
+        joined = self.members.where(f"degree BETWEEN 2 AND {limit}")
+        once = "(r.element = r.anchor OR l.owner < r.owner)"
+        condition = F.expr(f"{once} AND (l.wanted OR r.wanted)")
+        others = joined.where("element != anchor")
+        return tiled_join(others, joined, "element", "owner", condition, max_group=limit)
 
 
 def group_by_pair(rows: DataFrame, *carried: str) -> GroupedData:

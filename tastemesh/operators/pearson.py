@@ -29,15 +29,15 @@ def correlations(
     `max_degree` makes the search approximate: a pair is overlooked if everything it shares has more
     ratings than that. The pairs that are found still carry their exact values.
     """
-    anchored = overlaps.anchor(axis.members(ratings, "rating"), involving)
-    searched = anchored if max_degree is None else anchored.where(f"degree <= {max_degree}")
-    points = overlaps.shared_elements(searched).selectExpr(
+    sets = overlaps.AnchoredSets(axis.members(ratings, "rating"), involving)
+    is_limited = max_degree is not None and max_degree < sets.max_joined_degree
+    points = sets.shared_elements(max_degree if is_limited else None).selectExpr(
         *overlaps.PAIR_COLUMNS,
         "if(l.owner < r.owner, l.rating, r.rating) AS x",
         "if(l.owner < r.owner, r.rating, l.rating) AS y",
     )
-    if max_degree is not None:
-        points = _with_popular_points(points, anchored.where(f"degree > {max_degree}"))
+    if is_limited:
+        points = _with_popular_points(points, sets.members.where(f"degree > {max_degree}"))
     # Ratings are measured from the anchor's, so a shared anchor is one more point at the origin.
     scored = (
         overlaps.group_by_pair(points)
@@ -70,8 +70,6 @@ def correlate_listed_users(ratings: DataFrame, user_pairs: DataFrame) -> DataFra
 
 def _with_popular_points(points: DataFrame, popular: DataFrame) -> DataFrame:
     """Add, for the pairs already found, their points on the elements that were not searched."""
-    if popular.where("element != anchor").isEmpty():
-        return points
     points = materialize(points, "points")
     found = materialize(points.drop("x", "y").distinct(), "found_pairs")
     first = popular.selectExpr("owner AS owner_a", "element", "anchor", "rating AS x")

@@ -13,6 +13,7 @@ from tastemesh.sources.scratch import materialize
 
 PAIR = ["user_id", "item_id"]
 KINDS = ("user", "item")
+OTHER_ID = {"user": "item_id", "item": "user_id"}
 
 
 def has_both_ids() -> Column:

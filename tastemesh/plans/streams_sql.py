@@ -65,5 +65,6 @@ DAILY_ERROR = statement(
     user_item_pairs("pairs", "arrived"),
     item_based("predicted", train="current"),
     f"""SELECT {UTC_TIME}::DATE AS day, count(*) AS n_scored, {RMSE} AS rmse
-        FROM arrived JOIN predicted USING (user_id, item_id) GROUP BY ALL""",
+        FROM arrived JOIN predicted USING (user_id, item_id)
+        WHERE rated_at IS NOT NULL GROUP BY ALL""",
 )

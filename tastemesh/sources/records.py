@@ -150,15 +150,12 @@ def parse_lines(lines: DataFrame, layout: Layout, header: str | None) -> DataFra
     `problem` is the first that applies of 'too_few_fields', 'bad_id' and 'bad_number', or null, and
     `non_numeric` tells garbled lines from those that merely lack a value or a finite one.
     """
-    fields = {name: f"{name}_text" for name in layout.columns}
+    fields = {name: f"get(fields, {i})" for i, name in enumerate(layout.columns)}
     split = lines.withColumn("fields", parsing.split_fields("line_text", len(fields)))
-    trimmed = split.withColumns(
-        {field: parsing.trimmed_field("fields", i) for i, field in enumerate(fields.values())}
-    )
     values = {name: parsing.parse_id(fields[name]) for name in layout.ids}
     if layout.number:
         values[layout.number] = parsing.parse_number(fields[layout.number])
-    typed = trimmed.withColumns({**values, "is_header": F.col("line_text").eqNullSafe(header)})
+    typed = split.withColumns({**values, "is_header": F.col("line_text").eqNullSafe(header)})
 
     too_short = F.expr(f"size(fields) < {len(fields)}")
     problem = F.when(too_short, "too_few_fields").when(
@@ -175,7 +172,7 @@ def parse_lines(lines: DataFrame, layout: Layout, header: str | None) -> DataFra
         garbled |= unread & ~parsing.holds_no_value(field)
     is_data = F.expr("NOT is_header")
     verdict.update(problem=F.when(is_data, problem), non_numeric=is_data & garbled)
-    return typed.withColumns(verdict).drop("fields", *fields.values())
+    return typed.withColumns(verdict).drop("fields")
 
 
 def parse_numbered_lines(lines: DataFrame, layout: Layout) -> DataFrame:

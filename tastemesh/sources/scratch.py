@@ -13,7 +13,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tastemesh.sources.location import Location, TemporaryLocation
 
@@ -66,6 +67,15 @@ def materialize(rows: DataFrame, name: str, spark: SparkSession | None = None) -
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measuring(rows: DataFrame, name: str, *aggregates: str) -> tuple[DataFrame, list[int]]:
+    """`materialize`, and evaluate integer aggregates over the rows as they pass; 0 without rows."""
+    observation = Observation()
+    columns = {f"m{i}": F.expr(aggregate) for i, aggregate in enumerate(aggregates)}
+    observed = rows.observe(observation, *(column.alias(key) for key, column in columns.items()))
+    table, figures = materialize(observed, name), observation.get
+    return table, [figures[key] or 0 for key in columns]
+
+
 def _temporary_root() -> str:
     folder = tempfile.mkdtemp(prefix="tastemesh-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemesh.sources.tables import SCHEMAS, literal_table
@@ -83,6 +85,23 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert got == wanted or is_close(got, wanted), f"{got} != {wanted}"
 
 
+@contextmanager
+def started_together(
+    request: pytest.FixtureRequest, run: Callable[..., object]
+) -> Iterator[dict[str, Future]]:
+    """Start `run` with the parameters of each selected test that uses the calling fixture.
+
+    Small Spark jobs mostly wait for one another's stages, so a few at a time finish much sooner.
+    The futures are keyed by test name.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {test.name: pool.submit(run, **test.callspec.params) for test in tests}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in settings}
