@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tastemesh.sources.location import Location
 from tastemesh.sources.tables import SCHEMAS, literal_table
 
 TOLERANCE = 1e-8
@@ -49,6 +50,12 @@ def keyed(rows: DataFrame, n_keys: int = 2) -> dict:
     return result
 
 
+def written_lines(folder: object) -> list[str]:
+    """The lines of a text output, with its part files taken in name order."""
+    parts = sorted(Path(str(folder)).glob("part-*"))
+    return [line for part in parts for line in part.read_text().splitlines()]
+
+
 def is_close(actual: object, expected: object) -> bool:
     if isinstance(expected, (list, tuple)) and isinstance(actual, (list, tuple)):
         return len(actual) == len(expected) and all(map(is_close, actual, expected))
@@ -102,6 +109,21 @@ def started_together(
         pool.shutdown(cancel_futures=True)
 
 
+@contextmanager
+def stopping_before(name: str) -> Iterator[None]:
+    """Expect the block to be cut short when it is about to publish in a folder called `name`."""
+    publish = Location.publish
+
+    def publish_or_stop(location: Location, write: Callable) -> None:
+        if name in Path(location.path).parts[-2:]:
+            raise InterruptedError(location.path)
+        publish(location, write)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "publish", publish_or_stop)
+        yield
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in settings}
