@@ -63,11 +63,17 @@ def route_queries(batches: Batches, centres: np.ndarray) -> Iterator[pa.RecordBa
 
 
 def stock_cells(
-    batches: Batches, centres: np.ndarray, cutoffs: np.ndarray
+    batches: Batches, centres: np.ndarray, cutoffs: np.ndarray | None, n_nearest: int | None
 ) -> Iterator[pa.RecordBatch]:
-    """Repeat each row for every `cell` whose centre scores its `vector` at or above the cutoff."""
+    """Repeat each row for every `cell` that stocks its `vector`.
+
+    Those are the cells whose centre scores it at their cutoff or above or, without `cutoffs`, the
+    `n_nearest` that score it highest.
+    """
     for block in _blocks(batches, len(centres)):
-        rows, cells = np.nonzero(to_matrix(block["vector"]) @ centres.T >= cutoffs)
+        scores = to_matrix(block["vector"]) @ centres.T
+        least = np.partition(scores, -n_nearest)[:, [-n_nearest]] if cutoffs is None else cutoffs
+        rows, cells = np.nonzero(scores >= least)
         yield block.take(rows).append_column("cell", pa.array(cells, pa.int64()))
 
 

@@ -1,28 +1,20 @@
-"""Arithmetic on short arrays of known length.
-
-The sums are written out term by term because `aggregate` and `zip_with` are interpreted and would
-take the surrounding stage out of code generation.
-"""
+"""Arithmetic on short arrays of known length."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def dot(left: str, right: str, length: int) -> Column:
-    """The dot product of two array columns."""
-    return F.expr(_sum([f"{left}[{i}] * {right}[{i}]" for i in range(length)]))
-
-
-def count_equal(left: str, right: str, length: int) -> Column:
-    """The number of positions at which two array columns agree."""
-    return F.expr(_sum([f"int({left}[{i}] = {right}[{i}])" for i in range(length)]))
+# Longer sums would outgrow the size of method that the JVM is willing to compile.
+_MAX_UNROLLED_TERMS = 32
 
 
-def _sum(terms: list[str]) -> str:
-    """Add terms as a balanced tree, which keeps long sums within the analyser's stack."""
-    if len(terms) == 1:
-        return terms[0]
-    middle = len(terms) // 2
-    return f"({_sum(terms[:middle])} + {_sum(terms[middle:])})"
+def dot(left: str, right: str, length: int) -> Column:
+    """The dot product of two array columns.
+
+    A short one is written out term by term, because `aggregate` is interpreted and would take the
+    surrounding stage out of code generation.
+    """
+    if length <= _MAX_UNROLLED_TERMS:
+        return F.expr(" + ".join(f"{left}[{i}] * {right}[{i}]" for i in range(length)))
+    return F.expr(f"aggregate(zip_with({left}, {right}, (a, b) -> a * b), 0D, (s, x) -> s + x)")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tastemesh.operators import jaccard
 from tastemesh.operators.joins import skew_join
-from tastemesh.sources.scratch import materialize
+from tastemesh.sources.scratch import materialize, materialize_measuring
 
 
 def similar_item_groups(
@@ -48,8 +48,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merge = materialize(ends.groupBy("node").agg(F.expr(f"{label} AS label")), "merges")
         merges.append(merge)
         contracted = _follow(_follow(edges, "node", merge), "other", merge).where("node != other")
-        edges = materialize(contracted.select("node", "other").distinct(), "edges")
-        if edges.isEmpty():
+        edges, (n_edges,) = materialize_measuring(
+            contracted.select("node", "other").distinct(), "edges", "count(*)"
+        )
+        if not n_edges:
             break
     labels = merges.pop()
     while merges:

@@ -28,6 +28,11 @@ def skew_join(
     return left.withColumns(hidden).join(right.withColumns(hidden), keys, how).withColumns(hidden)
 
 
+def at_full_width(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are about to multiply; adaptive execution would pack them into few tasks."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def count_by(rows: DataFrame, key: str, name: str) -> DataFrame:
     """The number of rows for each value of `key`, in a column called `name`."""
     return rows.groupBy(key).agg(F.expr(f"count(*) AS {name}"))
@@ -85,8 +90,8 @@ class Tiling:
         return tiled.drop("left_tiles", "right_tiles")
 
     def spread(self, dealt: DataFrame) -> DataFrame:
-        """Shuffle by tile at full width; adaptive execution would size tasks by the small input."""
-        return dealt.repartition(shuffle_partitions(dealt.sparkSession), *self.tile_keys)
+        """Bring the rows of each tile together."""
+        return at_full_width(dealt, *self.tile_keys)
 
 
 def tiled_join(

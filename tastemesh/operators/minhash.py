@@ -8,13 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.hashing import HashFamily, PositionalHashes, SeededHashes
-from tastemesh.functions.vectors import count_equal
 from tastemesh.operators import jaccard
-from tastemesh.operators.joins import skew_join, tiled_join
+from tastemesh.operators.joins import count_by, skew_join, tiled_join
 from tastemesh.operators.ordering import dense_index
 from tastemesh.operators.overlaps import ITEMS
 from tastemesh.session import run_together
-from tastemesh.sources.scratch import materialize
+from tastemesh.sources.scratch import materialize, materialize_measuring
+
+# The search lists the pairs of a bucket only up to this many items.
+MAX_PAIRED_BUCKET = 512
+
+_HASHES_PER_SLICE = 16
 
 
 @dataclass(frozen=True)
@@ -145,26 +149,54 @@ def similar_items(
     return search(interactions, banding, threshold).select("item_a", "item_b", "similarity")
 
 
-def estimate_jaccard(rated: DataFrame, item_pairs: DataFrame, n_hashes: int = 192) -> DataFrame:
+def estimate_jaccard(rated: DataFrame, item_pairs: DataFrame, n_slices: int = 10) -> DataFrame:
     """The share of min-hashes on which two rated items agree, as `estimate`.
 
-    Its standard error is at most `0.5 / sqrt(n_hashes)`.
+    There are 16 hashes to a slice, so the standard error is at most `0.125 / sqrt(n_slices)`.
+    Slices are aggregated as separate groups, because Spark cannot compile one very wide aggregate.
     """
-    signed = sign(rated, Banding(n_hashes, n_bands=1))
-    estimate = count_equal("signature_a", "signature_b", n_hashes) / n_hashes
-    paired = _with_signatures(item_pairs, signed)
-    return paired.select("item_a", "item_b", estimate.alias("estimate"))
+    sliced = rated.withColumn("slice", F.expr(f"explode(sequence(1, {n_slices}))"))
+    slices = (
+        sliced.withColumn("salted_user", F.xxhash64("slice", "user_id"))
+        .groupBy("item_id", "slice")
+        .agg(min_hashes(SeededHashes(), _HASHES_PER_SLICE, "salted_user"))
+    )
+    whole = "flatten(sort_array(collect_list((slice, signature))).signature) AS signature"
+    signed = materialize(slices.groupBy("item_id").agg(F.expr(whole)), "signatures")
+    n_equal = "size(filter(signature_a, (hash, i) -> hash = signature_b[i]))"
+    return _with_signatures(item_pairs, signed).selectExpr(
+        "item_a", "item_b", f"{n_equal} / size(signature_a) AS estimate"
+    )
 
 
 def _band_then_verify(interactions: DataFrame, banding: Banding, threshold: float) -> DataFrame:
-    """Pair the items of each bucket, drop what sizes and bitmaps rule out, and verify the rest."""
+    """Pair the items of each bucket, drop what sizes and bitmaps rule out, and verify the rest.
+
+    A user who rates a great many items can herd them into one bucket. Such a bucket is not paired
+    up; its items are searched by their rarest raters instead, which gives the same rows.
+    """
     members = ITEMS.members(interactions)
     signature = min_hashes(banding.family, banding.n_hashes, "element")
     sets = materialize(jaccard.summarize_sets(members, [signature]), "signatures")
     banded = bands(sets, banding).drop("band", "bucket")
-    matches = tiled_join(banded, banded, "bucket_id", "owner", jaccard.may_reach(threshold))
-    verified = jaccard.verify(jaccard.candidate_columns(matches).distinct(), members, threshold)
-    return ITEMS.name_pair(verified)
+    sizes = count_by(banded, "bucket_id", "bucket_size").where("bucket_size > 1")
+    shared, (largest,) = materialize_measuring(
+        skew_join(banded, sizes, "bucket_id"), "shared_buckets", "max(bucket_size)"
+    )
+    paired = shared.where(f"bucket_size <= {MAX_PAIRED_BUCKET}")
+    matches = tiled_join(
+        paired, paired, "bucket_id", "owner", jaccard.may_reach(threshold), MAX_PAIRED_BUCKET
+    )
+    candidate_pairs = jaccard.candidate_columns(matches).distinct()
+    found = ITEMS.name_pair(jaccard.verify(candidate_pairs, members, threshold))
+    if largest <= MAX_PAIRED_BUCKET:
+        return found
+
+    herded = shared.where(f"bucket_size > {MAX_PAIRED_BUCKET}").selectExpr("owner AS item_id")
+    herded_ratings = skew_join(interactions, herded.distinct(), "item_id", "left_semi")
+    exact = jaccard.similar_pairs(materialize(herded_ratings, "herded_items"), threshold)
+    signed = sets.withColumnRenamed("owner", "item_id")
+    return found.unionByName(sharing_a_bucket(exact, signed, banding)).distinct()
 
 
 def _search_then_band(interactions: DataFrame, banding: Banding, threshold: float) -> DataFrame:

@@ -27,6 +27,9 @@ PAIR_COLUMNS = (
 # Neighbours rank by similarity, and ties go to the higher id.
 NEAREST = ("similarity", "neighbor_id")
 
+# Orders elements by degree and then by hash. As one bigint it can be aggregated without a sort.
+_POPULARITY = "(bigint(256 * log2(degree)) << 48) | (xxhash64(element) >>> 16)"
+
 
 @dataclass(frozen=True)
 class Axis:
@@ -78,16 +81,17 @@ class AnchoredSets:
         values = [name for name in members.columns if name == "rating"]
         with_degree = skew_join(members, count_by(members, "element", "degree"), "element")
         sets = with_degree.groupBy("owner").agg(
-            F.expr("count(*) AS size"), F.max(F.struct("degree", "element", *values)).alias("top")
+            F.expr("count(*) AS size"),
+            *(F.expr(f"max_by({n}, {_POPULARITY}) AS top_{n}") for n in ("element", *values)),
         )
         anchored = skew_join(with_degree, flag_wanted(sets, involving), "owner").selectExpr(
             "owner",
             "element",
             "degree",
             "size",
-            "top.element AS anchor",
+            "top_element AS anchor",
             "wanted",
-            *(f"{name} - top.{name} AS {name}" for name in values),
+            *(f"{name} - top_{name} AS {name}" for name in values),
         )
         # An element with a higher degree than this anchors every set that holds it.
         self.members, (self.max_joined_degree,) = materialize_measuring(

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.numeric import round_score
-from tastemesh.operators.joins import count_by, skew_join
+from tastemesh.operators.joins import at_full_width, count_by, skew_join
 from tastemesh.operators.ordering import top_k, with_position
 from tastemesh.operators.ratings import PAIR
-from tastemesh.sources.scratch import materialize
+from tastemesh.sources.scratch import materialize, materialize_measuring
 
 # A list up to this long is simply expanded for every user who has its source.
 SHORT_LIST = 1000
@@ -28,9 +28,11 @@ def best_unrated(
     their other columns. Ties go to the higher item id. `tie_class` is an expression over `offers`
     such that, for any user, items offered by the same single source with equal values score alike.
     """
-    sizes = materialize(count_by(offers, "source", "n_offers"), "list_sizes")
-    if sizes.where(f"n_offers > {SHORT_LIST}").isEmpty():
-        received = skew_join(sources, offers, "source")
+    sizes, (longest,) = materialize_measuring(
+        count_by(offers, "source", "n_offers"), "list_sizes", "max(n_offers)"
+    )
+    if longest <= SHORT_LIST:
+        received = _receive_all(sources, offers)
     else:
         received = _receive_sparingly(sources, offers, rated, sizes, tie_class, n)
     # The offers of one item to one user come from different tasks, so there is little to combine.
@@ -44,6 +46,10 @@ def best_unrated(
     return ranked.select("user_id", "rank", "item_id", "score")
 
 
+def _receive_all(sources: DataFrame, offers: DataFrame) -> DataFrame:
+    return skew_join(at_full_width(sources, "user_id", "source"), offers, "source")
+
+
 def _receive_sparingly(
     sources: DataFrame,
     offers: DataFrame,
@@ -73,7 +79,7 @@ def _receive_sparingly(
         "dominated_users",
     )
     link = ["user_id", "source"]
-    ordinary = skew_join(sources.join(dominated, link, "left_anti"), offers, "source")
+    ordinary = _receive_all(sources.join(dominated, link, "left_anti"), offers)
 
     long_lists = skew_join(offers, dominated.select("source").distinct(), "source", "left_semi")
     wanted = (

@@ -19,6 +19,8 @@ SESSION_SETTINGS = {
     # Joins on a user or an item count on adaptive execution to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A job runs more distinct stages than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression slows planning severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -94,14 +94,15 @@ def read_records(spark: SparkSession, path: str, layout: Layout) -> Records:
     """
     text = spark.read.text(path, lineSep="\n")
     header = _first_line(text) if layout.has_header else None
-    parsed = materialize(
-        parse_lines(with_row_order(_as_lines(text)), layout, header).withColumn(
-            "line_text", F.expr("if(problem IS NULL, NULL, line_text)")
-        ),
-        "lines",
+    parsed = parse_lines(with_row_order(_as_lines(text)), layout, header).withColumns(
+        {
+            "line_text": F.expr("if(problem IS NULL, NULL, line_text)"),
+            "split_id": F.xxhash64("file_path", "split_start"),
+        }
     )
+    parsed = materialize(parsed, "lines")
     splits = (
-        parsed.groupBy("file_path", "split_start")
+        parsed.groupBy("file_path", "split_start", "split_id")
         .agg(
             F.expr("count(*) AS n_lines"),
             F.expr("min(row_order) AS first_row"),
@@ -112,13 +113,12 @@ def read_records(spark: SparkSession, path: str, layout: Layout) -> Records:
     )
     shifts, next_line_no = [], 1
     for split in sorted(splits):
-        shifts.append((split.file_path, split.split_start, next_line_no - split.first_row))
+        shifts.append((split.split_id, next_line_no - split.first_row))
         next_line_no += split.n_lines
-    shift_table = literal_table(spark, shifts, "file_path string, split_start bigint, shift bigint")
     numbered = (
-        parsed.join(shift_table, ["file_path", "split_start"])
+        parsed.join(literal_table(spark, shifts, "split_id bigint, shift bigint"), "split_id")
         .withColumn("line_no", F.expr("row_order + shift"))
-        .drop("file_path", "split_start", "row_order", "shift")
+        .drop("file_path", "split_start", "split_id", "row_order", "shift")
     )
     return Records(
         numbered,

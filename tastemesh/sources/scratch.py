@@ -63,11 +63,15 @@ def materialize(rows: DataFrame, name: str, spark: SparkSession | None = None) -
     """Write `rows` to a scratch table now, and return that table as read by `spark`."""
     spark = spark or rows.sparkSession
     path = scratch_location(spark, name).path
-    rows.write.parquet(path)
+    # Dictionaries of ids are slow to build, and make a table look smaller than a join finds it.
+    ids = (column for column, kind in rows.dtypes if kind == "bigint")
+    rows.write.options(**{f"parquet.enable.dictionary#{id_}": False for id_ in ids}).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measuring(rows: DataFrame, name: str, *aggregates: str) -> tuple[DataFrame, list[int]]:
+def materialize_measuring(
+    rows: DataFrame, name: str, *aggregates: str
+) -> tuple[DataFrame, list[int]]:
     """`materialize`, and evaluate integer aggregates over the rows as they pass; 0 without rows."""
     observation = Observation()
     columns = {f"m{i}": F.expr(aggregate) for i, aggregate in enumerate(aggregates)}

@@ -160,10 +160,14 @@ def test_exact_search_skips_excluded_items_and_breaks_ties_upwards(spark, monkey
     assert keyed(found) == brute_force.ranked(scores, 5)
 
 
-def test_search_by_cells_reaches_its_recall_and_fills_every_list(spark, monkeypatch):
+@pytest.mark.parametrize("unit_length", [False, True])
+def test_search_by_cells_reaches_its_recall_and_fills_every_list(spark, monkeypatch, unit_length):
     monkeypatch.setattr(search, "SMALL_CATALOG", 100)
+    monkeypatch.setattr(search, "QUERIES_PER_CELL", 20)
     rng = np.random.default_rng(13)
     queries, items = rng.normal(0.3, 1, (900, 5)), rng.normal(0.3, 1, (1500, 5))
+    if unit_length:
+        items /= np.linalg.norm(items, axis=1, keepdims=True)
     scores = queries @ items.T
     # Query 0 has excluded all but its ten worst items, which its cell will not stock.
     excluded = [(0, int(item)) for item in np.argsort(scores[0])[10:]]

@@ -13,7 +13,7 @@ from tastemesh.functions.correlation import moment_sums, pearson, pearson_from_s
 from tastemesh.functions.dates import utc_day, utc_month
 from tastemesh.functions.hashing import ChainedHashes, PositionalHashes
 from tastemesh.functions.numeric import FIVE_STARS, RatingScale, is_finite, round_score
-from tastemesh.functions.vectors import count_equal, dot
+from tastemesh.functions.vectors import dot
 from tastemesh.sources.tables import literal_table
 
 
@@ -69,11 +69,11 @@ def test_positional_hashes_wrap_around(spark):
     assert evaluate(spark, second_hash, [0, 1, 95, 671], "bigint") == [6, 13, 0, 6]
 
 
-def test_long_vectors_can_be_multiplied_and_compared(spark):
-    vector = [[float(i) for i in range(300)]]
-    squares = sum(value**2 for value in vector[0])
-    assert evaluate(spark, dot("x", "x", 300), vector, "array<double>") == [squares]
-    assert evaluate(spark, count_equal("x", "x", 300), vector, "array<double>") == [300]
+@pytest.mark.parametrize("length", [1, 10, 300])
+def test_vectors_of_any_length_can_be_multiplied(spark, length):
+    vector = [float(i + 2) for i in range(length)]
+    squares = sum(value**2 for value in vector)
+    assert evaluate(spark, dot("x", "x", length), [vector], "array<double>") == [squares]
 
 
 @pytest.mark.parametrize(

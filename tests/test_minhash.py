@@ -45,7 +45,8 @@ def test_bands_have_to_be_equal(n_hashes, n_bands):
 
 @pytest.mark.parametrize("family", [SeededHashes(), PositionalHashes()])
 def test_the_search_finds_just_the_similar_pairs_that_share_a_bucket(spark, monkeypatch, family):
-    monkeypatch.setattr(joins, "TILE_ROWS", 5)
+    monkeypatch.setattr(joins, "TILE_ROWS", 2)
+    monkeypatch.setattr(minhash, "MAX_PAIRED_BUCKET", 2)
     rated, banding = random_ratings(seed=6, n_users=120, n_items=90), Banding(6, 2, family)
     signed = minhash.sign(pairs_table(spark, rated), banding)
     signatures = keyed(signed, 1)
