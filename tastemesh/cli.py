@@ -15,8 +15,11 @@ from tastemesh.jobs.run import Input
 from tastemesh.operators.jaccard import DEFAULT_THRESHOLD
 from tastemesh.operators.minhash import FOUR_BANDS, Banding
 from tastemesh.operators.user_based import DEFAULT_NEIGHBORS
+from tastemesh.plans.catalog import all_plans, writes_tables
 from tastemesh.session import build_session
+from tastemesh.sources.location import Location
 from tastemesh.sources.records import PAIRS, RATINGS, SIMILARITIES, DamagedInputError, StopOn
+from tastemesh.sources.scratch import scratch_scope
 
 HASH_FAMILIES = {"positional": PositionalHashes(), "seeded": SeededHashes()}
 LAYOUTS = {"ratings": RATINGS, "pairs": PAIRS, "similarities": SIMILARITIES}
@@ -28,7 +31,7 @@ _PATH_HELP = {
     "path": "the files to load",
     "output": "a new folder, or that of an unfinished run to resume",
 }
-_LISTED_FILES = 20
+_LISTED_ROWS = 20
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -63,13 +66,27 @@ def _validate(spark: SparkSession, output: str, **paths: str | None) -> str:
     if not inputs:
         raise FileNotFoundError("name at least one input to validate")
     damaged = loading.validate(spark, inputs, output).where("n_damaged > 0")
-    worst = damaged.orderBy(damaged.n_damaged.desc(), "file_name").take(_LISTED_FILES)
+    worst = damaged.orderBy(damaged.n_damaged.desc(), "file_name").take(_LISTED_ROWS)
     if worst:
         files = "".join(f"\n  {row.source} {row.file_name}: {row.n_damaged}" for row in worst)
         raise DamagedInputError(f"damaged lines, listed in full under {output}:{files}")
     return "No damaged lines."
 
 
+def _run_plan(
+    spark: SparkSession, name: str, data_dir: str, result: str | None, output: str | None
+) -> str:
+    """Run a ready-made analysis over a folder of Parquet tables."""
+    plan = all_plans()[name]
+    with scratch_scope(spark):
+        rows = plan(spark, data_dir, output) if writes_tables(plan) else plan(spark, data_dir)
+        if result is None:
+            rows.show(_LISTED_ROWS, truncate=False)
+            return "Give --result to keep the rows."
+        Location(spark, result).publish(lambda pending: rows.write.parquet(pending.path))
+        return f"{name}: rows are in {result}"
+
+
 def _neighborhood_size(text: str) -> int | None:
     if text != "all" and int(text) < 1:
         raise argparse.ArgumentTypeError("give a positive number or 'all'")
@@ -83,7 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(
         name: str, job: Callable, *paths: str, stop_on: StopOn | None = StopOn.NON_NUMERIC
     ) -> argparse.ArgumentParser:
-        summary = job.__doc__.splitlines()[0]
+        summary = _summary(job)
         sub = commands.add_parser(
             name,
             help=summary,
@@ -135,4 +152,21 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("validate", _validate, stop_on=None)
     for name in LAYOUTS:
         sub.add_argument(f"--{name}", help=_PATH_HELP[name])
+
+    plans = all_plans()
+    sub = commands.add_parser(
+        "plan",
+        help=_summary(_run_plan),
+        description="\n".join(f"{name}\n    {_summary(plan)}" for name, plan in plans.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    sub.set_defaults(job=_run_plan)
+    sub.add_argument("name", choices=plans, metavar="name", help="one of the plans above")
+    sub.add_argument("data_dir", help="the folder that holds ratings.parquet and the other tables")
+    sub.add_argument("--result", help="a new folder for the plan's rows; else a few are shown")
+    sub.add_argument("--output", help="where a plan that keeps tables, a model or a stream does so")
     return parser
+
+
+def _summary(function: Callable) -> str:
+    return function.__doc__.splitlines()[0]

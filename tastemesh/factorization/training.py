@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from tastemesh.factorization import solver
 from tastemesh.factorization.model import DEFAULT_PARAMS, AlsParams, FactorModel
 from tastemesh.factorization.solver import AlternatingSolver, solve
+from tastemesh.factorization.storage import ModelStore
 from tastemesh.operators.joins import count_by, skew_join
 from tastemesh.operators.ordering import with_small_number
 from tastemesh.operators.ratings import KINDS, Holdout
 from tastemesh.session import run_together
 from tastemesh.sources.location import Location
 from tastemesh.sources.scratch import materialize, materialize_measuring
-from tastemesh.stores.models import ModelStore
 
 # Factor f of a user starts at (1 + (m * f * f + f) mod 97) / 97, where m is the id mod 97.
 START_MODULUS = 97
@@ -56,7 +56,7 @@ class Trainer:
     """Prepares a set of ratings once, so that models with different settings can be fitted to it.
 
     MLlib does the fitting, on ids renumbered to fit its 32 bits. It keeps all ratings of an id in
-    one block, so ratings with a very large user or item, or too many ids, go to `AlternatingSolver`.
+    one block, so with a very large user or item, or too many ids, `AlternatingSolver` takes over.
     """
 
     def __init__(self, ratings: DataFrame) -> None:
@@ -133,7 +133,8 @@ def fit_reproducibly(
 
 def trace_convergence(split: Holdout, params: AlsParams = DEFAULT_PARAMS) -> DataFrame:
     """After each `iteration`: the training `loss`, and the RMSE on training and held-out data."""
-    both = split.train.selectExpr("*", "true AS trained").union(split.truth.selectExpr("*", "false"))
+    trained = split.train.selectExpr("*", "true AS trained")
+    both = trained.unionByName(split.truth.selectExpr("*", "false AS trained"))
     figures = [
         F.expr("coalesce(sum(loss) FILTER (WHERE trained), 0) AS loss"),
         F.expr("count_if(trained) AS n_train"),

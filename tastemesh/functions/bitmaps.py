@@ -1,7 +1,7 @@
 """Fixed-width hashed bitmaps of sets.
 
 A bitmap travels with every row of its set and lets a join discard hopeless pairs before they are
-shuffled. Both tests below err only towards keeping a pair, so results stay exact.
+shuffled. The test errs only towards keeping a pair, so results stay exact.
 """
 
 from __future__ import annotations
@@ -27,11 +27,11 @@ class Bitmap:
         """The same bitmap on one aliased side of a join."""
         return Bitmap(f"{alias}.{self.name}", self.n_words)
 
-    def aggregate(self, element: str, where: str = "true") -> list[Column]:
-        """Aggregates that set one bit for each `element` of a group that satisfies `where`."""
+    def aggregate(self, element: str) -> list[Column]:
+        """Aggregates that set one bit for each `element` of a group."""
         bit = f"pmod(hash({element}), {64 * self.n_words})"
         return [
-            F.expr(f"bit_or(if({where} AND {bit} >> 6 = {word}, 1L << {bit}, 0L)) AS {column}")
+            F.expr(f"bit_or(if({bit} >> 6 = {word}, 1L << {bit}, 0L)) AS {column}")
             for word, column in enumerate(self.columns)
         ]
 
@@ -39,8 +39,3 @@ class Bitmap:
         """A lower bound on the number of elements that are in only one of two sets."""
         words = zip(self.columns, other.columns, strict=True)
         return F.expr(" + ".join(f"bit_count({mine} ^ {theirs})" for mine, theirs in words))
-
-    def may_intersect(self, other: Bitmap) -> Column:
-        """False only if two sets certainly have no element in common."""
-        words = zip(self.columns, other.columns, strict=True)
-        return F.expr(" OR ".join(f"({mine} & {theirs}) != 0" for mine, theirs in words))

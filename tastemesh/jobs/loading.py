@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.jobs.run import Input, JobReport, job_run
-from tastemesh.operators.evaluation import stack
 from tastemesh.operators.ratings import pair_counts
+from tastemesh.operators.reshaping import stack
 from tastemesh.operators.similarities import latest_scores
+from tastemesh.sources.location import Location
 from tastemesh.sources.records import PAIRS, RATINGS, SIMILARITIES, StopOn, file_report
 
 
@@ -33,7 +34,7 @@ def load_pairs(
 def load_similarities(
     spark: SparkSession, path: str, output: str, *, stop_on: StopOn = StopOn.NOTHING
 ) -> JobReport:
-    """Write each pair's last score. Prediction ignores pairs not marked `usable`, lower id first."""
+    """Write each pair's last score, marked `usable` if its lower id comes first."""
 
     def shape(rows: DataFrame) -> DataFrame:
         return latest_scores(rows).withColumn("usable", F.expr("item_a < item_b"))

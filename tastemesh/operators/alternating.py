@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.operators.joins import skew_join
+from tastemesh.operators.profiling import matrix_shape
 from tastemesh.operators.ratings import KINDS, OTHER_ID
 from tastemesh.session import run_together, shuffle_partitions
 
@@ -37,11 +38,9 @@ class AlternatingLayout:
 
     def __enter__(self) -> Self:
         spark = self.ratings.sparkSession
-        n_ratings, *n_ids = self.ratings.selectExpr(
-            "count(*)", *(f"approx_count_distinct({kind}_id, 0.1)" for kind in KINDS)
-        ).first()
-        if max(n_ids) * self._bytes_per_id <= MAX_BROADCAST_BYTES:
-            width = min(n_ratings // _MIN_RATINGS_PER_TASK + 1, shuffle_partitions(spark))
+        shape = matrix_shape(self.ratings).first()
+        if max(shape.n_users, shape.n_items) * self._bytes_per_id <= MAX_BROADCAST_BYTES:
+            width = min(shape.n_pairs // _MIN_RATINGS_PER_TASK + 1, shuffle_partitions(spark))
             for kind in KINDS:
                 spread = self.ratings.repartition(width, f"{kind}_id")
                 self._sorted_by[kind] = spread.sortWithinPartitions(f"{kind}_id").persist()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tastemesh.functions.numeric import FIVE_STARS, RatingScale
 from tastemesh.operators.alternating import AlternatingLayout
 from tastemesh.operators.joins import skew_join
-from tastemesh.operators.ratings import KINDS, PAIR, overall_mean, with_mean
+from tastemesh.operators.ratings import PAIR, overall_mean, with_mean
 from tastemesh.sources.scratch import materialize
 
 _BIAS_ROW_BYTES = 32

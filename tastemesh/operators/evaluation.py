@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 from itertools import accumulate, product
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tastemesh.functions.numeric import round_score
 from tastemesh.operators.ratings import PAIR, Holdout, with_mean
+from tastemesh.operators.reshaping import with_every_group
 from tastemesh.operators.similarities import ITEM_PAIR
-from tastemesh.sources.tables import literal_table
 
 # The ranges of absolute error that a report counts, in whole rating points.
 ERROR_LABELS = (">=0 and <1", ">=1 and <2", ">=2 and <3", ">=3 and <4", ">=4")
@@ -66,9 +65,9 @@ def error_quantiles(errors: DataFrame, percents: Sequence[int] = (50, 75, 90, 95
         F.expr("count(*) AS n_scored"),
         F.percentile_approx("abs_error", shares, QUANTILE_ACCURACY).alias("quantiles"),
     )
-    return summary.select("*", F.posexplode(F.lit(list(percents))).alias("i", "percent")).selectExpr(
-        "percent", "n_scored", "quantiles[i] AS abs_error"
-    )
+    each_percent = F.posexplode(F.lit(list(percents))).alias("i", "percent")
+    rows = summary.select("*", each_percent)
+    return rows.selectExpr("percent", "n_scored", "quantiles[i] AS abs_error")
 
 
 def support_band(n_ratings: str) -> Column:
@@ -110,7 +109,8 @@ def precision_recall(found: DataFrame, truth: DataFrame) -> DataFrame:
             "count_if(NOT is_true) AS fp",
             "count_if(NOT is_found) AS fn",
         )
-        .selectExpr("*", "try_divide(tp, tp + fp) AS precision", "try_divide(tp, tp + fn) AS recall")
+        .withColumn("precision", F.expr("try_divide(tp, tp + fp)"))
+        .withColumn("recall", F.expr("try_divide(tp, tp + fn)"))
     )
 
 
@@ -128,25 +128,32 @@ def ranking_quality(
             F.expr("count(rank) AS hits"),
             F.expr("coalesce(sum(1 / log2(rank + 1)), 0) AS gain"),
         )
-        .withColumn("ideal_gain", F.element_at(F.lit(ideal_gains), F.expr(f"int(least(relevant, {n}))")))
+        .withColumn("ideal_gains", F.lit(ideal_gains))
     )
     return per_user.selectExpr(
         "count(*) AS n_users",
         "coalesce(sum(hits), 0) AS n_hits",
         f"avg(hits / {n}) AS precision_at_{n}",
         f"avg(hits / relevant) AS recall_at_{n}",
-        f"avg(gain / ideal_gain) AS ndcg_at_{n}",
+        f"avg(gain / ideal_gains[least(relevant, {n}) - 1]) AS ndcg_at_{n}",
     )
 
 
-def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """Union like tables, with each one's name in a first column called `label`."""
-    labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
-    return reduce(DataFrame.unionByName, labelled)
-
+def catalog_coverage(recommendations: DataFrame, ratings: DataFrame) -> DataFrame:
+    """By `item_band` of popularity: the items, how many are ever recommended, and how often.
 
-def with_every_group(summary: DataFrame, groups: Sequence[Sequence], schema: str) -> DataFrame:
-    """Give a summary one row for each of `groups`; the counts (`n_...`) of an empty one are 0."""
-    expected = literal_table(summary.sparkSession, groups, schema)
-    counts = [name for name in summary.columns if name.startswith("n_")]
-    return expected.join(summary, expected.columns, "left").fillna(0, counts)
+    Band 0 holds the items that are recommended although nobody has rated them.
+    """
+    mentions = ratings.selectExpr("item_id", "true AS rated").union(
+        recommendations.selectExpr("item_id", "false")
+    )
+    return (
+        mentions.groupBy("item_id")
+        .agg(F.expr("count_if(rated) AS n_ratings"), F.expr("count_if(NOT rated) AS n_lists"))
+        .groupBy(support_band("n_ratings").alias("item_band"))
+        .agg(
+            F.expr("count(*) AS n_items"),
+            F.expr("count_if(n_lists > 0) AS n_recommended"),
+            F.expr("sum(n_lists) AS n_slots"),
+        )
+    )

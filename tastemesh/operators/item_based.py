@@ -99,7 +99,8 @@ class ItemBasedPredictor:
 
     def _estimate(self) -> Column:
         """Aggregate: the clamped weighted mean of a pair's neighbours; null without any weight."""
-        return self.scale.clamp(F.expr("try_divide(sum(similarity * rating), sum(abs(similarity)))"))
+        weighted_mean = F.expr("try_divide(sum(similarity * rating), sum(abs(similarity)))")
+        return self.scale.clamp(weighted_mean)
 
     def _answer(self, targets: DataFrame, neighbors: DataFrame) -> DataFrame:
         """Combine the estimate from the neighbours with the `item_mean` that each target has."""

@@ -90,12 +90,11 @@ def summarize_sets(members: DataFrame, extra: Sequence[Column] = ()) -> DataFram
 def may_reach(threshold: float) -> Column:
     """Whether `l` is the smaller of two summarised sets and could be as similar as this to `r`."""
     loose = threshold * _SLACK
-    close_in_size = F.expr(
-        f"(l.size < r.size OR l.size = r.size AND l.owner < r.owner) AND l.size >= {loose}D * r.size"
-    )
+    is_smaller = F.expr("l.size < r.size OR (l.size = r.size AND l.owner < r.owner)")
+    close_in_size = F.expr(f"l.size >= {loose}D * r.size")
     difference = _ELEMENT_BITS.of("l").min_difference(_ELEMENT_BITS.of("r"))
     allowed = F.expr(f"{(1 - loose) / (1 + loose)}D * (l.size + r.size)")
-    return close_in_size & (difference <= allowed)
+    return is_smaller & close_in_size & (difference <= allowed)
 
 
 def candidate_columns(matches: DataFrame, *extra: str) -> DataFrame:
@@ -161,10 +160,16 @@ def nearest_items(interactions: DataFrame, k: int = 10) -> DataFrame:
     offered = (
         skew_join(sets, smallest, "anchor")
         .where("owner != other")
-        .selectExpr("least(owner, other)", "greatest(owner, other)", "true", "size + other_size", "0")
+        .selectExpr(
+            "least(owner, other) AS owner_a",
+            "greatest(owner, other) AS owner_b",
+            "true AS same_anchor",
+            "size + other_size AS total_size",
+            "0 AS n",
+        )
     )
     scored = (
-        overlaps.group_by_pair(overlapping.union(offered), "total_size")
+        overlaps.group_by_pair(overlapping.unionByName(offered), "total_size")
         .agg(F.expr("sum(n) + int(same_anchor) AS n_common"))
         .selectExpr("owner_a", "owner_b", "n_common / (total_size - n_common) AS similarity")
     )

@@ -29,7 +29,7 @@ def skew_join(
 
 
 def at_full_width(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle rows that are about to multiply; adaptive execution would pack them into few tasks."""
+    """Shuffle rows that are about to multiply, which adaptive execution would pack too tightly."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
@@ -113,7 +113,7 @@ def tiled_join(
 def walk_list(
     pairs: DataFrame, walked: DataFrame, probed: DataFrame, keys: tuple[str, str], element: str
 ) -> DataFrame:
-    """Expand each pair by the `walked` list of `keys[0]`, keeping what `keys[1]` has in `probed`."""
+    """Expand each pair by the `walked` list of `keys[0]`; keep what `keys[1]` has in `probed`."""
     return skew_join(skew_join(pairs, walked, keys[0]), probed, [keys[1], element])
 
 

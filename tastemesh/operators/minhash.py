@@ -12,6 +12,7 @@ from tastemesh.operators import jaccard
 from tastemesh.operators.joins import count_by, skew_join, tiled_join
 from tastemesh.operators.ordering import dense_index
 from tastemesh.operators.overlaps import ITEMS
+from tastemesh.operators.similarities import ITEM_PAIR
 from tastemesh.session import run_together
 from tastemesh.sources.scratch import materialize, materialize_measuring
 
@@ -40,6 +41,11 @@ class Banding:
             bands[k % self.n_bands].append(f"{signature}[{k - 1}]")
         return [f"array({', '.join(hashes)})" for hashes in bands]
 
+    def agree(self, first: str, second: str) -> Column:
+        """Whether two signature columns are equal throughout at least one band."""
+        sides = zip(self.buckets(first), self.buckets(second), strict=True)
+        return F.expr(" OR ".join(f"{mine} = {theirs}" for mine, theirs in sides))
+
     def hit_probability(self, similarity: str) -> Column:
         """The chance that independent hashes put a pair of this Jaccard in a common bucket."""
         per_band = self.n_hashes // self.n_bands
@@ -117,23 +123,48 @@ def candidates(signed: DataFrame, banding: Banding) -> DataFrame:
 
 def sharing_a_bucket(item_pairs: DataFrame, signed: DataFrame, banding: Banding) -> DataFrame:
     """Those of `item_pairs` that agree on every hash of at least one band."""
-    sides = zip(banding.buckets("signature_a"), banding.buckets("signature_b"), strict=True)
-    agree = " OR ".join(f"{first} = {second}" for first, second in sides)
+    agree = banding.agree("signature_a", "signature_b")
     return _with_signatures(item_pairs, signed).where(agree).select(item_pairs.columns)
 
 
+def count_candidates(signed: DataFrame, banding: Banding) -> int:
+    """How many `candidates` there are, without listing the pairs of a crowded bucket.
+
+    Items that are in the very same crowded buckets form a herd, and the pairs within a herd or
+    between two herds follow from their sizes.
+    """
+    crowded = f"collect_list(if(bucket_size > {MAX_PAIRED_BUCKET}, bucket_id, NULL))"
+    shared = _in_shared_buckets(signed, banding).withColumn(
+        "crowded", F.expr(f"sort_array({crowded} OVER (PARTITION BY item_id))")
+    )
+    shared, (largest,) = materialize_measuring(shared, "shared_buckets", "max(bucket_size)")
+    apart = F.expr("l.item_id < r.item_id AND NOT arrays_overlap(l.crowded, r.crowded)")
+    listed = _pair_small_buckets(shared, "item_id", apart).select("l.item_id", "r.item_id")
+    n_listed = listed.toDF(*ITEM_PAIR).distinct().count()
+    if largest <= MAX_PAIRED_BUCKET:
+        return n_listed
+
+    herded = shared.where(f"bucket_size > {MAX_PAIRED_BUCKET}")
+    herds = herded.groupBy("bucket_id", F.xxhash64("crowded").alias("herd")).count()
+    meetings = tiled_join(herds, herds, "bucket_id", "herd", F.expr("l.herd <= r.herd")).selectExpr(
+        "l.herd AS herd_a",
+        "r.herd AS herd_b",
+        "if(l.herd = r.herd, l.count * (l.count - 1) div 2, l.count * r.count) AS n_pairs",
+    )
+    return n_listed + meetings.distinct().agg(F.sum("n_pairs")).first()[0]
+
+
 def banding_recall(signed: DataFrame, banding: Banding, truth: DataFrame) -> DataFrame:
     """One row: a banding's candidates, and how many true pairs it should find and does find."""
-    found = candidates(signed, banding).withColumn("found", F.lit(True))
     return (
-        truth.join(found, ["item_a", "item_b"], "full")
+        _with_signatures(truth, signed)
         .select(
             F.lit(banding.n_hashes).alias("n_hashes"),
             F.lit(banding.n_bands).alias("n_bands"),
-            F.expr("count(similarity) AS n_true"),
+            F.expr("count(*) AS n_true"),
             F.avg(banding.hit_probability("similarity")).alias("expected_recall"),
-            F.expr("count(found) AS n_candidates"),
-            F.expr("count(found, similarity) AS n_found"),
+            F.expr(f"{count_candidates(signed, banding)}L AS n_candidates"),
+            F.count_if(banding.agree("signature_a", "signature_b")).alias("n_found"),
         )
         .withColumn("recall", F.expr("try_divide(n_found, n_true)"))
     )
@@ -178,15 +209,10 @@ def _band_then_verify(interactions: DataFrame, banding: Banding, threshold: floa
     members = ITEMS.members(interactions)
     signature = min_hashes(banding.family, banding.n_hashes, "element")
     sets = materialize(jaccard.summarize_sets(members, [signature]), "signatures")
-    banded = bands(sets, banding).drop("band", "bucket")
-    sizes = count_by(banded, "bucket_id", "bucket_size").where("bucket_size > 1")
     shared, (largest,) = materialize_measuring(
-        skew_join(banded, sizes, "bucket_id"), "shared_buckets", "max(bucket_size)"
-    )
-    paired = shared.where(f"bucket_size <= {MAX_PAIRED_BUCKET}")
-    matches = tiled_join(
-        paired, paired, "bucket_id", "owner", jaccard.may_reach(threshold), MAX_PAIRED_BUCKET
+        _in_shared_buckets(sets, banding), "shared_buckets", "max(bucket_size)"
     )
+    matches = _pair_small_buckets(shared, "owner", jaccard.may_reach(threshold))
     candidate_pairs = jaccard.candidate_columns(matches).distinct()
     found = ITEMS.name_pair(jaccard.verify(candidate_pairs, members, threshold))
     if largest <= MAX_PAIRED_BUCKET:
@@ -207,11 +233,26 @@ def _search_then_band(interactions: DataFrame, banding: Banding, threshold: floa
     """
     exact, signed = run_together(
         interactions.sparkSession,
-        [lambda: jaccard.similar_pairs(interactions, threshold), lambda: sign(interactions, banding)],
+        [
+            lambda: jaccard.similar_pairs(interactions, threshold),
+            lambda: sign(interactions, banding),
+        ],
     )
     return sharing_a_bucket(exact, signed, banding)
 
 
+def _in_shared_buckets(signed: DataFrame, banding: Banding) -> DataFrame:
+    """One row per item and bucket that it has company in, with `bucket_id` and `bucket_size`."""
+    banded = bands(signed, banding).drop("band", "bucket")
+    sizes = count_by(banded, "bucket_id", "bucket_size").where("bucket_size > 1")
+    return skew_join(banded, sizes, "bucket_id")
+
+
+def _pair_small_buckets(shared: DataFrame, item: str, condition: Column) -> DataFrame:
+    small = shared.where(f"bucket_size <= {MAX_PAIRED_BUCKET}")
+    return tiled_join(small, small, "bucket_id", item, condition, max_group=MAX_PAIRED_BUCKET)
+
+
 def _with_signatures(item_pairs: DataFrame, signed: DataFrame) -> DataFrame:
     for side in "ab":
         one_side = signed.selectExpr(f"item_id AS item_{side}", f"signature AS signature_{side}")

@@ -75,4 +75,5 @@ def _with_popular_points(points: DataFrame, popular: DataFrame) -> DataFrame:
     first = popular.selectExpr("owner AS owner_a", "element", "anchor", "rating AS x")
     second = popular.selectExpr("owner AS owner_b", "element", "rating AS y")
     shared = intersect_lists(found, first, second, ("owner_a", "owner_b"), "element")
-    return points.union(shared.where("NOT (same_anchor AND element = anchor)").select(points.columns))
+    uncounted = shared.where("NOT (same_anchor AND element = anchor)")
+    return points.unionByName(uncounted.select(points.columns))

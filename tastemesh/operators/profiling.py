@@ -19,7 +19,7 @@ SKETCH_BITS = 15
 
 def matrix_shape(interactions: DataFrame) -> DataFrame:
     """One row: the matrix's exact dimensions, its density, and its fullest row and column."""
-    degrees = by_kind(count_by(interactions, "user_id", "n"), count_by(interactions, "item_id", "n"))
+    degrees = by_kind(*(count_by(interactions, key, "n") for key in PAIR))
     totals = degrees.selectExpr(
         "count_if(kind = 'user') AS n_users",
         "count_if(kind = 'item') AS n_items",
@@ -70,10 +70,8 @@ def quality_profile(
     allowance = late_after // timedelta(microseconds=1)
     per_pair = (
         with_preceding_max(timed, "seq_no", "micros", "newest_before")
-        .withColumns(
-            {"has_ids": has_both_ids(), "usable": F.when(is_finite("rating"), F.col("rating"))}
-        )
-        .withColumn("usable", F.expr("if(has_ids, usable, NULL)"))
+        .withColumn("has_ids", has_both_ids())
+        .withColumn("usable", F.when(has_both_ids() & is_finite("rating"), F.col("rating")))
         .groupBy(PAIR)
         .agg(
             F.expr("count(*) AS n_rows"),

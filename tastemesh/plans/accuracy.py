@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,18 +10,20 @@ from pyspark.sql import functions as F
 from tastemesh.functions.dates import month_label
 from tastemesh.operators import evaluation, jaccard, minhash
 from tastemesh.operators.baselines import mean_predictions
-from tastemesh.operators.evaluation import accuracy, stack, with_every_group
+from tastemesh.operators.evaluation import accuracy
 from tastemesh.operators.item_based import ItemBasedPredictor
 from tastemesh.operators.minhash import FOUR_BANDS
-from tastemesh.operators.ratings import KINDS, PAIR, current_ratings, with_mean
+from tastemesh.operators.ratings import KINDS, PAIR, Holdout, current_ratings, with_mean
+from tastemesh.operators.reshaping import stack, with_every_group
 from tastemesh.operators.user_based import UserBasedPredictor
 from tastemesh.plans.dataset import Dataset
 from tastemesh.plans.neighborhood import positive_item_correlations, predict_both_ways, predict_from
-from tastemesh.session import run_together
+from tastemesh.session import run_each, run_together
 from tastemesh.sources.scratch import materialize
 
 # 0 stands for a neighbourhood without a limit.
 SWEPT_SIZES = (1, 5, 10, 20, 50, 0)
+SWEPT_THRESHOLDS = (0.2, 0.3, 0.5, 0.7)
 
 
 def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,29 +83,27 @@ def similarity_source_comparison(spark: SparkSession, data_dir: str) -> DataFram
     'exact_training' leaves held-out pairs out of the overlap, which shows how much they leak.
     """
     data = Dataset(spark, data_dir)
-    split, rated = run_together(spark, [lambda: data.split, lambda: data.interactions])
-
-    def predict(*searches: Callable[[], DataFrame]) -> list[DataFrame]:
-        return run_together(spark, (lambda s=s: predict_from(split, s()) for s in searches))
-
-    def from_all_ratings() -> list[DataFrame]:
-        exact = materialize(jaccard.similar_pairs(rated), "exact_pairs")
-        return predict(
-            lambda: minhash.sharing_a_bucket(exact, minhash.sign(rated, FOUR_BANDS), FOUR_BANDS),
-            lambda: exact,
-        )
-
-    from_training = partial(
-        predict,
-        partial(jaccard.similar_pairs, split.train),
-        partial(positive_item_correlations, split),
-    )
-    sources = ("lsh", "exact", "exact_training", "pearson")
-    leaking, honest = run_together(spark, [from_all_ratings, from_training])
-    predictions = stack(dict(zip(sources, leaking + honest, strict=True)), "source")
-    errors = evaluation.prediction_errors(predictions, split.truth)
-    summary = accuracy(errors, ["source"], n_with_neighbors="n_neighbors > 0").drop("mae")
-    return with_every_group(summary, [(source,) for source in sources], "source string")
+    split, exact = run_together(spark, [lambda: data.split, lambda: data.exact_similar_items])
+    sources = {
+        "lsh": lambda: minhash.sharing_a_bucket(
+            exact, minhash.sign(data.interactions, FOUR_BANDS), FOUR_BANDS
+        ),
+        "exact": lambda: exact,
+        "exact_training": lambda: jaccard.similar_pairs(split.train),
+        "pearson": lambda: positive_item_correlations(split),
+    }
+    return stack(run_each(spark, sources, lambda name: _score(split, sources[name]())), "source")
+
+
+def similarity_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item-based accuracy and reach for several Jaccard thresholds, from training ratings alone."""
+    split = Dataset(spark, data_dir).split
+    loosest = materialize(jaccard.similar_pairs(split.train, min(SWEPT_THRESHOLDS)), "pairs")
+
+    def score(threshold: float) -> DataFrame:
+        return _score(split, loosest.where(F.col("similarity") >= threshold))
+
+    return stack(run_each(spark, SWEPT_THRESHOLDS, score), "threshold")
 
 
 def neighborhood_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,3 +139,15 @@ def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well top-ten item-based lists recover the held-out items that users liked."""
     data = Dataset(spark, data_dir)
     return evaluation.ranking_quality(data.item_based().recommend(), data.split.truth)
+
+
+def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the places on all users' item-based lists are spread over obscure and popular items."""
+    data = Dataset(spark, data_dir)
+    return evaluation.catalog_coverage(data.item_based(hold_out=False).recommend(), data.ratings)
+
+
+def _score(split: Holdout, similarities: DataFrame) -> DataFrame:
+    """One row: the accuracy of item-based prediction from these similarities, and their reach."""
+    errors = evaluation.prediction_errors(predict_from(split, similarities), split.truth)
+    return accuracy(errors, n_with_neighbors="n_neighbors > 0").drop("mae")

@@ -21,8 +21,11 @@ from tastemesh.plans.common_sql import (
 )
 
 _SIZES = (1, 5, 10, 20, 50, 0)
+_THRESHOLD_TENTHS = (2, 3, 5, 7)
 _SOURCES = {"lsh": "hashed", "exact": "exact", "exact_training": "trained", "pearson": "correlated"}
 
+_BANDS = "bands(low) AS (VALUES (0), (1), (5), (20), (100))"
+
 _ERRORS = """errors AS (
     SELECT user_id, item_id, prediction, rating, round(abs(prediction - rating), 9) AS abs_error
     FROM predicted JOIN truth USING (user_id, item_id))"""
@@ -104,6 +107,18 @@ SIMILARITY_SOURCE_COMPARISON = statement(
     ),
 )
 
+SIMILARITY_THRESHOLD_SWEEP = statement(
+    SPLIT,
+    *(overlaps(f"above_{tenths}", "train", at_least=tenths / 10) for tenths in _THRESHOLD_TENTHS),
+    *(item_based(f"by_{tenths}", f"above_{tenths}") for tenths in _THRESHOLD_TENTHS),
+    " UNION ALL ".join(
+        f"""SELECT {tenths} / 10 AS threshold, count(*) AS n_scored,
+                   count(*) FILTER (n_neighbors > 0) AS n_with_neighbors, {RMSE} AS rmse
+            FROM by_{tenths} JOIN truth USING (user_id, item_id)"""
+        for tenths in _THRESHOLD_TENTHS
+    ),
+)
+
 NEIGHBORHOOD_SIZE_SWEEP = statement(
     SPLIT,
     USER_NEIGHBORS,
@@ -122,7 +137,7 @@ NEIGHBORHOOD_SIZE_SWEEP = statement(
 
 ERROR_BY_SUPPORT = statement(
     _BOTH_PREDICTORS,
-    "bands(low) AS (VALUES (0), (1), (5), (20), (100))",
+    _BANDS,
     """banded AS (
         SELECT *, (SELECT max(low) FROM bands WHERE low <= user_count) AS user_band,
                (SELECT max(low) FROM bands WHERE low <= item_count) AS item_band
@@ -161,10 +176,26 @@ RANKING_QUALITY = statement(
     """per_user AS (
         SELECT count(*) AS relevant, count(rank) AS hits,
                coalesce(sum(1 / log2(rank + 1)), 0) AS gain
-        FROM truth LEFT JOIN lists USING (user_id, item_id) WHERE rating >= 3.5 GROUP BY user_id)""",
+        FROM truth LEFT JOIN lists USING (user_id, item_id)
+        WHERE rating >= 3.5 GROUP BY user_id)""",
     """SELECT count(*) AS n_users, coalesce(sum(hits), 0)::BIGINT AS n_hits,
               avg(hits / 10) AS precision_at_10, avg(hits / relevant) AS recall_at_10,
               avg(gain / (SELECT sum(1 / log2(r + 1)) FROM generate_series(1, 10) ranks(r)
                           WHERE r <= relevant)) AS ndcg_at_10
        FROM per_user""",
 )
+
+RECOMMENDATION_COVERAGE = statement(
+    CURRENT,
+    SIMILARITIES,
+    item_based_lists("lists", "current"),
+    _BANDS,
+    """items AS (
+        SELECT (SELECT max(low) FROM bands WHERE low <= coalesce(n_ratings, 0)) AS item_band,
+               n_lists
+        FROM (SELECT item_id, count(*) AS n_ratings FROM current GROUP BY ALL)
+        FULL JOIN (SELECT item_id, count(*) AS n_lists FROM lists GROUP BY ALL) USING (item_id))""",
+    """SELECT item_band, count(*) AS n_items, count(n_lists) AS n_recommended,
+              coalesce(sum(n_lists), 0)::BIGINT AS n_slots
+       FROM items GROUP BY item_band""",
+)

@@ -111,7 +111,8 @@ def item_based(
         LEFT JOIN (SELECT user_id, item_id, count(*) AS n, {WEIGHTED_RATING} AS estimate
                    FROM {name}_neighbors WHERE {f"rank <= {k}" if k else "true"} GROUP BY ALL)
              USING (user_id, item_id)
-        LEFT JOIN (SELECT item_id, avg(rating) AS mean FROM {train} GROUP BY ALL) USING (item_id))"""
+        LEFT JOIN (SELECT item_id, avg(rating) AS mean FROM {train} GROUP BY ALL)
+             USING (item_id))"""
 
 
 def user_based(name: str, k: int | None = 10, signed: bool = False) -> str:
@@ -191,8 +192,10 @@ CURRENT = latest_ratings("current", "ratings")
 PAIRS = user_item_pairs("pairs", "test_pairs")
 
 SPLIT = f"""{CURRENT}, {PAIRS},
-    train AS (SELECT user_id, item_id, rating FROM current ANTI JOIN pairs USING (user_id, item_id)),
-    truth AS (SELECT user_id, item_id, rating FROM current JOIN pairs USING (user_id, item_id))"""
+    train AS (
+        SELECT * EXCLUDE (rated_at) FROM current ANTI JOIN pairs USING (user_id, item_id)),
+    truth AS (
+        SELECT * EXCLUDE (rated_at) FROM current JOIN pairs USING (user_id, item_id))"""
 
 BOTH_LOGS = """both_logs AS (
     SELECT 0 AS log_no, seq_no, user_id, item_id, rating, rated_at FROM ratings

@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemesh.operators import ratings
+from tastemesh.operators import jaccard, ratings
 from tastemesh.operators.item_based import ItemBasedPredictor
 from tastemesh.operators.ratings import PAIR, Holdout
 from tastemesh.operators.similarities import current_similarities
@@ -52,8 +52,13 @@ class Dataset:
         """The stored similarities that prediction uses."""
         return materialize(current_similarities(self.table("stored_similarities")), "similarities")
 
+    @cached_property
+    def exact_similar_items(self) -> DataFrame:
+        """Every pair of items with a Jaccard of 0.5 or more, with nothing held out."""
+        return materialize(jaccard.similar_pairs(self.interactions), "exact_pairs")
+
     def unwritten_train(self) -> DataFrame:
-        """The training ratings for a plan that reads them once and so gains nothing from a table."""
+        """The training ratings, for a plan that reads them once and needs no table of them."""
         return ratings.current_ratings(self.log).join(self.table("test_pairs"), PAIR, "left_anti")
 
     def item_based(self, *, hold_out: bool = True) -> ItemBasedPredictor:

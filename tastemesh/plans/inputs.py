@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemesh.operators.evaluation import stack
 from tastemesh.operators.profiling import quality_profile
+from tastemesh.operators.reshaping import stack
 from tastemesh.operators.similarities import threshold_pairs
 from tastemesh.plans.dataset import Dataset
 from tastemesh.sources import records
@@ -18,7 +18,9 @@ LINE_TABLES = {
 }
 
 
-def validate_input_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def validate_input_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Report, for each raw file, how many of its lines would stop a strict job, and the first."""
     data = Dataset(spark, data_dir)
     reports = {

@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemesh.operators import matrix, profiling, ratings
-from tastemesh.operators.evaluation import stack
 from tastemesh.operators.ordering import dense_index
 from tastemesh.operators.ratings import PAIR
+from tastemesh.operators.reshaping import stack
 from tastemesh.plans.dataset import Dataset
 from tastemesh.session import run_together
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import asdict
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +12,7 @@ from tastemesh.operators.overlaps import ITEMS, USERS
 from tastemesh.operators.ratings import PAIR, Holdout, unordered_pairs
 from tastemesh.operators.user_based import UserBasedPredictor
 from tastemesh.plans.dataset import Dataset
-from tastemesh.session import run_together
+from tastemesh.session import run_each, run_together
 from tastemesh.sources.scratch import materialize
 
 # In the approximate search, an item with more raters than this introduces nobody.
@@ -147,10 +146,9 @@ def positive_item_correlations(split: Holdout) -> DataFrame:
 
 def predict_both_ways(data: Dataset) -> dict[str, DataFrame]:
     """The 'user_based' and 'item_based' predictions of the test pairs, with default settings."""
-    predictors = {"item_based": data.item_based(), "user_based": UserBasedPredictor(data.split.train)}
-    names = ["user_based", "item_based"]
-    actions = (partial(predictors[name].predict, data.split.pairs) for name in names)
-    return dict(zip(names, run_together(data.spark, actions), strict=True))
+    item_based = data.item_based()
+    predictors = {"user_based": UserBasedPredictor(data.split.train), "item_based": item_based}
+    return run_each(data.spark, predictors, lambda name: predictors[name].predict(data.split.pairs))
 
 
 def _listed_users(data: Dataset) -> DataFrame:

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemesh.functions.numeric import is_finite
 from tastemesh.operators import grouping, jaccard, minhash
-from tastemesh.operators.evaluation import precision_recall, stack
+from tastemesh.operators.evaluation import precision_recall
 from tastemesh.operators.minhash import FOUR_BANDS, TEN_BANDS, Banding
 from tastemesh.operators.overlaps import USERS
 from tastemesh.operators.ratings import has_both_ids, unordered_pairs
+from tastemesh.operators.reshaping import stack
 from tastemesh.operators.similarities import ITEM_PAIR
 from tastemesh.plans.dataset import Dataset
-from tastemesh.session import run_together
+from tastemesh.session import run_each, run_together
 from tastemesh.sources.scored_pairs import SIMILARITY_FILE
-from tastemesh.sources.scratch import materialize
 
 SWEPT_BANDINGS = (Banding(8, 4), Banding(10, 10), Banding(40, 20))
 
@@ -107,8 +107,8 @@ def lsh_banding_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates, and measured against expected recall, for several bandings to choose from."""
     widest = max(SWEPT_BANDINGS, key=lambda banding: banding.n_hashes)
     truth, signed = _truth_and_signatures(Dataset(spark, data_dir), widest)
-    rows = run_together(spark, (partial(minhash.banding_recall, signed, b, truth) for b in SWEPT_BANDINGS))
-    return reduce(DataFrame.union, rows)
+    rows = run_each(spark, SWEPT_BANDINGS, partial(minhash.banding_recall, signed, truth=truth))
+    return reduce(DataFrame.union, rows.values())
 
 
 def _rated(data: Dataset) -> DataFrame:
@@ -121,9 +121,5 @@ def _listed_pairs(data: Dataset) -> DataFrame:
 
 def _truth_and_signatures(data: Dataset, banding: Banding) -> list[DataFrame]:
     return run_together(
-        data.spark,
-        [
-            lambda: materialize(jaccard.similar_pairs(data.interactions), "exact_pairs"),
-            lambda: minhash.sign(_rated(data), banding),
-        ],
+        data.spark, [lambda: data.exact_similar_items, lambda: minhash.sign(_rated(data), banding)]
     )

@@ -17,7 +17,7 @@ from tastemesh.streaming.similarity import ItemSignatures, SimilarItems
 def stream_latest_ratings(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Each user's most recent rating of each item in `new_ratings`, late and resent rows included."""
+    """Each user's most recent rating of each item in `new_ratings`, however late it came."""
     job = LatestRatings(output_location(spark, output))
     return job.catch_up(stream_table(spark, data_dir, "new_ratings"))
 
@@ -31,7 +31,7 @@ def stream_item_means(spark: SparkSession, data_dir: str, output: str | None = N
 def stream_minhash_signatures(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Each item's signature over the streamed `ratings`, from hashes that new users do not shift."""
+    """Each item's signature over the streamed `ratings`, from hashes of the users' ids."""
     job = ItemSignatures(output_location(spark, output))
     return job.catch_up(stream_table(spark, data_dir, "ratings"))
 

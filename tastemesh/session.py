@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+K = TypeVar("K")
 T = TypeVar("T")
 
 SESSION_SETTINGS = {
@@ -19,6 +21,10 @@ SESSION_SETTINGS = {
     # Joins on a user or an item count on adaptive execution to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The streams drop no late rows, so their state grows with the data and belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # A job runs more distinct stages than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression slows planning severalfold.
@@ -57,3 +63,9 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
             for action in actions
         ]
     return [future.result() for future in futures]
+
+
+def run_each(spark: SparkSession, keys: Iterable[K], action: Callable[[K], T]) -> dict[K, T]:
+    """`run_together` for one action applied to each of `keys`, with the results by key."""
+    actions = {key: partial(action, key) for key in keys}
+    return dict(zip(actions, run_together(spark, actions.values()), strict=True))

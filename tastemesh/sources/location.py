@@ -91,7 +91,7 @@ class Location:
                 raise FileExistsError(f"{self} is not empty; choose a new folder")
             claim.write_json(purpose)
         elif claim.read_json() != json.loads(json.dumps(purpose)):
-            raise FileExistsError(f"{self} was made from other inputs or settings; choose a new one")
+            raise FileExistsError(f"{self} has other inputs or settings; choose a new folder")
 
     def publish(self, write: Callable[[Location], object]) -> None:
         """Have `write` fill a hidden folder, then rename that folder to this path.

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.operators.joins import skew_join
 from tastemesh.operators.ratings import KINDS, PAIR, current_ratings, mean_ratings, unusable_rows
+from tastemesh.operators.reshaping import stack
 from tastemesh.session import run_together
 from tastemesh.sources.location import Location
 from tastemesh.stores.table import StoredTable
@@ -76,10 +76,9 @@ class MeanStore:
         """Merge rows of a log into the ratings, and bring the means they touch up to date."""
         self.ratings.merge(log, log_no)
         ratings = self.ratings.read()
-        changed = []
+        changed = {}
         for kind in self.kinds:
             key = f"{kind}_id"
             touched = skew_join(ratings, log.select(key).distinct(), key, "left_semi")
-            means = mean_ratings(touched, key)
-            changed.append(means.selectExpr(f"'{kind}' AS kind", f"{key} AS id", "n", "mean_rating"))
-        self._means.merge(reduce(DataFrame.union, changed))
+            changed[kind] = mean_ratings(touched, key).withColumnRenamed(key, "id")
+        self._means.merge(stack(changed, "kind"))

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tastemesh.factorization import training
 from tastemesh.factorization.model import DEFAULT_PARAMS, AlsParams
+from tastemesh.factorization.storage import ModelStore
 from tastemesh.functions.dates import utc_day
 from tastemesh.operators.item_based import ItemBasedPredictor
 from tastemesh.operators.joins import skew_join
 from tastemesh.operators.ratings import PAIR, distinct_pairs, has_both_ids, usable_rows
 from tastemesh.sources.location import Location
-from tastemesh.stores.models import ModelStore
 from tastemesh.stores.ratings import HISTORY, RatingStore
 from tastemesh.stores.table import StoredTable
 from tastemesh.streaming.job import StreamJob

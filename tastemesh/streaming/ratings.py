@@ -79,7 +79,7 @@ class LatestRatings(StreamJob):
 
 
 class ItemMeans(StreamJob):
-    """Keeps each item's `n` raters and `mean_rating`; a higher `seq_no` replaces a user's rating."""
+    """Keeps each item's `n` raters and `mean_rating`. A higher `seq_no` replaces a rating."""
 
     def __init__(self, location: Location) -> None:
         super().__init__(location)

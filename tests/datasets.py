@@ -35,7 +35,7 @@ _WORKED_ROWS = {
     8: {10: 3, 99: 0.5},
 }
 WORKED_RATINGS: Ratings = {
-    (user, item): float(rating) for user, row in _WORKED_ROWS.items() for item, rating in row.items()
+    (user, item): float(value) for user, row in _WORKED_ROWS.items() for item, value in row.items()
 }
 WORKED_PAIRS = [(1, 40), (1, 50), (1, 60), (1, 70), (1, 99), (7, 40), (8, 10), (8, 99)]
 WORKED_TRAIN = {pair: r for pair, r in WORKED_RATINGS.items() if pair not in WORKED_PAIRS}

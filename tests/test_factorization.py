@@ -10,9 +10,9 @@ import pytest
 from tastemesh.factorization import search, solver, training
 from tastemesh.factorization.model import AlsParams, FactorModel
 from tastemesh.factorization.solver import AlternatingSolver
+from tastemesh.factorization.storage import ModelStore
 from tastemesh.operators import alternating, joins
 from tastemesh.sources.tables import literal_table
-from tastemesh.stores.models import ModelStore
 from tests import brute_force
 from tests.datasets import WORKED_PAIRS, WORKED_TRAIN, random_ratings
 from tests.support import assert_same, keyed, pairs_table, ratings_table, session_settings
@@ -136,7 +136,8 @@ def test_folding_in_adds_only_new_users_of_known_items(spark, model, location):
 
 def test_a_model_that_fails_to_save_leaves_the_last_one_in_place(model, location):
     store = ModelStore(location)
-    broken = FactorModel(model.users, model.items.where("assert_true(n_ratings < 0) IS NULL"), SMALL)
+    failing_items = model.items.where("assert_true(n_ratings < 0) IS NULL")
+    broken = FactorModel(model.users, failing_items, SMALL)
     with pytest.raises(FileNotFoundError):
         store.load()
     store.save(model)

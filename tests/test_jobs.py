@@ -150,3 +150,13 @@ def test_strict_loading_and_validation_fail_on_damage(spark, files, capsys):
     assert cli.main(["validate", f"{files.output}-1", "--ratings", files.ratings], spark) == 1
     assert "ratings ratings: 2" in capsys.readouterr().err
     assert cli.main(["validate", f"{files.output}-2", "--pairs", files.pairs], spark) == 0
+
+
+def test_the_command_line_runs_a_plan_by_name(spark, sample_dir, tmp_path, capsys):
+    result, output = str(tmp_path / "result"), str(tmp_path / "tables")
+    arguments = ["plan", "holdout_split", sample_dir, "--output", output]
+    assert cli.main([*arguments, "--result", result], spark) == 0
+    n_train = spark.read.parquet(f"{output}/train").count()
+    assert spark.read.parquet(result).where("split = 'train'").count() == n_train > 0
+    assert cli.main(arguments, spark) == 0
+    assert "|user_id" in capsys.readouterr().out

@@ -58,6 +58,7 @@ def test_the_search_finds_just_the_similar_pairs_that_share_a_bucket(spark, monk
     similar = brute_force.similar_items(rated, 0.3)
     found = keyed(minhash.similar_items(pairs_table(spark, rated), banding, 0.3))
     assert keyed(minhash.candidates(signed, banding)).keys() == together
+    assert minhash.count_candidates(signed, banding) == len(together)
     assert found == {pair: similar[pair] for pair in together & similar.keys()}
 
 

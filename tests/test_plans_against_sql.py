@@ -72,6 +72,8 @@ STATEMENTS = {
     accuracy.cold_start_coverage: accuracy_sql.COLD_START_COVERAGE,
     accuracy.predictor_comparison: accuracy_sql.PREDICTOR_COMPARISON,
     accuracy.similarity_source_comparison: accuracy_sql.SIMILARITY_SOURCE_COMPARISON,
+    accuracy.similarity_threshold_sweep: accuracy_sql.SIMILARITY_THRESHOLD_SWEEP,
+    accuracy.recommendation_coverage: accuracy_sql.RECOMMENDATION_COVERAGE,
     accuracy.neighborhood_size_sweep: accuracy_sql.NEIGHBORHOOD_SIZE_SWEEP,
     accuracy.error_by_support: accuracy_sql.ERROR_BY_SUPPORT,
     accuracy.backtest_by_time: accuracy_sql.MONTHLY_BACKTEST,

@@ -86,7 +86,8 @@ def test_lines_are_numbered_across_splits_and_files_in_name_order(spark, tmp_pat
     lines = [f"{i},{i},{i % 5}" for i in range(900)]
     (tmp_path / "0 empty.csv").write_text("")
     (tmp_path / "c.csv").write_text("\n".join(lines[800:]))
-    (tmp_path / "b.csv.gz").write_bytes(gzip.compress("\n".join([HEADER, *lines[700:800]]).encode()))
+    with gzip.open(tmp_path / "b.csv.gz", "wt") as compressed:
+        compressed.write("\n".join([HEADER, *lines[700:800]]))
     (tmp_path / "a [1]%.csv").write_bytes("\r\n".join([HEADER, *lines[:700], ""]).encode())
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         records = read_records(spark, str(tmp_path), RATINGS)
