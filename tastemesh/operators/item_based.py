@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +20,21 @@ from tastemesh.sources.scratch import materialize
 MAX_WALKED_SIMILARITIES = 256
 
 
+class ItemLinks:
+    """Similarities written in both directions, as `item_id, neighbor_id, similarity`."""
+
+    def __init__(self, similarities: DataFrame) -> None:
+        self.rows = materialize(ITEMS.both_ways(similarities), "item_links")
+        long_lists = count_by(self.rows, "item_id", "n").where(f"n > {MAX_WALKED_SIMILARITIES}")
+        self._all_short = long_lists.isEmpty()
+
+    def rated_neighbors(self, pairs: DataFrame, ratings: DataFrame) -> DataFrame:
+        """For each pair, those of the user's `ratings` whose item is linked to the pair's."""
+        rated = ratings.withColumnRenamed("item_id", "neighbor_id")
+        match = walk_list if self._all_short else intersect_lists
+        return match(pairs, self.rows, rated, ("item_id", "user_id"), "neighbor_id")
+
+
 @dataclass(frozen=True)
 class ItemBasedPredictor:
     """Predicts `sum(s * rating) / sum(|s|)` over the user's items with a similarity `s`.
@@ -30,7 +44,7 @@ class ItemBasedPredictor:
     """
 
     train: DataFrame
-    similarities: DataFrame
+    links: ItemLinks
     scale: RatingScale = FIVE_STARS
 
     def neighbors(self, pairs: DataFrame, k: int | None = None) -> DataFrame:
@@ -38,12 +52,7 @@ class ItemBasedPredictor:
 
         With `k`, only those with the highest signed similarity are kept.
         """
-        rated = self.train.withColumnRenamed("item_id", "neighbor_id")
-        links = ITEMS.both_ways(self.similarities)
-        if self._has_long_lists:
-            found = intersect_lists(pairs, links, rated, ("item_id", "user_id"), "neighbor_id")
-        else:
-            found = walk_list(pairs, links, rated, ("item_id", "user_id"), "neighbor_id")
+        found = self.links.rated_neighbors(pairs, self.train)
         return found if k is None else top_k(found, PAIR, NEAREST, k).drop("rank")
 
     def predict(self, pairs: DataFrame, k: int | None = None) -> DataFrame:
@@ -55,7 +64,7 @@ class ItemBasedPredictor:
 
     def recommend(self, n: int = 10) -> DataFrame:
         """Each user's `n` unrated items with the highest prediction, as `rank, item_id, score`."""
-        links = ITEMS.both_ways(self.similarities.where("similarity != 0"))
+        links = self.links.rows.where("similarity != 0")
         return best_unrated(
             sources=self.train.selectExpr("user_id", "item_id AS source", "rating"),
             offers=links.selectExpr("item_id AS source", "neighbor_id AS item_id", "similarity"),
@@ -72,31 +81,25 @@ class ItemBasedPredictor:
         All months share one neighbour search, and item means are carried forward month by month.
         """
         dated = self.train.where("rated_at IS NOT NULL").select(
-            *PAIR, "rating", utc_month("rated_at").alias("month")
+            *PAIR, "rating", F.unix_date(utc_month("rated_at")).alias("first_day")
         )
         dated = materialize(dated, "dated_ratings")
-        history = ItemBasedPredictor(
-            dated.withColumnRenamed("month", "neighbor_month"), self.similarities, self.scale
-        )
-        neighbors = history.neighbors(dated.drop("rating")).where("neighbor_month < month")
+        history = dated.withColumnRenamed("first_day", "neighbor_first_day")
+        neighbors = self.links.rated_neighbors(dated.drop("rating"), history)
 
-        by_month = Window.partitionBy("item_id").orderBy("month")
+        by_month = Window.partitionBy("item_id").orderBy("first_day")
         earlier = by_month.rowsBetween(Window.unboundedPreceding, -1)
         mean_so_far = F.sum(F.sum("rating")).over(earlier) / F.sum(F.count("*")).over(earlier)
-        means = dated.groupBy("item_id", "month").agg(mean_so_far.alias("item_mean"))
-        day = {"day": F.unix_date("month")}
-        targets = skew_join(
-            dated.withColumns(day), means.withColumns(day).drop("month"), ["item_id", "day"]
-        )
-        return self._answer(targets, neighbors).selectExpr(
-            *PAIR, "month", "rating", "prediction", "estimate IS NULL AS is_fallback"
+        means = dated.groupBy("item_id", "first_day").agg(mean_so_far.alias("item_mean"))
+        targets = skew_join(dated, means, ["item_id", "first_day"])
+        return self._answer(targets, neighbors.where("neighbor_first_day < first_day")).selectExpr(
+            *PAIR,
+            "date_from_unix_date(first_day) AS month",
+            "rating",
+            "prediction",
+            "estimate IS NULL AS is_fallback",
         )
 
-    @cached_property
-    def _has_long_lists(self) -> bool:
-        sizes = count_by(ITEMS.both_ways(self.similarities), "item_id", "n")
-        return not sizes.where(f"n > {MAX_WALKED_SIMILARITIES}").isEmpty()
-
     def _estimate(self) -> Column:
         """Aggregate: the clamped weighted mean of a pair's neighbours; null without any weight."""
         weighted_mean = F.expr("try_divide(sum(similarity * rating), sum(abs(similarity)))")

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from tastemesh.functions.bitmaps import Bitmap
 from tastemesh.operators import overlaps
-from tastemesh.operators.joins import count_by, intersect_lists, skew_join, tiled_join
+from tastemesh.operators.joins import count_by, intersect_lists, skew_join, tiled_join, with_load
 from tastemesh.operators.ordering import top_k
 from tastemesh.operators.overlaps import ITEMS, Axis
-from tastemesh.sources.scratch import materialize, materialize_measuring
+from tastemesh.sources.scratch import materialize
 
 DEFAULT_THRESHOLD = 0.5
 
@@ -57,9 +57,7 @@ def similar_pairs(
     need_as_larger = f"greatest({min_common}, ceil({loose}D * size))"
     need_as_smaller = f"greatest({min_common}, ceil({2 * loose / (1 + loose)}D * size))"
     ranked = _with_remaining(skew_join(skew_join(members, shared, "element"), sets, "owner"))
-    prefixes, (max_degree,) = materialize_measuring(
-        ranked.where(f"remaining >= {need_as_larger}"), "prefixes", "max(degree)"
-    )
+    prefixes, load = with_load(ranked.where(f"remaining >= {need_as_larger}"), "prefixes", "degree")
 
     matches = tiled_join(
         prefixes.where(f"remaining >= {need_as_smaller}"),
@@ -67,7 +65,7 @@ def similar_pairs(
         "element",
         "owner",
         may_reach(threshold) & F.expr("l.wanted OR r.wanted"),
-        max_group=max_degree,
+        load,
     )
     # Common elements that the prefixes did not match can only follow the last one that they did.
     candidates = (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,23 @@ from tastemesh.sources.scratch import materialize, materialize_measuring
 
 TILE_ROWS = 2048
 
+_OUTPUT_ROWS_PER_TASK = 10_000_000
+_MAX_TASKS = 100_000
+
+
+class Load(NamedTuple):
+    """Upper bounds on a many-to-many join: one side's rows for any key, and all pairs made."""
+
+    largest_group: int
+    n_pairs: int
+
+
+def with_load(rows: DataFrame, name: str, group_size: str) -> tuple[DataFrame, Load]:
+    """Write rows that know the size of their group, and measure what joining them will take."""
+    aggregates = f"max({group_size})", f"sum(double({group_size}))"
+    table, (largest, n_pairs) = materialize_measuring(rows, name, *aggregates)
+    return table, Load(largest, int(n_pairs))
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -28,9 +46,16 @@ def skew_join(
     return left.withColumns(hidden).join(right.withColumns(hidden), keys, how).withColumns(hidden)
 
 
-def at_full_width(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle rows that are about to multiply, which adaptive execution would pack too tightly."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+def spread(rows: DataFrame, *keys: str, n_output: int | None = None) -> DataFrame:
+    """Shuffle rows that are about to multiply, which adaptive execution would pack too tightly.
+
+    There are enough tasks for `n_output` rows if that is known, else the session's usual number.
+    """
+    spark = rows.sparkSession
+    if n_output is None:
+        return rows.repartition(shuffle_partitions(spark), *keys)
+    needed = min(n_output // _OUTPUT_ROWS_PER_TASK, _MAX_TASKS)
+    return rows.repartition(max(needed, spark.sparkContext.defaultParallelism), *keys)
 
 
 def count_by(rows: DataFrame, key: str, name: str) -> DataFrame:
@@ -51,17 +76,18 @@ class Tiling:
     """Cuts the crowded keys of a many-to-many match into tiles of about `TILE_ROWS` rows a side.
 
     Every left tile of a key meets every right tile under `tile_keys` of its own, so each pair of
-    rows meets exactly once and no task has to pair a whole large group. A caller who knows that no
-    key has more than `max_group` rows on a side may spare the count that finds the crowded keys.
+    rows meets exactly once and no task has to pair a whole large group. If a known `load` shows
+    that no key is crowded, the count that looks for such keys is spared.
     """
 
     def __init__(
-        self, left: DataFrame, right: DataFrame, key: str, max_group: int | None = None
+        self, left: DataFrame, right: DataFrame, key: str, load: Load | None = None
     ) -> None:
         self.key = key
         self.tile_keys = [key]
         self._crowded = None
-        if max_group is not None and max_group <= TILE_ROWS:
+        self._n_pairs = load.n_pairs if load else None
+        if load and load.largest_group <= TILE_ROWS:
             return
         sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
         tiles = sides.groupBy(key).agg(
@@ -89,9 +115,9 @@ class Tiling:
             tiled = tiled.where(f"{n_tiles} > 0").withColumn(f"{side}_tile", F.expr(tile))
         return tiled.drop("left_tiles", "right_tiles")
 
-    def spread(self, dealt: DataFrame) -> DataFrame:
+    def gather(self, dealt: DataFrame) -> DataFrame:
         """Bring the rows of each tile together."""
-        return at_full_width(dealt, *self.tile_keys)
+        return spread(dealt, *self.tile_keys, n_output=self._n_pairs)
 
 
 def tiled_join(
@@ -100,12 +126,12 @@ def tiled_join(
     key: str,
     member: str,
     condition: Column,
-    max_group: int | None = None,
+    load: Load | None = None,
 ) -> DataFrame:
     """A many-to-many join, aliased `l` and `r`, whose crowded keys are tiled by `member`."""
-    tiling = Tiling(left, right, key, max_group)
-    left_tiles = tiling.spread(tiling.deal(left, left_by=member)).alias("l")
-    right_tiles = tiling.spread(tiling.deal(right, right_by=member)).alias("r")
+    tiling = Tiling(left, right, key, load)
+    left_tiles = tiling.gather(tiling.deal(left, left_by=member)).alias("l")
+    right_tiles = tiling.gather(tiling.deal(right, right_by=member)).alias("r")
     same_tile = F.expr(" AND ".join(f"l.{name} = r.{name}" for name in tiling.tile_keys))
     return left_tiles.join(right_tiles.hint("merge"), same_tile & condition)
 

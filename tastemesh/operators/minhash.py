@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tastemesh.functions.hashing import HashFamily, PositionalHashes, SeededHashes
 from tastemesh.operators import jaccard
-from tastemesh.operators.joins import count_by, skew_join, tiled_join
+from tastemesh.operators.joins import Load, count_by, skew_join, tiled_join, with_load
 from tastemesh.operators.ordering import dense_index
 from tastemesh.operators.overlaps import ITEMS
 from tastemesh.operators.similarities import ITEM_PAIR
 from tastemesh.session import run_together
-from tastemesh.sources.scratch import materialize, materialize_measuring
+from tastemesh.sources.scratch import materialize
 
 # The search lists the pairs of a bucket only up to this many items.
 MAX_PAIRED_BUCKET = 512
@@ -137,11 +137,11 @@ def count_candidates(signed: DataFrame, banding: Banding) -> int:
     shared = _in_shared_buckets(signed, banding).withColumn(
         "crowded", F.expr(f"sort_array({crowded} OVER (PARTITION BY item_id))")
     )
-    shared, (largest,) = materialize_measuring(shared, "shared_buckets", "max(bucket_size)")
+    shared, load = with_load(shared, "shared_buckets", "bucket_size")
     apart = F.expr("l.item_id < r.item_id AND NOT arrays_overlap(l.crowded, r.crowded)")
-    listed = _pair_small_buckets(shared, "item_id", apart).select("l.item_id", "r.item_id")
+    listed = _pair_small_buckets(shared, load, "item_id", apart).select("l.item_id", "r.item_id")
     n_listed = listed.toDF(*ITEM_PAIR).distinct().count()
-    if largest <= MAX_PAIRED_BUCKET:
+    if load.largest_group <= MAX_PAIRED_BUCKET:
         return n_listed
 
     herded = shared.where(f"bucket_size > {MAX_PAIRED_BUCKET}")
@@ -209,13 +209,11 @@ def _band_then_verify(interactions: DataFrame, banding: Banding, threshold: floa
     members = ITEMS.members(interactions)
     signature = min_hashes(banding.family, banding.n_hashes, "element")
     sets = materialize(jaccard.summarize_sets(members, [signature]), "signatures")
-    shared, (largest,) = materialize_measuring(
-        _in_shared_buckets(sets, banding), "shared_buckets", "max(bucket_size)"
-    )
-    matches = _pair_small_buckets(shared, "owner", jaccard.may_reach(threshold))
+    shared, load = with_load(_in_shared_buckets(sets, banding), "shared_buckets", "bucket_size")
+    matches = _pair_small_buckets(shared, load, "owner", jaccard.may_reach(threshold))
     candidate_pairs = jaccard.candidate_columns(matches).distinct()
     found = ITEMS.name_pair(jaccard.verify(candidate_pairs, members, threshold))
-    if largest <= MAX_PAIRED_BUCKET:
+    if load.largest_group <= MAX_PAIRED_BUCKET:
         return found
 
     herded = shared.where(f"bucket_size > {MAX_PAIRED_BUCKET}").selectExpr("owner AS item_id")
@@ -248,9 +246,10 @@ def _in_shared_buckets(signed: DataFrame, banding: Banding) -> DataFrame:
     return skew_join(banded, sizes, "bucket_id")
 
 
-def _pair_small_buckets(shared: DataFrame, item: str, condition: Column) -> DataFrame:
+def _pair_small_buckets(shared: DataFrame, load: Load, item: str, condition: Column) -> DataFrame:
     small = shared.where(f"bucket_size <= {MAX_PAIRED_BUCKET}")
-    return tiled_join(small, small, "bucket_id", item, condition, max_group=MAX_PAIRED_BUCKET)
+    all_small = load.largest_group <= MAX_PAIRED_BUCKET
+    return tiled_join(small, small, "bucket_id", item, condition, load if all_small else None)
 
 
 def _with_signatures(item_pairs: DataFrame, signed: DataFrame) -> DataFrame:

@@ -15,8 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tastemesh.operators.joins import count_by, skew_join, tiled_join
-from tastemesh.sources.scratch import materialize_measuring
+from tastemesh.operators.joins import count_by, skew_join, tiled_join, with_load
 
 PAIR_COLUMNS = (
     "least(l.owner, r.owner) AS owner_a",
@@ -93,10 +92,13 @@ class AnchoredSets:
             "wanted",
             *(f"{name} - top_{name} AS {name}" for name in values),
         )
-        # An element with a higher degree than this anchors every set that holds it.
-        self.members, (self.max_joined_degree,) = materialize_measuring(
-            anchored, "anchored", "max(if(element = anchor, 0, degree))"
-        )
+        partners = "if(element = anchor, 0, degree)"
+        self.members, self._load = with_load(anchored, "anchored", partners)
+
+    @property
+    def max_joined_degree(self) -> int:
+        """An element with a higher degree than this anchors every set that holds it."""
+        return self._load.largest_group
 
     def shared_elements(self, max_degree: int | None = None) -> DataFrame:
         """Rows `l` and `r` for each element that two sets share, unless it anchors both.
@@ -109,7 +111,8 @@ class AnchoredSets:
         once = "(r.element = r.anchor OR l.owner < r.owner)"
         condition = F.expr(f"{once} AND (l.wanted OR r.wanted)")
         others = joined.where("element != anchor")
-        return tiled_join(others, joined, "element", "owner", condition, max_group=limit)
+        load = self._load if max_degree is None else None
+        return tiled_join(others, joined, "element", "owner", condition, load)
 
 
 def group_by_pair(rows: DataFrame, *carried: str) -> GroupedData:

@@ -40,7 +40,8 @@ def matrix_shape(interactions: DataFrame) -> DataFrame:
 def matrix_growth(log: DataFrame) -> DataFrame:
     """Up to the end of each UTC month: exact rows, and estimated distinct users, items and pairs.
 
-    One pass builds a sketch for each month; the running totals merge those few sketches.
+    One pass builds a sketch for each month; the running totals merge those few sketches, which
+    is why a window without partitions is enough.
     """
     counted = {"n_users": "user_id", "n_items": "item_id", "n_pairs": "xxhash64(user_id, item_id)"}
     monthly = (

@@ -15,6 +15,8 @@ PAIR = ["user_id", "item_id"]
 KINDS = ("user", "item")
 OTHER_ID = {"user": "item_id", "item": "user_id"}
 
+_WILD_RATING = 10_000
+
 
 def has_both_ids() -> Column:
     """True for rows that name a user and an item."""
@@ -127,10 +129,17 @@ def overall_mean(ratings: DataFrame, default: float) -> float:
 
 
 def leave_one_out_means(ratings: DataFrame) -> DataFrame:
-    """Add `n_others` and `loo_mean`: the count and mean of the same user's other ratings."""
+    """Add `n_others` and `loo_mean`: the count and mean of the same user's other ratings.
+
+    Wild values are summed apart, or taking one out again would take the ordinary ones with it.
+    """
+    wild = f"if(abs(rating) > {_WILD_RATING}, rating, 0D)"
     totals = ratings.groupBy("user_id").agg(
-        F.expr("count(*) - 1 AS n_others"), F.expr("sum(rating) AS total")
+        F.expr("count(*) - 1 AS n_others"),
+        F.expr(f"sum(rating - {wild}) AS ordinary_total"),
+        F.expr(f"sum({wild}) AS wild_total"),
     )
+    others = f"(ordinary_total - (rating - {wild})) + (wild_total - {wild})"
     return skew_join(ratings, totals, "user_id").selectExpr(
-        *ratings.columns, "n_others", "try_divide(total - rating, n_others) AS loo_mean"
+        *ratings.columns, "n_others", f"try_divide({others}, n_others) AS loo_mean"
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.numeric import round_score
-from tastemesh.operators.joins import at_full_width, count_by, skew_join
+from tastemesh.operators.joins import count_by, skew_join, spread
 from tastemesh.operators.ordering import top_k, with_position
 from tastemesh.operators.ratings import PAIR
 from tastemesh.sources.scratch import materialize, materialize_measuring
@@ -47,7 +47,7 @@ def best_unrated(
 
 
 def _receive_all(sources: DataFrame, offers: DataFrame) -> DataFrame:
-    return skew_join(at_full_width(sources, "user_id", "source"), offers, "source")
+    return skew_join(spread(sources, "user_id", "source"), offers, "source")
 
 
 def _receive_sparingly(

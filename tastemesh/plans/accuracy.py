@@ -130,7 +130,7 @@ def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item-based accuracy month by month, from only the ratings known before each month."""
     data = Dataset(spark, data_dir)
-    predictor = ItemBasedPredictor(current_ratings(data.log, "rated_at"), data.similarities)
+    predictor = ItemBasedPredictor(current_ratings(data.log, "rated_at"), data.links)
     summary = accuracy(predictor.backtest(), ["month"], n_fallback="is_fallback")
     return summary.withColumn("month", month_label("month")).drop("mae")
 

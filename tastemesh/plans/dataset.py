@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemesh.operators import jaccard, ratings
-from tastemesh.operators.item_based import ItemBasedPredictor
+from tastemesh.operators.item_based import ItemBasedPredictor, ItemLinks
 from tastemesh.operators.ratings import PAIR, Holdout
 from tastemesh.operators.similarities import current_similarities
 from tastemesh.session import run_together
@@ -48,9 +48,9 @@ class Dataset:
         return ratings.hold_out(self.log, self.table("test_pairs"))
 
     @cached_property
-    def similarities(self) -> DataFrame:
+    def links(self) -> ItemLinks:
         """The stored similarities that prediction uses."""
-        return materialize(current_similarities(self.table("stored_similarities")), "similarities")
+        return ItemLinks(current_similarities(self.table("stored_similarities")))
 
     @cached_property
     def exact_similar_items(self) -> DataFrame:
@@ -63,11 +63,10 @@ class Dataset:
 
     def item_based(self, *, hold_out: bool = True) -> ItemBasedPredictor:
         """The predictor from the stored similarities, on the training ratings or on all of them."""
-        train, similarities = run_together(
-            self.spark,
-            [lambda: self.split.train if hold_out else self.ratings, lambda: self.similarities],
+        train, links = run_together(
+            self.spark, [lambda: self.split.train if hold_out else self.ratings, lambda: self.links]
         )
-        return ItemBasedPredictor(train, similarities)
+        return ItemBasedPredictor(train, links)
 
     def output(self, output: str | None, plan: str) -> Location:
         """A plan's `output_location`. A given folder must be new, or this plan's for this data."""

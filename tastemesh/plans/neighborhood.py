@@ -7,7 +7,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemesh.operators import baselines, jaccard, pearson
-from tastemesh.operators.item_based import ItemBasedPredictor
+from tastemesh.operators.item_based import ItemBasedPredictor, ItemLinks
 from tastemesh.operators.overlaps import ITEMS, USERS
 from tastemesh.operators.ratings import PAIR, Holdout, unordered_pairs
 from tastemesh.operators.user_based import UserBasedPredictor
@@ -135,8 +135,7 @@ def user_based_recommendations(
 
 def predict_from(split: Holdout, similarities: DataFrame) -> DataFrame:
     """Item-based predictions of a split's test pairs from freshly computed similarities."""
-    stored = materialize(similarities.select("item_a", "item_b", "similarity"), "similarities")
-    return ItemBasedPredictor(split.train, stored).predict(split.pairs)
+    return ItemBasedPredictor(split.train, ItemLinks(similarities)).predict(split.pairs)
 
 
 def positive_item_correlations(split: Holdout) -> DataFrame:

@@ -55,7 +55,7 @@ def refresh_item_based_predictions(spark: SparkSession, data_dir: str) -> DataFr
     """Every test pair's item-based prediction after the new ratings, and before them."""
     data = Dataset(spark, data_dir)
     pairs = materialize(distinct_pairs(data.table("test_pairs")), "pairs")
-    store = PredictionStore(scratch_location(spark, "predictions"), pairs, data.similarities)
+    store = PredictionStore(scratch_location(spark, "predictions"), pairs, data.links)
     store.merge(data.log, HISTORY)
     before = store.read().withColumnRenamed("prediction", "old_prediction")
     store.merge(data.table("new_ratings"))

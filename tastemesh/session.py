@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
@@ -51,17 +51,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+class ActionPool(ThreadPoolExecutor):
+    """Threads for Spark actions, which keep their submitter's job group and scratch scope."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(MAX_CONCURRENT_ACTIONS)
+        self.spark = spark
+
+    def start(self, action: Callable[[], T]) -> Future[T]:
+        return self.submit(copy_context().run, inheritable_thread_target(self.spark)(action))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order.
 
-    The actions keep the caller's job group and scratch scope. All of them have ended by the time
-    this returns or raises.
+    All of them have ended by the time this returns or raises.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
-            for action in actions
-        ]
+    with ActionPool(spark) as pool:
+        futures = [pool.start(action) for action in actions]
     return [future.result() for future in futures]
 
 

@@ -71,8 +71,8 @@ def materialize(rows: DataFrame, name: str, spark: SparkSession | None = None) -
 
 def materialize_measuring(
     rows: DataFrame, name: str, *aggregates: str
-) -> tuple[DataFrame, list[int]]:
-    """`materialize`, and evaluate integer aggregates over the rows as they pass; 0 without rows."""
+) -> tuple[DataFrame, list]:
+    """`materialize`, and evaluate numeric aggregates over the rows as they pass; 0 without rows."""
     observation = Observation()
     columns = {f"m{i}": F.expr(aggregate) for i, aggregate in enumerate(aggregates)}
     observed = rows.observe(observation, *(column.alias(key) for key, column in columns.items()))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tastemesh.operators.item_based import ItemBasedPredictor
+from tastemesh.operators.item_based import ItemBasedPredictor, ItemLinks
 from tastemesh.operators.joins import rows_naming_any
 from tastemesh.operators.ratings import PAIR
 from tastemesh.sources.location import Location
@@ -16,9 +16,9 @@ from tastemesh.stores.table import StoredTable
 class PredictionStore:
     """A `prediction` for each of the distinct `pairs`, whose own ratings are never trained on."""
 
-    def __init__(self, location: Location, pairs: DataFrame, similarities: DataFrame) -> None:
+    def __init__(self, location: Location, pairs: DataFrame, links: ItemLinks) -> None:
         self.pairs = pairs
-        self.similarities = similarities
+        self.links = links
         self.ratings = RatingStore(location / "ratings")
         self._predictions = StoredTable(location / "predictions", PAIR)
 
@@ -37,7 +37,7 @@ class PredictionStore:
         if self._predictions.exists():
             stale = materialize(rows_naming_any(stale, _ids_of(log)), "stale_pairs")
             train = rows_naming_any(train, _ids_of(stale))
-        predictor = ItemBasedPredictor(materialize(train, "train"), self.similarities)
+        predictor = ItemBasedPredictor(materialize(train, "train"), self.links)
         self._predictions.merge(predictor.predict(stale).drop("n_neighbors"))
 
 

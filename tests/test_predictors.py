@@ -11,7 +11,7 @@ from tastemesh.functions.numeric import RatingScale
 from tastemesh.operators import alternating, item_based, recommending
 from tastemesh.operators.baselines import Blend, predict_with_biases
 from tastemesh.operators.evaluation import error_report, prediction_errors
-from tastemesh.operators.item_based import ItemBasedPredictor
+from tastemesh.operators.item_based import ItemBasedPredictor, ItemLinks
 from tastemesh.operators.ratings import hold_out
 from tastemesh.operators.user_based import UserBasedPredictor
 from tastemesh.plans import neighborhood, neighborhood_sql
@@ -57,8 +57,8 @@ def test_user_based_predictions(worked, k, signed, expected):
 @pytest.mark.parametrize("max_walked", [1, item_based.MAX_WALKED_SIMILARITIES])
 def test_item_based_predictions_and_their_report(spark, worked, monkeypatch, max_walked):
     monkeypatch.setattr(item_based, "MAX_WALKED_SIMILARITIES", max_walked)
-    similarities = similarity_table(spark, brute_force.similar_items(WORKED_RATINGS))
-    predictions = ItemBasedPredictor(worked.train, similarities).predict(worked.pairs)
+    links = ItemLinks(similarity_table(spark, brute_force.similar_items(WORKED_RATINGS)))
+    predictions = ItemBasedPredictor(worked.train, links).predict(worked.pairs)
     expected = [4.010101, 4.0, 2.0, 4.0, 3.5, 4.753521, 3.75, 3.5]
     assert in_pair_order(predictions) == pytest.approx(expected)
 
@@ -69,9 +69,9 @@ def test_item_based_predictions_and_their_report(spark, worked, monkeypatch, max
 
 def test_estimates_are_clamped_to_the_scale_but_means_are_not(spark):
     train = ratings_table(spark, {(1, 1): 4, (2, 3): 15, (3, 1): 12})
-    similarities = similarity_table(spark, {(1, 2): -0.5, (1, 3): 0, (1, 4): 0.1})
+    links = ItemLinks(similarity_table(spark, {(1, 2): -0.5, (1, 3): 0, (1, 4): 0.1}))
     pairs = pairs_table(spark, [(1, 2), (1, 3), (3, 4), (1, 5)])
-    predictor = ItemBasedPredictor(train, similarities, RatingScale(1, 10, default=6))
+    predictor = ItemBasedPredictor(train, links, RatingScale(1, 10, default=6))
     assert_same(
         keyed(predictor.predict(pairs)),
         {(1, 2): (1, 1), (1, 3): (15, 1), (3, 4): (10, 1), (1, 5): (6, 0)},

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from tastemesh.operators.item_based import ItemLinks
 from tastemesh.sources.tables import literal_table
 from tastemesh.stores import table as table_module
 from tastemesh.stores.predictions import PredictionStore
@@ -107,7 +108,7 @@ def test_similar_items_are_added_removed_and_rescored_once(spark, location):
 
 def test_predictions_follow_changed_ratings_and_changed_item_means(spark, location):
     pairs = pairs_table(spark, [(1, 2), (5, 3), (6, 4)])
-    store = PredictionStore(location, pairs, similarity_table(spark, {(1, 2): 0.8}))
+    store = PredictionStore(location, pairs, ItemLinks(similarity_table(spark, {(1, 2): 0.8})))
     store.merge(log_table(spark, [(1, 1, 1, 2.0), (2, 2, 3, 1.0), (3, 3, 4, 4.5)]), HISTORY)
     assert keyed(store.read()) == {(1, 2): 2.0, (5, 3): 1.0, (6, 4): 4.5}
     for _ in range(2):
