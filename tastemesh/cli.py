@@ -10,10 +10,10 @@ from pyspark.sql import SparkSession
 
 from tastemesh.factorization.model import DEFAULT_PARAMS, AlsParams
 from tastemesh.functions.hashing import PositionalHashes, SeededHashes
-from tastemesh.jobs import loading, recommender
+from tastemesh.jobs import loading, merging, recommender
 from tastemesh.jobs.run import Input
 from tastemesh.operators.jaccard import DEFAULT_THRESHOLD
-from tastemesh.operators.minhash import FOUR_BANDS, Banding
+from tastemesh.operators.lsh import FOUR_BANDS, Banding
 from tastemesh.operators.user_based import DEFAULT_NEIGHBORS
 from tastemesh.plans.catalog import all_plans, writes_tables
 from tastemesh.session import build_session
@@ -30,20 +30,27 @@ _PATH_HELP = {
     "similarities": "files of 'item, item, score' lines without a header",
     "path": "the files to load",
     "output": "a new folder, or that of an unfinished run to resume",
+    "log": "a Parquet table of seq_no, user_id, item_id and rating",
+    "landing": "the folder in which rating files arrive",
+    "store": "the folder that the table is kept in",
 }
 _LISTED_ROWS = 20
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, print its report, and return the exit status."""
-    options = vars(_parser().parse_args(argv))
+    parser = _build_parser()
+    options = vars(parser.parse_args(argv))
     job = options.pop("job")
     try:
-        result = job(spark or build_session(), **_job_arguments(options))
+        arguments = _job_arguments(options)
+    except ValueError as error:
+        parser.error(str(error))
+    try:
+        print(_describe(job(spark or build_session(), **arguments)))
     except (DamagedInputError, FileExistsError, FileNotFoundError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
-    print(*(result if isinstance(result, list) else [result]), sep="\n\n")
     return 0
 
 
@@ -60,6 +67,14 @@ def _job_arguments(options: dict) -> dict:
     return options
 
 
+def _describe(result: object) -> str:
+    if isinstance(result, list):
+        return "\n\n".join(map(str, result))
+    if isinstance(result, dict):
+        return "\n".join(f"{name}: {count}" for name, count in result.items()) or "No changes."
+    return str(result)
+
+
 def _validate(spark: SparkSession, output: str, **paths: str | None) -> str:
     """Count the damaged lines of each input file, and fail if there are any."""
     inputs = {name: Input(path, LAYOUTS[name]) for name, path in paths.items() if path}
@@ -87,86 +102,118 @@ def _run_plan(
         return f"{name}: rows are in {result}"
 
 
-def _neighborhood_size(text: str) -> int | None:
-    if text != "all" and int(text) < 1:
-        raise argparse.ArgumentTypeError("give a positive number or 'all'")
-    return None if text == "all" else int(text)
+class _Commands:
+    """Adds subcommands that each call a job with their arguments, by name."""
 
+    def __init__(self, parser: argparse.ArgumentParser) -> None:
+        self._subparsers = parser.add_subparsers(required=True, metavar="command")
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tastemesh", description="Rating jobs on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(
-        name: str, job: Callable, *paths: str, stop_on: StopOn | None = StopOn.NON_NUMERIC
+    def add(
+        self, name: str, job: Callable, *paths: str, stop_on: StopOn | None = None
     ) -> argparse.ArgumentParser:
-        summary = _summary(job)
-        sub = commands.add_parser(
+        command = self._subparsers.add_parser(
             name,
-            help=summary,
-            description=summary,
+            help=_summary(job),
+            description=_summary(job),
             formatter_class=argparse.ArgumentDefaultsHelpFormatter,
         )
-        sub.set_defaults(job=job)
-        for path in (*paths, "output"):
-            sub.add_argument(path, help=_PATH_HELP[path])
+        command.set_defaults(job=job)
+        for path in paths:
+            command.add_argument(path, help=_PATH_HELP[path])
         if stop_on is not None:
-            sub.add_argument(
+            command.add_argument(
                 "--stop-on",
                 choices=[choice.value for choice in StopOn],
                 default=stop_on.value,
                 help="which damaged lines stop the job; the others are quarantined",
             )
-        return sub
+        return command
+
 
-    for sub in (
-        command("similar-items", recommender.run_similar_items, "ratings"),
-        command("search-and-predict", recommender.run_search_and_predict, "ratings", "pairs"),
+def _build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tastemesh", description="Rating jobs on Spark.")
+    commands = _Commands(parser)
+    _add_searches(commands)
+    _add_predictors(commands)
+    _add_loaders(commands)
+    _add_merges(commands)
+    _add_plans(commands)
+    return parser
+
+
+def _add_searches(commands: _Commands) -> None:
+    for name, job, inputs in (
+        ("similar-items", recommender.run_similar_items, ["ratings"]),
+        ("search-and-predict", recommender.run_search_and_predict, ["ratings", "pairs"]),
     ):
-        sub.add_argument("--hashes", type=int, default=FOUR_BANDS.n_hashes, help="per item")
-        sub.add_argument("--bands", type=int, default=FOUR_BANDS.n_bands, help="of equal size")
-        sub.add_argument("--family", choices=HASH_FAMILIES, default="positional", help="of hashes")
-        sub.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD, help="least Jaccard")
-
-    sub = command("model-based", recommender.run_model_based, "ratings", "pairs")
-    sub.add_argument("--rank", type=int, default=DEFAULT_PARAMS.rank, help="factors per vector")
-    sub.add_argument("--iterations", type=int, default=DEFAULT_PARAMS.iterations, help="to run")
-    sub.add_argument(
-        "--regularization", type=float, default=DEFAULT_PARAMS.regularization, help="per rating"
-    )
-    sub.add_argument("--seed", type=int, default=DEFAULT_PARAMS.seed, help="of the start")
+        option = commands.add(name, job, *inputs, "output", stop_on=StopOn.NON_NUMERIC).add_argument
+        option("--hashes", type=int, default=FOUR_BANDS.n_hashes, help="min-hashes per item")
+        option("--bands", type=int, default=FOUR_BANDS.n_bands, help="equal bands to cut them into")
+        option("--family", choices=HASH_FAMILIES, default="positional", help="the hash functions")
+        option("--threshold", type=float, default=DEFAULT_THRESHOLD, help="the least Jaccard")
+
+
+def _add_predictors(commands: _Commands) -> None:
+    def add(name: str, job: Callable, *more_inputs: str) -> Callable:
+        paths = ("ratings", "pairs", *more_inputs, "output")
+        return commands.add(name, job, *paths, stop_on=StopOn.NON_NUMERIC).add_argument
+
+    option, usual = add("model-based", recommender.run_model_based), DEFAULT_PARAMS
+    option("--rank", type=int, default=usual.rank, help="factors per user and item")
+    option("--iterations", type=int, default=usual.iterations, help="passes over both sides")
+    option("--regularization", type=float, default=usual.regularization, help="weight per rating")
+    option("--seed", type=int, default=usual.seed, help="seed of the random start")
 
     size = {"dest": "k", "type": _neighborhood_size, "help": "a number, or 'all'"}
-    sub = command("user-based", recommender.run_user_based, "ratings", "pairs")
-    sub.add_argument("--neighbors", default=DEFAULT_NEIGHBORS, **size)
-    sub.add_argument("--signed-offsets", action="store_true", help="let neighbours lower the mean")
+    option = add("user-based", recommender.run_user_based)
+    option("--neighbors", default=DEFAULT_NEIGHBORS, **size)
+    option("--signed-offsets", action="store_true", help="let neighbours also lower the mean")
 
-    sub = command("item-based", recommender.run_item_based, "ratings", "pairs", "similarities")
-    sub.add_argument("--neighbors", default="all", **size)
+    option = add("item-based", recommender.run_item_based, "similarities")
+    option("--neighbors", default="all", **size)
 
-    command("all", recommender.run_all, "ratings", "pairs", stop_on=StopOn.NOTHING)
-    command("load-ratings", loading.load_ratings, "path", stop_on=StopOn.NOTHING)
-    command("load-pairs", loading.load_pairs, "path", stop_on=StopOn.NOTHING)
-    command("load-similarities", loading.load_similarities, "path", stop_on=StopOn.NOTHING)
+    commands.add("all", recommender.run_all, "ratings", "pairs", "output", stop_on=StopOn.NOTHING)
 
-    sub = command("validate", _validate, stop_on=None)
+
+def _add_loaders(commands: _Commands) -> None:
+    for name, job in (
+        ("load-ratings", loading.load_ratings),
+        ("load-pairs", loading.load_pairs),
+        ("load-similarities", loading.load_similarities),
+    ):
+        commands.add(name, job, "path", "output", stop_on=StopOn.NOTHING)
+    validate = commands.add("validate", _validate, "output")
     for name in LAYOUTS:
-        sub.add_argument(f"--{name}", help=_PATH_HELP[name])
+        validate.add_argument(f"--{name}", help=_PATH_HELP[name])
+
+
+def _add_merges(commands: _Commands) -> None:
+    for name, job in (
+        ("merge-ratings", merging.merge_ratings),
+        ("merge-similar-items", merging.merge_similar_items),
+    ):
+        merge = commands.add(name, job, "log", "store")
+        merge.add_argument("--history", action="store_true", help="the log precedes all deliveries")
+    watch = commands.add("watch-ratings", merging.watch_rating_files, "landing", "store")
+    watch.add_argument("--interval", help="keep watching, with a batch this often")
+
 
+def _add_plans(commands: _Commands) -> None:
     plans = all_plans()
-    sub = commands.add_parser(
-        "plan",
-        help=_summary(_run_plan),
-        description="\n".join(f"{name}\n    {_summary(plan)}" for name, plan in plans.items()),
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    )
-    sub.set_defaults(job=_run_plan)
-    sub.add_argument("name", choices=plans, metavar="name", help="one of the plans above")
-    sub.add_argument("data_dir", help="the folder that holds ratings.parquet and the other tables")
-    sub.add_argument("--result", help="a new folder for the plan's rows; else a few are shown")
-    sub.add_argument("--output", help="where a plan that keeps tables, a model or a stream does so")
-    return parser
+    command = commands.add("plan", _run_plan)
+    command.description = "\n".join(f"{name}\n    {_summary(plan)}" for name, plan in plans.items())
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.add_argument("name", choices=plans, metavar="name", help="one of the plans above")
+    command.add_argument("data_dir", help="the folder with ratings.parquet and the other tables")
+    command.add_argument("--result", help="a new folder for the plan's rows; else a few are shown")
+    command.add_argument("--output", help="the folder for a plan's own tables, model or stream")
+
+
+def _neighborhood_size(text: str) -> int | None:
+    if text != "all" and int(text) < 1:
+        raise argparse.ArgumentTypeError("give a positive number or 'all'")
+    return None if text == "all" else int(text)
 
 
 def _summary(function: Callable) -> str:
-    return function.__doc__.splitlines()[0]
+    return (function.__doc__ or "").partition("\n")[0]

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from tastemesh.functions.bitmaps import Bitmap
 from tastemesh.operators import overlaps
-from tastemesh.operators.joins import count_by, intersect_lists, skew_join, tiled_join, with_load
+from tastemesh.operators.joins import count_by, intersect_lists, skew_join
 from tastemesh.operators.ordering import top_k
 from tastemesh.operators.overlaps import ITEMS, Axis
+from tastemesh.operators.tiling import tiled_join, with_load
 from tastemesh.sources.scratch import materialize
 
 DEFAULT_THRESHOLD = 0.5

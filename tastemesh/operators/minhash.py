@@ -1,63 +1,18 @@
-"""Min-hash signatures of items' raters, and the banded search for similar items built on them."""
+"""Min-hash signatures: summaries of items' raters that agree as much as the raters overlap."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.functions.hashing import HashFamily, PositionalHashes, SeededHashes
-from tastemesh.operators import jaccard
-from tastemesh.operators.joins import Load, count_by, skew_join, tiled_join, with_load
+from tastemesh.functions.hashing import HashFamily, SeededHashes
+from tastemesh.operators.joins import skew_join
 from tastemesh.operators.ordering import dense_index
-from tastemesh.operators.overlaps import ITEMS
-from tastemesh.operators.similarities import ITEM_PAIR
-from tastemesh.session import run_together
 from tastemesh.sources.scratch import materialize
 
-# The search lists the pairs of a bucket only up to this many items.
-MAX_PAIRED_BUCKET = 512
-
 _HASHES_PER_SLICE = 16
 
 
-@dataclass(frozen=True)
-class Banding:
-    """`n_hashes` min-hashes dealt into `n_bands` bands: hash `k` goes to band `k mod n_bands`."""
-
-    n_hashes: int
-    n_bands: int
-    family: HashFamily = SeededHashes()
-
-    def __post_init__(self) -> None:
-        if not 0 < self.n_bands <= self.n_hashes or self.n_hashes % self.n_bands:
-            raise ValueError(f"{self.n_hashes} hashes do not fill {self.n_bands} equal bands")
-
-    def buckets(self, signature: str) -> list[str]:
-        """For each band, the SQL array of its hashes within the column `signature`."""
-        bands: list[list[str]] = [[] for _ in range(self.n_bands)]
-        for k in range(1, self.n_hashes + 1):
-            bands[k % self.n_bands].append(f"{signature}[{k - 1}]")
-        return [f"array({', '.join(hashes)})" for hashes in bands]
-
-    def agree(self, first: str, second: str) -> Column:
-        """Whether two signature columns are equal throughout at least one band."""
-        sides = zip(self.buckets(first), self.buckets(second), strict=True)
-        return F.expr(" OR ".join(f"{mine} = {theirs}" for mine, theirs in sides))
-
-    def hit_probability(self, similarity: str) -> Column:
-        """The chance that independent hashes put a pair of this Jaccard in a common bucket."""
-        per_band = self.n_hashes // self.n_bands
-        return F.expr(f"1 - pow(1 - pow({similarity}, {per_band}), {self.n_bands})")
-
-
-FOUR_BANDS = Banding(8, 4, PositionalHashes())
-TEN_BANDS = Banding(10, 10, PositionalHashes())
-# Misses one pair in ten thousand at a Jaccard of 0.5, and fewer above.
-HIGH_RECALL = Banding(64, 32)
-
-
 def min_hashes(family: HashFamily, n_hashes: int, user: str) -> Column:
     """Aggregate: the array `signature` of each hash function's minimum over a group's users."""
     minima = ", ".join(f"min({family.expression(user, k)})" for k in range(1, n_hashes + 1))
@@ -72,112 +27,12 @@ def signatures(rated: DataFrame, family: HashFamily, n_hashes: int) -> DataFrame
     return rated.groupBy("item_id").agg(min_hashes(family, n_hashes, user))
 
 
-def sign(rated: DataFrame, banding: Banding) -> DataFrame:
-    """The `signatures` that a banding calls for, as a written table."""
-    return materialize(signatures(rated, banding.family, banding.n_hashes), "signatures")
-
-
-def bands(signed: DataFrame, banding: Banding) -> DataFrame:
-    """Replace each `signature` by one row per `band`, with its hashes as `bucket`.
-
-    `bucket_id` is a 64-bit digest of band and bucket that joins use as their key.
-    """
-    kept = [name for name in signed.columns if name != "signature"]
-    buckets = ", ".join(banding.buckets("signature"))
-    banded = signed.selectExpr(*kept, f"posexplode(array({buckets})) AS (band, bucket)")
-    return banded.withColumn("bucket_id", F.xxhash64("band", "bucket"))
-
-
-def bucket_sizes(banded: DataFrame) -> DataFrame:
-    """The `bucket_size` of each non-empty bucket."""
-    return banded.groupBy("band", "bucket_id").agg(F.expr("count(*) AS bucket_size"))
-
-
-def band_index(signed: DataFrame, banding: Banding) -> DataFrame:
-    """Each item's `bucket` in each `band`, and how many items that bucket holds."""
-    banded = bands(signed, banding)
-    sized = skew_join(banded, bucket_sizes(banded), ["band", "bucket_id"])
-    return sized.select("item_id", "band", "bucket", "bucket_size")
-
-
-def bucket_load(signed: DataFrame, banding: Banding) -> DataFrame:
-    """For each band, how full its buckets are and how many pairs they would produce."""
-    return (
-        bucket_sizes(bands(signed, banding))
-        .groupBy("band")
-        .agg(
-            F.expr("count(*) AS n_buckets"),
-            F.expr("count_if(bucket_size = 1) AS n_singletons"),
-            F.expr("max(bucket_size) AS largest_bucket"),
-            F.expr("sum(bucket_size * (bucket_size - 1) div 2) AS n_pairs"),
-        )
-    )
-
-
-def candidates(signed: DataFrame, banding: Banding) -> DataFrame:
-    """The distinct, unverified pairs `item_a < item_b` that share a bucket."""
-    banded = bands(signed, banding).select("item_id", "bucket_id")
-    matches = tiled_join(banded, banded, "bucket_id", "item_id", F.expr("l.item_id < r.item_id"))
-    return matches.selectExpr("l.item_id AS item_a", "r.item_id AS item_b").distinct()
-
-
-def sharing_a_bucket(item_pairs: DataFrame, signed: DataFrame, banding: Banding) -> DataFrame:
-    """Those of `item_pairs` that agree on every hash of at least one band."""
-    agree = banding.agree("signature_a", "signature_b")
-    return _with_signatures(item_pairs, signed).where(agree).select(item_pairs.columns)
-
-
-def count_candidates(signed: DataFrame, banding: Banding) -> int:
-    """How many `candidates` there are, without listing the pairs of a crowded bucket.
-
-    Items that are in the very same crowded buckets form a herd, and the pairs within a herd or
-    between two herds follow from their sizes.
-    """
-    crowded = f"collect_list(if(bucket_size > {MAX_PAIRED_BUCKET}, bucket_id, NULL))"
-    shared = _in_shared_buckets(signed, banding).withColumn(
-        "crowded", F.expr(f"sort_array({crowded} OVER (PARTITION BY item_id))")
-    )
-    shared, load = with_load(shared, "shared_buckets", "bucket_size")
-    apart = F.expr("l.item_id < r.item_id AND NOT arrays_overlap(l.crowded, r.crowded)")
-    listed = _pair_small_buckets(shared, load, "item_id", apart).select("l.item_id", "r.item_id")
-    n_listed = listed.toDF(*ITEM_PAIR).distinct().count()
-    if load.largest_group <= MAX_PAIRED_BUCKET:
-        return n_listed
-
-    herded = shared.where(f"bucket_size > {MAX_PAIRED_BUCKET}")
-    herds = herded.groupBy("bucket_id", F.xxhash64("crowded").alias("herd")).count()
-    meetings = tiled_join(herds, herds, "bucket_id", "herd", F.expr("l.herd <= r.herd")).selectExpr(
-        "l.herd AS herd_a",
-        "r.herd AS herd_b",
-        "if(l.herd = r.herd, l.count * (l.count - 1) div 2, l.count * r.count) AS n_pairs",
-    )
-    return n_listed + meetings.distinct().agg(F.sum("n_pairs")).first()[0]
-
-
-def banding_recall(signed: DataFrame, banding: Banding, truth: DataFrame) -> DataFrame:
-    """One row: a banding's candidates, and how many true pairs it should find and does find."""
-    return (
-        _with_signatures(truth, signed)
-        .select(
-            F.lit(banding.n_hashes).alias("n_hashes"),
-            F.lit(banding.n_bands).alias("n_bands"),
-            F.expr("count(*) AS n_true"),
-            F.avg(banding.hit_probability("similarity")).alias("expected_recall"),
-            F.expr(f"{count_candidates(signed, banding)}L AS n_candidates"),
-            F.count_if(banding.agree("signature_a", "signature_b")).alias("n_found"),
-        )
-        .withColumn("recall", F.expr("try_divide(n_found, n_true)"))
-    )
-
-
-def similar_items(
-    interactions: DataFrame,
-    banding: Banding = HIGH_RECALL,
-    threshold: float = jaccard.DEFAULT_THRESHOLD,
-) -> DataFrame:
-    """The pairs of items that share a bucket and whose exact Jaccard reaches `threshold`."""
-    search = _search_then_band if banding.family.by_position else _band_then_verify
-    return search(interactions, banding, threshold).select("item_a", "item_b", "similarity")
+def with_signatures(item_pairs: DataFrame, signed: DataFrame) -> DataFrame:
+    """Add `signature_a` and `signature_b` to the pairs whose items both have one."""
+    for side in "ab":
+        one_side = signed.selectExpr(f"item_id AS item_{side}", f"signature AS signature_{side}")
+        item_pairs = skew_join(item_pairs, one_side, f"item_{side}")
+    return item_pairs
 
 
 def estimate_jaccard(rated: DataFrame, item_pairs: DataFrame, n_slices: int = 10) -> DataFrame:
@@ -195,65 +50,6 @@ def estimate_jaccard(rated: DataFrame, item_pairs: DataFrame, n_slices: int = 10
     whole = "flatten(sort_array(collect_list((slice, signature))).signature) AS signature"
     signed = materialize(slices.groupBy("item_id").agg(F.expr(whole)), "signatures")
     n_equal = "size(filter(signature_a, (hash, i) -> hash = signature_b[i]))"
-    return _with_signatures(item_pairs, signed).selectExpr(
+    return with_signatures(item_pairs, signed).selectExpr(
         "item_a", "item_b", f"{n_equal} / size(signature_a) AS estimate"
     )
-
-
-def _band_then_verify(interactions: DataFrame, banding: Banding, threshold: float) -> DataFrame:
-    """Pair the items of each bucket, drop what sizes and bitmaps rule out, and verify the rest.
-
-    A user who rates a great many items can herd them into one bucket. Such a bucket is not paired
-    up; its items are searched by their rarest raters instead, which gives the same rows.
-    """
-    members = ITEMS.members(interactions)
-    signature = min_hashes(banding.family, banding.n_hashes, "element")
-    sets = materialize(jaccard.summarize_sets(members, [signature]), "signatures")
-    shared, load = with_load(_in_shared_buckets(sets, banding), "shared_buckets", "bucket_size")
-    matches = _pair_small_buckets(shared, load, "owner", jaccard.may_reach(threshold))
-    candidate_pairs = jaccard.candidate_columns(matches).distinct()
-    found = ITEMS.name_pair(jaccard.verify(candidate_pairs, members, threshold))
-    if load.largest_group <= MAX_PAIRED_BUCKET:
-        return found
-
-    herded = shared.where(f"bucket_size > {MAX_PAIRED_BUCKET}").selectExpr("owner AS item_id")
-    herded_ratings = skew_join(interactions, herded.distinct(), "item_id", "left_semi")
-    exact = jaccard.similar_pairs(materialize(herded_ratings, "herded_items"), threshold)
-    signed = sets.withColumnRenamed("owner", "item_id")
-    return found.unionByName(sharing_a_bucket(exact, signed, banding)).distinct()
-
-
-def _search_then_band(interactions: DataFrame, banding: Banding, threshold: float) -> DataFrame:
-    """Find the truly similar pairs first, then keep those that share a bucket.
-
-    The positional family has a fixed number of buckets, so the pairs inside them grow with the
-    square of the catalogue. Testing the two conditions in this order gives the same rows.
-    """
-    exact, signed = run_together(
-        interactions.sparkSession,
-        [
-            lambda: jaccard.similar_pairs(interactions, threshold),
-            lambda: sign(interactions, banding),
-        ],
-    )
-    return sharing_a_bucket(exact, signed, banding)
-
-
-def _in_shared_buckets(signed: DataFrame, banding: Banding) -> DataFrame:
-    """One row per item and bucket that it has company in, with `bucket_id` and `bucket_size`."""
-    banded = bands(signed, banding).drop("band", "bucket")
-    sizes = count_by(banded, "bucket_id", "bucket_size").where("bucket_size > 1")
-    return skew_join(banded, sizes, "bucket_id")
-
-
-def _pair_small_buckets(shared: DataFrame, load: Load, item: str, condition: Column) -> DataFrame:
-    small = shared.where(f"bucket_size <= {MAX_PAIRED_BUCKET}")
-    all_small = load.largest_group <= MAX_PAIRED_BUCKET
-    return tiled_join(small, small, "bucket_id", item, condition, load if all_small else None)
-
-
-def _with_signatures(item_pairs: DataFrame, signed: DataFrame) -> DataFrame:
-    for side in "ab":
-        one_side = signed.selectExpr(f"item_id AS item_{side}", f"signature AS signature_{side}")
-        item_pairs = skew_join(item_pairs, one_side, f"item_{side}")
-    return item_pairs

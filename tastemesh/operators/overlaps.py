@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tastemesh.operators.joins import count_by, skew_join, tiled_join, with_load
+from tastemesh.operators.joins import count_by, skew_join
+from tastemesh.operators.tiling import tiled_join, with_load
 
 PAIR_COLUMNS = (
     "least(l.owner, r.owner) AS owner_a",

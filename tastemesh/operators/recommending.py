@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.numeric import round_score
-from tastemesh.operators.joins import count_by, skew_join, spread
+from tastemesh.operators.joins import count_by, skew_join
 from tastemesh.operators.ordering import top_k, with_position
 from tastemesh.operators.ratings import PAIR
+from tastemesh.operators.tiling import spread
 from tastemesh.sources.scratch import materialize, materialize_measuring
 
 # A list up to this long is simply expanded for every user who has its source.

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.functions.dates import month_label
-from tastemesh.operators import evaluation, jaccard, minhash
+from tastemesh.operators import evaluation, jaccard, lsh
 from tastemesh.operators.baselines import mean_predictions
 from tastemesh.operators.evaluation import accuracy
 from tastemesh.operators.item_based import ItemBasedPredictor
-from tastemesh.operators.minhash import FOUR_BANDS
+from tastemesh.operators.lsh import FOUR_BANDS
 from tastemesh.operators.ratings import KINDS, PAIR, Holdout, current_ratings, with_mean
 from tastemesh.operators.reshaping import stack, with_every_group
 from tastemesh.operators.user_based import UserBasedPredictor
@@ -85,8 +85,8 @@ def similarity_source_comparison(spark: SparkSession, data_dir: str) -> DataFram
     data = Dataset(spark, data_dir)
     split, exact = run_together(spark, [lambda: data.split, lambda: data.exact_similar_items])
     sources = {
-        "lsh": lambda: minhash.sharing_a_bucket(
-            exact, minhash.sign(data.interactions, FOUR_BANDS), FOUR_BANDS
+        "lsh": lambda: lsh.sharing_a_bucket(
+            exact, lsh.sign(data.interactions, FOUR_BANDS), FOUR_BANDS
         ),
         "exact": lambda: exact,
         "exact_training": lambda: jaccard.similar_pairs(split.train),

@@ -7,9 +7,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemesh.functions.numeric import is_finite
-from tastemesh.operators import grouping, jaccard, minhash
+from tastemesh.operators import grouping, jaccard, lsh, minhash
 from tastemesh.operators.evaluation import precision_recall
-from tastemesh.operators.minhash import FOUR_BANDS, TEN_BANDS, Banding
+from tastemesh.operators.lsh import FOUR_BANDS, TEN_BANDS, Banding
 from tastemesh.operators.overlaps import USERS
 from tastemesh.operators.ratings import has_both_ids, unordered_pairs
 from tastemesh.operators.reshaping import stack
@@ -23,7 +23,7 @@ SWEPT_BANDINGS = (Banding(8, 4), Banding(10, 10), Banding(40, 20))
 
 def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item pairs with a Jaccard of 0.5 or more that eight positional hashes in four bands find."""
-    return minhash.similar_items(Dataset(spark, data_dir).interactions, FOUR_BANDS)
+    return lsh.similar_items(Dataset(spark, data_dir).interactions, FOUR_BANDS)
 
 
 def similar_items_high_recall(
@@ -32,7 +32,7 @@ def similar_items_high_recall(
     """Write a similarity file that misses almost no pair, using many independent hashes."""
     data = Dataset(spark, data_dir)
     target = data.output(output, "similar_items_high_recall") / "similarities"
-    return SIMILARITY_FILE.publish(minhash.similar_items(data.interactions), target)
+    return SIMILARITY_FILE.publish(lsh.similar_items(data.interactions), target)
 
 
 def exact_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,18 +75,18 @@ def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lsh_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four buckets that those hashes put each item in, with their sizes."""
-    return minhash.band_index(minhash_signatures(spark, data_dir), FOUR_BANDS)
+    return lsh.band_index(minhash_signatures(spark, data_dir), FOUR_BANDS)
 
 
 def lsh_bucket_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """How crowded those buckets are, band by band."""
-    return minhash.bucket_load(minhash_signatures(spark, data_dir), FOUR_BANDS)
+    return lsh.bucket_load(minhash_signatures(spark, data_dir), FOUR_BANDS)
 
 
 def lsh_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unverified pairs that share a bucket under eight independent hashes in four bands."""
     banding = Banding(8, 4)
-    return minhash.candidates(minhash.sign(_rated(Dataset(spark, data_dir)), banding), banding)
+    return lsh.candidates(lsh.sign(_rated(Dataset(spark, data_dir)), banding), banding)
 
 
 def lsh_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +96,8 @@ def lsh_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     truth, signed = _truth_and_signatures(data, TEN_BANDS)
     stored = data.table("stored_similarities").where(is_finite("similarity"))
     found = {
-        "lsh_8_4": minhash.sharing_a_bucket(truth, signed, FOUR_BANDS),
-        "lsh_10_10": minhash.sharing_a_bucket(truth, signed, TEN_BANDS),
+        "lsh_8_4": lsh.sharing_a_bucket(truth, signed, FOUR_BANDS),
+        "lsh_10_10": lsh.sharing_a_bucket(truth, signed, TEN_BANDS),
         "stored": stored.where(f"item_a < item_b AND similarity >= {jaccard.DEFAULT_THRESHOLD}"),
     }
     return stack({name: precision_recall(pairs, truth) for name, pairs in found.items()}, "source")
@@ -107,7 +107,7 @@ def lsh_banding_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates, and measured against expected recall, for several bandings to choose from."""
     widest = max(SWEPT_BANDINGS, key=lambda banding: banding.n_hashes)
     truth, signed = _truth_and_signatures(Dataset(spark, data_dir), widest)
-    rows = run_each(spark, SWEPT_BANDINGS, partial(minhash.banding_recall, signed, truth=truth))
+    rows = run_each(spark, SWEPT_BANDINGS, partial(lsh.banding_recall, signed, truth=truth))
     return reduce(DataFrame.union, rows.values())
 
 
@@ -121,5 +121,5 @@ def _listed_pairs(data: Dataset) -> DataFrame:
 
 def _truth_and_signatures(data: Dataset, banding: Banding) -> list[DataFrame]:
     return run_together(
-        data.spark, [lambda: data.exact_similar_items, lambda: minhash.sign(_rated(data), banding)]
+        data.spark, [lambda: data.exact_similar_items, lambda: lsh.sign(_rated(data), banding)]
     )

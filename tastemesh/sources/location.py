@@ -49,7 +49,7 @@ class Location:
         """Name, file count, size and time of what the path matches, to notice a changed input."""
         matches = self._matches()
         if not matches:
-            raise FileNotFoundError(self.path)
+            raise FileNotFoundError(f"nothing matches {self}")
         described = []
         for status in matches:
             content = self._file_system.getContentSummary(status.getPath())
@@ -124,7 +124,7 @@ class Location:
 
     def _appear(self, write: Callable[[Location], object]) -> None:
         if self.exists():
-            raise FileExistsError(self.path)
+            raise FileExistsError(f"{self} exists already")
         pending = self._hidden_sibling("pending")
         try:
             write(pending)
@@ -148,7 +148,7 @@ class Location:
     def _rename(self, target: Location) -> None:
         # Hadoop would move a folder into an existing target instead of refusing.
         if target.exists():
-            raise FileExistsError(target.path)
+            raise FileExistsError(f"{target} exists already")
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not rename {self} to {target}")
 

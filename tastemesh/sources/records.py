@@ -86,6 +86,21 @@ class Records:
         )
 
 
+def read_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """Rating files as a log of `seq_no, user_id, item_id, rating`. Any damaged line raises."""
+    return _read_strictly(spark, path, RATINGS)
+
+
+def read_test_pairs(spark: SparkSession, path: str) -> DataFrame:
+    """Test files as `seq_no, user_id, item_id`. Any damaged line raises."""
+    return _read_strictly(spark, path, PAIRS)
+
+
+def read_similarities(spark: SparkSession, path: str) -> DataFrame:
+    """Similarity files as `seq_no, item_a, item_b, similarity`. Any damaged line raises."""
+    return _read_strictly(spark, path, SIMILARITIES)
+
+
 def read_records(spark: SparkSession, path: str, layout: Layout) -> Records:
     """Read, parse and number the lines of a file, folder or pattern in one pass over the text.
 
@@ -192,6 +207,12 @@ def file_report(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _read_strictly(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    records = read_records(spark, path, layout)
+    records.check(StopOn.ANY_DAMAGE)
+    return records.accepted
+
+
 def _as_lines(text: DataFrame) -> DataFrame:
     """Name the columns of a text scan, and take the carriage return off a Windows line end."""
     return text.selectExpr(

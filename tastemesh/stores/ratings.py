@@ -72,9 +72,9 @@ class MeanStore:
         """The current means."""
         return self._means.read()
 
-    def merge(self, log: DataFrame, log_no: int = DELIVERIES) -> None:
-        """Merge rows of a log into the ratings, and bring the means they touch up to date."""
-        self.ratings.merge(log, log_no)
+    def merge(self, log: DataFrame, log_no: int = DELIVERIES) -> int:
+        """Merge rows as `RatingStore.merge` does, and bring the means they touch up to date."""
+        n_set_aside = self.ratings.merge(log, log_no)
         ratings = self.ratings.read()
         changed = {}
         for kind in self.kinds:
@@ -82,3 +82,4 @@ class MeanStore:
             touched = skew_join(ratings, log.select(key).distinct(), key, "left_semi")
             changed[kind] = mean_ratings(touched, key).withColumnRenamed(key, "id")
         self._means.merge(stack(changed, "kind"))
+        return n_set_aside

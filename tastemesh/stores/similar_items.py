@@ -39,7 +39,7 @@ class SimilarItemStore:
         named in `log` are searched for again.
         """
         incoming = materialize(distinct_pairs(log), "incoming")
-        self._interactions.merge(incoming)
+        self._interactions.insert_new(incoming)
         touched = materialize(incoming.select("item_id").distinct(), "touched_items")
         old = rows_naming_any(self.read(), dict.fromkeys(ITEM_PAIR, touched))
         changes = materialize(_differences(old, self._search(touched)), "pair_changes")

@@ -17,6 +17,8 @@ MAX_CHANGE_FOLDERS = 8
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 _DESCRIPTION = "_table.json"
+# Changes that lack this column only add rows, under keys that were free.
+_DELETED = "_deleted"
 
 
 class StoredTable:
@@ -59,20 +61,20 @@ class StoredTable:
         Each key may occur once. A merge whose `label` was already applied is skipped, which makes
         it safe to repeat changes that build on the stored values, such as additions to a count.
         """
-        folders = self.location.complete_children()
-        if not folders:
+        if not self.exists():
             self._write(_SNAPSHOT, upserts, label)
             return
-        if label and any(name.split("-", 2)[2:] == [label] for name in folders):
+        if label and any(n.split("-", 2)[2:] == [label] for n in self.location.complete_children()):
             return
-        changes = upserts.withColumn("_deleted", F.lit(False))
+        changes = upserts.withColumn(_DELETED, F.lit(False))
         if deletes is not None:
-            gone = deletes.select(*self.keys, F.lit(True).alias("_deleted"))
+            gone = deletes.select(*self.keys, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        if len(self._live_folders()) > MAX_CHANGE_FOLDERS:
-            self._write(_SNAPSHOT, self._apply(self.read(), [changes]), label, self.properties())
-        else:
-            self._write(_CHANGES, changes, label)
+        self._add_changes(changes, label)
+
+    def insert_new(self, rows: DataFrame) -> None:
+        """Add those of `rows` whose key is not stored yet. Reading them back needs no join."""
+        self._add_changes(rows.join(self.lookup(rows), self.keys, "left_anti"), label="")
 
     def superseded_folders(self) -> list[str]:
         """Paths that no new reader needs. The table never deletes them; that is up to its owner."""
@@ -86,16 +88,23 @@ class StoredTable:
             raise FileNotFoundError(f"no complete table in {self.location}")
         return names[snapshots[-1] :]
 
+    def _add_changes(self, changes: DataFrame, label: str) -> None:
+        if len(self._live_folders()) > MAX_CHANGE_FOLDERS:
+            self._write(_SNAPSHOT, self._apply(self.read(), [changes]), label, self.properties())
+        else:
+            self._write(_CHANGES, changes, label)
+
     def _apply(self, snapshot: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
-        if not changes:
-            return snapshot
-        latest = reduce(self._overlay, changes)
-        live = latest.where("NOT _deleted").drop("_deleted")
-        untouched = snapshot.join(latest.select(self.keys), self.keys, "left_anti")
-        return untouched.select(snapshot.columns).unionByName(live)
-
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        return newer.unionByName(older.join(newer.select(self.keys), self.keys, "left_anti"))
+        """Keep of each folder the rows that are not deletions and that no later folder names."""
+        kept, overruled = [], None
+        for rows in reversed([snapshot, *changes]):
+            live = rows if overruled is None else rows.join(overruled, self.keys, "left_anti")
+            if _DELETED in rows.columns:
+                live = live.where(f"NOT {_DELETED}")
+                named = rows.select(self.keys)
+                overruled = named if overruled is None else overruled.union(named)
+            kept.append(live.select(snapshot.columns))
+        return reduce(DataFrame.union, kept)
 
     def _describe(self, name: str) -> dict[str, Any]:
         return (self.location / name / _DESCRIPTION).read_json()

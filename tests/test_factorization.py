@@ -11,7 +11,7 @@ from tastemesh.factorization import search, solver, training
 from tastemesh.factorization.model import AlsParams, FactorModel
 from tastemesh.factorization.solver import AlternatingSolver
 from tastemesh.factorization.storage import ModelStore
-from tastemesh.operators import alternating, joins
+from tastemesh.operators import alternating, tiling
 from tastemesh.sources.tables import literal_table
 from tests import brute_force
 from tests.datasets import WORKED_PAIRS, WORKED_TRAIN, random_ratings
@@ -147,7 +147,7 @@ def test_a_model_that_fails_to_save_leaves_the_last_one_in_place(model, location
 
 
 def test_exact_search_skips_excluded_items_and_breaks_ties_upwards(spark, monkeypatch):
-    monkeypatch.setattr(joins, "TILE_ROWS", 8)
+    monkeypatch.setattr(tiling, "TILE_ROWS", 8)
     rng = np.random.default_rng(12)
     queries, items = (rng.integers(-2, 3, (n, 2)).astype(float) for n in (20, 30))
     excluded = {(q, i) for q in range(20) for i in range(30) if (q + i) % 4 == 0 or i >= 2 * q}

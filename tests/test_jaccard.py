@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from tastemesh.operators import jaccard, joins
+from tastemesh.operators import jaccard, tiling
 from tastemesh.operators.grouping import connected_components, similar_item_groups
 from tastemesh.operators.overlaps import USERS
 from tastemesh.sources.tables import literal_table
@@ -40,7 +40,7 @@ def test_no_filter_loses_a_pair(spark, threshold):
 
 def test_unsorted_sets_and_tiled_elements_give_the_same_pairs(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "MAX_SORTED_SET", 4)
-    monkeypatch.setattr(joins, "TILE_ROWS", 3)
+    monkeypatch.setattr(tiling, "TILE_ROWS", 3)
     rated = random_ratings(seed=2, n_users=80)
     found = jaccard.similar_pairs(pairs_table(spark, rated), 0.4, axis=USERS, min_common=2)
     assert keyed(found) == brute_force.item_jaccard(brute_force.transposed(rated), 0.4, 2)

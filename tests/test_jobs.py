@@ -10,12 +10,14 @@ import pytest
 
 from tastemesh import cli
 from tastemesh.jobs import loading, recommender, run
-from tastemesh.operators import minhash
+from tastemesh.operators import lsh
+from tastemesh.sources.location import Location
 from tastemesh.sources.records import DamagedInputError, StopOn
 from tastemesh.sources.scored_pairs import PREDICTION_FILE, SIMILARITY_FILE
 from tastemesh.sources.scratch import checkpoint_root
+from tastemesh.stores.ratings import MeanStore
 from tests import brute_force
-from tests.datasets import WORKED_PAIRS, WORKED_RATINGS
+from tests.datasets import WORKED_PAIRS, WORKED_RATINGS, write_part
 from tests.support import keyed, stopping_before, written_lines
 
 SIMILAR = brute_force.similar_items(WORKED_RATINGS)
@@ -80,7 +82,7 @@ def test_a_resumed_run_trusts_only_a_complete_similarity_file(
     with stopping_before("item_based_details"):
         recommender.run_search_and_predict(spark, *paths)
     if search_finished:
-        monkeypatch.delattr(minhash, "similar_items")
+        monkeypatch.delattr(lsh, "similar_items")
     else:
         Path(files.output, "similar_items", "_SUCCESS").unlink()
         Path(files.output, "similar_items", "part-torn.txt").write_text("10, 60, 0.9")
@@ -160,3 +162,28 @@ def test_the_command_line_runs_a_plan_by_name(spark, sample_dir, tmp_path, capsy
     assert spark.read.parquet(result).where("split = 'train'").count() == n_train > 0
     assert cli.main(arguments, spark) == 0
     assert "|user_id" in capsys.readouterr().out
+
+
+def test_the_command_line_merges_deliveries(spark, tmp_path, capsys):
+    write_part(tmp_path, "ratings", 0, [(8, 1, 1, 2.0), (9, 1, 2, 3.0)])
+    write_part(tmp_path, "new_ratings", 0, [(1, 1, 1, 5.0), (2, 2, 1, None)])
+    history, delivery = (str(tmp_path / f"{name}.parquet") for name in ("ratings", "new_ratings"))
+    for command in ("merge-ratings", "merge-similar-items"):
+        assert cli.main([command, history, str(tmp_path / command), "--history"], spark) == 0
+        assert cli.main([command, delivery, str(tmp_path / command)], spark) == 0
+    assert capsys.readouterr().out == "set aside: 0\nset aside: 1\npairs: 1\nrescored: 1\n"
+    means = keyed(MeanStore(Location(spark, tmp_path / "merge-ratings")).read())
+    assert means["user", 1] == (2, 4.0)
+
+
+def test_the_command_line_takes_in_landed_files(spark, tmp_path, capsys):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "monday.csv").write_text("1,1,4\n1,2,3\n1,1,5\n")
+    assert cli.main(["watch-ratings", f"{tmp_path}/landing", f"{tmp_path}/store"], spark) == 0
+    assert capsys.readouterr().out == "ratings: 2\n"
+
+
+def test_impossible_options_are_refused_before_spark_starts(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["similar-items", "ratings.csv", "output", "--bands", "3"])
+    assert "equal bands" in capsys.readouterr().err

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tastemesh.operators import joins, ordering
+from tastemesh.operators import joins, ordering, tiling
 from tastemesh.operators.matrix import item_rater_blocks
 from tastemesh.sources.tables import literal_table
 from tests.support import keyed, pairs_table, session_settings
@@ -36,11 +36,11 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark):
 
 
 def test_tiles_are_small_and_let_every_pair_meet_once(spark, monkeypatch):
-    monkeypatch.setattr(joins, "TILE_ROWS", 10)
+    monkeypatch.setattr(tiling, "TILE_ROWS", 10)
     left = [(1, m) for m in range(90)] + [(2, 1), (2, 2)] + [(3, m) for m in range(30)]
     right = [(1, m) for m in range(70)] + [(2, m) for m in range(25)] + [(4, m) for m in range(30)]
     sides = (literal_table(spark, rows, "key bigint, member bigint") for rows in (left, right))
-    matches = joins.tiled_join(*sides, "key", "member", F.lit(True))
+    matches = tiling.tiled_join(*sides, "key", "member", F.lit(True))
     met = matches.select("l.key", "l.member", "r.member", "l.left_tile", "l.right_tile").collect()
     expected = [(key, a, b) for key, a in left for other, b in right if key == other]
     assert sorted(row[:3] for row in met) == sorted(expected)

@@ -8,8 +8,8 @@ from statistics import fmean
 import pytest
 
 from tastemesh.functions.hashing import PositionalHashes, SeededHashes
-from tastemesh.operators import joins, minhash
-from tastemesh.operators.minhash import Banding
+from tastemesh.operators import lsh, tiling
+from tastemesh.operators.lsh import Banding
 from tastemesh.plans import common_sql, similarity, similarity_sql
 from tastemesh.sources.tables import literal_table
 from tests import brute_force
@@ -33,7 +33,7 @@ def pairs_where(scores, condition):
 
 def test_hashes_are_dealt_to_bands_in_turn(spark):
     signed = literal_table(spark, [(1, range(1, 9))], "item_id bigint, signature array<bigint>")
-    buckets = keyed(minhash.bands(signed, Banding(8, 4)).select("band", "bucket"), 1)
+    buckets = keyed(lsh.bands(signed, Banding(8, 4)).select("band", "bucket"), 1)
     assert buckets == {0: [4, 8], 1: [1, 5], 2: [2, 6], 3: [3, 7]}
 
 
@@ -45,10 +45,10 @@ def test_bands_have_to_be_equal(n_hashes, n_bands):
 
 @pytest.mark.parametrize("family", [SeededHashes(), PositionalHashes()])
 def test_the_search_finds_just_the_similar_pairs_that_share_a_bucket(spark, monkeypatch, family):
-    monkeypatch.setattr(joins, "TILE_ROWS", 2)
-    monkeypatch.setattr(minhash, "MAX_PAIRED_BUCKET", 2)
+    monkeypatch.setattr(tiling, "TILE_ROWS", 2)
+    monkeypatch.setattr(lsh, "MAX_PAIRED_BUCKET", 2)
     rated, banding = random_ratings(seed=6, n_users=120, n_items=90), Banding(6, 2, family)
-    signed = minhash.sign(pairs_table(spark, rated), banding)
+    signed = lsh.sign(pairs_table(spark, rated), banding)
     signatures = keyed(signed, 1)
     together = {
         (a, b)
@@ -56,9 +56,9 @@ def test_the_search_finds_just_the_similar_pairs_that_share_a_bucket(spark, monk
         if any(signatures[a][band::2] == signatures[b][band::2] for band in range(2))
     }
     similar = brute_force.similar_items(rated, 0.3)
-    found = keyed(minhash.similar_items(pairs_table(spark, rated), banding, 0.3))
-    assert keyed(minhash.candidates(signed, banding)).keys() == together
-    assert minhash.count_candidates(signed, banding) == len(together)
+    found = keyed(lsh.similar_items(pairs_table(spark, rated), banding, 0.3))
+    assert keyed(lsh.candidates(signed, banding)).keys() == together
+    assert lsh.count_candidates(signed, banding) == len(together)
     assert found == {pair: similar[pair] for pair in together & similar.keys()}
 
 

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from tastemesh.operators import joins, pearson
+from tastemesh.operators import pearson, tiling
 from tastemesh.operators.overlaps import ITEMS, USERS, AnchoredSets
 from tastemesh.sources.tables import SCHEMAS, literal_table
 from tests import brute_force
@@ -32,10 +32,10 @@ def test_listed_pairs_get_their_hand_worked_correlations(spark):
     assert keyed(found) == WORKED_CORRELATIONS
 
 
-@pytest.mark.parametrize("tile_rows", [3, joins.TILE_ROWS])
+@pytest.mark.parametrize("tile_rows", [3, tiling.TILE_ROWS])
 @pytest.mark.parametrize("axis", [USERS, ITEMS], ids=lambda axis: axis.kind)
 def test_all_pairs_match_brute_force(spark, monkeypatch, axis, tile_rows):
-    monkeypatch.setattr(joins, "TILE_ROWS", tile_rows)
+    monkeypatch.setattr(tiling, "TILE_ROWS", tile_rows)
     ratings = random_ratings(seed=7)
     compared = ratings if axis is USERS else brute_force.transposed(ratings)
     found = pearson.correlations(ratings_table(spark, ratings), axis)

@@ -21,7 +21,10 @@ from tastemesh.sources.records import (
     DamagedInputError,
     StopOn,
     parse_lines,
+    read_ratings,
     read_records,
+    read_similarities,
+    read_test_pairs,
 )
 from tastemesh.sources.scored_pairs import SIMILARITY_FILE
 from tastemesh.sources.tables import literal_table
@@ -105,6 +108,15 @@ def test_layouts_read_only_their_own_fields(spark, tmp_path):
     assert keyed(scores, 1) == {1: (1, 2, 0.5), 3: (1, 2, 0.5), 4: (5, 6, 0.25)}
 
 
+def test_the_plain_readers_return_typed_rows_or_raise(spark, tmp_path):
+    path = tmp_path / "lines.csv"
+    path.write_text(f"{HEADER}\n1,10,4.5,1700000000\n{HEADER}\n2,20,3")
+    assert keyed(read_ratings(spark, str(path)), 1) == {2: (1, 10, 4.5), 4: (2, 20, 3.0)}
+    assert keyed(read_test_pairs(spark, str(path)), 1) == {2: (1, 10), 4: (2, 20)}
+    with pytest.raises(DamagedInputError, match="^2 unreadable"):
+        read_similarities(spark, str(path))
+
+
 def test_each_policy_stops_at_its_own_first_line(spark, tmp_path):
     # Made-up damage: a missing rating, then a garbled id.
     (tmp_path / "r.csv").write_text(f"{HEADER}\n1,2,3\n1,3,\nu1,4,2\n")

@@ -43,6 +43,15 @@ def test_upserts_and_deletes_survive_a_fresh_snapshot(table, rows, monkeypatch):
     assert len(table.superseded_folders()) == 4
 
 
+def test_inserting_fills_only_free_keys(table, rows):
+    table.replace(rows({1: "a", 2: "b"}))
+    table.merge(rows({}), deletes=rows({2: None}))
+    table.insert_new(rows({1: "x", 2: "y", 3: "z"}))
+    assert keyed(table.read(), 1) == {1: "a", 2: "y", 3: "z"}
+    table.merge(rows({3: "c"}))
+    assert keyed(table.read(), 1) == {1: "a", 2: "y", 3: "c"}
+
+
 def test_a_labelled_merge_is_applied_once(table, rows):
     for value, label in [("a", "day-1"), ("b", "day-11"), ("c", "day-1"), ("d", "day-11")]:
         table.merge(rows({1: value}), label=label)
