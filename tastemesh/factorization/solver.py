@@ -23,7 +23,7 @@ from tastemesh.sources.scratch import materialize
 MAX_GATHERED_RATINGS = 2_000_000
 
 _SOLVED = "id bigint, n_ratings bigint, factors array<double>"
-_ITERATIONS_PER_TABLE = 3
+_ITERATIONS_PER_TABLE = 4
 
 
 def solve(ratings: DataFrame, kind: str, fixed: DataFrame, params: AlsParams) -> DataFrame:

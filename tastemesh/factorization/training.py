@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import math
 from dataclasses import asdict
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tastemesh.factorization import solver
@@ -17,15 +17,19 @@ from tastemesh.factorization.storage import ModelStore
 from tastemesh.operators.joins import count_by, skew_join
 from tastemesh.operators.ordering import with_small_number
 from tastemesh.operators.ratings import KINDS, Holdout
-from tastemesh.session import run_together
+from tastemesh.session import ActionPool, run_together
 from tastemesh.sources.location import Location
 from tastemesh.sources.scratch import materialize, materialize_measuring
+from tastemesh.sources.tables import literal_table
 
 # Factor f of a user starts at (1 + (m * f * f + f) mod 97) / 97, where m is the id mod 97.
 START_MODULUS = 97
 
 _MIN_RATINGS_PER_BLOCK = 75_000
 _MAX_RATINGS_PER_BLOCK = 20_000_000
+_TRACE_SCHEMA = (
+    "iteration int, loss double, n_train bigint, train_rmse double, n_test bigint, test_rmse double"
+)
 
 
 class _Numbering:
@@ -135,21 +139,27 @@ def trace_convergence(split: Holdout, params: AlsParams = DEFAULT_PARAMS) -> Dat
     """After each `iteration`: the training `loss`, and the RMSE on training and held-out data."""
     trained = split.train.selectExpr("*", "true AS trained")
     both = trained.unionByName(split.truth.selectExpr("*", "false AS trained"))
-    figures = [
-        F.expr("coalesce(sum(loss) FILTER (WHERE trained), 0) AS loss"),
-        F.expr("count_if(trained) AS n_train"),
-        F.expr("sqrt(avg(squared_error) FILTER (WHERE trained)) AS train_rmse"),
-        F.expr("count_if(NOT trained) AS n_test"),
-        F.expr("sqrt(avg(squared_error) FILTER (WHERE NOT trained)) AS test_rmse"),
-    ]
-    rows = []
-    with AlternatingSolver(split.train, params) as steps:
+
+    def measure(model: FactorModel) -> Row:
+        figures = model.losses(both).selectExpr(
+            "coalesce(sum(loss) FILTER (WHERE trained), 0)",
+            "count_if(trained)",
+            "sqrt(avg(squared_error) FILTER (WHERE trained))",
+            "count_if(NOT trained)",
+            "sqrt(avg(squared_error) FILTER (WHERE NOT trained))",
+        )
+        return figures.first()
+
+    spark, measured = split.train.sparkSession, []
+    # Each model is measured while the next one is being trained.
+    with AlternatingSolver(split.train, params) as steps, ActionPool(spark) as pool:
         users = starting_users(split.train, params.rank)
-        for iteration in range(1, params.iterations + 1):
+        for _ in range(params.iterations):
             model = steps.iterate(users, 1)
-            rows.append(model.losses(both).select(F.lit(iteration).alias("iteration"), *figures))
+            measured.append(pool.start(partial(measure, model)))
             users = model.users
-    return reduce(DataFrame.union, rows)
+    rows = [(iteration, *figures.result()) for iteration, figures in enumerate(measured, 1)]
+    return literal_table(spark, rows, _TRACE_SCHEMA)
 
 
 def refine(model: FactorModel, ratings: DataFrame, iterations: int = 3) -> FactorModel:

@@ -16,6 +16,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tastemesh.session import is_local
 from tastemesh.sources.location import Location, TemporaryLocation
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -31,7 +32,7 @@ def checkpoint_root(spark: SparkSession) -> Location:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = _temporary_root()
     if context.getCheckpointDir() is None:
