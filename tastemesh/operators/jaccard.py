@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 
 from tastemesh.functions.bitmaps import Bitmap
 from tastemesh.operators import overlaps
-from tastemesh.operators.joins import count_by, intersect_lists, skew_join
-from tastemesh.operators.ordering import top_k
+from tastemesh.operators.joins import count_by, intersect_lists, skew_join, walk_list
+from tastemesh.operators.ordering import top_k, with_position_in_group
 from tastemesh.operators.overlaps import ITEMS, Axis
-from tastemesh.operators.tiling import tiled_join, with_load
-from tastemesh.sources.scratch import materialize
+from tastemesh.operators.tiling import Load, tiled_join
+from tastemesh.sources.scratch import materialize, materialize_measuring
 
 DEFAULT_THRESHOLD = 0.5
 
-# A larger set is not sorted in one task; all of its elements count as its prefix instead.
-MAX_SORTED_SET = 1_000_000
+# No larger set is sorted within one task.
+MAX_SORTED_SET = 50_000
 
 _ELEMENT_BITS = Bitmap("bits")
 
@@ -57,8 +57,8 @@ def similar_pairs(
     loose = threshold * _SLACK
     need_as_larger = f"greatest({min_common}, ceil({loose}D * size))"
     need_as_smaller = f"greatest({min_common}, ceil({2 * loose / (1 + loose)}D * size))"
-    ranked = _with_remaining(skew_join(skew_join(members, shared, "element"), sets, "owner"))
-    prefixes, load = with_load(ranked.where(f"remaining >= {need_as_larger}"), "prefixes", "degree")
+    described = skew_join(skew_join(members, shared, "element"), sets, "owner")
+    prefixes, load = _prefixes(described, need_as_larger)
 
     matches = tiled_join(
         prefixes.where(f"remaining >= {need_as_smaller}"),
@@ -105,12 +105,11 @@ def candidate_columns(matches: DataFrame, *extra: str) -> DataFrame:
 
 def verify(candidates: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
     """Score distinct candidates exactly, and keep those at or above `threshold`, lower id first."""
-    candidates = materialize(candidates, "candidates")
-    walked = skew_join(candidates, members.withColumnRenamed("owner", "smaller"), "smaller")
-    larger_sets = members.withColumnRenamed("owner", "larger")
+    keys = ("smaller", "larger")
+    sets = (members.withColumnRenamed("owner", key) for key in keys)
     return (
-        skew_join(walked, larger_sets, ["larger", "element"])
-        .groupBy("smaller", "larger", "total_size")
+        walk_list(materialize(candidates, "candidates"), *sets, keys, "element")
+        .groupBy(*keys, "total_size")
         .agg(F.expr("count(*) AS n_common"))
         .selectExpr(
             "least(smaller, larger) AS owner_a",
@@ -176,11 +175,19 @@ def nearest_items(interactions: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("item_id", "rank", "neighbor_id", "similarity")
 
 
-def _with_remaining(members: DataFrame) -> DataFrame:
-    """Add `remaining`: at most how many of its set's elements are this one or a commoner one."""
+def _prefixes(members: DataFrame, needed: str) -> tuple[DataFrame, Load]:
+    """Keep the members from which on, rarest first, a set has `needed` or more `remaining`."""
+    rarest_first, in_prefix = ["degree", "element"], f"remaining >= {needed}"
     is_huge = F.col("size") > MAX_SORTED_SET
-    commonest_first = Window.partitionBy("owner", F.when(is_huge, F.col("element"))).orderBy(
-        F.desc("degree"), F.desc("element")
+    # A huge set passes the window one element at a time, and is ranked by ranges afterwards.
+    by_set = Window.partitionBy("owner", F.when(is_huge, F.col("element")))
+    from_the_end = F.row_number().over(by_set.orderBy(*map(F.desc, rarest_first)))
+    ranked = members.withColumn("remaining", from_the_end).where(is_huge | F.expr(in_prefix))
+    prefixes, (largest_set, *load) = materialize_measuring(
+        ranked, "prefixes", "max(size)", *Load.aggregates("degree")
     )
-    remaining = F.when(is_huge, F.col("size")).otherwise(F.row_number().over(commonest_first))
-    return members.withColumn("remaining", remaining)
+    if largest_set > MAX_SORTED_SET:
+        placed = with_position_in_group(prefixes.where(is_huge), "owner", rarest_first)
+        huge = placed.withColumn("remaining", F.expr("group_size - position")).where(in_prefix)
+        prefixes = prefixes.where(~is_huge).union(huge.select(prefixes.columns))
+    return prefixes, Load(*load)

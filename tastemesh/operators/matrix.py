@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.operators.joins import skew_join
-from tastemesh.operators.ordering import dense_index, with_position
+from tastemesh.operators.ordering import dense_index, with_position_in_group
 
 
 def user_item_sets(interactions: DataFrame) -> DataFrame:
@@ -22,13 +22,9 @@ def user_item_sets(interactions: DataFrame) -> DataFrame:
 
 def item_rater_blocks(interactions: DataFrame, block_size: int = 1000) -> DataFrame:
     """Each item's raters in ascending order, as consecutive blocks of `block_size` `user_ids`."""
-    placed = with_position(interactions.select("item_id", "user_id"), ["item_id", "user_id"])
-    extents = placed.groupBy("item_id").agg(
-        F.expr("min(position) AS first_position"), F.expr("count(*) AS n_raters")
-    )
     return (
-        skew_join(placed, extents, "item_id")
-        .withColumn("block_no", F.expr(f"(position - first_position) div {block_size}"))
+        with_position_in_group(interactions.select("item_id", "user_id"), "item_id", ["user_id"])
+        .selectExpr("*", f"position div {block_size} AS block_no", "group_size AS n_raters")
         .groupBy("item_id", "block_no", "n_raters")
         .agg(F.expr("sort_array(collect_list(user_id)) AS user_ids"))
     )

@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastemesh.operators.joins import skew_join
 from tastemesh.sources.scratch import materialize
 
 _NUMBERING_LANES = 65_536
@@ -36,6 +37,17 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str = "position")
     return ranged.withColumn(name, F.col("_row") + _per_range(shifts)).drop("_range", "_row")
 
 
+def with_position_in_group(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    """Add each row's `position` from 0 within its group, however large, and the `group_size`."""
+    placed = with_position(rows, [group, *order])
+    extents = placed.groupBy(group).agg(
+        F.expr("min(position) AS group_start"), F.expr("count(*) AS group_size")
+    )
+    return skew_join(placed, extents, group).selectExpr(
+        *rows.columns, "position - group_start AS position", "group_size"
+    )
+
+
 def with_preceding_max(rows: DataFrame, order: str, value: str, name: str) -> DataFrame:
     """Add the greatest bigint `value` among all earlier rows in `order`, ignoring nulls."""
     ranged = materialize(_into_ranges(rows, [order]), "ranges")

@@ -21,17 +21,21 @@ class Load(NamedTuple):
     """Upper bounds on a many-to-many join: one side's rows for any key, and all pairs made."""
 
     largest_group: int
-    n_pairs: int
+    n_pairs: float
+
+    @staticmethod
+    def aggregates(group_size: str) -> tuple[str, str]:
+        """The SQL that measures both, over rows that know the size of their group."""
+        return f"max({group_size})", f"sum(double({group_size}))"
 
 
 def with_load(rows: DataFrame, name: str, group_size: str) -> tuple[DataFrame, Load]:
     """Write rows that know the size of their group, and measure what joining them will take."""
-    aggregates = f"max({group_size})", f"sum(double({group_size}))"
-    table, (largest, n_pairs) = materialize_measuring(rows, name, *aggregates)
-    return table, Load(largest, int(n_pairs))
+    table, figures = materialize_measuring(rows, name, *Load.aggregates(group_size))
+    return table, Load(*figures)
 
 
-def spread(rows: DataFrame, *keys: str, n_output: int | None = None) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, n_output: float | None = None) -> DataFrame:
     """Shuffle rows that are about to multiply, which adaptive execution would pack too tightly.
 
     There are enough tasks for `n_output` rows if that is known, else the session's usual number.
@@ -39,7 +43,7 @@ def spread(rows: DataFrame, *keys: str, n_output: int | None = None) -> DataFram
     spark = rows.sparkSession
     if n_output is None:
         return rows.repartition(shuffle_partitions(spark), *keys)
-    needed = min(n_output // _OUTPUT_ROWS_PER_TASK, _MAX_TASKS)
+    needed = min(int(n_output / _OUTPUT_ROWS_PER_TASK), _MAX_TASKS)
     return rows.repartition(max(needed, spark.sparkContext.defaultParallelism), *keys)
 
 

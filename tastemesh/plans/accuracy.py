@@ -144,7 +144,7 @@ def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the places on all users' item-based lists are spread over obscure and popular items."""
     data = Dataset(spark, data_dir)
-    return evaluation.catalog_coverage(data.item_based(hold_out=False).recommend(), data.ratings)
+    return evaluation.catalog_coverage(data.item_based(all_ratings=True).recommend(), data.ratings)
 
 
 def _score(split: Holdout, similarities: DataFrame) -> DataFrame:

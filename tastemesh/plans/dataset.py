@@ -6,9 +6,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemesh.operators import jaccard, ratings
+from tastemesh.operators import jaccard
 from tastemesh.operators.item_based import ItemBasedPredictor, ItemLinks
-from tastemesh.operators.ratings import PAIR, Holdout
+from tastemesh.operators.ratings import PAIR, Holdout, current_ratings, hold_out, interactions
 from tastemesh.operators.similarities import current_similarities
 from tastemesh.session import run_together
 from tastemesh.sources.location import Location
@@ -35,17 +35,17 @@ class Dataset:
     @cached_property
     def interactions(self) -> DataFrame:
         """Who rated what, with nothing held out."""
-        return ratings.interactions(self.log)
+        return interactions(self.log)
 
     @cached_property
     def ratings(self) -> DataFrame:
         """All current ratings, with nothing held out."""
-        return materialize(ratings.current_ratings(self.log), "ratings")
+        return materialize(current_ratings(self.log), "ratings")
 
     @cached_property
     def split(self) -> Holdout:
         """The current ratings, split by the test pairs."""
-        return ratings.hold_out(self.log, self.table("test_pairs"))
+        return hold_out(self.log, self.table("test_pairs"))
 
     @cached_property
     def links(self) -> ItemLinks:
@@ -59,12 +59,13 @@ class Dataset:
 
     def unwritten_train(self) -> DataFrame:
         """The training ratings, for a plan that reads them once and needs no table of them."""
-        return ratings.current_ratings(self.log).join(self.table("test_pairs"), PAIR, "left_anti")
+        return current_ratings(self.log).join(self.table("test_pairs"), PAIR, "left_anti")
 
-    def item_based(self, *, hold_out: bool = True) -> ItemBasedPredictor:
+    def item_based(self, *, all_ratings: bool = False) -> ItemBasedPredictor:
         """The predictor from the stored similarities, on the training ratings or on all of them."""
         train, links = run_together(
-            self.spark, [lambda: self.split.train if hold_out else self.ratings, lambda: self.links]
+            self.spark,
+            [lambda: self.ratings if all_ratings else self.split.train, lambda: self.links],
         )
         return ItemBasedPredictor(train, links)
 

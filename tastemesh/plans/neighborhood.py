@@ -121,7 +121,7 @@ def item_based_recommendations(
     """Write each user's ten unrated items with the highest item-based prediction."""
     data = Dataset(spark, data_dir)
     target = data.output(output, "item_based_recommendations") / "recommendations"
-    return target.publish_table(data.item_based(hold_out=False).recommend())
+    return target.publish_table(data.item_based(all_ratings=True).recommend())
 
 
 def user_based_recommendations(

@@ -48,14 +48,14 @@ def stream_prediction_requests(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Item-based answers to the streamed `test_pairs`, from all ratings."""
-    predictor = Dataset(spark, data_dir).item_based(hold_out=False)
+    predictor = Dataset(spark, data_dir).item_based(all_ratings=True)
     job = PredictionRequests(output_location(spark, output), predictor)
     return job.catch_up(stream_table(spark, data_dir, "test_pairs"))
 
 
 def stream_daily_error(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The item-based predictor's RMSE for each day of the streamed `new_ratings`."""
-    predictor = Dataset(spark, data_dir).item_based(hold_out=False)
+    predictor = Dataset(spark, data_dir).item_based(all_ratings=True)
     job = DailyError(output_location(spark, output), predictor)
     return job.catch_up(stream_table(spark, data_dir, "new_ratings"))
 

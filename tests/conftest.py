@@ -14,8 +14,8 @@ from tests import datasets
 
 pytest.register_assert_rewrite("tests.support")
 
-# The tests run thousands of tiny stages, which a quick compiler and a simple collector suit best.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Thousands of tiny stages each compile their own code.
+JVM_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")

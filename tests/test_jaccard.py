@@ -38,7 +38,7 @@ def test_no_filter_loses_a_pair(spark, threshold):
     assert keyed(jaccard.similar_pairs(pairs_table(spark, rated), threshold)) == expected
 
 
-def test_unsorted_sets_and_tiled_elements_give_the_same_pairs(spark, monkeypatch):
+def test_huge_sets_and_tiled_elements_give_the_same_pairs(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "MAX_SORTED_SET", 4)
     monkeypatch.setattr(tiling, "TILE_ROWS", 3)
     rated = random_ratings(seed=2, n_users=80)
