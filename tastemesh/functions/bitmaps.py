@@ -1,7 +1,7 @@
 """Fixed-width hashed bitmaps of sets.
 
 A bitmap travels with every row of its set and lets a join discard hopeless pairs before they are
-shuffled. The test errs only towards keeping a pair, so results stay exact.
+shuffled. Both tests err only towards keeping a pair, so results stay exact.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ class Bitmap:
 
     def aggregate(self, element: str) -> list[Column]:
         """Aggregates that set one bit for each `element` of a group."""
-        bit = f"pmod(hash({element}), {64 * self.n_words})"
+        bit = self._bit(element)
         return [
             F.expr(f"bit_or(if({bit} >> 6 = {word}, 1L << {bit}, 0L)) AS {column}")
             for word, column in enumerate(self.columns)
@@ -39,3 +39,13 @@ class Bitmap:
         """A lower bound on the number of elements that are in only one of two sets."""
         words = zip(self.columns, other.columns, strict=True)
         return F.expr(" + ".join(f"bit_count({mine} ^ {theirs})" for mine, theirs in words))
+
+    def may_contain(self, element: str) -> Column:
+        """False only if the set certainly lacks `element`."""
+        bit = self._bit(element)
+        words = " ".join(f"WHEN {word} THEN {column}" for word, column in enumerate(self.columns))
+        return F.expr(f"(CASE {bit} >> 6 {words} END & (1L << {bit})) != 0")
+
+    def _bit(self, element: str) -> str:
+        """The element's bit number. A shift by it wraps around, which finds its place in a word."""
+        return f"pmod(hash(bigint({element})), {64 * self.n_words})"

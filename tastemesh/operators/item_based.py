@@ -17,7 +17,7 @@ from tastemesh.operators.recommending import best_unrated
 from tastemesh.sources.scratch import materialize
 
 # While no item has more similarities than this, every pair simply goes through its item's.
-MAX_WALKED_SIMILARITIES = 256
+MAX_WALKED_SIMILARITIES = 64
 
 
 class ItemLinks:
@@ -84,8 +84,10 @@ class ItemBasedPredictor:
             *PAIR, "rating", F.unix_date(utc_month("rated_at")).alias("first_day")
         )
         dated = materialize(dated, "dated_ratings")
-        history = dated.withColumnRenamed("first_day", "neighbor_first_day")
-        neighbors = self.links.rated_neighbors(dated.drop("rating"), history)
+        history = dated.toDF("user_id", "neighbor_id", "rating", "neighbor_first_day")
+        neighbors = intersect_lists(
+            dated.drop("rating"), self.links.rows, history, ("item_id", "user_id"), "neighbor_id"
+        )
 
         by_month = Window.partitionBy("item_id").orderBy("first_day")
         earlier = by_month.rowsBetween(Window.unboundedPreceding, -1)

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh.functions.bitmaps import Bitmap
 from tastemesh.sources.scratch import materialize
 
 
@@ -53,14 +54,27 @@ def intersect_lists(
 
     `left` lists the elements of `keys[0]` and `right` those of `keys[1]`, one row per element. Each
     pair walks its shorter list and looks the elements up in the longer one, so a list that many
-    pairs refer to is not copied for each of them. The result has the columns of all three inputs.
+    pairs refer to is not copied for each of them. A bitmap of the longer list stops most lookups
+    that would miss before they are shuffled. The result has the columns of all three inputs.
     """
-    left_key, right_key = keys
-    sized = skew_join(pairs, count_by(left, left_key, "n_left"), left_key)
-    sized = skew_join(sized, count_by(right, right_key, "n_right"), right_key)
-    routed = materialize(
-        sized.selectExpr(*pairs.columns, "n_left <= n_right AS walk_left"), "routed_pairs"
+    bits = {side: Bitmap(f"{side}_bits") for side in ("left", "right", "probed")}
+    sized = pairs
+    for side, lists, key in zip(("left", "right"), (left, right), keys, strict=True):
+        size = F.expr(f"count(*) AS n_{side}")
+        sized = skew_join(sized, lists.groupBy(key).agg(size, *bits[side].aggregate(element)), key)
+    words = zip(*(bitmap.columns for bitmap in bits.values()), strict=True)
+    routed = sized.selectExpr(
+        *pairs.columns,
+        "n_left <= n_right AS walk_left",
+        *(f"if(n_left <= n_right, {of_right}, {of_left}) AS {w}" for of_left, of_right, w in words),
     )
-    from_left = walk_list(routed.where("walk_left"), left, right, keys, element)
-    from_right = walk_list(routed.where("NOT walk_left"), right, left, keys[::-1], element)
-    return from_left.unionByName(from_right).drop("walk_left")
+    routed = materialize(routed, "routed_pairs")
+
+    def walk(route: str, walked: DataFrame, probed: DataFrame, order: Sequence[str]) -> DataFrame:
+        expanded = skew_join(routed.where(route), walked, order[0])
+        promising = expanded.where(bits["probed"].may_contain(element))
+        return skew_join(promising, probed, [order[1], element])
+
+    from_left = walk("walk_left", left, right, keys)
+    from_right = walk("NOT walk_left", right, left, keys[::-1])
+    return from_left.unionByName(from_right).drop("walk_left", *bits["probed"].columns)
