@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.bitmaps import Bitmap
-from tastemesh.sources.scratch import materialize
+from tastemesh.sources.scratch import materialize_measuring
+
+# Up to this many lookups are sent to the lists, which then need no shuffle.
+MAX_BROADCAST_LOOKUPS = 500_000
+
+_PROBED_BITS = Bitmap("probed")
 
 
 def skew_join(
@@ -57,24 +62,42 @@ def intersect_lists(
     pairs refer to is not copied for each of them. A bitmap of the longer list stops most lookups
     that would miss before they are shuffled. The result has the columns of all three inputs.
     """
-    bits = {side: Bitmap(f"{side}_bits") for side in ("left", "right", "probed")}
+    routed, (n_from_left, n_from_right) = materialize_measuring(
+        _route(pairs, left, right, keys, element),
+        "routed_pairs",
+        "sum(if(walk_left, n_walked, 0))",
+        "sum(if(walk_left, 0, n_walked))",
+    )
+
+    def walk(
+        route: str, lists: Sequence[DataFrame], order: Sequence[str], n_lookups: int
+    ) -> DataFrame:
+        walked, probed = lists
+        expanded = skew_join(routed.where(route), walked, order[0])
+        lookups = expanded.where(_PROBED_BITS.may_contain(element)).drop(
+            "walk_left", "n_walked", *_PROBED_BITS.columns
+        )
+        if n_lookups <= MAX_BROADCAST_LOOKUPS:
+            return probed.join(F.broadcast(lookups), [order[1], element])
+        return skew_join(lookups, probed.hint("merge"), [order[1], element])
+
+    from_left = walk("walk_left", (left, right), keys, n_from_left)
+    return from_left.unionByName(walk("NOT walk_left", (right, left), keys[::-1], n_from_right))
+
+
+def _route(
+    pairs: DataFrame, left: DataFrame, right: DataFrame, keys: tuple[str, str], element: str
+) -> DataFrame:
+    """Add which list each pair walks, how long that is, and the bitmap of the other one."""
+    left_bits, right_bits = Bitmap("left"), Bitmap("right")
     sized = pairs
-    for side, lists, key in zip(("left", "right"), (left, right), keys, strict=True):
-        size = F.expr(f"count(*) AS n_{side}")
-        sized = skew_join(sized, lists.groupBy(key).agg(size, *bits[side].aggregate(element)), key)
-    words = zip(*(bitmap.columns for bitmap in bits.values()), strict=True)
-    routed = sized.selectExpr(
+    for lists, key, bits in zip((left, right), keys, (left_bits, right_bits), strict=True):
+        size = F.expr(f"count(*) AS n_{bits.name}")
+        sized = skew_join(sized, lists.groupBy(key).agg(size, *bits.aggregate(element)), key)
+    words = zip(left_bits.columns, right_bits.columns, _PROBED_BITS.columns, strict=True)
+    return sized.selectExpr(
         *pairs.columns,
         "n_left <= n_right AS walk_left",
+        "least(n_left, n_right) AS n_walked",
         *(f"if(n_left <= n_right, {of_right}, {of_left}) AS {w}" for of_left, of_right, w in words),
     )
-    routed = materialize(routed, "routed_pairs")
-
-    def walk(route: str, walked: DataFrame, probed: DataFrame, order: Sequence[str]) -> DataFrame:
-        expanded = skew_join(routed.where(route), walked, order[0])
-        promising = expanded.where(bits["probed"].may_contain(element))
-        return skew_join(promising, probed, [order[1], element])
-
-    from_left = walk("walk_left", left, right, keys)
-    from_right = walk("NOT walk_left", right, left, keys[::-1])
-    return from_left.unionByName(from_right).drop("walk_left", *bits["probed"].columns)

@@ -47,7 +47,9 @@ def test_tiles_are_small_and_let_every_pair_meet_once(spark, monkeypatch):
     assert max(Counter((row[0], *row[3:]) for row in met).values()) < 90 * 70 / 15
 
 
-def test_lists_intersect_whichever_side_is_shorter(spark):
+@pytest.mark.parametrize("max_broadcast", [0, joins.MAX_BROADCAST_LOOKUPS])
+def test_lists_intersect_whichever_side_is_shorter(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_LOOKUPS", max_broadcast)
     left = [(1, e, -e) for e in range(50)] + [(2, 3, -3), (2, 77, -77)]
     right = [(8, e, e) for e in range(0, 100, 3)] + [(9, 4, 4), (9, 77, 77)]
     found = joins.intersect_lists(
