@@ -9,7 +9,7 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -62,12 +62,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame, name: str, spark: SparkSession | None = None) -> DataFrame:
     """Write `rows` to a scratch table now, and return that table as read by `spark`."""
-    spark = spark or rows.sparkSession
-    path = scratch_location(spark, name).path
-    # Dictionaries of ids are slow to build, and make a table look smaller than a join finds it.
-    ids = (column for column, kind in rows.dtypes if kind == "bigint")
-    rows.write.options(**{f"parquet.enable.dictionary#{id_}": False for id_ in ids}).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(rows, scratch_location(spark or rows.sparkSession, name))
+
+
+def materialize_alone(spark: SparkSession, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `build` returns, and delete the tables that it made on the way."""
+    location = scratch_location(spark, name)
+    with scratch_scope(spark):
+        return _write(build(), location)
 
 
 def materialize_measuring(
@@ -81,6 +83,14 @@ def materialize_measuring(
     return table, [figures[key] or 0 for key in columns]
 
 
+def _write(rows: DataFrame, location: Location) -> DataFrame:
+    # Dictionaries of ids are slow to build, and make a table look smaller than a join finds it.
+    ids = (column for column, kind in rows.dtypes if kind == "bigint")
+    writer = rows.write.options(**{f"parquet.enable.dictionary#{id_}": False for id_ in ids})
+    writer.parquet(location.path)
+    return location.spark.read.schema(rows.schema).parquet(location.path)
+
+
 def _temporary_root() -> str:
     folder = tempfile.mkdtemp(prefix="tastemesh-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
