@@ -16,8 +16,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterable[pa.RecordBatch]
 
-# The largest block of scores that a task holds at a time.
-_BLOCK_SCORES = 4_000_000
+_ROWS_PER_PASS = 4096
 
 
 def solve_sorted_ratings(
@@ -27,16 +26,12 @@ def solve_sorted_ratings(
 
     Only running sums cross from one batch to the next, so memory does not depend on group size.
     """
-    first, second = np.triu_indices(rank + 1)
     open_id, open_sums = None, None
     for batch in batches:
         if not batch.num_rows:
             continue
-        ids = batch["id"].to_numpy()
-        points = np.vstack([to_matrix(batch["vector"]).T, batch["rating"].to_numpy()]).copy("C")
-        starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
-        moments = np.add.reduceat(points[first] * points[second], starts, axis=1).T
-        ids, sums = ids[starts], np.column_stack([np.diff(np.r_[starts, len(ids)]), moments])
+        ids, owners = np.unique(batch["id"].to_numpy(), return_inverse=True)
+        sums = moment_sums(owners, to_matrix(batch["vector"]), batch["rating"].to_numpy(), len(ids))
         if open_id == ids[0]:
             sums[0] += open_sums
         elif open_id is not None:
@@ -55,28 +50,6 @@ def solve_summed_ratings(
         yield _solve(batch["id"].to_numpy(), to_matrix(batch["sums"]), rank, regularization)
 
 
-def route_queries(batches: Batches, centres: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Append to each row the `cell` whose centre its `vector` points towards."""
-    for block in _blocks(batches, len(centres)):
-        cells = (to_matrix(block["vector"]) @ centres.T).argmax(axis=1)
-        yield block.append_column("cell", pa.array(cells, pa.int64()))
-
-
-def stock_cells(
-    batches: Batches, centres: np.ndarray, cutoffs: np.ndarray | None, n_nearest: int | None
-) -> Iterator[pa.RecordBatch]:
-    """Repeat each row for every `cell` that stocks its `vector`.
-
-    Those are the cells whose centre scores it at their cutoff or above or, without `cutoffs`, the
-    `n_nearest` that score it highest.
-    """
-    for block in _blocks(batches, len(centres)):
-        scores = to_matrix(block["vector"]) @ centres.T
-        least = np.partition(scores, -n_nearest)[:, [-n_nearest]] if cutoffs is None else cutoffs
-        rows, cells = np.nonzero(scores >= least)
-        yield block.take(rows).append_column("cell", pa.array(cells, pa.int64()))
-
-
 def best_in_tile(tile: pa.Table, k: int) -> pa.Table:
     """Each query's `k` highest dot products within one tile, ties to the higher item id.
 
@@ -114,26 +87,45 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def _solve(ids: np.ndarray, sums: np.ndarray, rank: int, regularization: float) -> pa.RecordBatch:
-    """Solve the regularised normal equations of many ids at once."""
-    counts = sums[:, 0]
+def to_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as a column of arrays."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def moment_sums(
+    owners: np.ndarray, vectors: np.ndarray, ratings: np.ndarray, n_owners: int
+) -> np.ndarray:
+    """For sorted `owners`: each one's count, then the upper triangle of `[vector, rating]` squared."""
+    first, second = np.triu_indices(vectors.shape[1] + 1)
+    sums = np.zeros((n_owners, 1 + len(first)))
+    sums[:, 0] = np.bincount(owners, minlength=n_owners)
+    for start in range(0, len(owners), _ROWS_PER_PASS):
+        rows = slice(start, start + _ROWS_PER_PASS)
+        present, starts = np.unique(owners[rows], return_index=True)
+        points = np.vstack([vectors[rows].T, ratings[rows]]).copy("C")
+        sums[present, 1:] += np.add.reduceat(points[first] * points[second], starts, axis=1).T
+    return sums
+
+
+def least_squares(sums: np.ndarray, rank: int, regularization: float) -> np.ndarray:
+    """Solve the regularised normal equations of many ids, from their `moment_sums`."""
     first, second = np.triu_indices(rank + 1)
-    squares = np.empty((len(ids), rank + 1, rank + 1))
-    squares[:, first, second] = squares[:, second, first] = sums[:, 1:]
-    ridge = regularization * counts[:, None, None] * np.eye(rank)
-    factors = np.linalg.solve(squares[:, :rank, :rank] + ridge, squares[:, :rank, rank:])
-    offsets = np.arange(len(ids) + 1, dtype=np.int32) * rank
-    return pa.record_batch(
-        {
-            "id": ids,
-            "n_ratings": counts.astype(np.int64),
-            "factors": pa.ListArray.from_arrays(offsets, factors.ravel()),
-        }
-    )
+    places = np.empty((rank + 1, rank + 1), np.intp)
+    places[first, second] = places[second, first] = 1 + np.arange(len(first))
+    factors = np.empty((len(sums), rank))
+    for start in range(0, len(sums), _ROWS_PER_PASS):
+        rows = slice(start, start + _ROWS_PER_PASS)
+        squares = sums[rows].take(places[:rank], axis=1)
+        ridge = regularization * sums[rows, 0, None, None] * np.eye(rank)
+        factors[rows] = np.linalg.solve(squares[..., :rank] + ridge, squares[..., rank:])[..., 0]
+    return factors
 
 
-def _blocks(batches: Batches, scores_per_row: int) -> Iterator[pa.RecordBatch]:
-    step = max(_BLOCK_SCORES // scores_per_row, 1)
-    for batch in batches:
-        for start in range(0, batch.num_rows, step):
-            yield batch.slice(start, step)
+def factor_rows(ids: np.ndarray, counts: np.ndarray, factors: np.ndarray) -> pa.RecordBatch:
+    """Rows of `id, n_ratings, factors`."""
+    return pa.record_batch({"id": ids, "n_ratings": counts, "factors": to_lists(factors)})
+
+
+def _solve(ids: np.ndarray, sums: np.ndarray, rank: int, regularization: float) -> pa.RecordBatch:
+    return factor_rows(ids, sums[:, 0].astype(np.int64), least_squares(sums, rank, regularization))

@@ -1,88 +1,132 @@
-"""The half step of alternating least squares: one side's best vectors, given the other side's.
+"""Alternating least squares: one side's best vectors, given the other side's, in turn.
 
-MLlib's trainer cannot start from given vectors, stop between iterations or solve a few ids only.
-Resuming, warm starts, fold-in and online updates are all built on this step instead.
+One algorithm serves at every size. Unlike MLlib's, it takes 64-bit ids, starts from given vectors,
+stops between iterations, and never gathers the ratings of a blockbuster in one task.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.factorization import kernels
+from tastemesh.factorization import blocks, kernels
 from tastemesh.factorization.model import AlsParams, FactorModel
-from tastemesh.operators.alternating import AlternatingLayout
 from tastemesh.operators.joins import count_by, skew_join
-from tastemesh.operators.ratings import OTHER_ID, PAIR
-from tastemesh.sources.scratch import materialize
+from tastemesh.operators.ratings import KINDS, OTHER_ID, PAIR
+from tastemesh.session import run_each
+from tastemesh.sources.scratch import materialize, materialize_measuring
 
-# A user or item with more ratings has them summed where they lie, not gathered in one task.
-MAX_GATHERED_RATINGS = 2_000_000
+# A user or item with more ratings is heavy: they are summed where they lie, not gathered.
+MAX_GATHERED_RATINGS = 10_000
+
+# Between these sizes, there is a block for each core.
+MIN_RATINGS_PER_BLOCK = 50_000
+MAX_RATINGS_PER_BLOCK = 1_000_000
 
 _SOLVED = "id bigint, n_ratings bigint, factors array<double>"
 _ITERATIONS_PER_TABLE = 4
 
 
-def solve(ratings: DataFrame, kind: str, fixed: DataFrame, params: AlsParams) -> DataFrame:
-    """Write the best vector of each user or item (`kind`) of `ratings`, given the `fixed` side.
+class AlternatingSolver:
+    """One set of ratings, dealt once into blocks of users and of items, for any number of fits.
 
-    Ratings whose other side has no vector are left out, also from `n_ratings`.
+    A half step is one shuffle, in which each block sends each block of the other side the vectors
+    that it needs, every vector once. For a heavy id it sends its share of the normal equations
+    instead. Nothing is cached or broadcast, and the result does not depend on the blocks.
     """
-    key = f"{kind}_id"
-    points = _points(skew_join(ratings, fixed, OTHER_ID[kind]), key)
-    heavy = count_by(ratings, key, "n").where(f"n > {MAX_GATHERED_RATINGS}").select(key).toDF("id")
-    if heavy.isEmpty():
-        solved = _solve_sorted(_gathered(points), params)
-    else:
-        light_points = skew_join(points, heavy, "id", "left_anti")
-        heavy_points = skew_join(points, heavy, "id", "left_semi")
-        solved = _solve_sorted(_gathered(light_points), params).union(
-            _solve_in_place(heavy_points, params)
-        )
-    return materialize(solved.withColumnRenamed("id", key), f"{kind}_factors")
 
+    def __init__(self, ratings: DataFrame) -> None:
+        self.spark = ratings.sparkSession
+        ratings = ratings.select(*PAIR, "rating")
 
-class AlternatingSolver(AlternatingLayout):
-    """Runs whole iterations over one set of ratings. Use it as a context manager."""
+        def counted(kind: str) -> tuple[DataFrame, list]:
+            counts = count_by(ratings, f"{kind}_id", "n")
+            return materialize_measuring(counts, f"{kind}_counts", "sum(n)")
 
-    def __init__(self, ratings: DataFrame, params: AlsParams) -> None:
-        super().__init__(ratings.select(*PAIR, "rating"), bytes_per_id=8 * params.rank + 48)
-        self.params = params
+        counts = run_each(self.spark, KINDS, counted)
+        users, (n_ratings,) = counts["user"]
+        self.users = users.select("user_id")
+        self._n_blocks = max(
+            min(self.spark.sparkContext.defaultParallelism, n_ratings // MIN_RATINGS_PER_BLOCK + 1),
+            math.ceil(n_ratings / MAX_RATINGS_PER_BLOCK),
+        )
+        for kind, (table, _) in counts.items():
+            heavy = table.where(f"n > {MAX_GATHERED_RATINGS}")
+            flags = heavy.selectExpr(f"{kind}_id", f"true AS heavy_{kind}_id")
+            ratings = skew_join(ratings, flags, f"{kind}_id", "left").fillna(False)
+        self._layouts = run_each(self.spark, KINDS, partial(self._lay_out, ratings))
 
-    def iterate(self, users: DataFrame, iterations: int) -> FactorModel:
+    def iterate(self, users: DataFrame, params: AlsParams, iterations: int) -> FactorModel:
         """From one vector for each user, solve all items and then all users, `iterations` times."""
+        solver = partial(blocks.half_step, rank=params.rank, regularization=params.regularization)
+        passing = partial(solver, sends=True, reports=False)
+        given = users.selectExpr(f"{self._block('user_id')} AS block", "user_id AS id", "factors")
+        packed = given.mapInArrow(blocks.pack, blocks.ROW_SCHEMA)
+        sent = self._deliver(packed, "user", partial(blocks.send_given, rank=params.rank))
         for done in range(1, iterations):
-            users = self._half_step("user", self._half_step("item", users))
+            sent = self._deliver(self._deliver(sent, "item", passing), "user", passing)
             if done % _ITERATIONS_PER_TABLE == 0:
-                users = self._written(users)
-        items = self._written(self._half_step("item", users))
-        return FactorModel(self._written(self._half_step("user", items)), items, self.params)
-
-    def _half_step(self, kind: str, fixed: DataFrame) -> DataFrame:
-        if not self.is_presorted:
-            return solve(self.ratings, kind, fixed, self.params)
-        key = f"{kind}_id"
-        points = _points(self.joined(kind, fixed).sortWithinPartitions(key), key)
-        return _solve_sorted(points, self.params).withColumnRenamed("id", key)
-
-    def _written(self, factors: DataFrame) -> DataFrame:
-        return materialize(factors, "factors") if self.is_presorted else factors
+                sent = materialize(sent, "sent")
+        is_report = F.col("part") == blocks.FACTORS
+        last = {"item": self._deliver(sent, "item", partial(solver, sends=True, reports=True))}
+        last["item"] = materialize(last["item"], "sent")
+        closing = partial(solver, sends=False, reports=True)
+        last["user"] = self._deliver(last["item"].where(~is_report), "user", closing)
+
+        def factors(kind: str) -> DataFrame:
+            unpack = partial(blocks.unpack, rank=params.rank)
+            rows = last[kind].where(is_report).mapInArrow(unpack, _SOLVED)
+            return materialize(rows.withColumnRenamed("id", f"{kind}_id"), f"{kind}_factors")
+
+        return FactorModel(*run_each(self.spark, KINDS, factors).values(), params)
+
+    def _block(self, key: str) -> str:
+        return f"pmod(hash({key}), {self._n_blocks})"
+
+    def _lay_out(self, ratings: DataFrame, kind: str) -> DataFrame:
+        own, other = f"{kind}_id", OTHER_ID[kind]
+        places = [f"{self._block(own)} AS block", f"{own} AS id", f"{self._block(other)} other_block"]
+        is_summed_elsewhere = F.expr(f"heavy_{own} AND NOT heavy_{other}")
+        kept = ratings.where(~is_summed_elsewhere).selectExpr(
+            *places, f"{other} AS other", "rating", f"heavy_{other} AND NOT heavy_{own} AS lent"
+        )
+        routes = ratings.where(is_summed_elsewhere).selectExpr(*places).distinct()
+        rows = kept.union(routes.selectExpr("*", "0L", "double(NULL)", "false"))
+        dealt = rows.repartitionById(self._n_blocks, "block")
+        return materialize(dealt.mapInArrow(blocks.lay_out, blocks.ROW_SCHEMA), f"{kind}_blocks")
 
+    def _deliver(self, sent: DataFrame, kind: str, work: partial) -> DataFrame:
+        dealt = sent.union(self._layouts[kind]).repartitionById(self._n_blocks, "block")
+        return dealt.mapInArrow(work, blocks.ROW_SCHEMA)
 
-def _points(joined: DataFrame, key: str) -> DataFrame:
-    return joined.selectExpr(f"{key} AS id", "rating", "factors AS vector")
 
+def solve(ratings: DataFrame, kind: str, fixed: DataFrame, params: AlsParams) -> DataFrame:
+    """Write the best vector of each user or item (`kind`) of `ratings`, given the `fixed` side.
 
-def _gathered(points: DataFrame) -> DataFrame:
-    return points.repartition("id").sortWithinPartitions("id")
+    This is one half step, for which blocks would not pay. Ratings whose other side has no vector
+    are left out, also from `n_ratings`.
+    """
+    key = f"{kind}_id"
+    joined = skew_join(ratings, fixed, OTHER_ID[kind])
+    points = joined.selectExpr(f"{key} AS id", "rating", "factors AS vector")
+    heavy = count_by(ratings, key, "n").where(f"n > {MAX_GATHERED_RATINGS}").select(key).toDF("id")
+    if heavy.isEmpty():
+        solved = _solve_gathered(points, params)
+    else:
+        light_points = skew_join(points, heavy, "id", "left_anti")
+        heavy_points = skew_join(points, heavy, "id", "left_semi")
+        solved = _solve_gathered(light_points, params).union(_solve_in_place(heavy_points, params))
+    return materialize(solved.withColumnRenamed("id", key), f"{kind}_factors")
 
 
-def _solve_sorted(points: DataFrame, params: AlsParams) -> DataFrame:
+def _solve_gathered(points: DataFrame, params: AlsParams) -> DataFrame:
     settings = {"rank": params.rank, "regularization": params.regularization}
-    return points.mapInArrow(partial(kernels.solve_sorted_ratings, **settings), _SOLVED)
+    gathered = points.repartition("id").sortWithinPartitions("id")
+    return gathered.mapInArrow(partial(kernels.solve_sorted_ratings, **settings), _SOLVED)
 
 
 def _solve_in_place(points: DataFrame, params: AlsParams) -> DataFrame:

@@ -2,119 +2,47 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import asdict
 from functools import partial
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tastemesh.factorization import solver
 from tastemesh.factorization.model import DEFAULT_PARAMS, AlsParams, FactorModel
 from tastemesh.factorization.solver import AlternatingSolver, solve
 from tastemesh.factorization.storage import ModelStore
-from tastemesh.operators.joins import count_by, skew_join
-from tastemesh.operators.ordering import with_small_number
+from tastemesh.operators.joins import skew_join
 from tastemesh.operators.ratings import KINDS, Holdout
 from tastemesh.session import ActionPool, run_together
 from tastemesh.sources.location import Location
-from tastemesh.sources.scratch import materialize, materialize_measuring
+from tastemesh.sources.scratch import materialize
 from tastemesh.sources.tables import literal_table
 
 # Factor f of a user starts at (1 + (m * f * f + f) mod 97) / 97, where m is the id mod 97.
 START_MODULUS = 97
 
-_MIN_RATINGS_PER_BLOCK = 75_000
-_MAX_RATINGS_PER_BLOCK = 20_000_000
 _TRACE_SCHEMA = (
     "iteration int, loss double, n_train bigint, train_rmse double, n_test bigint, test_rmse double"
 )
 
 
-class _Numbering:
-    """The users or the items of some ratings, each with a number that MLlib can take as its id."""
-
-    def __init__(self, ratings: DataFrame, kind: str) -> None:
-        self.kind, self.key = kind, f"{kind}_id"
-        self.table, (self.highest, self.most_ratings, self.n_ratings) = materialize_measuring(
-            with_small_number(count_by(ratings, self.key, "n_ratings"), self.key, kind),
-            f"{kind}_numbers",
-            f"max({kind})",
-            "max(n_ratings)",
-            "sum(n_ratings)",
-        )
-
-    def suits_mllib(self) -> bool:
-        return self.highest < 2**31 and 0 < self.most_ratings <= solver.MAX_GATHERED_RATINGS
-
-    def apply(self, ratings: DataFrame) -> DataFrame:
-        return skew_join(ratings, self.table.drop("n_ratings"), self.key).drop(self.key)
-
-    def restore(self, fitted: DataFrame) -> DataFrame:
-        vectors = fitted.selectExpr(f"id AS {self.kind}", "features::array<double> AS factors")
-        return materialize(self.table.join(vectors, self.kind).drop(self.kind), "factors")
-
-
-class Trainer:
-    """Prepares a set of ratings once, so that models with different settings can be fitted to it.
-
-    MLlib does the fitting, on ids renumbered to fit its 32 bits. It keeps all ratings of an id in
-    one block, so with a very large user or item, or too many ids, `AlternatingSolver` takes over.
-    """
-
-    def __init__(self, ratings: DataFrame) -> None:
-        self.spark = ratings.sparkSession
-        self.ratings = ratings
-        self._users, self._items = run_together(
-            self.spark, (partial(_Numbering, ratings, kind) for kind in KINDS)
-        )
-        self._numbered = None
-        if self._users.suits_mllib() and self._items.suits_mllib():
-            self._numbered = materialize(self._items.apply(self._users.apply(ratings)), "numbered")
-
-    def fit(self, params: AlsParams = DEFAULT_PARAMS) -> FactorModel:
-        """Fit one model. MLlib cuts its lineage in the session's checkpoint folder."""
-        if self._numbered is None:
-            with AlternatingSolver(self.ratings, params) as steps:
-                return steps.iterate(starting_users(self.ratings, params.rank), params.iterations)
-        n_ratings = self._users.n_ratings
-        blocks = max(
-            min(self.spark.sparkContext.defaultParallelism, n_ratings // _MIN_RATINGS_PER_BLOCK),
-            math.ceil(n_ratings / _MAX_RATINGS_PER_BLOCK),
-        )
-        fitted = ALS(
-            rank=params.rank,
-            maxIter=params.iterations,
-            regParam=params.regularization,
-            seed=params.seed,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-        ).fit(self._numbered)
-        users, items = run_together(
-            self.spark,
-            [
-                partial(self._users.restore, fitted.userFactors),
-                partial(self._items.restore, fitted.itemFactors),
-            ],
-        )
-        return FactorModel(users, items, params)
-
-
 def fit(ratings: DataFrame, params: AlsParams = DEFAULT_PARAMS) -> FactorModel:
-    """Train a model on explicit ratings, without bias terms."""
-    return Trainer(ratings).fit(params)
+    """Train a model on explicit ratings, without bias terms, from `seeded_users`."""
+    steps = AlternatingSolver(ratings)
+    return steps.iterate(seeded_users(steps.users, params), params, params.iterations)
 
 
-def starting_users(ratings: DataFrame, rank: int) -> DataFrame:
-    """A starting vector for every user that depends on nothing but their id."""
-    return ratings.select("user_id").distinct().withColumn("factors", _start_vector(rank))
+def seeded_users(users: DataFrame, params: AlsParams) -> DataFrame:
+    """Add starting `factors` from 0 to 1, which depend only on the `user_id` and the seed."""
+    hashes = (f"xxhash64({params.seed}L, user_id, {f})" for f in range(params.rank))
+    factors = (f"shiftrightunsigned({hashed}, 11) / {2.0**53}D" for hashed in hashes)
+    return users.withColumn("factors", F.expr(f"array({', '.join(factors)})"))
 
 
 def fit_reproducibly(
     ratings: DataFrame, folder: object, params: AlsParams = DEFAULT_PARAMS, keep_every: int = 4
 ) -> FactorModel:
-    """Train from `starting_users` in double precision, so that any cluster gets the same model.
+    """Train from a start that is plain arithmetic on the ids, so that any system can repeat it.
 
     The model is saved in `folder` every `keep_every` iterations and at the end. Called again with
     the same ratings and settings, training goes on from the last one saved.
@@ -125,13 +53,14 @@ def fit_reproducibly(
     store = ModelStore(location)
     done = store.notes()["iterations_done"] if store.exists() else 0
     if done < params.iterations:
-        users = store.load().users if done else starting_users(ratings, params.rank)
-        with AlternatingSolver(ratings, params) as steps:
-            while done < params.iterations:
-                stretch = min(keep_every, params.iterations - done)
-                model = steps.iterate(users, stretch)
-                users, done = model.users, done + stretch
-                store.save(model, iterations_done=done)
+        steps = AlternatingSolver(ratings)
+        start = steps.users.withColumn("factors", _start_vector(params.rank))
+        users = store.load().users if done else start
+        while done < params.iterations:
+            stretch = min(keep_every, params.iterations - done)
+            model = steps.iterate(users, params, stretch)
+            users, done = model.users, done + stretch
+            store.save(model, iterations_done=done)
     return store.load()
 
 
@@ -151,11 +80,12 @@ def trace_convergence(split: Holdout, params: AlsParams = DEFAULT_PARAMS) -> Dat
         return figures.first()
 
     spark, measured = split.train.sparkSession, []
+    steps = AlternatingSolver(split.train)
+    users = steps.users.withColumn("factors", _start_vector(params.rank))
     # Each model is measured while the next one is being trained.
-    with AlternatingSolver(split.train, params) as steps, ActionPool(spark) as pool:
-        users = starting_users(split.train, params.rank)
+    with ActionPool(spark) as pool:
         for _ in range(params.iterations):
-            model = steps.iterate(users, 1)
+            model = steps.iterate(users, params, 1)
             measured.append(pool.start(partial(measure, model)))
             users = model.users
     rows = [(iteration, *figures.result()) for iteration, figures in enumerate(measured, 1)]
@@ -164,8 +94,8 @@ def trace_convergence(split: Holdout, params: AlsParams = DEFAULT_PARAMS) -> Dat
 
 def refine(model: FactorModel, ratings: DataFrame, iterations: int = 3) -> FactorModel:
     """Continue from `model` on a newer set of ratings, which may have new users and items."""
-    with AlternatingSolver(ratings, model.params) as steps:
-        return steps.iterate(_known_or_typical_users(model, ratings), iterations)
+    users = _known_or_typical_users(model, ratings)
+    return AlternatingSolver(ratings).iterate(users, model.params, iterations)
 
 
 def fold_in_users(model: FactorModel, ratings: DataFrame) -> DataFrame:

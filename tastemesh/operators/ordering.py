@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from tastemesh.operators.joins import skew_join
 from tastemesh.sources.scratch import materialize
 
-_NUMBERING_LANES = 65_536
-
 
 def top_k(rows: DataFrame, group: Sequence[str], by: Sequence[str], k: int) -> DataFrame:
     """The `k` rows of each group that are highest in the expressions `by`, with a `rank` from 1.
@@ -65,16 +63,6 @@ def dense_index(rows: DataFrame, id_column: str, name: str = "idx") -> DataFrame
     return with_position(rows.select(id_column).distinct(), [id_column], name)
 
 
-def with_small_number(rows: DataFrame, id_column: str, name: str) -> DataFrame:
-    """Give rows with distinct ids distinct numbers that stay close to the number of rows.
-
-    Unlike positions they have gaps and no order, and so take one shuffle and no counting.
-    """
-    lane = f"pmod(hash({id_column}), {_NUMBERING_LANES})"
-    place = f"row_number() OVER (PARTITION BY {lane} ORDER BY {id_column}) - 1"
-    return rows.withColumn(name, F.expr(f"({place}) * {_NUMBERING_LANES}L + {lane}"))
-
-
 def _into_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Cut the rows into sorted, consecutive ranges. The cuts are sampled, so write the result."""
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -15,7 +15,7 @@ from tests import datasets
 pytest.register_assert_rewrite("tests.support")
 
 # Thousands of tiny stages each compile their own code.
-JVM_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+JVM_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:TieredStopAtLevel=1"
 
 
 @pytest.fixture(scope="session")

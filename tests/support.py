@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache, partial
 from pathlib import Path
 
 import duckdb
@@ -98,12 +100,13 @@ def started_together(
     """Start `run` with the parameters of each selected test that uses the calling fixture.
 
     Small Spark jobs mostly wait for one another's stages, so a few at a time finish much sooner.
-    The futures are keyed by test name.
+    The futures are keyed by test name, and tests with the same parameters share one.
     """
     tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
     pool = ThreadPoolExecutor(6)
+    start = cache(partial(pool.submit, run))
     try:
-        yield {test.name: pool.submit(run, **test.callspec.params) for test in tests}
+        yield {test.name: start(**test.callspec.params) for test in tests}
     finally:
         pool.shutdown(cancel_futures=True)
 
@@ -138,6 +141,20 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the Spark jobs of `action` read from files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(s).inputRecords() for s in stages if tracker.getStageInfo(s))
+
+
 def _plain(column_type: pa.DataType) -> object:
     if pa.types.is_list(column_type):
         return [_plain(column_type.value_type)]

@@ -85,16 +85,6 @@ def test_the_preceding_maximum_is_carried_across_partitions(spark):
     }
 
 
-def test_small_numbers_are_distinct(spark):
-    ids = spark.range(200_000).selectExpr("xxhash64(id) AS id")
-    numbered = ordering.with_small_number(ids, "id", "number")
-    distinct, lowest, highest = numbered.selectExpr(
-        "count(DISTINCT number)", "min(number)", "max(number)"
-    ).first()
-    assert distinct == 200_000
-    assert 0 <= lowest and highest < 2_000_000
-
-
 def test_top_k_needs_a_positive_k(spark):
     with pytest.raises(ValueError, match="at least 1"):
         ordering.top_k(spark.range(1), ["id"], ["id"], 0)
