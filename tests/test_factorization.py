@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from statistics import fmean
 
 import numpy as np
@@ -11,7 +12,7 @@ from tastemesh.factorization import search, solver, training
 from tastemesh.factorization.model import AlsParams, FactorModel
 from tastemesh.factorization.solver import AlternatingSolver
 from tastemesh.factorization.storage import ModelStore
-from tastemesh.operators import alternating, tiling
+from tastemesh.operators import tiling
 from tastemesh.sources.tables import literal_table
 from tests import brute_force
 from tests.datasets import WORKED_PAIRS, WORKED_TRAIN, random_ratings
@@ -73,13 +74,18 @@ def test_cold_pairs_are_dropped_or_answered_from_means(spark):
     )
 
 
-def test_very_large_users_and_items_are_solved_without_gathering_them(spark, monkeypatch):
-    monkeypatch.setattr(solver, "MAX_GATHERED_RATINGS", 12)
-    monkeypatch.setattr(alternating, "MAX_BROADCAST_BYTES", 0)
-    fitted = training.fit(ratings_table(spark, RATINGS), SMALL)
-    users, items = brute_force.alternate(RATINGS, brute_force.fixed_start(RATINGS, 3), 2)
-    assert_same_vectors(fitted.users, users)
-    assert_same_vectors(fitted.items, items)
+def test_the_model_depends_on_the_seed_but_not_on_blocks_or_heavy_ids(spark, model, monkeypatch):
+    monkeypatch.setattr(solver, "MAX_GATHERED_RATINGS", 6)
+    monkeypatch.setattr(solver, "MAX_RATINGS_PER_BLOCK", 60)
+    ratings = ratings_table(spark, RATINGS)
+    start = vectors(training.seeded_users(model.users, SMALL))
+    users, items = brute_force.alternate(RATINGS, start, 2)
+    for fitted in (model, training.fit(ratings, SMALL)):
+        assert_same_vectors(fitted.users, users)
+        assert_same_vectors(fitted.items, items)
+    assert_same_vectors(solver.solve(ratings, "user", model.items, SMALL), users)
+    reseeded = vectors(training.fit(ratings, replace(SMALL, seed=1)).users)
+    assert not any(np.allclose(reseeded[user], users[user]) for user in users)
 
 
 def test_an_id_may_span_many_arrow_batches(spark, model):
@@ -92,11 +98,11 @@ def test_reproducible_training_resumes_where_it_stopped(spark, location, monkeyp
     params, ratings = AlsParams(rank=3, iterations=5), ratings_table(spark, RATINGS)
     iterate, stretches = AlternatingSolver.iterate, []
 
-    def stop_once(self, users, iterations):
+    def stop_once(self, users, params, iterations):
         stretches.append(iterations)
         if len(stretches) == 2:
             raise InterruptedError
-        return iterate(self, users, iterations)
+        return iterate(self, users, params, iterations)
 
     monkeypatch.setattr(AlternatingSolver, "iterate", stop_once)
     with pytest.raises(InterruptedError):
@@ -161,10 +167,24 @@ def test_exact_search_skips_excluded_items_and_breaks_ties_upwards(spark, monkey
     assert keyed(found) == brute_force.ranked(scores, 5)
 
 
-@pytest.mark.parametrize("unit_length", [False, True])
-def test_search_by_cells_reaches_its_recall_and_fills_every_list(spark, monkeypatch, unit_length):
-    monkeypatch.setattr(search, "SMALL_CATALOG", 100)
-    monkeypatch.setattr(search, "QUERIES_PER_CELL", 20)
+def test_a_list_reaches_past_any_number_of_excluded_copies(spark):
+    items = np.random.default_rng(14).normal(size=(900, 3))
+    items[500:] = 9.0
+    found = search.highest_dot_products(
+        vector_table(spark, "query_id", np.ones((2, 3))),
+        vector_table(spark, "item_id", items),
+        pairs_table(spark, [(0, item) for item in range(620, 900)]).toDF("query_id", "item_id"),
+        k=10,
+    )
+    assert [row.item_id for row in sorted(found.collect())] == [*range(619, 609, -1), *range(899, 889, -1)]
+
+
+@pytest.mark.parametrize(("unit_length", "cells_per_parent"), [(False, 256), (True, 8)])
+def test_search_by_cells_reaches_its_recall_and_fills_every_list(
+    spark, monkeypatch, unit_length, cells_per_parent
+):
+    monkeypatch.setattr(search, "ITEMS_PER_CELL", 30)
+    monkeypatch.setattr(search, "CELLS_PER_PARENT", cells_per_parent)
     rng = np.random.default_rng(13)
     queries, items = rng.normal(0.3, 1, (900, 5)), rng.normal(0.3, 1, (1500, 5))
     if unit_length:
