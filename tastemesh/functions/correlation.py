@@ -10,6 +10,8 @@ from tastemesh.functions.numeric import round_score
 # A variance this small relative to the sum of squares is rounding noise on a constant series.
 _NOISE = 1e-13
 
+MOMENTS = ("sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy")
+
 
 def pearson(x: str, y: str) -> Column:
     """Aggregate: the rounded correlation of two columns, 0 if either of them is constant."""
@@ -24,8 +26,8 @@ def pearson(x: str, y: str) -> Column:
 
 def moment_sums(x: str, y: str) -> list[Column]:
     """The five aggregates that `pearson_from_sums` reads."""
-    terms = {"x": x, "y": y, "xx": f"{x} * {x}", "yy": f"{y} * {y}", "xy": f"{x} * {y}"}
-    return [F.expr(f"sum({term}) AS sum_{name}") for name, term in terms.items()]
+    terms = (x, y, f"{x} * {x}", f"{y} * {y}", f"{x} * {y}")
+    return [F.expr(f"sum({term}) AS {name}") for name, term in zip(MOMENTS, terms, strict=True)]
 
 
 def pearson_from_sums(n: str) -> Column:

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tastemesh.operators.joins import count_by, skew_join
-from tastemesh.operators.tiling import tiled_join, with_load
+from tastemesh.operators.tiling import Load, tiled_join
+from tastemesh.sources.scratch import materialize_measuring
 
 PAIR_COLUMNS = (
     "least(l.owner, r.owner) AS owner_a",
@@ -75,11 +76,16 @@ class AnchoredSets:
     """Members written with their element's `degree` and their set's `size`, `anchor` and `wanted`.
 
     A `rating` column is measured from the owner's rating of the anchor, which then counts as 0.
+    Given `involving`, only the elements that one of those owners holds take part at all.
     """
 
     def __init__(self, members: DataFrame, involving: DataFrame | None = None) -> None:
         values = [name for name in members.columns if name == "rating"]
-        with_degree = skew_join(members, count_by(members, "element", "degree"), "element")
+        degrees = count_by(members, "element", "degree")
+        if involving is not None:
+            reached = skew_join(members, involving.toDF("owner"), "owner", "left_semi")
+            degrees = degrees.join(reached.select("element").distinct(), "element", "left_semi")
+        with_degree = skew_join(members, degrees, "element")
         sets = with_degree.groupBy("owner").agg(
             F.expr("count(*) AS size"),
             *(F.expr(f"max_by({n}, {_POPULARITY}) AS top_{n}") for n in ("element", *values)),
@@ -94,26 +100,26 @@ class AnchoredSets:
             *(f"{name} - top_{name} AS {name}" for name in values),
         )
         partners = "if(element = anchor, 0, degree)"
-        self.members, self._load = with_load(anchored, "anchored", partners)
+        self.members, (self.n_members, *load) = materialize_measuring(
+            anchored, "anchored", "count(*)", *Load.aggregates(partners)
+        )
+        self._load = Load(*load)
 
     @property
     def max_joined_degree(self) -> int:
         """An element with a higher degree than this anchors every set that holds it."""
         return self._load.largest_group
 
-    def shared_elements(self, max_degree: int | None = None) -> DataFrame:
+    def shared_elements(self) -> DataFrame:
         """Rows `l` and `r` for each element that two sets share, unless it anchors both.
 
         Each such element appears once for the pair, with the two sets in no particular order.
-        Elements above `max_degree` are passed over.
         """
-        limit = self.max_joined_degree if max_degree is None else max_degree
-        joined = self.members.where(f"degree BETWEEN 2 AND {limit}")
+        joined = self.members.where(f"degree BETWEEN 2 AND {self.max_joined_degree}")
         once = "(r.element = r.anchor OR l.owner < r.owner)"
         condition = F.expr(f"{once} AND (l.wanted OR r.wanted)")
         others = joined.where("element != anchor")
-        load = self._load if max_degree is None else None
-        return tiled_join(others, joined, "element", "owner", condition, load)
+        return tiled_join(others, joined, "element", "owner", condition, self._load)
 
 
 def group_by_pair(rows: DataFrame, *carried: str) -> GroupedData:

@@ -9,35 +9,26 @@ from tastemesh.functions.correlation import moment_sums, pearson, pearson_from_s
 from tastemesh.operators import overlaps
 from tastemesh.operators.joins import intersect_lists
 from tastemesh.operators.overlaps import Axis
-from tastemesh.sources.scratch import materialize
 
 USER_PAIR = ("user_a", "user_b")
 
 
-def correlations(
-    ratings: DataFrame,
-    axis: Axis,
-    *,
-    involving: DataFrame | None = None,
-    max_degree: int | None = None,
-) -> DataFrame:
+def correlations(ratings: DataFrame, axis: Axis, *, involving: DataFrame | None = None) -> DataFrame:
     """`n_common` and `similarity` for every pair with at least two ratings in common.
 
     The correlation is centred on the shared ratings, rounded to nine decimals, and 0 if either side
     does not vary. Given `involving`, a table of distinct ids, only pairs with one of them are made.
-
-    `max_degree` makes the search approximate: a pair is overlooked if everything it shares has more
-    ratings than that. The pairs that are found still carry their exact values.
     """
-    sets = overlaps.AnchoredSets(axis.members(ratings, "rating"), involving)
-    is_limited = max_degree is not None and max_degree < sets.max_joined_degree
-    points = sets.shared_elements(max_degree if is_limited else None).selectExpr(
+    return correlate_sets(overlaps.AnchoredSets(axis.members(ratings, "rating"), involving), axis)
+
+
+def correlate_sets(sets: overlaps.AnchoredSets, axis: Axis) -> DataFrame:
+    """`correlations`, from ratings that are already anchored."""
+    points = sets.shared_elements().selectExpr(
         *overlaps.PAIR_COLUMNS,
         "if(l.owner < r.owner, l.rating, r.rating) AS x",
         "if(l.owner < r.owner, r.rating, l.rating) AS y",
     )
-    if is_limited:
-        points = _with_popular_points(points, sets.members.where(f"degree > {max_degree}"))
     # Ratings are measured from the anchor's, so a shared anchor is one more point at the origin.
     scored = (
         overlaps.group_by_pair(points)
@@ -66,14 +57,3 @@ def correlate_listed_users(ratings: DataFrame, user_pairs: DataFrame) -> DataFra
         .agg(F.expr("count(*) AS n_common"), pearson("rating_a", "rating_b").alias("similarity"))
     )
     return user_pairs.join(scored, list(USER_PAIR), "left").fillna(0)
-
-
-def _with_popular_points(points: DataFrame, popular: DataFrame) -> DataFrame:
-    """Add, for the pairs already found, their points on the elements that were not searched."""
-    points = materialize(points, "points")
-    found = materialize(points.drop("x", "y").distinct(), "found_pairs")
-    first = popular.selectExpr("owner AS owner_a", "element", "anchor", "rating AS x")
-    second = popular.selectExpr("owner AS owner_b", "element", "rating AS y")
-    shared = intersect_lists(found, first, second, ("owner_a", "owner_b"), "element")
-    uncounted = shared.where("NOT (same_anchor AND element = anchor)")
-    return points.unionByName(uncounted.select(points.columns))

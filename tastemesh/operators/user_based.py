@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.numeric import FIVE_STARS, RatingScale
+from tastemesh.operators.cohorts import Cohorts, Strangers, blockbuster_degree
 from tastemesh.operators.joins import count_by, intersect_lists, skew_join
 from tastemesh.operators.ordering import top_k
-from tastemesh.operators.overlaps import NEAREST, USERS
-from tastemesh.operators.pearson import correlations
+from tastemesh.operators.overlaps import NEAREST, USERS, AnchoredSets
+from tastemesh.operators.pearson import correlate_sets
 from tastemesh.operators.ratings import PAIR, leave_one_out_means, with_mean
 from tastemesh.operators.recommending import best_unrated
 from tastemesh.session import run_together
@@ -20,7 +21,31 @@ from tastemesh.sources.scratch import materialize
 
 DEFAULT_NEIGHBORS = 10
 
-_OFFSET = "sum(similarity * deviation) / sum(similarity)"
+
+@dataclass(frozen=True)
+class _Pool:
+    """The raters of each pair's item who share two items with its user."""
+
+    listed: DataFrame
+    strangers: Strangers | None = None
+
+    def totals(self) -> DataFrame:
+        """Rows that each stand for `n` raters of one `similarity`, with their summed `deviation`."""
+        rows = self.listed.selectExpr(*PAIR, "similarity", "1L AS n", "deviation")
+        return rows.union(self.strangers.totals.select(rows.columns)) if self.strangers else rows
+
+    def best(self, k: int) -> DataFrame:
+        """The `k` most positively correlated raters, with their `rank`."""
+        rows = self.listed.where("similarity > 0")
+        if self.strangers:
+            rows = rows.union(self.strangers.contenders(k).select(rows.columns))
+        return top_k(rows, PAIR, NEAREST, k)
+
+    def contributions(self, k: int | None) -> DataFrame:
+        """The `totals` of the `best`, or of all positively correlated raters if `k` is None."""
+        if k is None:
+            return self.totals().where("similarity > 0")
+        return self.best(k).withColumn("n", F.expr("1L"))
 
 
 @dataclass(frozen=True)
@@ -31,27 +56,19 @@ class UserBasedPredictor:
     neighbour's rating minus their mean over other items. Unless `signed_offsets` is set, neighbours
     can only raise a prediction. An unrated item gets the user's mean, unclamped, and an unknown
     user the scale's default.
-
-    `max_item_raters` trades exactness for bounded work on dense data: items with more raters no
-    longer introduce users to each other, though they still count in the weights of users who meet.
     """
 
     train: DataFrame
     signed_offsets: bool = False
-    max_item_raters: int | None = None
     scale: RatingScale = FIVE_STARS
 
-    def neighbors(self, pairs: DataFrame, k: int | None = DEFAULT_NEIGHBORS) -> DataFrame:
-        """The users behind each pair: `neighbor_id`, `similarity`, their `rating` and `deviation`.
-
-        With `k` they are cut to the best correlated and given a `rank`; None keeps them all.
-        """
-        found = self._comparable_raters(pairs, keep="similarity > 0")
-        return found if k is None else top_k(found, PAIR, NEAREST, k)
+    def neighbors(self, pairs: DataFrame, k: int = DEFAULT_NEIGHBORS) -> DataFrame:
+        """Each pair's `k` best users: `rank`, `neighbor_id`, `similarity`, `rating`, `deviation`."""
+        return self._pool(pairs).best(k)
 
     def predict(self, pairs: DataFrame, k: int | None = DEFAULT_NEIGHBORS) -> DataFrame:
         """A `prediction` and its `n_neighbors` for every pair, unknown users and items too."""
-        offsets = _offsets(self.neighbors(pairs, k), PAIR)
+        offsets = _offsets(self._pool(pairs).contributions(k), PAIR)
         return self._answer(pairs, offsets, PAIR).select(*PAIR, "prediction", "n_neighbors")
 
     def predict_for_sizes(self, pairs: DataFrame, sizes: Sequence[int]) -> DataFrame:
@@ -59,11 +76,12 @@ class UserBasedPredictor:
 
         A size of 0 means no limit. `is_cut` says whether the limit left a neighbour out.
         """
-        neighbors = materialize(self.neighbors(pairs, None).drop("rating"), "neighbors")
+        found = self._pool(pairs)
+        pool = _Pool(materialize(found.listed.drop("rating"), "neighbors"), found.strangers)
         each_size = F.explode(F.lit(list(sizes)))
-        best = top_k(neighbors, PAIR, NEAREST, max(*sizes, 1)).withColumn("k", each_size)
+        best = pool.contributions(max(*sizes, 1)).withColumn("k", each_size)
         keys = [*PAIR, "k"]
-        unlimited = _offsets(neighbors.withColumn("k", F.lit(0)), keys)
+        unlimited = _offsets(pool.contributions(None).withColumn("k", F.lit(0)), keys)
         offsets = _offsets(best.where("rank <= k"), keys).unionByName(unlimited)
         available = unlimited.selectExpr(*PAIR, "n_neighbors AS n_available")
         targets = pairs.join(available, PAIR, "left").withColumn("k", each_size)
@@ -74,12 +92,13 @@ class UserBasedPredictor:
     def rater_pool(self, pairs: DataFrame) -> DataFrame:
         """For each pair: the item's raters, those comparable with the user, and how they lean."""
         comparable = (
-            self._comparable_raters(pairs, keep="true")
+            self._pool(pairs, needed="true")
+            .totals()
             .groupBy(PAIR)
             .agg(
-                F.expr("count(*) AS n_comparable"),
-                F.expr("count_if(similarity > 0) AS n_positive"),
-                F.expr("count_if(similarity < 0) AS n_negative"),
+                F.expr("sum(n) AS n_comparable"),
+                F.expr("sum(if(similarity > 0, n, 0)) AS n_positive"),
+                F.expr("sum(if(similarity < 0, n, 0)) AS n_negative"),
             )
         )
         pool = skew_join(pairs, count_by(self.train, "item_id", "n_raters"), "item_id", "left")
@@ -87,16 +106,15 @@ class UserBasedPredictor:
 
     def recommend(self, n: int = 10, k: int = DEFAULT_NEIGHBORS) -> DataFrame:
         """Each user's `n` best unrated items among those that their `k` closest peers rated."""
-        weights = correlations(self.train, USERS, max_degree=self.max_item_raters)
-        peers = top_k(USERS.both_ways(weights.where("similarity > 0")), ["user_id"], NEAREST, k)
-        sources = with_mean(peers, self.train, "user").selectExpr(
+        sources = with_mean(self._peers(k), self.train, "user").selectExpr(
             "user_id", "neighbor_id AS source", "similarity", "user_mean"
         )
+        offset = F.expr("sum(similarity * deviation) / sum(similarity)")
         return best_unrated(
             sources=materialize(sources, "peers"),
             offers=self._raters().selectExpr("neighbor_id AS source", "item_id", "deviation"),
             rated=self.train,
-            score=self._shifted(F.max("user_mean"), F.expr(_OFFSET)),
+            score=self._shifted(F.max("user_mean"), offset),
             tie_class="deviation",
             n=n,
         )
@@ -108,18 +126,31 @@ class UserBasedPredictor:
         )
         return materialize(raters, "raters")
 
-    def _comparable_raters(self, pairs: DataFrame, keep: str) -> DataFrame:
-        """For each pair, the item's raters who share two items with the user and satisfy `keep`."""
-
-        def weights() -> DataFrame:
-            users = pairs.select("user_id").distinct()
-            found = correlations(
-                self.train, USERS, involving=users, max_degree=self.max_item_raters
-            )
-            return USERS.both_ways(materialize(found.where(keep).drop("n_common"), "weights"))
-
-        lists = run_together(pairs.sparkSession, [weights, self._raters])
-        return intersect_lists(pairs, *lists, ("user_id", "item_id"), "neighbor_id")
+    def _weights(self, users: DataFrame | None, needed: str) -> DataFrame | Cohorts:
+        """The `needed` correlations of `users`: pair by pair unless anchors leave a blockbuster."""
+        sets = AnchoredSets(USERS.members(self.train, "rating"), users)
+        if sets.max_joined_degree > blockbuster_degree(sets):
+            return Cohorts(sets)
+        found = correlate_sets(sets, USERS).where(needed).drop("n_common")
+        return USERS.both_ways(materialize(found, "weights"))
+
+    def _pool(self, pairs: DataFrame, needed: str = "similarity > 0") -> _Pool:
+        users = pairs.select("user_id").distinct()
+        weights, raters = run_together(
+            pairs.sparkSession, [lambda: self._weights(users, needed), self._raters]
+        )
+        if isinstance(weights, Cohorts):
+            return _Pool(*weights.split_raters(pairs.select(PAIR), raters))
+        return _Pool(intersect_lists(pairs, weights, raters, ("user_id", "item_id"), "neighbor_id"))
+
+    def _peers(self, k: int) -> DataFrame:
+        weights = self._weights(None, "similarity > 0")
+        if not isinstance(weights, Cohorts):
+            return top_k(weights, ["user_id"], NEAREST, k)
+        # A user's peers are their neighbours for an imagined item that everyone rated.
+        everyone = self.train.select("user_id").distinct().withColumn("item_id", F.expr("0L"))
+        raters = everyone.selectExpr("item_id", "user_id AS neighbor_id", "0D AS deviation")
+        return _Pool(*weights.split_raters(everyone, raters)).best(k)
 
     def _shifted(self, mean: Column, offset: Column) -> Column:
         applied = offset if self.signed_offsets else F.greatest(offset, F.lit(0.0))
@@ -139,5 +170,6 @@ class UserBasedPredictor:
 
 def _offsets(neighbors: DataFrame, keys: list[str]) -> DataFrame:
     return neighbors.groupBy(keys).agg(
-        F.expr(f"{_OFFSET} AS offset"), F.expr("count(*) AS n_neighbors")
+        F.expr("sum(similarity * deviation) / sum(similarity * n) AS offset"),
+        F.expr("sum(n) AS n_neighbors"),
     )

@@ -15,9 +15,6 @@ from tastemesh.plans.dataset import Dataset
 from tastemesh.session import run_each, run_together
 from tastemesh.sources.scratch import materialize
 
-# In the approximate search, an item with more raters than this introduces nobody.
-MAX_INTRODUCING_RATERS = 5000
-
 
 def co_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training ratings of each listed user pair, lined up on the items that both rated."""
@@ -62,10 +59,12 @@ def user_based_signed_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_based_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """User-based predictions that overlook neighbours who share nothing but blockbusters."""
+    """User-based predictions with their neighbour counts, for tables too dense to pair all users.
+
+    Users who rated the blockbusters alike are searched as one, which happens to overlook nobody.
+    """
     split = Dataset(spark, data_dir).split
-    predictor = UserBasedPredictor(split.train, max_item_raters=MAX_INTRODUCING_RATERS)
-    return predictor.predict(split.pairs)
+    return UserBasedPredictor(split.train).predict(split.pairs)
 
 
 def item_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,9 @@ from statistics import fmean
 
 import pytest
 
-from tastemesh.operators.user_based import UserBasedPredictor
-from tastemesh.plans import accuracy, accuracy_sql, matrix, neighborhood
+from tastemesh.plans import accuracy, accuracy_sql, common_sql, matrix, neighborhood
 from tastemesh.plans.common_sql import UTC_TIME
-from tastemesh.plans.dataset import Dataset
-from tests.support import keyed, run_sql
+from tests.support import assert_matches_sql, keyed, run_sql
 
 EXACT_GROWTH = f"""
     WITH dated AS (
@@ -48,11 +46,7 @@ def test_error_quantiles_are_null_without_errors(spark, empty_dir):
     assert [row[1:] for row in rows] == [(0, None)] * 5
 
 
-def test_overlooking_blockbusters_barely_moves_predictions(spark, larger_sample_dir, monkeypatch):
-    monkeypatch.setattr(neighborhood, "MAX_INTRODUCING_RATERS", 295)
-    split = Dataset(spark, larger_sample_dir).split
-    exact = keyed(UserBasedPredictor(split.train).predict(split.pairs))
-    approximate = keyed(neighborhood.user_based_approximate(spark, larger_sample_dir))
-    assert approximate.keys() == exact.keys()
-    assert all(approximate[pair][1] <= n_neighbors for pair, (_, n_neighbors) in exact.items())
-    assert 1e-6 < fmean(abs(approximate[pair][0] - exact[pair][0]) for pair in exact) <= 0.05
+def test_the_search_for_dense_tables_overlooks_no_neighbor(spark, larger_sample_dir):
+    parts = common_sql.SPLIT, common_sql.USER_NEIGHBORS, common_sql.user_based("predicted")
+    predictions = neighborhood.user_based_approximate(spark, larger_sample_dir).drop("n_neighbors")
+    assert_matches_sql(predictions, common_sql.statement(*parts, "FROM predicted"), larger_sample_dir)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
 import pytest
 
 from tastemesh.operators import pearson, tiling
@@ -53,17 +51,3 @@ def test_the_raters_of_a_blockbuster_are_never_paired_through_it(spark):
     rated = [(user, item) for user in range(400) for item in (0, 1 + user // 2)]
     sets = AnchoredSets(USERS.members(pairs_table(spark, rated)))
     assert sets.shared_elements().count() == 200
-
-
-def test_a_limited_search_overlooks_pairs_but_keeps_exact_weights(spark):
-    ratings = random_ratings(seed=9, n_users=60, n_items=20)
-    degrees, rows = Counter(item for _, item in ratings), brute_force.rows_of(ratings)
-    everything = brute_force.user_correlations(ratings)
-    introduced = {
-        (a, b): value
-        for (a, b), value in everything.items()
-        if any(degrees[item] <= 9 for item in rows[a].keys() & rows[b].keys())
-    }
-    assert 0 < len(introduced) < len(everything)
-    found = pearson.correlations(ratings_table(spark, ratings), USERS, max_degree=9)
-    assert_same(keyed(found), introduced)
