@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from typing import Any
 
@@ -45,23 +46,17 @@ class Location:
         markers = (self / _VISIBLE / COMPLETION_MARKER)._matches()
         return sorted(marker.getPath().getParent().getName() for marker in markers)
 
-    def fingerprint(self) -> list[list[Any]]:
-        """Name, file count, size and time of what the path matches, to notice a changed input."""
+    def n_bytes(self) -> int:
+        """The size of all files under this path."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
+    def fingerprint(self) -> str:
+        """A digest of the path, size and time of every file matched, to notice a changed input."""
         matches = self._matches()
         if not matches:
             raise FileNotFoundError(f"nothing matches {self}")
-        described = []
-        for status in matches:
-            content = self._file_system.getContentSummary(status.getPath())
-            described.append(
-                [
-                    status.getPath().toString(),
-                    content.getFileCount(),
-                    content.getLength(),
-                    status.getModificationTime(),
-                ]
-            )
-        return described
+        files = sorted(file for match in matches for file in self._files_under(match))
+        return hashlib.sha256(json.dumps(files).encode()).hexdigest()
 
     def read_json(self) -> Any:
         stream = self._file_system.open(self._hadoop_path)
@@ -122,6 +117,13 @@ class Location:
     def _matches(self) -> list[Any]:
         return list(self._file_system.globStatus(self._hadoop_path) or [])
 
+    def _files_under(self, status: Any) -> Iterator[tuple[str, int, int]]:
+        if status.isDirectory():
+            for child in self._file_system.listStatus(status.getPath()):
+                yield from self._files_under(child)
+        else:
+            yield status.getPath().toString(), status.getLen(), status.getModificationTime()
+
     def _appear(self, write: Callable[[Location], object]) -> None:
         if self.exists():
             raise FileExistsError(f"{self} exists already")

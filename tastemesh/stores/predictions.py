@@ -33,13 +33,11 @@ class PredictionStore:
         user or item the rows name.
         """
         self.ratings.merge(log, log_no)
-        stale, train = self.pairs, self.ratings.read().join(self.pairs, PAIR, "left_anti")
+        stale, ratings = self.pairs, self.ratings.read()
         if self._predictions.exists():
-            stale = materialize(rows_naming_any(stale, _ids_of(log)), "stale_pairs")
-            train = rows_naming_any(train, _ids_of(stale))
+            named = {key: log.select(key).distinct() for key in PAIR}
+            stale = materialize(rows_naming_any(stale, named), "stale_pairs")
+            ratings = self.ratings.naming_any(stale)
+        train = ratings.join(self.pairs, PAIR, "left_anti")
         predictor = ItemBasedPredictor(materialize(train, "train"), self.links)
         self._predictions.merge(predictor.predict(stale).drop("n_neighbors"))
-
-
-def _ids_of(rows: DataFrame) -> dict[str, DataFrame]:
-    return {key: rows.select(key).distinct() for key in PAIR}

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.operators.joins import skew_join
 from tastemesh.operators.ratings import KINDS, PAIR, current_ratings, mean_ratings, unusable_rows
 from tastemesh.operators.reshaping import stack
 from tastemesh.session import run_together
@@ -25,13 +24,18 @@ class RatingStore:
     """
 
     def __init__(self, location: Location) -> None:
-        self._current = StoredTable(location / "current", PAIR)
+        self._current = StoredTable(location / "current", PAIR, sought_by=PAIR)
         self._set_aside = StoredTable(location / "set_aside", ["log_no", "seq_no"])
 
     def read(self) -> DataFrame:
         """The current ratings."""
         return self._current.read().select(*PAIR, "rating")
 
+    def naming_any(self, rows: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
+        """The current ratings that have an id of `rows` in at least one of the `keys` columns."""
+        ids = {key: rows.select(key).distinct() for key in keys}
+        return self._current.naming_any(ids).select(*PAIR, "rating")
+
     def set_aside(self) -> DataFrame:
         """Every merged row that lacked an id or a finite rating, once."""
         return self._set_aside.read()
@@ -66,7 +70,7 @@ class MeanStore:
     def __init__(self, location: Location, kinds: Sequence[str] = KINDS) -> None:
         self.kinds = kinds
         self.ratings = RatingStore(location / "ratings")
-        self._means = StoredTable(location / "means", ["kind", "id"])
+        self._means = StoredTable(location / "means", ["kind", "id"], sought_by=["id"])
 
     def read(self) -> DataFrame:
         """The current means."""
@@ -75,11 +79,10 @@ class MeanStore:
     def merge(self, log: DataFrame, log_no: int = DELIVERIES) -> int:
         """Merge rows as `RatingStore.merge` does, and bring the means they touch up to date."""
         n_set_aside = self.ratings.merge(log, log_no)
-        ratings = self.ratings.read()
         changed = {}
         for kind in self.kinds:
             key = f"{kind}_id"
-            touched = skew_join(ratings, log.select(key).distinct(), key, "left_semi")
+            touched = self.ratings.naming_any(log, [key])
             changed[kind] = mean_ratings(touched, key).withColumnRenamed(key, "id")
         self._means.merge(stack(changed, "kind"))
         return n_set_aside

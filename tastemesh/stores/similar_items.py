@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.operators.jaccard import DEFAULT_THRESHOLD, similar_pairs
-from tastemesh.operators.joins import rows_naming_any
 from tastemesh.operators.ratings import PAIR, distinct_pairs
 from tastemesh.operators.similarities import ITEM_PAIR
 from tastemesh.sources.location import Location
@@ -19,8 +18,11 @@ class SimilarItemStore:
 
     def __init__(self, location: Location, threshold: float = DEFAULT_THRESHOLD) -> None:
         self.threshold = threshold
-        self._interactions = StoredTable(location / "interactions", PAIR)
-        self._pairs = StoredTable(location / "pairs", ITEM_PAIR)
+        self._interactions = StoredTable(location / "interactions", PAIR, sought_by=PAIR)
+        self._pairs = StoredTable(location / "pairs", ITEM_PAIR, sought_by=ITEM_PAIR)
+
+    def exists(self) -> bool:
+        return self._pairs.exists()
 
     def read(self) -> DataFrame:
         """The current pairs with their `similarity`."""
@@ -28,9 +30,9 @@ class SimilarItemStore:
 
     def initialize(self, log: DataFrame) -> None:
         """Build the table from a whole log, unless it is there already."""
-        if not self._pairs.exists():
+        if not self.exists():
             self._interactions.replace(distinct_pairs(log))
-            self._pairs.replace(self._search(involving=None))
+            self._pairs.replace(self._search(self._interactions.read(), involving=None))
 
     def merge(self, log: DataFrame) -> DataFrame:
         """Take in new rows, and return the pairs that this 'added', 'removed' or 'rescored'.
@@ -41,8 +43,9 @@ class SimilarItemStore:
         incoming = materialize(distinct_pairs(log), "incoming")
         self._interactions.insert_new(incoming)
         touched = materialize(incoming.select("item_id").distinct(), "touched_items")
-        old = rows_naming_any(self.read(), dict.fromkeys(ITEM_PAIR, touched))
-        changes = materialize(_differences(old, self._search(touched)), "pair_changes")
+        old = self._pairs.naming_any(dict.fromkeys(ITEM_PAIR, touched))
+        new = self._search(self._around(touched), touched)
+        changes = materialize(_differences(old, new), "pair_changes")
         self._pairs.merge(
             upserts=changes.where("status != 'removed'").selectExpr(
                 *ITEM_PAIR, "new_similarity AS similarity"
@@ -51,9 +54,17 @@ class SimilarItemStore:
         )
         return changes
 
-    def _search(self, involving: DataFrame | None) -> DataFrame:
-        found = similar_pairs(self._interactions.read(), self.threshold, involving=involving)
-        return found.drop("n_common")
+    def _around(self, items: DataFrame) -> DataFrame:
+        """All raters of at least the items that share a rater with one of `items`."""
+        rows = items
+        for column in ("item_id", "user_id", "item_id"):
+            rows = self._interactions.seek(column, rows.select(column))
+            if rows is None:
+                return self._interactions.read()
+        return materialize(rows, "nearby")
+
+    def _search(self, interactions: DataFrame, involving: DataFrame | None) -> DataFrame:
+        return similar_pairs(interactions, self.threshold, involving=involving).drop("n_common")
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:

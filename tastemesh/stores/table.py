@@ -4,18 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import or_
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tastemesh.operators.joins import rows_naming_any
 from tastemesh.sources.location import Location
 
-# After this many folders of changes, the next merge writes a fresh snapshot.
+# After this many folders of changes, the next merge folds them into one. The whole table is
+# rewritten only once they take half the space of the snapshot.
 MAX_CHANGE_FOLDERS = 8
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+# Up to this many ids are sought in the files' indexes. More would touch most pages anyway.
+MAX_SOUGHT_IDS = 500
+
+_ROWS_PER_PAGE = 1000
+# Parquet skips pages by each value of a list this short, but only by the range of a longer one.
+_IDS_PER_LIST = 10
+_SNAPSHOT, _CHANGES, _FOLDED = "snapshot", "changes", "folded"
 _DESCRIPTION = "_table.json"
 # Changes that lack this column only add rows, under keys that were free.
 _DELETED = "_deleted"
@@ -26,26 +35,52 @@ class StoredTable:
 
     Each write publishes one new folder, so a stop leaves the last complete table readable, and a
     DataFrame from `read` keeps its rows whatever is merged later. Keys must not be null.
+
+    A folder has one copy of its rows for each of the key columns `sought_by`, by default the first.
+    Each file is sorted by that column, so finding a few ids reads only the pages that hold them.
     """
 
     def __init__(
-        self, location: Location, keys: Sequence[str], partition_by: Sequence[str] = ()
+        self,
+        location: Location,
+        keys: Sequence[str],
+        partition_by: Sequence[str] = (),
+        sought_by: Sequence[str] = (),
     ) -> None:
         self.location = location
         self.keys = list(keys)
         self.partition_by = list(partition_by)
+        self.sought_by = list(sought_by) or self.keys[:1]
 
     def exists(self) -> bool:
-        return bool(self.location.complete_children())
+        return any((self.location / n).is_complete() for n in reversed(self.location.children()))
 
     def read(self) -> DataFrame:
         """The current rows."""
-        snapshot, *changes = (self._read_folder(name) for name in self._live_folders())
-        return self._apply(snapshot, changes)
+        return self._current(self.sought_by[0], F.lit(True))
+
+    def seek(self, column: str, ids: DataFrame) -> DataFrame | None:
+        """The current rows with one of a few `ids` in a `sought_by` column; None if they are many."""
+        listed = sorted(row[0] for row in ids.dropna().distinct().take(MAX_SOUGHT_IDS + 1))
+        if len(listed) > MAX_SOUGHT_IDS:
+            return None
+        lists = (listed[i : i + _IDS_PER_LIST] for i in range(0, len(listed), _IDS_PER_LIST))
+        return self._current(column, reduce(or_, map(F.col(column).isin, lists), F.lit(False)))
 
     def lookup(self, rows: DataFrame) -> DataFrame:
-        """The current rows with a key that is in `rows`. If those are few, nothing is shuffled."""
-        return self.read().join(rows.select(self.keys), self.keys, "left_semi")
+        """The current rows with a key that is in `rows`."""
+        nearby = self.seek(self.sought_by[0], rows.select(self.sought_by[0]))
+        stored = self.read() if nearby is None else nearby
+        return stored.join(rows.select(self.keys), self.keys, "left_semi")
+
+    def naming_any(self, ids: Mapping[str, DataFrame]) -> DataFrame:
+        """The current rows in which one of the named `sought_by` columns has one of its `ids`."""
+        found = []
+        for column, wanted in ids.items():
+            found.append(self.seek(column, wanted))
+            if found[-1] is None:
+                return rows_naming_any(self.read(), ids)
+        return reduce(DataFrame.union, found).distinct()
 
     def properties(self) -> dict[str, Any]:
         """What was passed to the last `replace`."""
@@ -64,7 +99,8 @@ class StoredTable:
         if not self.exists():
             self._write(_SNAPSHOT, upserts, label)
             return
-        if label and any(n.split("-", 2)[2:] == [label] for n in self.location.complete_children()):
+        labelled = (n for n in self.location.children() if n.split("-", 2)[2:] == [label])
+        if any((self.location / name).is_complete() for name in labelled):
             return
         changes = upserts.withColumn(_DELETED, F.lit(False))
         if deletes is not None:
@@ -79,20 +115,39 @@ class StoredTable:
     def superseded_folders(self) -> list[str]:
         """Paths that no new reader needs. The table never deletes them; that is up to its owner."""
         live = self._live_folders()
-        return [f"{self.location}/{n}" for n in self.location.complete_children() if n < live[0]]
+        return [f"{self.location}/{n}" for n in self.location.complete_children() if n not in live]
 
     def _live_folders(self) -> list[str]:
-        names = self.location.complete_children()
-        snapshots = [i for i, name in enumerate(names) if name.split("-")[1] == _SNAPSHOT]
-        if not snapshots:
-            raise FileNotFoundError(f"no complete table in {self.location}")
-        return names[snapshots[-1] :]
+        """The last snapshot, then the last folded changes since, then the changes since those."""
+        live, is_folded = [], False
+        for name in reversed(self.location.children()):
+            kind = name.split("-")[1]
+            if (kind == _SNAPSHOT or not is_folded) and (self.location / name).is_complete():
+                live.insert(0, name)
+                is_folded = kind == _FOLDED
+                if kind == _SNAPSHOT:
+                    return live
+        raise FileNotFoundError(f"no complete table in {self.location}")
+
+    def _current(self, order: str, wanted: Column) -> DataFrame:
+        snapshot, *changes = (self._read_folder(n, order).where(wanted) for n in self._live_folders())
+        return self._apply(snapshot, changes)
 
     def _add_changes(self, changes: DataFrame, label: str) -> None:
-        if len(self._live_folders()) > MAX_CHANGE_FOLDERS:
-            self._write(_SNAPSHOT, self._apply(self.read(), [changes]), label, self.properties())
-        else:
+        names = self._live_folders()
+        if len(names) <= MAX_CHANGE_FOLDERS:
             self._write(_CHANGES, changes, label)
+            return
+        snapshot, *earlier = (self._read_folder(name, self.sought_by[0]) for name in names)
+        snapshot_bytes, *change_bytes = ((self.location / name).n_bytes() for name in names)
+        if 2 * sum(change_bytes) >= snapshot_bytes:
+            rows = self._apply(snapshot, [*earlier, changes])
+            self._write(_SNAPSHOT, rows, label, self.properties())
+        else:
+            kept = self._apply(snapshot.limit(0), [*earlier, changes])
+            named = reduce(DataFrame.union, (rows.select(self.keys) for rows in [*earlier, changes]))
+            folded = named.distinct().join(kept.withColumn(_DELETED, F.lit(False)), self.keys, "left")
+            self._write(_FOLDED, folded.fillna(True, _DELETED), label)
 
     def _apply(self, snapshot: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
         """Keep of each folder the rows that are not deletions and that no later folder names."""
@@ -109,16 +164,24 @@ class StoredTable:
     def _describe(self, name: str) -> dict[str, Any]:
         return (self.location / name / _DESCRIPTION).read_json()
 
-    def _read_folder(self, name: str) -> DataFrame:
+    def _copy(self, folder: Location, order: str) -> str:
+        return folder.path if len(self.sought_by) == 1 else f"{folder}/by_{order}"
+
+    def _read_folder(self, name: str, order: str) -> DataFrame:
         schema = StructType.fromJson(self._describe(name)["schema"])
-        rows = self.location.spark.read.schema(schema).parquet(f"{self.location}/{name}")
+        rows = self.location.spark.read.schema(schema).parquet(self._copy(self.location / name, order))
         return rows.select(schema.names)
 
     def _write(
         self, kind: str, rows: DataFrame, label: str, properties: Mapping[str, Any] | None = None
     ) -> None:
         def write(pending: Location) -> None:
-            rows.write.partitionBy(self.partition_by).parquet(pending.path)
+            source = rows
+            for order in self.sought_by:
+                writer = source.sortWithinPartitions(*self.partition_by, order).write
+                paged = writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+                paged.partitionBy(self.partition_by).parquet(self._copy(pending, order))
+                source = pending.spark.read.schema(rows.schema).parquet(self._copy(pending, order))
             description = {"schema": rows.schema.jsonValue(), "properties": dict(properties or {})}
             (pending / _DESCRIPTION).write_json(description)
 

@@ -15,7 +15,14 @@ from tastemesh.stores.ratings import HISTORY, MeanStore, RatingStore
 from tastemesh.stores.similar_items import SimilarItemStore
 from tastemesh.stores.table import StoredTable
 from tests import brute_force
-from tests.support import keyed, log_table, pairs_table, similarity_table, stopping_before
+from tests.support import (
+    keyed,
+    log_table,
+    pairs_table,
+    rows_read,
+    similarity_table,
+    stopping_before,
+)
 
 
 @pytest.fixture
@@ -43,6 +50,34 @@ def test_upserts_and_deletes_survive_a_fresh_snapshot(table, rows, monkeypatch):
     assert len(table.superseded_folders()) == 4
 
 
+def test_small_changes_are_folded_without_rewriting_the_table(table, rows, location, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_CHANGE_FOLDERS", 2)
+    expected = {key: str(key) for key in range(20_000)}
+    table.replace(rows(expected))
+    table.insert_new(rows({-1: "new"}))
+    for upserts, deletes in [({2: "B"}, [1]), ({1: "A"}, [2, 3]), ({3: None}, []), ({}, [4])]:
+        table.merge(rows(upserts), rows(dict.fromkeys(deletes)))
+        expected = {k: v for k, v in {**expected, **upserts}.items() if k not in deletes}
+    assert keyed(table.read(), 1) == {**expected, -1: "new"}
+    assert keyed(table.lookup(rows({1: None, 2: None, 5: None})), 1) == {1: "A", 5: "5"}
+    assert [name for name in location.children() if "snapshot" in name] == ["000000001-snapshot"]
+    assert len(table.superseded_folders()) == 4
+
+
+def test_merging_one_rating_reads_little_of_what_is_stored(spark, location):
+    log = spark.range(200_000).selectExpr(
+        "id AS seq_no", "id div 4 AS user_id", "id div 40 * 4 + id % 4 AS item_id", "3D AS rating"
+    )
+    means, similar = MeanStore(location / "means"), SimilarItemStore(location / "similar")
+    means.merge(log, HISTORY)
+    similar.initialize(log)
+    delivery = log_table(spark, [(1, 25_000, 10_004, 5.0)])
+    assert 0 < rows_read(spark, lambda: means.merge(delivery)) < 20_000
+    assert 0 < rows_read(spark, lambda: similar.merge(delivery)) < 30_000
+    assert keyed(means.read().where("id = 25000")) == {("user", 25_000): (5, 3.4)}
+    assert keyed(similar.read().where("item_b = 10005")) == {(10_004, 10_005): 10 / 11}
+
+
 def test_inserting_fills_only_free_keys(table, rows):
     table.replace(rows({1: "a", 2: "b"}))
     table.merge(rows({}), deletes=rows({2: None}))
