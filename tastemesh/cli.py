@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from tastemesh.factorization.model import DEFAULT_PARAMS, AlsParams
 from tastemesh.functions.hashing import PositionalHashes, SeededHashes
-from tastemesh.jobs import loading, merging, recommender
+from tastemesh.jobs import loading, merging, recommender, splitting
 from tastemesh.jobs.run import Input
 from tastemesh.operators.jaccard import DEFAULT_THRESHOLD
 from tastemesh.operators.lsh import FOUR_BANDS, Banding
@@ -20,6 +20,7 @@ from tastemesh.session import build_session
 from tastemesh.sources.location import Location
 from tastemesh.sources.records import PAIRS, RATINGS, SIMILARITIES, DamagedInputError, StopOn
 from tastemesh.sources.scratch import scratch_scope
+from tastemesh.streaming.ratings import RATING_FILE_HEADER
 
 HASH_FAMILIES = {"positional": PositionalHashes(), "seeded": SeededHashes()}
 LAYOUTS = {"ratings": RATINGS, "pairs": PAIRS, "similarities": SIMILARITIES}
@@ -28,9 +29,10 @@ _PATH_HELP = {
     "ratings": "files of 'user,item,rating' lines under a header",
     "pairs": "files of 'user,item' lines under a header: the pairs to hold out and predict",
     "similarities": "files of 'item, item, score' lines without a header",
+    "model": "the folder 'model' in the output of a model-based run",
     "path": "the files to load",
     "output": "a new folder, or that of an unfinished run to resume",
-    "log": "a Parquet table of seq_no, user_id, item_id and rating",
+    "log": "a Parquet table of seq_no, user_id, item_id, rating and rated_at",
     "landing": "the folder in which rating files arrive",
     "store": "the folder that the table is kept in",
 }
@@ -58,7 +60,8 @@ def _job_arguments(options: dict) -> dict:
     """Gather the flat command-line options into the objects that the jobs take."""
     if "family" in options:
         family = HASH_FAMILIES[options.pop("family")]
-        options["banding"] = Banding(options.pop("hashes"), options.pop("bands"), family)
+        banding = Banding(options.pop("hashes"), options.pop("bands"), family)
+        options["banding"] = None if options.pop("exact") else banding
     if "rank" in options:
         names = ("rank", "iterations", "regularization", "seed")
         options["params"] = AlsParams(*(options.pop(name) for name in names))
@@ -151,6 +154,9 @@ def _add_searches(commands: _Commands) -> None:
         option("--bands", type=int, default=FOUR_BANDS.n_bands, help="equal bands to cut them into")
         option("--family", choices=HASH_FAMILIES, default="positional", help="the hash functions")
         option("--threshold", type=float, default=DEFAULT_THRESHOLD, help="the least Jaccard")
+        option("--exact", action="store_true", help="hash nothing, and find every pair")
+    paths = ("ratings", "pairs", "output")
+    commands.add("compare-hashing", recommender.run_hashing_comparison, *paths, stop_on=StopOn.NOTHING)
 
 
 def _add_predictors(commands: _Commands) -> None:
@@ -163,6 +169,8 @@ def _add_predictors(commands: _Commands) -> None:
     option("--iterations", type=int, default=usual.iterations, help="passes over both sides")
     option("--regularization", type=float, default=usual.regularization, help="weight per rating")
     option("--seed", type=int, default=usual.seed, help="seed of the random start")
+    paths = ("model", "pairs", "output")
+    commands.add("score-pairs", recommender.run_saved_model, *paths, stop_on=StopOn.NON_NUMERIC)
 
     size = {"dest": "k", "type": _neighborhood_size, "help": "a number, or 'all'"}
     option = add("user-based", recommender.run_user_based)
@@ -182,6 +190,7 @@ def _add_loaders(commands: _Commands) -> None:
         ("load-similarities", loading.load_similarities),
     ):
         commands.add(name, job, "path", "output", stop_on=StopOn.NOTHING)
+    commands.add("make-test-split", splitting.make_test_split, "log", "output")
     validate = commands.add("validate", _validate, "output")
     for name in LAYOUTS:
         validate.add_argument(f"--{name}", help=_PATH_HELP[name])
@@ -196,6 +205,7 @@ def _add_merges(commands: _Commands) -> None:
         merge.add_argument("--history", action="store_true", help="the log precedes all deliveries")
     watch = commands.add("watch-ratings", merging.watch_rating_files, "landing", "store")
     watch.add_argument("--interval", help="keep watching, with a batch this often")
+    watch.add_argument("--header", default=RATING_FILE_HEADER, help="the files' header line")
 
 
 def _add_plans(commands: _Commands) -> None:

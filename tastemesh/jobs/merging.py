@@ -10,7 +10,7 @@ from tastemesh.sources.scratch import scratch_scope
 from tastemesh.sources.tables import SCHEMAS
 from tastemesh.stores.ratings import DELIVERIES, HISTORY, MeanStore
 from tastemesh.stores.similar_items import SimilarItemStore
-from tastemesh.streaming.ratings import RatingFileIngest
+from tastemesh.streaming.ratings import RATING_FILE_HEADER, RatingFileIngest
 
 
 def merge_ratings(
@@ -31,11 +31,12 @@ def merge_similar_items(
 ) -> dict[str, int]:
     """Merge a Parquet log into the stored similar items, and count the pairs that it changes.
 
-    The first log is marked as `history`, and the table is built from it.
+    The first log is marked as `history`, and the table is built from it. Who rated what does not
+    depend on order, so any later history is merged like a delivery.
     """
     similar = SimilarItemStore(Location(spark, store))
     with scratch_scope(spark):
-        if history:
+        if history and not similar.exists():
             similar.initialize(_read_log(spark, log))
             return {"pairs": similar.read().count()}
         changes = similar.merge(_read_log(spark, log))
@@ -43,13 +44,19 @@ def merge_similar_items(
 
 
 def watch_rating_files(
-    spark: SparkSession, landing: str, store: str, *, interval: str | None = None
+    spark: SparkSession,
+    landing: str,
+    store: str,
+    *,
+    interval: str | None = None,
+    header: str = RATING_FILE_HEADER,
 ) -> dict[str, int]:
     """Take the rating files that have landed in a folder into a table of current ratings.
 
-    With an `interval`, such as '1 minute', it keeps watching until it is stopped.
+    Lines equal to `header` are passed over. With an `interval`, such as '1 minute', it keeps
+    watching until it is stopped.
     """
-    job, lines = RatingFileIngest(Location(spark, store)), stream_lines(spark, landing)
+    job, lines = RatingFileIngest(Location(spark, store), header), stream_lines(spark, landing)
     if interval is not None:
         job.start(lines, interval).awaitTermination()
     return {"ratings": job.catch_up(lines).count()}

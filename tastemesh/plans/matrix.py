@@ -6,11 +6,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastemesh.jobs import splitting
 from tastemesh.operators import matrix, profiling, ratings
 from tastemesh.operators.ordering import dense_index
 from tastemesh.operators.ratings import PAIR
 from tastemesh.operators.reshaping import stack
-from tastemesh.plans.dataset import Dataset
+from tastemesh.plans.dataset import Dataset, output_location
 from tastemesh.session import run_together
 
 
@@ -44,6 +45,15 @@ def holdout_split(spark: SparkSession, data_dir: str, output: str | None = None)
     return stack(written, "split").select(*PAIR, "rating", "split")
 
 
+def latest_ratings_held_out(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write each user's latest fifth of ratings as a test file, and return those ratings."""
+    folder = output_location(spark, output)
+    splitting.make_test_split(spark, f"{data_dir}/ratings.parquet", folder.path)
+    return spark.read.parquet(f"{folder}/{splitting.HELD_OUT}")
+
+
 def user_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's training items."""
     return matrix.user_item_sets(Dataset(spark, data_dir).unwritten_train())

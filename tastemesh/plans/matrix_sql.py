@@ -27,6 +27,18 @@ HOLDOUT_SPLIT = statement(
     SPLIT, "SELECT *, 'train' AS split FROM train UNION ALL SELECT *, 'test' FROM truth"
 )
 
+LATEST_RATINGS_HELD_OUT = """
+    WITH winners AS (
+        SELECT * FROM ratings WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND isfinite(rating)
+        QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY seq_no DESC) = 1),
+    marked AS (
+        SELECT *, count(*) OVER (PARTITION BY user_id) // 5 >= row_number() OVER (
+            PARTITION BY user_id ORDER BY rated_at DESC NULLS LAST, seq_no DESC) AS is_late
+        FROM winners)
+    SELECT user_id, item_id, rating,
+           item_id IN (SELECT item_id FROM marked WHERE NOT is_late) AS item_known
+    FROM marked WHERE is_late"""
+
 USER_ITEM_SETS = statement(
     SPLIT,
     """SELECT user_id, count(*) AS n_items, list(item_id ORDER BY item_id) AS item_ids

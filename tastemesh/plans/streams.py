@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemesh.plans.dataset import Dataset, output_location
-from tastemesh.sources.tables import read_table, stream_table
+from tastemesh.sources.tables import BYTES_PER_BATCH, read_table, stream_table
 from tastemesh.streaming.prediction import DailyError, OnlineFactors, PredictionRequests
 from tastemesh.streaming.ratings import ItemMeans, LatestRatings
 from tastemesh.streaming.similarity import ItemSignatures, SimilarItems
@@ -61,8 +61,14 @@ def stream_daily_error(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def stream_online_factors(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
-    """A model trained on `ratings`, with its vectors adjusted to the streamed `new_ratings`."""
+    """A model trained on `ratings`, with its vectors adjusted to the streamed `new_ratings`.
+
+    Each batch is one step of the optimisation, so a smaller `bytes_per_batch` means more steps.
+    """
     job = OnlineFactors(output_location(spark, output), read_table(spark, data_dir, "ratings"))
-    return job.catch_up(stream_table(spark, data_dir, "new_ratings"))
+    return job.catch_up(stream_table(spark, data_dir, "new_ratings", bytes_per_batch))

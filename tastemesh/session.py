@@ -58,7 +58,7 @@ def build_session(
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all of the session runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tastemesh.functions import parsing
 from tastemesh.functions.numeric import is_finite
-from tastemesh.sources.scratch import materialize
-from tastemesh.sources.tables import BYTES_PER_BATCH, literal_table
+from tastemesh.sources.scratch import materialize, materialize_measuring
+from tastemesh.sources.tables import BYTES_PER_BATCH
 
 
 @dataclass(frozen=True)
@@ -73,15 +73,19 @@ class Records:
 
     def check(self, stop_on: StopOn) -> None:
         """Raise `DamagedInputError`, naming the first offending line, if `stop_on` applies."""
-        if stop_on is StopOn.ANY_DAMAGE and self.n_damaged:
-            offending, count = self.damaged, self.n_damaged
-        elif stop_on is StopOn.NON_NUMERIC and self.n_non_numeric:
-            offending, count = self.damaged.where("non_numeric"), self.n_non_numeric
-        else:
-            return
-        first = offending.orderBy("line_no").first()
+        if self.n_non_numeric or (self.n_damaged and stop_on is StopOn.ANY_DAMAGE):
+            check_damage(self.damaged, stop_on)
+
+
+def check_damage(damaged: DataFrame, stop_on: StopOn) -> None:
+    """`Records.check`, for the rows of `Records.damaged`."""
+    if stop_on is StopOn.NOTHING:
+        return
+    offending = damaged if stop_on is StopOn.ANY_DAMAGE else damaged.where("non_numeric")
+    first = offending.orderBy("line_no").first()
+    if first is not None:
         raise DamagedInputError(
-            f"{count} unreadable line(s); the first is input line {first.line_no}, "
+            f"{offending.count()} unreadable line(s); the first is input line {first.line_no}, "
             f"in {first.file_name} ({first.problem}): {first.line_text!r}"
         )
 
@@ -116,31 +120,25 @@ def read_records(spark: SparkSession, path: str, layout: Layout) -> Records:
         }
     )
     parsed = materialize(parsed, "lines")
-    splits = (
-        parsed.groupBy("file_path", "split_start", "split_id")
-        .agg(
-            F.expr("count(*) AS n_lines"),
-            F.expr("min(row_order) AS first_row"),
-            F.expr("count(problem) AS n_damaged"),
-            F.expr("count_if(non_numeric) AS n_non_numeric"),
-        )
-        .collect()
+    splits = parsed.groupBy("file_path", "split_start", "split_id").agg(
+        F.expr("count(*) AS n_lines"),
+        F.expr("max(row_order) AS last_row"),
+        F.expr("count(problem) AS n_damaged"),
+        F.expr("count_if(non_numeric) AS n_non_numeric"),
+    )
+    last_line_no = "sum(n_lines) OVER (ORDER BY file_path, split_start)"
+    shifts, (n_damaged, n_non_numeric) = materialize_measuring(
+        splits.withColumn("shift", F.expr(f"{last_line_no} - last_row")).drop("file_path"),
+        "splits",
+        "sum(n_damaged)",
+        "sum(n_non_numeric)",
     )
-    shifts, next_line_no = [], 1
-    for split in sorted(splits):
-        shifts.append((split.split_id, next_line_no - split.first_row))
-        next_line_no += split.n_lines
     numbered = (
-        parsed.join(literal_table(spark, shifts, "split_id bigint, shift bigint"), "split_id")
+        parsed.join(shifts.select("split_id", "shift"), "split_id")
         .withColumn("line_no", F.expr("row_order + shift"))
         .drop("file_path", "split_start", "split_id", "row_order", "shift")
     )
-    return Records(
-        numbered,
-        layout,
-        n_damaged=sum(split.n_damaged for split in splits),
-        n_non_numeric=sum(split.n_non_numeric for split in splits),
-    )
+    return Records(numbered, layout, n_damaged, n_non_numeric)
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

@@ -9,7 +9,8 @@ from types import SimpleNamespace
 import pytest
 
 from tastemesh import cli
-from tastemesh.jobs import loading, recommender, run
+from tastemesh.factorization.model import AlsParams
+from tastemesh.jobs import loading, recommender, run, splitting
 from tastemesh.operators import lsh
 from tastemesh.sources.location import Location
 from tastemesh.sources.records import DamagedInputError, StopOn
@@ -124,6 +125,60 @@ def test_an_output_is_not_reused_for_changed_input(spark, files):
         loading.load_pairs(spark, files.pairs, files.output)
 
 
+def test_a_file_corrected_in_place_is_noticed(spark, tmp_path, files):
+    (tmp_path / "folder").mkdir()
+    (tmp_path / "folder" / "a.csv").write_text("header\n1,1,4.0")
+    loading.load_ratings(spark, str(tmp_path / "folder"), files.output)
+    (tmp_path / "folder" / "a.csv").write_text("header\n1,1,1.0")
+    with pytest.raises(FileExistsError, match="other inputs or settings"):
+        loading.load_ratings(spark, str(tmp_path / "folder"), files.output)
+
+
+def test_a_strict_run_does_not_accept_what_a_lenient_one_finished(spark, files):
+    report = loading.load_ratings(spark, files.ratings, files.output)
+    paths = (files.ratings, files.output)
+    assert loading.load_ratings(spark, *paths, stop_on=StopOn.NON_NUMERIC) == report
+    with pytest.raises(DamagedInputError, match="input line 3"):
+        loading.load_ratings(spark, *paths, stop_on=StopOn.ANY_DAMAGE)
+
+
+def test_a_trained_model_scores_pair_files_later_and_leaves_nothing_behind(spark, files, capsys):
+    scratch_before = sorted(Path(checkpoint_root(spark).path).rglob("*"))
+    params = AlsParams(rank=2, iterations=2)
+    trained = recommender.run_model_based(spark, files.ratings, files.pairs, files.output, params=params)
+    assert sorted(Path(checkpoint_root(spark).path).rglob("*")) == scratch_before
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+    scored = f"{files.output}-scored"
+    assert cli.main(["score-pairs", f"{files.output}/model", files.pairs, scored], spark) == 0
+    assert written_lines(f"{scored}/predictions") == written_lines(trained.output)
+    assert "Pairs without a prediction: 3" in capsys.readouterr().out
+    assert cli.main(["score-pairs", files.output, files.pairs, f"{scored}-2"], spark) == 1
+
+
+def test_the_exact_search_finds_what_hashing_misses(spark, files):
+    every_pair = brute_force.similar_items(WORKED_RATINGS, 0.1)
+    options = ["--exact", "--threshold", "0.1"]
+    assert cli.main(["similar-items", files.ratings, files.output, *options], spark) == 0
+    assert keyed(SIMILARITY_FILE.read(spark, f"{files.output}/similar_items")) == every_pair
+    wide = recommender.run_similar_items(spark, files.ratings, f"{files.output}-1", banding=lsh.TEN_BANDS)
+    assert keyed(SIMILARITY_FILE.read(spark, wide.output)) == SIMILAR
+
+
+def test_hashing_is_compared_with_the_exact_search(spark, files):
+    reports = recommender.run_hashing_comparison(spark, files.ratings, files.pairs, files.output)
+    assert [report.n_rows for report in reports] == [8, 8, 8, 8]
+    assert [report.rmse for report in reports[1::2]] == pytest.approx([2.295238] * 2)
+
+
+def test_a_made_split_is_a_test_file(spark, tmp_path, files):
+    write_part(tmp_path, "ratings", 0, [*((i, 1, i, 3.0) for i in range(9)), (9, None, 1, 1.0)])
+    counts = splitting.make_test_split(spark, f"{tmp_path}/ratings.parquet", files.output)
+    assert list(counts.values()) == [8, 1, 1, 1]
+    assert written_lines(f"{files.output}/test_pairs") == ["user_id,item_id", "1,8"]
+    assert splitting.make_test_split(spark, f"{tmp_path}/ratings.parquet", files.output) == counts
+
+
 def test_loading_keeps_the_last_score_and_flags_reversed_pairs(spark, files):
     append_line(files.similarities, "10, 20, -0.25\n20, 10, 0.75")
     report = loading.load_similarities(spark, files.similarities, files.output)
@@ -175,12 +230,18 @@ def test_the_command_line_merges_deliveries(spark, tmp_path, capsys):
     means = keyed(MeanStore(Location(spark, tmp_path / "merge-ratings")).read())
     assert means["user", 1] == (2, 4.0)
 
+    write_part(tmp_path, "ratings", 1, [(10, 7, 5, 2.0), (11, 7, 6, 3.0)])
+    assert cli.main([command, history, str(tmp_path / command), "--history"], spark) == 0
+    assert capsys.readouterr().out == "added: 1\n"
+
 
 def test_the_command_line_takes_in_landed_files(spark, tmp_path, capsys):
     (tmp_path / "landing").mkdir()
-    (tmp_path / "landing" / "monday.csv").write_text("1,1,4\n1,2,3\n1,1,5\n")
-    assert cli.main(["watch-ratings", f"{tmp_path}/landing", f"{tmp_path}/store"], spark) == 0
+    (tmp_path / "landing" / "monday.csv").write_text("who,what,stars\n1,1,4\n1,2,3\n1,1,5\n")
+    folders = [f"{tmp_path}/landing", f"{tmp_path}/store"]
+    assert cli.main(["watch-ratings", *folders, "--header", "who,what,stars"], spark) == 0
     assert capsys.readouterr().out == "ratings: 2\n"
+    assert spark.read.parquet(f"{tmp_path}/store/quarantine/*").isEmpty()
 
 
 def test_impossible_options_are_refused_before_spark_starts(capsys):

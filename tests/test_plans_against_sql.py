@@ -34,6 +34,7 @@ STATEMENTS = {
     matrix.dense_id_index: matrix_sql.DENSE_IDS,
     matrix.matrix_shape: matrix_sql.MATRIX_SHAPE,
     matrix.holdout_split: matrix_sql.HOLDOUT_SPLIT,
+    matrix.latest_ratings_held_out: matrix_sql.LATEST_RATINGS_HELD_OUT,
     matrix.user_item_sets: matrix_sql.USER_ITEM_SETS,
     matrix.item_rater_sets: matrix_sql.ITEM_RATER_BLOCKS,
     matrix.characteristic_matrix: matrix_sql.CHARACTERISTIC_MATRIX,
