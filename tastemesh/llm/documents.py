@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tastemesh.sources.scratch import materialize_measuring
 
-# Keys up to this size are sent to the documents, whose texts then need no shuffle.
-MAX_BROADCAST_KEY_BYTES = 4 * 1024**2
+# A lookup table up to this size is sent to the documents, whose texts then need no shuffle.
+MAX_BROADCAST_BYTES = 4 * 1024**2
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,10 +33,10 @@ def unwrap(rows: DataFrame, new_text: Column | None = None) -> DataFrame:
     return rows.select("document.*")
 
 
-def broadcast_if_few(ids: DataFrame) -> DataFrame:
-    """Write a column of ids, and mark it for broadcast if its counted size allows."""
-    table, (n_ids,) = materialize_measuring(ids, "ids", "count(*)")
-    return F.broadcast(table) if 8 * n_ids <= MAX_BROADCAST_KEY_BYTES else table
+def broadcast_if_few(rows: DataFrame, row_bytes: str = "8") -> DataFrame:
+    """Write a lookup table, and mark it for broadcast if the sum of its `row_bytes` allows."""
+    table, (n_bytes,) = materialize_measuring(rows, "lookup", f"sum({row_bytes})")
+    return F.broadcast(table) if n_bytes <= MAX_BROADCAST_BYTES else table
 
 
 def draw(*keys: str) -> Column:

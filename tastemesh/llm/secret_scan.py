@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tastemesh.llm import documents, spans
 from tastemesh.sources.location import Location
-from tastemesh.sources.scratch import materialize, materialize_measuring, scratch_scope
+from tastemesh.sources.scratch import materialize_measuring, scratch_scope
 from tastemesh.sources.tables import literal_table
 
 REDACTION_MARKER = "[REDACTED]"
@@ -103,7 +103,7 @@ class BlobLedger:
             pending, (n_blobs, n_pairs) = materialize_measuring(
                 self._pending(blobs), "pending_blobs", "count(*)", "sum(size(rule_versions))"
             )
-            if n_blobs * _BLOB_ID_BYTES <= documents.MAX_BROADCAST_KEY_BYTES:
+            if n_blobs * _BLOB_ID_BYTES <= documents.MAX_BROADCAST_BYTES:
                 blobs = blobs.join(F.broadcast(pending.select("blob_id")), "blob_id", "left_semi")
             if n_blobs:
                 unseen = blobs.dropDuplicates(["blob_id"]).join(pending, "blob_id")
@@ -147,10 +147,8 @@ class BlobLedger:
         ordered = F.sort_array(F.collect_list(F.struct("start", "rule_no", "end", "kind")))
         findings = F.transform(ordered, lambda finding: finding.dropFields("rule_no"))
         by_blob = current.withColumn("kind", kind).groupBy("blob_id").agg(findings.alias("findings"))
-        # Adaptive execution splits the many paths of one blob only if the other side is a table.
-        joined = wrapped.select("document", _blob_id("document.text")).join(
-            materialize(by_blob, "findings"), "blob_id", "left"
-        )
+        lookup = documents.broadcast_if_few(by_blob, f"{_BLOB_ID_BYTES} + 32 * size(findings)")
+        joined = wrapped.select("document", _blob_id("document.text")).join(lookup, "blob_id", "left")
         return joined.withColumn("findings", F.coalesce("findings", F.array().cast(_FINDINGS)))
 
 

@@ -44,7 +44,7 @@ def test_findings_equal_plain_regular_expressions(spark, location):
 
 
 def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, location, monkeypatch):
-    monkeypatch.setattr(documents, "MAX_BROADCAST_KEY_BYTES", 0)
+    monkeypatch.setattr(documents, "MAX_BROADCAST_BYTES", 0)
     schema = "path string, revision int, text string"
     history = [("a", 1, f"key {HEX}"), ("a", 2, "clean"), ("b", 1, f"key {HEX}"), (None, None, "")]
     rules = [Rule("hex", "[0-9a-f]{16,}"), Rule("word", "key")]
