@@ -30,7 +30,7 @@ MAX_TUNING_QUERIES = 256
 _PROBE_COST = 200
 _BLOCK_SCORES = 1_000_000
 _SCORED = "query_id bigint, vec_id bigint, score double"
-_NO_PAIRS = pa.schema([("query_id", "int64"), ("vec_id", "int64"), ("score", "double")]).empty_table()
+_PAIRS = pa.schema([("query_id", "int64"), ("vec_id", "int64"), ("score", "double")])
 
 
 @dataclass(frozen=True)
@@ -56,7 +56,8 @@ def nearest_neighbors(
     """Each query's `k` largest inner products found: `query_id`, `rank` from 1, `vec_id`, `score`.
 
     Both tables have `vec_id` and `embedding`, and a query is not its own neighbour. Scores are
-    computed on the given vectors in double precision, and ties go to the smaller `vec_id`.
+    computed on the given vectors in double precision, and ties go to the smaller `vec_id`. A query
+    whose buckets hold fewer than `k` others is scored against all rows instead.
 
     A row takes no part if its id or vector is null, or the vector is zero or holds a null or
     non-finite number. A shorter vector counts as padded with zeros. Of rows that repeat an id, the
@@ -65,24 +66,24 @@ def nearest_neighbors(
     corpus, (n_vectors, corpus_size) = materialize_measuring(
         _contenders(_usable(corpus), k), "vectors", "count(*)", "max(size(vector))"
     )
-    queries, (query_size,) = materialize_measuring(
-        _usable(queries).withColumnRenamed("vec_id", "query_id"), "queries", "max(size(vector))"
+    asking = _usable(queries).withColumnRenamed("vec_id", "query_id")
+    queries, (n_queries, query_size) = materialize_measuring(
+        asking, "queries", "count(*)", "max(size(vector))"
     )
     dimensions = max(corpus_size, query_size, 1)
     probing = _tune(queries, corpus, k, target_recall, n_vectors, dimensions)
     probes = _in_buckets(queries, probing)
     entries = _in_buckets(corpus, replace(probing, n_probes=1))
-
-    tiling = Tiling(probes, entries, "bucket")
-    dealt = tiling.deal(probes, left_by="query_id").unionByName(
-        tiling.deal(entries, right_by="vec_id"), allowMissingColumns=True
+    found, (n_served,) = materialize_measuring(
+        _search_buckets(probes, entries, k, dimensions), "neighbors", f"count_if(rank = {k})"
     )
+    if n_served == n_queries:
+        return found
 
-    def rerank(tile: pa.Table) -> pa.Table:
-        sides = (tile.filter(tile[key].is_valid()) for key in ("query_id", "vec_id"))
-        return _best_pairs(*sides, k, dimensions)
-
-    return _ranked(tiling.gather(dealt).groupBy(tiling.tile_keys).applyInArrow(rerank, _SCORED), k)
+    short = queries.join(found.where(f"rank = {k}"), "query_id", "left_anti")
+    together = (rows.withColumn("bucket", F.expr("0L")) for rows in (short, corpus))
+    filled = _search_buckets(*together, k, dimensions)
+    return found.join(short, "query_id", "left_anti").union(filled)
 
 
 def choose_probing(
@@ -138,8 +139,7 @@ def _tune(
     if not pairs.num_rows:
         return Probing(CrossPolytopeHash(dimensions), 1)
     matrices = (to_matrix(pairs[side], dimensions) for side in ("vector", "neighbor"))
-    # Where every vector is among the nearest, none may be missed.
-    return choose_probing(*matrices, n_vectors, 1.0 if n_vectors <= k + 1 else recall)
+    return choose_probing(*matrices, n_vectors, recall)
 
 
 def _in_buckets(vectors: DataFrame, probing: Probing) -> DataFrame:
@@ -147,6 +147,20 @@ def _in_buckets(vectors: DataFrame, probing: Probing) -> DataFrame:
     return materialize(hashed, "hashed").select(*vectors.columns, F.expr("explode(buckets) bucket"))
 
 
+def _search_buckets(probes: DataFrame, entries: DataFrame, k: int, dimensions: int) -> DataFrame:
+    """Score the queries and vectors that share a `bucket`. A crowded one is cut into tiles."""
+    tiling = Tiling(probes, entries, "bucket")
+    dealt = tiling.deal(probes, left_by="query_id").unionByName(
+        tiling.deal(entries, right_by="vec_id"), allowMissingColumns=True
+    )
+
+    def rerank(tile: pa.Table) -> pa.Table:
+        sides = (tile.filter(tile[key].is_valid()) for key in ("query_id", "vec_id"))
+        return _best_pairs(*sides, k, dimensions)
+
+    return _ranked(tiling.gather(dealt).groupBy(tiling.tile_keys).applyInArrow(rerank, _SCORED), k)
+
+
 def _best_pairs(queries: pa.Table, corpus: pa.Table, k: int, dimensions: int) -> pa.Table:
     """Each query's `k` best among some vectors.
 
@@ -154,7 +168,7 @@ def _best_pairs(queries: pa.Table, corpus: pa.Table, k: int, dimensions: int) ->
     same score to the last bit wherever it meets.
     """
     if not queries.num_rows or not corpus.num_rows:
-        return _NO_PAIRS
+        return _PAIRS.empty_table()
     vec_ids, vectors = corpus["vec_id"].to_numpy(), to_matrix(corpus["vector"], dimensions)
     rounding = dimensions * np.finfo(float).eps * np.linalg.norm(vectors, axis=1).max()
     found = []
@@ -170,7 +184,7 @@ def _best_pairs(queries: pa.Table, corpus: pa.Table, k: int, dimensions: int) ->
         order = np.lexsort((vec_ids[columns], -scores, rows))
         best = order[np.arange(len(rows)) - rows.searchsorted(rows) < k]
         pairs = [query_ids[rows[best]], vec_ids[columns[best]], scores[best]]
-        found.append(pa.table(pairs, schema=_NO_PAIRS.schema))
+        found.append(pa.table(pairs, schema=_PAIRS))
     return pa.concat_tables(found)
 
 
