@@ -42,7 +42,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node hands itself and its smaller neighbours to the lowest of them."""
     return skew_join(edges, _lowest_neighbors(edges), "node").selectExpr(
-        "if(root = lowest, node, root) AS node", "lowest AS root", "moved OR root != lowest AS moved"
+        "if(root = lowest, node, root) AS node",
+        "lowest AS root",
+        "moved OR root != lowest AS moved",
     )
 
 

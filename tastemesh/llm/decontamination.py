@@ -87,7 +87,8 @@ class ItemMatcher:
 
     def _windows_by_state(self, item_ids: list, sequences: list, window: int) -> list[tuple]:
         """For each state, the size and items of each window that its longest string ends with."""
-        edges, links, lengths = self._automaton.edges, self._automaton.links, self._automaton.lengths
+        automaton = self._automaton
+        edges, links, lengths = automaton.edges, automaton.links, automaton.lengths
         own = defaultdict(lambda: defaultdict(set))
         for item_id, sequence in zip(item_ids, sequences, strict=True):
             size, state = min(window, len(sequence)), ROOT

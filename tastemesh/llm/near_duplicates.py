@@ -2,8 +2,8 @@
 
 1. Every document is sketched, and documents with equal sets are represented by their lowest id.
 2. The lowest id in a bucket is its pivot, and the buckets of one pivot form one group.
-3. Each group is cut into tiles of bounded size, all of which get the pivot. Within a tile, pairs are
-   verified by signature and confirmed on the whole sets.
+3. Each group is cut into tiles of bounded size, all of which get the pivot. Within a tile, pairs
+   are verified by signature and confirmed on the whole sets.
 4. Most groups are one tile and are done. In the others, the pairs across tiles are still open, and
    those that could join two components are compared in a second set of tiles.
 
@@ -60,7 +60,9 @@ def deduplicate(docs: DataFrame, hasher: MinHasher = DEFAULT_HASHER) -> DataFram
     unsettled = broadcast_if_few(
         counted.where("doc_id != component_id OR count > 1").select("doc_id")
     )
-    repeated = broadcast_if_few(counted.where("doc_id = component_id AND count > 1").select("doc_id"))
+    repeated = broadcast_if_few(
+        counted.where("doc_id = component_id AND count > 1").select("doc_id")
+    )
     rows = wrap(docs).selectExpr("document", "bigint(document.doc_id) AS doc_id")
     kept = unwrap(rows.join(unsettled, "doc_id", "left_anti"))
     if repeated.isEmpty():
@@ -79,9 +81,8 @@ def _components(texts: DataFrame, hasher: MinHasher) -> DataFrame:
         ),
         "originals",
     )
-    copies = skew_join(
-        linkable.select(*_DIGEST, "doc_id"), originals.selectExpr(*_DIGEST, "doc_id AS root"), _DIGEST
-    )
+    lowest = originals.selectExpr(*_DIGEST, "doc_id AS root")
+    copies = skew_join(linkable.select(*_DIGEST, "doc_id"), lowest, _DIGEST)
 
     groups = materialize(_groups(originals), "groups")
     involved = broadcast_if_few(groups.select("doc_id").distinct())
@@ -104,7 +105,7 @@ def _components(texts: DataFrame, hasher: MinHasher) -> DataFrame:
     labelled = follow(labelled, "component_id", roots)
     if most_tiles <= 1:
         return labelled
-    crowded = tiled.where("n_tiles > 1").selectExpr("pivot", "doc_id", "n_shingles", "doc_id AS node")
+    crowded = tiled.where("n_tiles > 1").drop("n_tiles").withColumn("node", F.col("doc_id"))
     members = _still_linkable(materialize(follow(crowded, "node", roots), "crowded"), sets, hasher)
     more_roots = star_components(_link(_cross_tiles(members), sets, hasher).distinct())
     return follow(labelled, "component_id", more_roots)
@@ -169,10 +170,11 @@ def _cross_tiles(members: DataFrame) -> DataFrame:
     """
     sizes = members.groupBy("pivot", "node").count()
     largest = sizes.groupBy("pivot").agg(F.expr("max(struct(count, node)).node AS largest"))
-    sided = materialize(
-        skew_join(members, largest, "pivot").withColumn("outside", F.expr("node != largest")), "sided"
+    sided = skew_join(members, largest, "pivot").withColumn("outside", F.expr("node != largest"))
+    sided = materialize(sided, "sided")
+    blocks = sided.groupBy("pivot").agg(
+        _n_tiles("outside", "n_out"), _n_tiles("NOT outside", "n_in")
     )
-    blocks = sided.groupBy("pivot").agg(_n_tiles("outside", "n_out"), _n_tiles("NOT outside", "n_in"))
     place = "xxhash64(pivot, doc_id)"
     paired = skew_join(sided, blocks.where("n_out > 0"), "pivot").selectExpr(
         "*",

@@ -110,7 +110,9 @@ def co_train(
     return QualityModel(classifiers, *_calibrate(classifiers, kept_back), n_pseudo_labels)
 
 
-def score_quality(views: DataFrame, model: QualityModel | None, threshold: float = 0.5) -> DataFrame:
+def score_quality(
+    views: DataFrame, model: QualityModel | None, threshold: float = 0.5
+) -> DataFrame:
     """For each row: `doc_id`, `quality_score`, `keep`, and each view's own calibrated score.
 
     A score is the chance that the document is good, and one at the threshold is kept. Texts are
@@ -129,7 +131,9 @@ def score_quality(views: DataFrame, model: QualityModel | None, threshold: float
 
 
 def _describe(texts: pa.Array) -> list[pa.Array]:
-    return [rows_to_lists(of(texts).astype(np.float32)) for of in (content_features, layout_features)]
+    return [
+        rows_to_lists(of(texts).astype(np.float32)) for of in (content_features, layout_features)
+    ]
 
 
 def _greatest_features() -> Column:

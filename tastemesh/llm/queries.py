@@ -39,7 +39,9 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), *predicted.columns[1:])
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of it."""
     pieces = packing.cut_into_pieces(
         read_corpus_table(spark, data_dir, "documents"),

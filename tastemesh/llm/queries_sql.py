@@ -8,7 +8,8 @@ _SPACED_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+')"
 BENCHMARK_OVERLAP = f"""
 WITH docs AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
 items AS (
-    SELECT item_id::VARCHAR AS item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 10) AS size
+    SELECT item_id::VARCHAR AS item_id, {_ALPHANUMERIC_WORDS} AS words,
+        least(len(words), 10) AS size
     FROM benchmark),
 item_windows AS (
     SELECT item_id, size,
@@ -41,7 +42,8 @@ links AS (
     GROUP BY a.doc_id, b.doc_id, a.n, b.n HAVING 100 * count(*) >= 85 * (a.n + b.n - count(*))),
 reached AS (
     SELECT doc_id, doc_id AS other FROM docs
-    UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id)
+    UNION SELECT reached.doc_id, links.other
+    FROM reached JOIN links ON reached.other = links.doc_id)
 SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
 FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id)
     USING (doc_id)"""

@@ -65,7 +65,8 @@ BASE_RULES = (
 FORMAT_RULES = (
     Rule(
         "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*(?:-----END [A-Z ]{1,32}-----)?",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*"
+        "(?:-----END [A-Z ]{1,32}-----)?",
     ),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}"),
     Rule("bearer", r"Bearer +[A-Za-z0-9._~+/-]{20,}=*"),
@@ -146,9 +147,11 @@ class BlobLedger:
         current = recorded.withColumn("rule_no", rule_no).where("rule_no > 0")
         ordered = F.sort_array(F.collect_list(F.struct("start", "rule_no", "end", "kind")))
         findings = F.transform(ordered, lambda finding: finding.dropFields("rule_no"))
-        by_blob = current.withColumn("kind", kind).groupBy("blob_id").agg(findings.alias("findings"))
+        named = current.withColumn("kind", kind)
+        by_blob = named.groupBy("blob_id").agg(findings.alias("findings"))
         lookup = documents.broadcast_if_few(by_blob, f"{_BLOB_ID_BYTES} + 32 * size(findings)")
-        joined = wrapped.select("document", _blob_id("document.text")).join(lookup, "blob_id", "left")
+        addressed = wrapped.select("document", _blob_id("document.text"))
+        joined = addressed.join(lookup, "blob_id", "left")
         return joined.withColumn("findings", F.coalesce("findings", F.array().cast(_FINDINGS)))
 
 

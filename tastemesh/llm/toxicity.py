@@ -21,7 +21,7 @@ from tastemesh.llm.batches import bounds_of, to_lists, with_derived
 from tastemesh.llm.documents import bounded_sample
 from tastemesh.llm.logistic import LinearModel, SparseMatrix, fit_logistic, sigmoid
 from tastemesh.llm.words import NON_ALPHANUMERIC, distinct_runs, split_words
-from tastemesh.sources.scratch import materialize, materialize_measuring, scratch_scope
+from tastemesh.sources.scratch import materialize_measuring, scratch_scope
 
 MAX_ROWS_PER_CLASS = 5000
 MAX_WORDS_PER_LINK = 4096
@@ -162,7 +162,8 @@ def _sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str], size:
         )
         for value, n_rows in enumerate(sizes)
     )
-    texts = docs.select("doc_id", "text").join(F.broadcast(reduce(DataFrame.union, drawn)), "doc_id")
+    chosen = F.broadcast(reduce(DataFrame.union, drawn))
+    texts = docs.select("doc_id", "text").join(chosen, "doc_id")
     distinct = texts.groupBy("text").agg(*(F.max(name).alias(name) for name in [*names, "weight"]))
     worded = with_derived(distinct, "text", "word_set array<bigint>", _word_sets)
     return worded.withColumn("digest", F.xxhash64("text")).drop("text")

@@ -41,7 +41,9 @@ def test_co_training_learns_from_few_labels_among_odd_rows(spark):
 
     truth = {doc_id: doc_id % 3 > 0 for doc_id in range(400)}
     rows = [(doc_id, text(good), "aa", ["spam", "books"][good]) for doc_id, good in truth.items()]
-    rows += [*enumerate(ODD_TEXTS, 500), rows[0], rows[300], (None, "no id"), (600, text(True) * 3000)]
+    rows += [
+        *enumerate(ODD_TEXTS, 500), rows[0], rows[300], (None, "no id"), (600, text(True) * 3000)
+    ]
     verdicts = [(doc_id, int(truth[doc_id])) for doc_id in range(60)]
     verdicts += [verdicts[0], (70, None), (None, 1), (999, 0), (503, 0), (503, 1)]
     labels = with_clashing_columns(literal_table(spark, verdicts, "doc_id bigint, quality int"))
@@ -84,7 +86,9 @@ def test_the_chain_predicts_held_out_categories_among_odd_rows(spark):
         terms = rng.choices(INSULTS, k=3 * insult) + rng.choices(THREATS, k=2 * threat)
         truth[doc_id] = (insult, threat, insult or threat)
         rows.append((doc_id, " ".join([prose(rng, rng.randint(10, 60)), *terms])))
-    rows += [*enumerate(ODD_TEXTS, 1000), rows[0], (None, "no id"), (2000, "ka " * 90_000 + "éffix zorp")]
+    rows += [
+        *enumerate(ODD_TEXTS, 1000), rows[0], (None, "no id"), (2000, "ka " * 90_000 + "éffix zorp")
+    ]
     verdicts = [(doc_id, *truth[doc_id]) for doc_id in range(600)]
     verdicts += [(0, False, False, False), (700, None, None, None), (1000, None, False, False)]
     schema = "doc_id bigint, insult boolean, threat boolean, abuse boolean"

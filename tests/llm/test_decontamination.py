@@ -39,9 +39,10 @@ def test_overlaps_equal_brute_force(spark, monkeypatch, automaton_bytes):
     rng = random.Random(5)
     passage = prose(rng, 40).split()
     items = [(2, QUESTION), (10, QUESTION + " or not"), (2, "été naïve"), (3, None), (4, "?!")]
-    items += [(None, "word"), (2, QUESTION), *((20 + i, " ".join(passage[i : i + 20])) for i in (0, 8, 20))]
-    texts = [*ODD_TEXTS, QUESTION.upper(), " ".join(QUESTION.split()[:9]), "😀 été, naïve", " ".join(passage)]
-    texts += [f"{prose(rng, 50_000)} {QUESTION}"]
+    items += [(None, "word"), (2, QUESTION)]
+    items += [(20 + i, " ".join(passage[i : i + 20])) for i in (0, 8, 20)]
+    texts = [*ODD_TEXTS, QUESTION.upper(), " ".join(QUESTION.split()[:9])]
+    texts += ["😀 été, naïve", " ".join(passage), f"{prose(rng, 50_000)} {QUESTION}"]
     docs = with_clashing_columns(docs_table(spark, [*enumerate(texts), (8, texts[8])]))
     benchmark = with_clashing_columns(literal_table(spark, items, BENCHMARK))
     rows = decontamination.find_overlaps(docs, benchmark).collect()
@@ -66,7 +67,9 @@ def test_spans_are_cut_and_covered_documents_dropped(spark):
 def test_empty_tables(spark):
     docs, benchmark = docs_table(spark, [(1, "a b")]), literal_table(spark, [(1, "a")], BENCHMARK)
     assert decontamination.find_overlaps(docs.limit(0), benchmark).isEmpty()
-    assert keyed(decontamination.find_overlaps(docs, benchmark.limit(0)), 1) == {1: (2, 0, [], [], 0)}
+    assert keyed(
+        decontamination.find_overlaps(docs, benchmark.limit(0)), 1
+    ) == {1: (2, 0, [], [], 0)}
 
 
 def test_the_sample_corpus_matches_sql(spark, larger_sample_dir):

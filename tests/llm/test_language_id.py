@@ -45,7 +45,9 @@ def count_phrases(text, samples):
 @settings(deadline=None, max_examples=60)
 @given(
     st.lists(st.text("abcÉ .", max_size=60), min_size=1, max_size=3),
-    st.lists(st.tuples(st.text("aBcéz 1", max_size=30), st.integers(1, 40)), min_size=1, max_size=4),
+    st.lists(
+        st.tuples(st.text("aBcéz 1", max_size=30), st.integers(1, 40)), min_size=1, max_size=4
+    ),
 )
 def test_phrases_are_those_of_a_plain_greedy_parse(samples, repeated):
     texts = [text * times for text, times in repeated]
@@ -71,7 +73,9 @@ def test_unseen_and_odd_texts(spark, model):
     cases += [(prose(rng, 300, "aa") + " " + prose(rng, 60_000, "bb"), "bb")]
     cases += [(prose(rng, 12, "cc").upper(), "cc"), (None, "und"), ("", "und"), ("12 ½ 😀", "und")]
     rows = [(i, text, "misleading") for i, (text, _) in enumerate(cases)]
-    found = language_id.identify(with_clashing_columns(docs_table(spark, rows * 2)), model).collect()
+    found = language_id.identify(
+        with_clashing_columns(docs_table(spark, rows * 2)), model
+    ).collect()
     assert len(found) == 2 * len(set(found)) == 2 * len(cases)
     for row in found:
         assert row.lang_pred == cases[row.doc_id][1]
@@ -103,6 +107,8 @@ def test_without_labels_everything_is_undetermined(spark):
 def test_held_out_accuracy(spark, larger_sample_dir):
     truth = {doc["doc_id"]: doc["lang"] for doc in stored_rows(larger_sample_dir, "documents")}
     rows = queries.predicted_languages(spark, larger_sample_dir).collect()
-    assert {r.doc_id: r.held_out for r in rows} == {i: zlib.crc32(b"%d" % i) % 4 == 2 for i in truth}
+    assert {r.doc_id: r.held_out for r in rows} == {
+        i: zlib.crc32(b"%d" % i) % 4 == 2 for i in truth
+    }
     right = [row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]
     assert sum(right) >= 0.96 * len(right)

@@ -47,7 +47,9 @@ def test_stars_find_the_components_of_chains_and_hubs(spark):
 def test_odd_texts_boundaries_and_chains(spark):
     long_text = prose(random.Random(8), 60_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "WORD\n", "one two", "two one", "Été", "été"]
-    texts += [numbered("at", 0, 104), numbered("at", 0, 89), numbered("by", 0, 104), numbered("by", 0, 88)]
+    texts += [
+        numbered("at", 0, 104), numbered("at", 0, 89), numbered("by", 0, 104), numbered("by", 0, 88)
+    ]
     texts += [numbered("slide", 6 * step, 104 + 6 * step) for step in (3, 0, 2, 1)]
     by_id = dict(enumerate([*texts, long_text, f"{long_text} and more"], -3))
     docs = with_clashing_columns(docs_table(spark, by_id.items()))
@@ -69,7 +71,9 @@ def test_links_across_the_tiles_of_a_crowded_bucket_are_kept(spark, monkeypatch)
     # With one hash, the documents that share its value are one crowded bucket and share no other.
     hasher = MinHasher(n_bands=1, band_size=1)
     buckets = hasher.sketch(pa.array(texts))[3].to_pylist()
-    crowded = {i: text for i, text in enumerate(texts) if buckets[i] == max(buckets, key=buckets.count)}
+    crowded = {
+        i: text for i, text in enumerate(texts) if buckets[i] == max(buckets, key=buckets.count)
+    }
     found = near_duplicates.find_components(docs_table(spark, crowded.items()), hasher)
     assert keyed(found, 1) == near_copy_components(crowded)
 

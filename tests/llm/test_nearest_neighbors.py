@@ -23,7 +23,9 @@ def assert_recalls(rows, vectors, query_ids, k):
         listed = sorted((row for row in rows if row.query_id == query), key=lambda row: row["rank"])
         assert [row["rank"] for row in listed] == list(range(1, k + 1))
         assert listed == sorted(listed, key=lambda row: (-row.score, row.vec_id))
-        assert [row.score for row in listed] == pytest.approx([scores[r.vec_id] for r in listed], 1e-12)
+        assert [row.score for row in listed] == pytest.approx(
+            [scores[r.vec_id] for r in listed], 1e-12
+        )
         truth = sorted(scores, key=lambda i: (-scores[i], i))[:k]
         n_found += len(set(truth) & {row.vec_id for row in listed})
     assert len(rows) == k * len(query_ids)
@@ -81,7 +83,9 @@ def test_an_empty_table(spark):
 
 
 def test_recall_on_the_sample_embeddings(spark, larger_sample_dir):
-    vectors = {row["vec_id"]: row["embedding"] for row in stored_rows(larger_sample_dir, "embeddings")}
+    vectors = {
+        row["vec_id"]: row["embedding"] for row in stored_rows(larger_sample_dir, "embeddings")
+    }
     result = queries.embedding_neighbors(spark, larger_sample_dir)
     assert [kind for _, kind in result.dtypes] == ["bigint", "int", "bigint", "double"]
     assert_recalls(result.collect(), vectors, [i for i in vectors if i % 20 == 0], 20)

@@ -43,7 +43,9 @@ def test_every_piece_gets_a_sequence_that_holds_it(histogram):
 @given(st.dictionaries(st.integers(3, 20), st.floats(-1, 1), min_size=1, max_size=4))
 def test_pricing_finds_the_best_pattern_with_each_class(priced):
     sizes, prices = map(np.array, zip(*sorted(priced.items()), strict=True))
-    feasible = np.array([p for p in product(*(range(20 // s + 1) for s in sizes)) if p @ sizes <= 20])
+    feasible = np.array(
+        [p for p in product(*(range(20 // s + 1) for s in sizes)) if p @ sizes <= 20]
+    )
     for index, pattern in enumerate(cutting_stock.price_patterns(sizes, prices, 20)):
         assert pattern @ sizes <= 20
         assert pattern @ prices == pytest.approx((feasible[feasible[:, index] > 0] @ prices).max())
@@ -65,7 +67,9 @@ def test_thousands_of_lengths_pack_tightly():
 
 def test_sequences_give_back_every_document(spark, ids_of):
     rng = random.Random(4)
-    texts = [*ODD_TEXTS, "the " * 63, "the " * 64, *(prose(rng, rng.randint(1, 40)) for _ in range(80))]
+    texts = [
+        *ODD_TEXTS, "the " * 63, "the " * 64, *(prose(rng, rng.randint(1, 40)) for _ in range(80))
+    ]
     rows = [*enumerate(texts), (3, texts[3]), (None, "no id")]
     encoder = Encoder.load(queries.PACKING_VOCABULARY)
     docs = with_clashing_columns(docs_table(spark, rows))

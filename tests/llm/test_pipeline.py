@@ -39,7 +39,9 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).orderBy("doc_id", "start")
     texts = pa.array([row[1] for row in clean + outcomes[-1]])
     ids, bounds = Encoder.load(PACKING_VOCABULARY).encode(texts)
-    assert b"".join(piece.ids for piece in pieces.collect()) == np.insert(ids, bounds[1:], 2).tobytes()
+    assert b"".join(
+        piece.ids for piece in pieces.collect()
+    ) == np.insert(ids, bounds[1:], 2).tobytes()
 
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):

@@ -13,8 +13,9 @@ from tests.llm.support import ODD_TEXTS, docs_table, stored_rows, with_clashing_
 from tests.support import keyed
 
 HEX = "0123456789abcdef"
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PLAIN_RULES = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12),
+    "assign": (ASSIGNMENT, 2, 12),
     "access": ("AKIA[A-Z0-9]+", 0, 18),
     "hex": ("[0-9a-f]+", 0, 16),
 }
@@ -32,12 +33,16 @@ def plain_findings(text):
 
 def test_findings_equal_plain_regular_expressions(spark, location):
     rng = random.Random(10)
-    fragments = ["Token", "API_KEY", "ſecret", "secret", "=", ": ", "'", " ", "😀", "é", "\n", "AKIA"]
+    fragments = [
+        "Token", "API_KEY", "ſecret", "secret", "=", ": ", "'", " ", "😀", "é", "\n", "AKIA"
+    ]
     fragments += ["MADEUP1", HEX[:8], HEX[:15], HEX]
     texts = [*ODD_TEXTS, *("".join(rng.choices(fragments, k=40)) for _ in range(200))]
     texts += [f"token=secret = {HEX}", f"é {HEX} " * 20_000, texts[-1]]
     rows = [*enumerate(texts), (9, texts[9])]
-    found = BlobLedger(spark, location, BASE_RULES).find(with_clashing_columns(docs_table(spark, rows)))
+    found = BlobLedger(spark, location, BASE_RULES).find(
+        with_clashing_columns(docs_table(spark, rows))
+    )
     assert sorted((row.doc_id, row.findings) for row in found.collect()) == sorted(
         (doc_id, plain_findings(text)) for doc_id, text in rows
     )
@@ -56,7 +61,9 @@ def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, location, monkey
     revised = BlobLedger(spark, location, [rules[0], Rule("word", "new")])
     assert revised.update(versions) == 4 * 1
     found = keyed(revised.find(versions).drop("text").where("size(findings) > 0"))
-    assert found == {("a", 1): [(4, 20, "hex")], ("b", 1): [(4, 20, "hex")], ("b", 2): [(0, 3, "word")]}
+    assert found == {
+        ("a", 1): [(4, 20, "hex")], ("b", 1): [(4, 20, "hex")], ("b", 2): [(0, 3, "word")]
+    }
     assert len(location.children()) == 3
 
 
@@ -70,7 +77,8 @@ def test_redaction_covers_overlapping_and_formatted_secrets(spark, location):
         *((text, text) for text in ("the token is short: x", "", None)),
     ]
     before, after = (
-        with_clashing_columns(docs_table(spark, enumerate(texts))) for texts in zip(*cases, strict=True)
+        with_clashing_columns(docs_table(spark, enumerate(texts)))
+        for texts in zip(*cases, strict=True)
     )
     redacted = BlobLedger(spark, location).redact(before, "#")
     assert redacted.dtypes == before.dtypes

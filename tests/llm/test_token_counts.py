@@ -62,12 +62,15 @@ def recount(docs_by_vocabulary):
         encoder, plain = loaded(name)
         for _, text, lang, source in docs:
             n_tokens = len(plain.encode(text or "", add_special_tokens=False))
-            totals[source, lang, encoder.version] += np.array([1, n_tokens, len((text or "").encode())])
+            totals[source, lang, encoder.version] += np.array(
+                [1, n_tokens, len((text or "").encode())]
+            )
     return {group: tuple(sums.tolist()) for group, sums in totals.items()}
 
 
 def test_totals_follow_inserts_revisions_deletes_and_replays(spark, location):
-    first = [(i, text, ["aa", None][i % 2], ["web", "books", None][i % 3]) for i, text in enumerate(ODD_TEXTS)]
+    langs, sources = ["aa", None], ["web", "books", None]
+    first = [(i, text, langs[i % 2], sources[i % 3]) for i, text in enumerate(ODD_TEXTS)]
     first += [(20, "long words " * 40_000, "aa", "web"), (None, "no id", "aa", "web")]
     encoders = [Encoder.load(name) for name in VOCABULARIES]
     rollup = TokenRollup(spark, location)
@@ -77,7 +80,9 @@ def test_totals_follow_inserts_revisions_deletes_and_replays(spark, location):
     assert rollup.commit("a/1", encoders, with_clashing_columns(docs_table(spark, first + repeats)))
     assert keyed(rollup.totals(), 3) == recount(dict.fromkeys(VOCABULARIES, first))
 
-    revised = [(3, "moved and longer", "bb", "news"), (30, "new", "aa", "web"), (4, "back", "aa", "web")]
+    revised = [
+        (3, "moved and longer", "bb", "news"), (30, "new", "aa", "web"), (4, "back", "aa", "web")
+    ]
     gone = docs_table(spark, [(doc_id, None) for doc_id in (20, 20, 4, 99, None)])
     with stopping_before("000000001-b"):
         rollup.commit("b", encoders, docs_table(spark, revised), gone)
@@ -89,7 +94,9 @@ def test_totals_follow_inserts_revisions_deletes_and_replays(spark, location):
     recounted = (30, "counted again under one version", "aa", "web")
     assert rollup.commit("c", encoders[:1], docs_table(spark, [recounted]))
     third = [recounted if doc[0] == 30 else doc for doc in second]
-    assert keyed(rollup.totals(), 3) == recount(dict(zip(VOCABULARIES, [third, second], strict=True)))
+    assert keyed(rollup.totals(), 3) == recount(
+        dict(zip(VOCABULARIES, [third, second], strict=True))
+    )
     assert spark.read.parquet(f"{location}/000000002-c/deltas").count() == 1
 
 

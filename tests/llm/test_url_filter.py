@@ -16,7 +16,9 @@ from tests.llm.support import stored_rows, with_clashing_columns
 PAGES = "page_id bigint, url string"
 LONG_PATH = "/x" * 100_000 + "/xxx"
 CASES = {
-    "http://A.Example.NET/en/Casino?q#f": ("a.example.net", "/en/Casino", "example.net/en/", "allow"),
+    "http://A.Example.NET/en/Casino?q#f": (
+        "a.example.net", "/en/Casino", "example.net/en/", "allow"
+    ),
     "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
     "http://notexample.net/en/": ("notexample.net", "/en/", "net/", "block"),
     "http://example.net?/en/": ("example.net", "", None, "allow"),
@@ -47,7 +49,9 @@ def test_terms_are_found_between_non_letters(url):
 
 def test_rules_come_before_terms(spark):
     rows = [*enumerate(CASES), (None, None), (0, next(iter(CASES)))]
-    judged = judge_urls(with_clashing_columns(literal_table(spark, rows, PAGES)), queries.SITE_RULES)
+    judged = judge_urls(
+        with_clashing_columns(literal_table(spark, rows, PAGES)), queries.SITE_RULES
+    )
     assert [row[:5] for row in judged.collect()] == [(page, *CASES[url]) for page, url in rows]
 
 
