@@ -156,7 +156,9 @@ def _add_searches(commands: _Commands) -> None:
         option("--threshold", type=float, default=DEFAULT_THRESHOLD, help="the least Jaccard")
         option("--exact", action="store_true", help="hash nothing, and find every pair")
     paths = ("ratings", "pairs", "output")
-    commands.add("compare-hashing", recommender.run_hashing_comparison, *paths, stop_on=StopOn.NOTHING)
+    commands.add(
+        "compare-hashing", recommender.run_hashing_comparison, *paths, stop_on=StopOn.NOTHING
+    )
 
 
 def _add_predictors(commands: _Commands) -> None:

@@ -125,7 +125,9 @@ def _send(parts: _Parts, ids: np.ndarray, factors: np.ndarray) -> Iterator[pa.Re
     if len(lent):
         targets, heavy_ids, owners = lent.T
         opens = np.r_[True, heavy_ids[1:] != heavy_ids[:-1]]
-        sums = kernels.moment_sums(opens.cumsum() - 1, factors[owners], ratings.ravel(), opens.sum())
+        sums = kernels.moment_sums(
+            opens.cumsum() - 1, factors[owners], ratings.ravel(), opens.sum()
+        )
         yield _addressed(_SUMS, targets[opens], heavy_ids[opens], sums)
 
 

@@ -96,7 +96,7 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
 def moment_sums(
     owners: np.ndarray, vectors: np.ndarray, ratings: np.ndarray, n_owners: int
 ) -> np.ndarray:
-    """For sorted `owners`: each one's count, then the upper triangle of `[vector, rating]` squared."""
+    """Per sorted owner: a count, then the upper triangle of `[vector, rating]` squared."""
     first, second = np.triu_indices(vectors.shape[1] + 1)
     sums = np.zeros((n_owners, 1 + len(first)))
     sums[:, 0] = np.bincount(owners, minlength=n_owners)

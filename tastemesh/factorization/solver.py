@@ -89,7 +89,9 @@ class AlternatingSolver:
 
     def _lay_out(self, ratings: DataFrame, kind: str) -> DataFrame:
         own, other = f"{kind}_id", OTHER_ID[kind]
-        places = [f"{self._block(own)} AS block", f"{own} AS id", f"{self._block(other)} other_block"]
+        places = [
+            f"{self._block(own)} AS block", f"{own} AS id", f"{self._block(other)} other_block"
+        ]
         is_summed_elsewhere = F.expr(f"heavy_{own} AND NOT heavy_{other}")
         kept = ratings.where(~is_summed_elsewhere).selectExpr(
             *places, f"{other} AS other", "rating", f"heavy_{other} AND NOT heavy_{own} AS lent"

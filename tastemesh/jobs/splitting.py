@@ -14,7 +14,9 @@ from tastemesh.sources.tables import SCHEMAS
 HELD_OUT = "held_out"
 
 
-def make_test_split(spark: SparkSession, log: str, output: str, *, one_in: int = 5) -> dict[str, int]:
+def make_test_split(
+    spark: SparkSession, log: str, output: str, *, one_in: int = 5
+) -> dict[str, int]:
     """Hold out each user's latest ratings, one in `one_in` rounded down, as a test file.
 
     Ratings are ordered by time, a missing one first, and then by `seq_no`. `output` gets the text

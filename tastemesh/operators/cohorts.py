@@ -35,7 +35,7 @@ def blockbuster_degree(sets: AnchoredSets) -> int:
 
 
 class Cohorts:
-    """The correlations of the wanted users of `sets` with everyone, by cohort and by acquaintance."""
+    """How the wanted users of `sets` correlate with every cohort and acquaintance."""
 
     def __init__(self, sets: AnchoredSets) -> None:
         is_blockbuster = F.col("degree") > blockbuster_degree(sets)
@@ -65,13 +65,15 @@ class Cohorts:
         )
 
     def split_raters(self, pairs: DataFrame, raters: DataFrame) -> tuple[DataFrame, Strangers]:
-        """For each pair, the item's `raters` who are comparable acquaintances, and the strangers."""
+        """Each pair's comparable acquaintances among the item's `raters`, and the strangers."""
         cohort_of = self._users.toDF("neighbor_id", "neighbor_cohort")
         raters = materialize(skew_join(raters, cohort_of, "neighbor_id"), "raters")
         # A user is no stranger to themselves, and has no weight either.
         selves = self._users.selectExpr("owner", "owner", "double(NULL)")
         keys = ("user_id", "item_id")
-        known = intersect_lists(pairs, self.acquaintances.union(selves), raters, keys, "neighbor_id")
+        known = intersect_lists(
+            pairs, self.acquaintances.union(selves), raters, keys, "neighbor_id"
+        )
         known = materialize(known, "known_raters")
 
         asking = skew_join(pairs, self._users.toDF("user_id", "cohort"), "user_id")
@@ -91,7 +93,7 @@ class Cohorts:
 
 
 class Strangers:
-    """`totals` has, for each pair and cohort, its `n` strangers' `similarity` and summed `deviation`."""
+    """Per pair and cohort, `totals` has `n` strangers' `similarity` and summed `deviation`."""
 
     def __init__(self, totals: DataFrame, known: DataFrame, raters: DataFrame) -> None:
         self.totals = totals

@@ -13,7 +13,9 @@ from tastemesh.operators.overlaps import Axis
 USER_PAIR = ("user_a", "user_b")
 
 
-def correlations(ratings: DataFrame, axis: Axis, *, involving: DataFrame | None = None) -> DataFrame:
+def correlations(
+    ratings: DataFrame, axis: Axis, *, involving: DataFrame | None = None
+) -> DataFrame:
     """`n_common` and `similarity` for every pair with at least two ratings in common.
 
     The correlation is centred on the shared ratings, rounded to nine decimals, and 0 if either side

@@ -30,7 +30,7 @@ class _Pool:
     strangers: Strangers | None = None
 
     def totals(self) -> DataFrame:
-        """Rows that each stand for `n` raters of one `similarity`, with their summed `deviation`."""
+        """Rows that stand for `n` raters of one `similarity`, with their summed `deviation`."""
         rows = self.listed.selectExpr(*PAIR, "similarity", "1L AS n", "deviation")
         return rows.union(self.strangers.totals.select(rows.columns)) if self.strangers else rows
 
@@ -63,7 +63,7 @@ class UserBasedPredictor:
     scale: RatingScale = FIVE_STARS
 
     def neighbors(self, pairs: DataFrame, k: int = DEFAULT_NEIGHBORS) -> DataFrame:
-        """Each pair's `k` best users: `rank`, `neighbor_id`, `similarity`, `rating`, `deviation`."""
+        """Each pair's `k` best `neighbor_id`s, with `rank`, `similarity` and their `rating`."""
         return self._pool(pairs).best(k)
 
     def predict(self, pairs: DataFrame, k: int | None = DEFAULT_NEIGHBORS) -> DataFrame:

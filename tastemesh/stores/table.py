@@ -130,7 +130,9 @@ class StoredTable:
         raise FileNotFoundError(f"no complete table in {self.location}")
 
     def _current(self, order: str, wanted: Column) -> DataFrame:
-        snapshot, *changes = (self._read_folder(n, order).where(wanted) for n in self._live_folders())
+        snapshot, *changes = (
+            self._read_folder(n, order).where(wanted) for n in self._live_folders()
+        )
         return self._apply(snapshot, changes)
 
     def _add_changes(self, changes: DataFrame, label: str) -> None:
@@ -145,8 +147,12 @@ class StoredTable:
             self._write(_SNAPSHOT, rows, label, self.properties())
         else:
             kept = self._apply(snapshot.limit(0), [*earlier, changes])
-            named = reduce(DataFrame.union, (rows.select(self.keys) for rows in [*earlier, changes]))
-            folded = named.distinct().join(kept.withColumn(_DELETED, F.lit(False)), self.keys, "left")
+            named = reduce(
+                DataFrame.union, (rows.select(self.keys) for rows in [*earlier, changes])
+            )
+            folded = named.distinct().join(
+                kept.withColumn(_DELETED, F.lit(False)), self.keys, "left"
+            )
             self._write(_FOLDED, folded.fillna(True, _DELETED), label)
 
     def _apply(self, snapshot: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
@@ -169,7 +175,9 @@ class StoredTable:
 
     def _read_folder(self, name: str, order: str) -> DataFrame:
         schema = StructType.fromJson(self._describe(name)["schema"])
-        rows = self.location.spark.read.schema(schema).parquet(self._copy(self.location / name, order))
+        rows = self.location.spark.read.schema(schema).parquet(
+            self._copy(self.location / name, order)
+        )
         return rows.select(schema.names)
 
     def _write(

@@ -49,4 +49,6 @@ def test_error_quantiles_are_null_without_errors(spark, empty_dir):
 def test_the_search_for_dense_tables_overlooks_no_neighbor(spark, larger_sample_dir):
     parts = common_sql.SPLIT, common_sql.USER_NEIGHBORS, common_sql.user_based("predicted")
     predictions = neighborhood.user_based_approximate(spark, larger_sample_dir).drop("n_neighbors")
-    assert_matches_sql(predictions, common_sql.statement(*parts, "FROM predicted"), larger_sample_dir)
+    assert_matches_sql(
+        predictions, common_sql.statement(*parts, "FROM predicted"), larger_sample_dir
+    )

@@ -176,7 +176,9 @@ def test_a_list_reaches_past_any_number_of_excluded_copies(spark):
         pairs_table(spark, [(0, item) for item in range(620, 900)]).toDF("query_id", "item_id"),
         k=10,
     )
-    assert [row.item_id for row in sorted(found.collect())] == [*range(619, 609, -1), *range(899, 889, -1)]
+    assert [
+        row.item_id for row in sorted(found.collect())
+    ] == [*range(619, 609, -1), *range(899, 889, -1)]
 
 
 @pytest.mark.parametrize(("unit_length", "cells_per_parent"), [(False, 256), (True, 8)])

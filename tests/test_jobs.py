@@ -145,7 +145,9 @@ def test_a_strict_run_does_not_accept_what_a_lenient_one_finished(spark, files):
 def test_a_trained_model_scores_pair_files_later_and_leaves_nothing_behind(spark, files, capsys):
     scratch_before = sorted(Path(checkpoint_root(spark).path).rglob("*"))
     params = AlsParams(rank=2, iterations=2)
-    trained = recommender.run_model_based(spark, files.ratings, files.pairs, files.output, params=params)
+    trained = recommender.run_model_based(
+        spark, files.ratings, files.pairs, files.output, params=params
+    )
     assert sorted(Path(checkpoint_root(spark).path).rglob("*")) == scratch_before
     assert not spark.sparkContext._jsc.getPersistentRDDs()
 
@@ -161,7 +163,9 @@ def test_the_exact_search_finds_what_hashing_misses(spark, files):
     options = ["--exact", "--threshold", "0.1"]
     assert cli.main(["similar-items", files.ratings, files.output, *options], spark) == 0
     assert keyed(SIMILARITY_FILE.read(spark, f"{files.output}/similar_items")) == every_pair
-    wide = recommender.run_similar_items(spark, files.ratings, f"{files.output}-1", banding=lsh.TEN_BANDS)
+    wide = recommender.run_similar_items(
+        spark, files.ratings, f"{files.output}-1", banding=lsh.TEN_BANDS
+    )
     assert keyed(SIMILARITY_FILE.read(spark, wide.output)) == SIMILAR
 
 
