@@ -60,7 +60,7 @@ class StoredTable:
         return self._current(self.sought_by[0], F.lit(True))
 
     def seek(self, column: str, ids: DataFrame) -> DataFrame | None:
-        """The current rows with one of a few `ids` in a `sought_by` column; None if they are many."""
+        """The current rows with one of `ids` in a `sought_by` column; None if the ids are many."""
         listed = sorted(row[0] for row in ids.dropna().distinct().take(MAX_SOUGHT_IDS + 1))
         if len(listed) > MAX_SOUGHT_IDS:
             return None
