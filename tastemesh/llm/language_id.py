@@ -28,6 +28,7 @@ MIN_SCORE = 0.5
 
 # Chance alone moves a count of n phrases by about this many times the root of n.
 _COUNT_NOISE = 0.25
+_LETTER = r"\p{L}"
 _PREDICTION = "lang_pred string, score double, bits_per_char double"
 
 
@@ -77,7 +78,7 @@ def fit(labelled: DataFrame, max_passages: int = MAX_PASSAGES) -> LanguageModel:
     drawn = labelled.join(sizes, "lang").where(draw("doc_id", "text") * F.col("n_docs") < 2 * quota)
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0)
     passages = drawn.select("lang", F.explode(cut).alias("passage"))
-    distinct = passages.where(F.col("passage").rlike(r"\p{L}")).distinct()
+    distinct = passages.where(F.col("passage").rlike(_LETTER)).distinct()
     chosen = top_k(distinct, ["lang"], ["xxhash64(passage)", "passage"], quota)
     samples = defaultdict(list)
     for lang, passage, _ in sorted(chosen.collect()):
@@ -105,8 +106,11 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, unchanged, that `identify` gives one of `languages` with at least `min_score`.
 
-    By default any learned language will do.
+    By default any learned language will do. If none was learned either, there is nothing to hold
+    against a text, and all that have a letter stay.
     """
+    if languages is None and not model.languages:
+        return docs.where(F.col("text").rlike(_LETTER))
     wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
     judged = with_derived(wrap(docs), "document.text", _PREDICTION, model.predict)
     accepted = F.col("lang_pred").isin(sorted(wanted)) & (F.col("score") >= min_score)

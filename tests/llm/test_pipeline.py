@@ -44,6 +44,12 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     ) == np.insert(ids, bounds[1:], 2).tobytes()
 
 
+def test_a_corpus_that_declares_no_language_keeps_its_readable_documents(spark, tmp_path):
+    docs = with_clashing_columns(docs_table(spark, enumerate(["kalo mitu", "ö", None, "", "404"])))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert kept.collect() == docs.where("doc_id < 2").collect()
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     docs_table(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     benchmark = literal_table(spark, [], "item_id bigint, text string")
