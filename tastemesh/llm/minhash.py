@@ -21,13 +21,13 @@ _LINKS = pa.schema([("node", pa.int64()), ("root", pa.int64())])
 class MinHasher:
     """When two texts are near copies, and how such pairs are found.
 
-    They are if the Jaccard similarity of their word shingles is `min_percent` or more. With the
-    default banding, a pair exactly at that threshold shares no bucket once in a million.
+    They are if the Jaccard similarity of their word shingles is `min_percent` or more. A lower
+    threshold needs more bands for the same `miss_rate`, which by default is one in 100,000.
     """
 
-    min_percent: int = 85
+    min_percent: int = 80
     shingle_words: int = 5
-    n_bands: int = 36
+    n_bands: int = 49
     band_size: int = 7
     seed: int = 0
 
@@ -39,6 +39,11 @@ class MinHasher:
     def n_hashes(self) -> int:
         return self.n_bands * self.band_size
 
+    @property
+    def miss_rate(self) -> float:
+        """The chance that a pair exactly at the threshold shares no bucket."""
+        return (1 - (self.min_percent / 100) ** self.band_size) ** self.n_bands
+
     def sketch(self, texts: pa.Array) -> list:
         """Per text: the size of its set, two halves of a digest of the set, and its buckets."""
         shingles, bounds = self.shingle_sets(texts)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tastemesh.llm import decontamination, language_id, near_duplicates, packing, quality
 from tastemesh.llm.documents import read_corpus_table
+from tastemesh.llm.minhash import MinHasher
 from tastemesh.llm.nearest_neighbors import nearest_neighbors
 from tastemesh.llm.secret_scan import BASE_RULES, BlobLedger
 from tastemesh.llm.tokenization import Encoder
@@ -23,6 +24,8 @@ END_OF_DOCUMENT_ID = 2
 QUERY_STRIDE = 20
 N_NEIGHBORS = 20
 
+CLOSE_COPIES = MinHasher(min_percent=85, n_bands=36)
+
 SITE_RULES = (
     SiteRule(BLOCK, "net"),
     SiteRule(ALLOW, "example.net", "/en/"),
@@ -104,8 +107,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies, and whether it is the one of them that is kept."""
-    components = near_duplicates.find_components(read_corpus_table(spark, data_dir, "documents"))
+    """Each document's group of `CLOSE_COPIES`, and whether it is the one of them that is kept."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    components = near_duplicates.find_components(docs, CLOSE_COPIES)
     return components.withColumn("kept", F.expr("doc_id <=> component_id"))
 
 

@@ -88,14 +88,14 @@ def lowest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) ->
     return {node: root(node) for node in parents}
 
 
-def near_copy_components(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
+def near_copy_components(texts: dict[int, str | None], percent: int) -> dict[int, tuple[int, int]]:
     """Each id's set size and component, from comparing every pair."""
     sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
     links = [
         (a, b)
         for a, b in combinations(sets, 2)
         if (common := len(sets[a] & sets[b]))
-        and 100 * common >= 85 * (len(sets[a]) + len(sets[b]) - common)
+        and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common)
     ]
     return {a: (len(sets[a]), root) for a, root in lowest_reachable(sets, links).items()}
 

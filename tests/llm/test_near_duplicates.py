@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
@@ -21,6 +22,8 @@ from tests.llm.support import (
 )
 from tests.support import assert_matches_sql, keyed
 
+HASHERS = {80: near_duplicates.DEFAULT_HASHER, 85: queries.CLOSE_COPIES}
+
 
 def numbered(prefix, first, end):
     return " ".join(f"{prefix}{i}" for i in range(first, end))
@@ -35,6 +38,16 @@ def test_signatures_agree_as_often_as_sets_overlap():
     assert agreement.std() == pytest.approx((0.85 * 0.15 / hasher.n_hashes) ** 0.5, rel=0.15)
 
 
+def test_pairs_at_the_threshold_are_missed_as_rarely_as_stated():
+    hasher = MinHasher(n_bands=5)
+    texts = [numbered(f"w{pair}x", 0, n_words) for pair in range(2000) for n_words in (104, 84)]
+    buckets = hasher.sketch(pa.array(texts))[3].flatten().to_numpy().reshape(len(texts), -1)
+    missed = (buckets[::2] != buckets[1::2]).all(axis=1)
+    assert missed.mean() == pytest.approx(hasher.miss_rate, abs=0.03)
+    assert HASHERS[80].miss_rate < 1e-5
+    assert HASHERS[85].miss_rate < 1e-6
+
+
 def test_stars_find_the_components_of_chains_and_hubs(spark):
     chain = random.Random(7).sample(range(-20, 100), 40)
     links = [*zip(chain, chain[1:], strict=False), *((500, leaf) for leaf in range(400, 450))]
@@ -44,16 +57,17 @@ def test_stars_find_the_components_of_chains_and_hubs(spark):
     assert keyed(found, 1) == {node: root for node, root in roots.items() if node != root}
 
 
-def test_odd_texts_boundaries_and_chains(spark):
+@pytest.mark.parametrize("percent", HASHERS)
+def test_odd_texts_boundaries_and_chains(spark, percent):
     long_text = prose(random.Random(8), 60_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "WORD\n", "one two", "two one", "Été", "été"]
-    texts += [
-        numbered("at", 0, 104), numbered("at", 0, 89), numbered("by", 0, 104), numbered("by", 0, 88)
-    ]
+    texts += [numbered("at", 0, 104), numbered("at", 0, percent + 4)]
+    texts += [numbered("by", 0, 104), numbered("by", 0, percent + 3)]
     texts += [numbered("slide", 6 * step, 104 + 6 * step) for step in (3, 0, 2, 1)]
     by_id = dict(enumerate([*texts, long_text, f"{long_text} and more"], -3))
     docs = with_clashing_columns(docs_table(spark, by_id.items()))
-    assert keyed(near_duplicates.find_components(docs), 1) == near_copy_components(by_id)
+    found = near_duplicates.find_components(docs, HASHERS[percent])
+    assert keyed(found, 1) == near_copy_components(by_id, percent)
 
 
 def test_links_across_the_tiles_of_a_crowded_bucket_are_kept(spark, monkeypatch):
@@ -69,13 +83,13 @@ def test_links_across_the_tiles_of_a_crowded_bucket_are_kept(spark, monkeypatch)
         texts += [" ".join(edited(variant, 1)) for _ in range(rng.choice([1, 2]))]
     rng.shuffle(texts)
     # With one hash, the documents that share its value are one crowded bucket and share no other.
-    hasher = MinHasher(n_bands=1, band_size=1)
+    hasher = replace(HASHERS[85], n_bands=1, band_size=1)
     buckets = hasher.sketch(pa.array(texts))[3].to_pylist()
     crowded = {
         i: text for i, text in enumerate(texts) if buckets[i] == max(buckets, key=buckets.count)
     }
     found = near_duplicates.find_components(docs_table(spark, crowded.items()), hasher)
-    assert keyed(found, 1) == near_copy_components(crowded)
+    assert keyed(found, 1) == near_copy_components(crowded, 85)
 
 
 def test_one_row_of_each_group_stays(spark):
