@@ -28,7 +28,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of near copies, and one of any repeated rows."""
+    """Keep the lowest id of each group of near copies, and one of any repeated rows.
+
+    Near copies have five-word shingles with a similarity of 0.8 or more. A null or blank text is a
+    copy of nothing, and a row without an id stays.
+    """
     return near_duplicates.deduplicate(docs)
 
 
