@@ -36,7 +36,10 @@ def with_derived(
 
     @F.arrow_udf(struct)
     def derive(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([derive_chunk(chunk) for chunk in _chunks(values)])
+        derived = pa.concat_arrays([derive_chunk(chunk) for chunk in _chunks(values)])
+        # A worker outlives its task, and would otherwise keep the most that it ever needed.
+        pa.default_memory_pool().release_unused()
+        return derived
 
     # A filter is not pushed through a generator, where it would run the kernel a second time.
     return rows.select("*", F.inline(F.array(derive(source))))

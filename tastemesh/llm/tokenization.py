@@ -6,7 +6,7 @@ import hashlib
 import os
 from array import array
 from functools import cached_property
-from itertools import compress, pairwise
+from itertools import pairwise
 from operator import itemgetter
 from pathlib import Path
 
@@ -21,9 +21,8 @@ from tastemesh.llm.words import WHITESPACE, joined_bytes
 ID_TYPE = np.dtype("<u4")
 
 # A task forgets the words that it has encoded when they take this much memory.
-MAX_CACHE_BYTES = 96 * 1024**2
+MAX_CACHE_BYTES = 24 * 1024**2
 
-_BYTES_PER_CACHE_ENTRY = 150
 _WORDS_PER_RUN = 64
 _STOPS = b".,;:!?"
 _PROBE = "It's 12  words, or so? No! Say: so.\n\n\t'Twas café\r\n«à  Σ» ́x;\vy\f- \n"
@@ -39,8 +38,7 @@ class Encoder:
     def __init__(self, name: str, definition: str) -> None:
         self.version = f"{name}@{hashlib.sha256(definition.encode()).hexdigest()[:12]}"
         self._definition = definition
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._forget_words()
         self._cuts_at_words = _splits_after_words(tokenizers.Tokenizer.from_str(definition))
 
     @classmethod
@@ -56,22 +54,28 @@ class Encoder:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = to_binaries(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, word_bounds = joined_bytes(self._ids_of(distinct).take(words.indices))
+        ids, word_bounds = joined_bytes(self._ids_of(words.dictionary).take(words.indices))
         id_bounds = word_bounds[cuts.searchsorted(text_bounds)] // ID_TYPE.itemsize
         return np.frombuffer(ids, np.uint32), id_bounds
 
-    def _ids_of(self, words: list[bytes]) -> pa.Array:
-        if self._known_bytes > MAX_CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        found = pa.array(list(map(self._known.get, words)), pa.large_binary())
-        is_new = found.is_null()
-        new_words = list(compress(words, is_new.to_numpy(zero_copy_only=False).tolist()))
-        new_ids = self._encode_words(new_words)
-        self._known.update(zip(new_words, new_ids.to_numpy(zero_copy_only=False), strict=True))
-        self._known_bytes += sum(map(len, new_words)) + new_ids.nbytes
-        self._known_bytes += _BYTES_PER_CACHE_ENTRY * len(new_words)
-        return pc.replace_with_mask(found, is_new, new_ids)
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Known ones are kept in arrays, far smaller than a dict."""
+        if self._known_words.nbytes + self._known_ids.nbytes > MAX_CACHE_BYTES:
+            self._forget_words()
+        asked_at = pc.index_in(self._known_words, value_set=words).fill_null(-1).to_numpy()
+        asked = np.flatnonzero(asked_at >= 0)
+        places = np.full(len(words), -1)
+        places[asked_at[asked]] = asked
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._known_words) + np.arange(len(new))
+        new_words = words.take(new)
+        new_ids = self._encode_words(new_words.to_numpy(zero_copy_only=False).tolist())
+        self._known_words = pa.concat_arrays([self._known_words, new_words])
+        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return self._known_ids.take(places)
+
+    def _forget_words(self) -> None:
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def _encode_words(self, words: list[bytes]) -> pa.Array:
         """The ids of each word. A call costs as much as a word, so words go in runs.
