@@ -63,7 +63,7 @@ def solve_relaxation(
     the patterns that are worth more than the one sequence they cost enter the basis.
     """
     basis, amounts = greedy_basis(sizes, demand, capacity)
-    inverse = np.linalg.inv(basis.T)
+    inverse = _inverted(basis.T)
     lower_bound = sizes @ demand / capacity
     for _ in range(MAX_PRICING_ROUNDS if len(sizes) else 0):
         prices = inverse.sum(axis=0)
@@ -159,3 +159,20 @@ def _copies(pattern: np.ndarray, supply: np.ndarray) -> int:
     """How often a pattern can be filled from the supply."""
     used = pattern > 0
     return int((supply[used] // pattern[used]).min())
+
+
+def _inverted(matrix: np.ndarray) -> np.ndarray:
+    """Gauss-Jordan elimination with row pivoting.
+
+    OpenBLAS's threaded inverse can deadlock in a process that has forked, as starting Spark does.
+    """
+    size = len(matrix)
+    work = np.hstack([matrix, np.eye(size)])
+    for column in range(size):
+        pivot = column + np.abs(work[column:, column]).argmax()
+        scaled = work[pivot] / work[pivot, column]
+        work[pivot] = work[column]
+        rows = np.flatnonzero(work[:, column])
+        work[rows] -= np.outer(work[rows, column], scaled)
+        work[column] = scaled
+    return work[:, size:].copy()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict
 from itertools import product
@@ -65,6 +67,15 @@ def test_thousands_of_lengths_pack_tightly():
     assert filled.mean() > 0.995 * 4096
 
 
+def test_planning_ends_in_a_process_that_has_forked():
+    script = (
+        "import os; from tastemesh.llm.cutting_stock import PackingPlan; "
+        "os.fork() or os._exit(0); PackingPlan(dict.fromkeys(range(1, 513), 10), 512)"
+    )
+    root = Path(cutting_stock.__file__).parents[2]
+    subprocess.run([sys.executable, "-c", script], cwd=root, check=True, timeout=60)
+
+
 def test_sequences_give_back_every_document(spark, ids_of):
     rng = random.Random(4)
     texts = [
