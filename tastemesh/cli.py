@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from tastemesh.factorization.model import DEFAULT_PARAMS, AlsParams
 from tastemesh.functions.hashing import PositionalHashes, SeededHashes
-from tastemesh.jobs import loading, merging, recommender, splitting
+from tastemesh.jobs import erasing, loading, merging, recommender, splitting
 from tastemesh.jobs.run import Input
 from tastemesh.operators.jaccard import DEFAULT_THRESHOLD
 from tastemesh.operators.lsh import FOUR_BANDS, Banding
@@ -35,6 +35,7 @@ _PATH_HELP = {
     "log": "a Parquet table of seq_no, user_id, item_id, rating and rated_at",
     "landing": "the folder in which rating files arrive",
     "store": "the folder that the table is kept in",
+    "users": "a Parquet table with the user_id of each account to erase",
 }
 _LISTED_ROWS = 20
 
@@ -208,6 +209,9 @@ def _add_merges(commands: _Commands) -> None:
     watch = commands.add("watch-ratings", merging.watch_rating_files, "landing", "store")
     watch.add_argument("--interval", help="keep watching, with a batch this often")
     watch.add_argument("--header", default=RATING_FILE_HEADER, help="the files' header line")
+    erase = commands.add("erase-users", erasing.erase_listed_users, "users")
+    erase.add_argument("--rating-store", help="the folder that merge-ratings keeps")
+    erase.add_argument("--similar-item-store", help="the folder that merge-similar-items keeps")
 
 
 def _add_plans(commands: _Commands) -> None:

@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh.operators.joins import skew_join
 from tastemesh.operators.ratings import KINDS, PAIR, current_ratings, mean_ratings, unusable_rows
 from tastemesh.operators.reshaping import stack
 from tastemesh.session import run_together
 from tastemesh.sources.location import Location
+from tastemesh.sources.scratch import materialize
 from tastemesh.stores.table import StoredTable
 
 # Logs number their rows independently, so a later log outranks an earlier one whatever the seq_no.
@@ -59,6 +61,15 @@ class RatingStore:
         )
         return n_set_aside
 
+    def erase(self, users: DataFrame) -> None:
+        """Take out all rows of each `user_id`, also those that were set aside."""
+        self._current.expunge("user_id", users)
+        self._set_aside.expunge("user_id", users)
+
+    def superseded_folders(self) -> list[str]:
+        """Paths that no new reader needs."""
+        return self._current.superseded_folders() + self._set_aside.superseded_folders()
+
 
 class MeanStore:
     """`kind, id, n, mean_rating` for the users and items of a growing set of ratings.
@@ -68,10 +79,14 @@ class MeanStore:
     """
 
     def __init__(self, location: Location, kinds: Sequence[str] = KINDS) -> None:
+        self.location = location
         self.kinds = kinds
         self.ratings = RatingStore(location / "ratings")
         self._means = StoredTable(location / "means", ["kind", "id"], sought_by=["id"])
 
+    def exists(self) -> bool:
+        return self._means.exists()
+
     def read(self) -> DataFrame:
         """The current means."""
         return self._means.read()
@@ -86,3 +101,25 @@ class MeanStore:
             changed[kind] = mean_ratings(touched, key).withColumnRenamed(key, "id")
         self._means.merge(stack(changed, "kind"))
         return n_set_aside
+
+    def erase(self, users: DataFrame) -> None:
+        """Take out each `user_id`, and average the items that they rated again.
+
+        The means change first, so that after a stop the ratings still tell which items those are.
+        """
+        leaving = materialize(self.ratings.naming_any(users, ["user_id"]), "leaving")
+        if not leaving.isEmpty():
+            outdated, fresh = {}, {}
+            for kind in self.kinds:
+                key = f"{kind}_id"
+                touched = self.ratings.naming_any(leaving, [key])
+                staying = skew_join(touched, users, "user_id", "left_anti")
+                outdated[kind] = leaving.select(F.col(key).alias("id")).distinct()
+                fresh[kind] = mean_ratings(staying, key).withColumnRenamed(key, "id")
+            untouched = self.read().join(stack(outdated, "kind"), ["kind", "id"], "left_anti")
+            self._means.replace(untouched.unionByName(stack(fresh, "kind")))
+        self.ratings.erase(users)
+
+    def superseded_folders(self) -> list[str]:
+        """Paths that no new reader needs."""
+        return self.ratings.superseded_folders() + self._means.superseded_folders()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.operators.jaccard import DEFAULT_THRESHOLD, similar_pairs
+from tastemesh.operators.joins import skew_join
 from tastemesh.operators.ratings import PAIR, distinct_pairs
 from tastemesh.operators.similarities import ITEM_PAIR
 from tastemesh.sources.location import Location
@@ -17,6 +18,7 @@ class SimilarItemStore:
     """All pairs `item_a < item_b` whose Jaccard reaches `threshold`, and who rated what."""
 
     def __init__(self, location: Location, threshold: float = DEFAULT_THRESHOLD) -> None:
+        self.location = location
         self.threshold = threshold
         self._interactions = StoredTable(location / "interactions", PAIR, sought_by=PAIR)
         self._pairs = StoredTable(location / "pairs", ITEM_PAIR, sought_by=ITEM_PAIR)
@@ -43,8 +45,27 @@ class SimilarItemStore:
         incoming = materialize(distinct_pairs(log), "incoming")
         self._interactions.insert_new(incoming)
         touched = materialize(incoming.select("item_id").distinct(), "touched_items")
+        return self._rescore(touched, self._around(touched))
+
+    def erase(self, users: DataFrame) -> None:
+        """Take out each `user_id`, and search again for the pairs of the items that they rated.
+
+        The pairs change first, so that after a stop the raters still tell which items those are.
+        """
+        leaving = self._interactions.naming_any({"user_id": users})
+        touched = materialize(leaving.select("item_id").distinct(), "touched_items")
+        if not touched.isEmpty():
+            staying = skew_join(self._around(touched), users, "user_id", "left_anti")
+            self._rescore(touched, materialize(staying, "staying"))
+            self._interactions.expunge("user_id", users)
+
+    def superseded_folders(self) -> list[str]:
+        """Paths that no new reader needs."""
+        return self._interactions.superseded_folders() + self._pairs.superseded_folders()
+
+    def _rescore(self, touched: DataFrame, interactions: DataFrame) -> DataFrame:
         old = self._pairs.naming_any(dict.fromkeys(ITEM_PAIR, touched))
-        new = self._search(self._around(touched), touched)
+        new = self._search(interactions, touched)
         changes = materialize(_differences(old, new), "pair_changes")
         self._pairs.merge(
             upserts=changes.where("status != 'removed'").selectExpr(

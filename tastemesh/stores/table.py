@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastemesh.operators.joins import rows_naming_any
+from tastemesh.operators.joins import rows_naming_any, skew_join
 from tastemesh.sources.location import Location
 
 # After this many folders of changes, the next merge folds them into one. The whole table is
@@ -112,6 +112,16 @@ class StoredTable:
         """Add those of `rows` whose key is not stored yet. Reading them back needs no join."""
         self._add_changes(rows.join(self.lookup(rows), self.keys, "left_anti"), label="")
 
+    def expunge(self, column: str, ids: DataFrame) -> None:
+        """Write a snapshot without the rows that have one of `ids` in `column`, if there are any.
+
+        A delete only hides a row. After this, no folder that a new reader needs holds it.
+        """
+        rows = self.read()
+        if not skew_join(rows, ids, column, "left_semi").isEmpty():
+            kept = skew_join(rows, ids, column, "left_anti").select(rows.columns)
+            self.replace(kept, self.properties())
+
     def superseded_folders(self) -> list[str]:
         """Paths that no new reader needs. The table never deletes them; that is up to its owner."""
         live = self._live_folders()
