@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,10 +17,10 @@ CHUNK_BYTES = 3 * 1024**2
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+Kernel = Callable[[pa.Array], Sequence]
 
-def with_derived(
-    rows: DataFrame, source: Column | str, schema: str, kernel: Callable[[pa.Array], Sequence]
-) -> DataFrame:
+
+def with_derived(rows: DataFrame, source: Column | str, schema: str, kernel: Kernel) -> DataFrame:
     """Append the columns of `schema`, which `kernel` computes from chunks of `source`.
 
     Only `source` goes to Python, and a chunk exceeds `CHUNK_BYTES` only if one value does. A
@@ -45,6 +47,15 @@ def with_derived(
     return rows.select("*", F.inline(F.array(derive(source))))
 
 
+def kept_by_workers(spark: SparkSession, kernel: Kernel) -> Kernel:
+    """A `kernel` of bounded size that each Python worker loads once, not once for every task.
+
+    What it caches thus serves the worker's next task too, until the worker turns to other work.
+    """
+    shared = spark.sparkContext.broadcast(_ByValue(kernel))
+    return lambda values: shared.value(values)
+
+
 def bounds_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where consecutive runs of these sizes start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -80,6 +91,16 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
+class _ByValue:
+    """Unpickles as the kernel, code included, which a broadcast would only refer to by name."""
+
+    def __init__(self, kernel: Kernel) -> None:
+        self._kernel = kernel
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._kernel),)
+
+
 def _chunks(values: pa.Array) -> Iterator[pa.Array]:
     if len(values) <= 1 or values.nbytes <= CHUNK_BYTES:
         yield values

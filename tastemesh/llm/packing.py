@@ -14,7 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemesh.llm.batches import bounds_of, owners_of, to_binaries, to_lists, with_derived
+from tastemesh.llm.batches import (
+    bounds_of,
+    kept_by_workers,
+    owners_of,
+    to_binaries,
+    to_lists,
+    with_derived,
+)
 from tastemesh.llm.cutting_stock import PackingPlan
 from tastemesh.llm.tokenization import ID_TYPE, Encoder
 from tastemesh.operators.ordering import with_position
@@ -34,7 +41,8 @@ def cut_into_pieces(
     little-endian unsigned 32-bit integers. A null or empty text is `end_id` alone. Every row is a
     document, also if its `doc_id` is null or repeated. Other columns are ignored.
     """
-    kernel = partial(_pieces, encoder=encoder, end_id=end_id, capacity=capacity)
+    cut = partial(_pieces, encoder=encoder, end_id=end_id, capacity=capacity)
+    kernel = kept_by_workers(docs.sparkSession, cut)
     tokenized = with_derived(docs.select("doc_id", "text"), "text", _PIECES, kernel)
     return tokenized.select("doc_id", "doc_tokens", F.inline_outer("pieces"))
 

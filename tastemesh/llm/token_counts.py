@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemesh.llm.batches import rows_to_lists, with_derived
+from tastemesh.llm.batches import kept_by_workers, rows_to_lists, with_derived
 from tastemesh.llm.tokenization import Encoder
 from tastemesh.operators.ordering import top_k
 from tastemesh.sources.location import Location
@@ -124,7 +124,8 @@ def _count(docs: DataFrame, encoders: Sequence[Encoder]) -> DataFrame:
         "coalesce(octet_length(text), 0L) AS n_bytes",
         "text",
     )
-    kernel = partial(_token_counts, encoders=list(by_version.values()))
+    count_tokens = partial(_token_counts, encoders=list(by_version.values()))
+    kernel = kept_by_workers(docs.sparkSession, count_tokens)
     counted = with_derived(described, "text", "counts array<bigint>", kernel).drop("text")
     counted = materialize(counted, "token_counts")
     preference = ["n_bytes", "counts", "source", "lang"]

@@ -1,4 +1,4 @@
-"""Token ids from a `tokenizers` vocabulary file, encoding each distinct word once per task."""
+"""Token ids from a `tokenizers` vocabulary file, reusing the ids of words that recur."""
 
 from __future__ import annotations
 
@@ -20,9 +20,11 @@ from tastemesh.llm.words import WHITESPACE, joined_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-# A task forgets the words that it has encoded when they take this much memory.
-MAX_CACHE_BYTES = 24 * 1024**2
+# An encoder forgets the rarer half of the words that it knows when they take this much memory.
+MAX_CACHE_BYTES = 16 * 1024**2
 
+_OFFSET_BYTES = 16
+_USE_DECAY = 0.75
 _WORDS_PER_RUN = 64
 _STOPS = b".,;:!?"
 _PROBE = "It's 12  words, or so? No! Say: so.\n\n\t'Twas café\r\n«à  Σ» ́x;\vy\f- \n"
@@ -38,7 +40,8 @@ class Encoder:
     def __init__(self, name: str, definition: str) -> None:
         self.version = f"{name}@{hashlib.sha256(definition.encode()).hexdigest()[:12]}"
         self._definition = definition
-        self._forget_words()
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
+        self._uses = np.zeros(0, np.float32)
         self._cuts_at_words = _splits_after_words(tokenizers.Tokenizer.from_str(definition))
 
     @classmethod
@@ -61,7 +64,7 @@ class Encoder:
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. Known ones are kept in arrays, far smaller than a dict."""
         if self._known_words.nbytes + self._known_ids.nbytes > MAX_CACHE_BYTES:
-            self._forget_words()
+            self._forget_rare_words()
         asked_at = pc.index_in(self._known_words, value_set=words).fill_null(-1).to_numpy()
         asked = np.flatnonzero(asked_at >= 0)
         places = np.full(len(words), -1)
@@ -72,10 +75,19 @@ class Encoder:
         new_ids = self._encode_words(new_words.to_numpy(zero_copy_only=False).tolist())
         self._known_words = pa.concat_arrays([self._known_words, new_words])
         self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[places] += 1
         return self._known_ids.take(places)
 
-    def _forget_words(self) -> None:
-        self._known_words = self._known_ids = pa.array([], pa.large_binary())
+    def _forget_rare_words(self) -> None:
+        """Keep the most used words that fit in half the cache. Past uses count less from now on."""
+        order = np.argsort(-self._uses, kind="stable")
+        lengths = pc.add(pc.binary_length(self._known_words), pc.binary_length(self._known_ids))
+        filled = np.cumsum(lengths.to_numpy()[order] + _OFFSET_BYTES)
+        kept = np.sort(order[filled <= MAX_CACHE_BYTES // 2])
+        self._known_words = self._known_words.take(kept)
+        self._known_ids = self._known_ids.take(kept)
+        self._uses = self._uses[kept] * _USE_DECAY
 
     def _encode_words(self, words: list[bytes]) -> pa.Array:
         """The ids of each word. A call costs as much as a word, so words go in runs.

@@ -15,6 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tastemesh.llm import tokenization
+from tastemesh.llm.batches import kept_by_workers, with_derived
 from tastemesh.llm.token_counts import TokenRollup
 from tastemesh.llm.tokenization import Encoder
 from tests.llm.support import ODD_TEXTS, docs_table, with_clashing_columns
@@ -49,6 +50,35 @@ def test_a_full_cache_starts_afresh(monkeypatch):
         assert_encodes_like(*loaded(VOCABULARIES[0]), ODD_TEXTS)
 
 
+def test_a_full_cache_keeps_its_frequent_words(monkeypatch):
+    monkeypatch.setattr(tokenization, "MAX_CACHE_BYTES", 2000)
+    encoder, plain = Encoder.load(VOCABULARIES[0]), loaded(VOCABULARIES[0])[1]
+    encoded, encode_words = Counter(), encoder._encode_words
+
+    def counting(words):
+        encoded.update(words)
+        return encode_words(words)
+
+    monkeypatch.setattr(encoder, "_encode_words", counting)
+    for batch in [*range(10), *range(10)]:
+        rare = " ".join(f"rare{batch}x{number}" for number in range(30))
+        assert_encodes_like(encoder, plain, [f"{rare} frequent"])
+    assert (encoded[b" frequent"], encoded[b" rare0x29"]) == (1, 2)
+
+
+def test_a_worker_keeps_its_kernel_from_task_to_task(spark):
+    earlier = []
+
+    def count_calls(values):
+        earlier.append(len(values))
+        return [[len(earlier)] * len(values)]
+
+    n_tasks = 8 * spark.sparkContext.defaultParallelism
+    rows = spark.range(n_tasks, numPartitions=n_tasks)
+    counted = with_derived(rows, "id", "n_calls int", kept_by_workers(spark, count_calls))
+    assert max(row.n_calls for row in counted.collect()) > 1
+
+
 def test_a_tokenizer_that_joins_words_gets_whole_texts():
     plain = tokenizers.Tokenizer.from_str(loaded(VOCABULARIES[1])[1].to_str())
     plain.pre_tokenizer = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=True)
