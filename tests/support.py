@@ -143,6 +143,18 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the Spark jobs of `action` read from files."""
+    return _stage_total(spark, action, "inputRecords")
+
+
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    return _stage_total(spark, action, "shuffleWriteRecords")
+
+
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    return _stage_total(spark, action, "shuffleWriteBytes")
+
+
+def _stage_total(spark: SparkSession, action: Callable[[], object], metric: str) -> int:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -154,7 +166,8 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     stages = {
         s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds
     }
-    return sum(store.lastStageAttempt(s).inputRecords() for s in stages if tracker.getStageInfo(s))
+    attempts = (store.lastStageAttempt(s) for s in stages if tracker.getStageInfo(s))
+    return sum(getattr(attempt, metric)() for attempt in attempts)
 
 
 def _plain(column_type: pa.DataType) -> object:
