@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.hashing import HashFamily, SeededHashes
-from tastemesh.operators.joins import skew_join
+from tastemesh.operators.joins import count_by, skew_join
 from tastemesh.operators.ordering import dense_index
-from tastemesh.sources.scratch import materialize
+from tastemesh.operators.tiling import spread
+from tastemesh.sources.scratch import materialize, materialize_measuring
+
+# The raters of an item with more rows than this are hashed where they lie, not gathered.
+MAX_GATHERED_RATERS = 10_000
 
 _HASHES_PER_SLICE = 16
 
@@ -39,17 +43,36 @@ def estimate_jaccard(rated: DataFrame, item_pairs: DataFrame, n_slices: int = 10
     """The share of min-hashes on which two rated items agree, as `estimate`.
 
     There are 16 hashes to a slice, so the standard error is at most `0.125 / sqrt(n_slices)`.
-    Slices are aggregated as separate groups, because Spark cannot compile one very wide aggregate.
     """
-    sliced = rated.withColumn("slice", F.expr(f"explode(sequence(1, {n_slices}))"))
-    slices = (
-        sliced.withColumn("salted_user", F.xxhash64("slice", "user_id"))
-        .groupBy("item_id", "slice")
-        .agg(min_hashes(SeededHashes(), _HASHES_PER_SLICE, "salted_user"))
-    )
-    whole = "flatten(sort_array(collect_list((slice, signature))).signature) AS signature"
-    signed = materialize(slices.groupBy("item_id").agg(F.expr(whole)), "signatures")
+    rated = rated.select("item_id", "user_id")
+    counts, (n_rows,) = materialize_measuring(count_by(rated, "item_id", "n"), "counts", "sum(n)")
+    crowded = materialize(counts.where(f"n > {MAX_GATHERED_RATERS}"), "crowded_items")
+    # Gathering an item's raters first spares shuffling a partial signature for nearly every row.
+    ordinary = skew_join(rated, crowded, "item_id", "left_anti")
+    gathered = _lowest_raters(spread(ordinary, "item_id", n_output=n_rows * n_slices), n_slices)
+    in_place = _lowest_raters(skew_join(rated, crowded, "item_id", "left_semi"), n_slices)
+    signed = materialize(gathered.union(in_place), "signatures")
     n_equal = "size(filter(signature_a, (hash, i) -> hash = signature_b[i]))"
     return with_signatures(item_pairs, signed).selectExpr(
         "item_a", "item_b", f"{n_equal} / size(signature_a) AS estimate"
     )
+
+
+def _lowest_raters(rated: DataFrame, n_slices: int) -> DataFrame:
+    """Each item's `signature`, which names each min-hash by the rater who has it.
+
+    Raters agree just where their hashes do, but they repeat, and so take far less room. Slices are
+    aggregated as separate groups, because Spark cannot compile one very wide aggregate.
+    """
+    numbers = range(1, _HASHES_PER_SLICE + 1)
+    hashes = (f"{SeededHashes().expression('salted_user', k)} AS hash_{k}" for k in numbers)
+    lowest = ", ".join(f"min_by(user_id, hash_{k})" for k in numbers)
+    slices = (
+        rated.withColumn("slice", F.expr(f"explode(sequence(1, {n_slices}))"))
+        .withColumn("salted_user", F.xxhash64("slice", "user_id"))
+        .selectExpr("*", *hashes)
+        .groupBy("item_id", "slice")
+        .agg(F.expr(f"array({lowest}) AS signature"))
+    )
+    whole = "flatten(sort_array(collect_list((slice, signature))).signature) AS signature"
+    return slices.groupBy("item_id").agg(F.expr(whole))
