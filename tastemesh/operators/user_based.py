@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.numeric import FIVE_STARS, RatingScale
 from tastemesh.operators.cohorts import Cohorts, Strangers, blockbuster_degree
-from tastemesh.operators.joins import count_by, intersect_lists, skew_join
+from tastemesh.operators.histories import Histories
+from tastemesh.operators.joins import intersect_lists, skew_join
 from tastemesh.operators.ordering import top_k
 from tastemesh.operators.overlaps import NEAREST, USERS, AnchoredSets
 from tastemesh.operators.pearson import correlate_sets
@@ -101,7 +103,8 @@ class UserBasedPredictor:
                 F.expr("sum(if(similarity < 0, n, 0)) AS n_negative"),
             )
         )
-        pool = skew_join(pairs, count_by(self.train, "item_id", "n_raters"), "item_id", "left")
+        counts = self._histories.items.selectExpr("item_id", "degree AS n_raters")
+        pool = skew_join(pairs, counts, "item_id", "left")
         return pool.join(comparable, PAIR, "left").fillna(0)
 
     def recommend(self, n: int = 10, k: int = DEFAULT_NEIGHBORS) -> DataFrame:
@@ -119,6 +122,10 @@ class UserBasedPredictor:
             n=n,
         )
 
+    @cached_property
+    def _histories(self) -> Histories:
+        return Histories(self.train)
+
     def _raters(self) -> DataFrame:
         """Every training rating as a neighbour would contribute it."""
         raters = leave_one_out_means(self.train).selectExpr(
@@ -135,6 +142,8 @@ class UserBasedPredictor:
         return USERS.both_ways(materialize(found, "weights"))
 
     def _pool(self, pairs: DataFrame, needed: str = "similarity > 0") -> _Pool:
+        if self._histories.can_be_carried():
+            return _Pool(self._histories.comparable_raters(pairs).where(needed))
         users = pairs.select("user_id").distinct()
         weights, raters = run_together(
             pairs.sparkSession, [lambda: self._weights(users, needed), self._raters]
@@ -157,7 +166,9 @@ class UserBasedPredictor:
         return self.scale.clamp(mean + applied)
 
     def _answer(self, targets: DataFrame, offsets: DataFrame, keys: list[str]) -> DataFrame:
-        known = with_mean(with_mean(targets, self.train, "user"), self.train, "item")
+        means = self._histories.users.selectExpr("user_id", "mean_rating AS user_mean")
+        counts = self._histories.items.selectExpr("item_id", "degree AS item_count")
+        known = skew_join(skew_join(targets, means, "user_id", "left"), counts, "item_id", "left")
         mean = F.col("user_mean")
         prediction = (
             F.when(mean.isNull(), self.scale.default)
