@@ -7,44 +7,40 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.operators.joins import skew_join
-from tastemesh.operators.profiling import matrix_shape
 from tastemesh.operators.ratings import KINDS, OTHER_ID
 from tastemesh.session import run_together, shuffle_partitions
 
-MAX_BROADCAST_BYTES = 64 * 1024**2
+# One side is broadcast anew for every step, so it has to be small.
+MAX_BROADCAST_BYTES = 4 * 1024**2
 
 _MIN_RATINGS_PER_TASK = 50_000
 
 
+def can_broadcast(ratings: DataFrame, bytes_per_id: int) -> bool:
+    """Whether a table of all users, and one of all items, are small enough to broadcast."""
+    n_ids = ratings.agg(*(F.approx_count_distinct(f"{kind}_id") for kind in KINDS)).first()
+    return max(n_ids) * bytes_per_id <= MAX_BROADCAST_BYTES
+
+
 class AlternatingLayout:
     """Joins ratings to a table with one row per user or per item. Use it as a context manager.
 
-    The ids are counted first. If a table for either side is small enough to broadcast, the ratings
-    are cached twice, sorted by user and by item, so that no step needs a shuffle. No group can be
-    large then, since it has at most one row for each id of the other side. Beyond that size every
-    step is an ordinary shuffle join.
+    It is for ratings that `can_broadcast`. They are cached twice, sorted by user and by item, so
+    that no step needs a shuffle. No group can be large, since it has at most one row for each id of
+    the other side.
     """
 
-    def __init__(self, ratings: DataFrame, bytes_per_id: int) -> None:
+    def __init__(self, ratings: DataFrame) -> None:
         self.ratings = ratings
-        self._bytes_per_id = bytes_per_id
         self._sorted_by: dict[str, DataFrame] = {}
 
-    @property
-    def is_presorted(self) -> bool:
-        """Whether `joined` keeps all rows of an id together, in order of id."""
-        return bool(self._sorted_by)
-
     def __enter__(self) -> Self:
         spark = self.ratings.sparkSession
-        shape = matrix_shape(self.ratings).first()
-        if max(shape.n_users, shape.n_items) * self._bytes_per_id <= MAX_BROADCAST_BYTES:
-            width = min(shape.n_pairs // _MIN_RATINGS_PER_TASK + 1, shuffle_partitions(spark))
-            for kind in KINDS:
-                spread = self.ratings.repartition(width, f"{kind}_id")
-                self._sorted_by[kind] = spread.sortWithinPartitions(f"{kind}_id").persist()
-            run_together(spark, (rows.count for rows in self._sorted_by.values()))
+        width = min(self.ratings.count() // _MIN_RATINGS_PER_TASK + 1, shuffle_partitions(spark))
+        for kind in KINDS:
+            spread = self.ratings.repartition(width, f"{kind}_id")
+            self._sorted_by[kind] = spread.sortWithinPartitions(f"{kind}_id").persist()
+        run_together(spark, (rows.count for rows in self._sorted_by.values()))
         return self
 
     def __exit__(self, *_: object) -> None:
@@ -53,6 +49,4 @@ class AlternatingLayout:
 
     def joined(self, kind: str, other_side: DataFrame) -> DataFrame:
         """The ratings with the columns of `other_side`, ready to be grouped by `kind`."""
-        if self.is_presorted:
-            return self._sorted_by[kind].join(F.broadcast(other_side), OTHER_ID[kind])
-        return skew_join(self.ratings, other_side, OTHER_ID[kind])
+        return self._sorted_by[kind].join(F.broadcast(other_side), OTHER_ID[kind])

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh.factorization import blocks, kernels
+from tastemesh.factorization.solver import AlternatingSolver
 from tastemesh.functions.numeric import FIVE_STARS, RatingScale
-from tastemesh.operators.alternating import AlternatingLayout
+from tastemesh.operators.alternating import AlternatingLayout, can_broadcast
 from tastemesh.operators.joins import skew_join
 from tastemesh.operators.ratings import PAIR, overall_mean, with_mean
 from tastemesh.sources.scratch import materialize
@@ -49,24 +52,39 @@ def predict_with_biases(
     if sweeps < 1:
         raise ValueError(f"sweeps must be at least 1, got {sweeps}")
     mean = overall_mean(train, scale.default)
-    residuals = train.select(*PAIR, (F.col("rating") - mean).alias("residual"))
+    residuals = train.select(*PAIR, (F.col("rating") - mean).alias("rating"))
+    fit = _biases_by_broadcast if can_broadcast(train, _BIAS_ROW_BYTES) else _biases_by_blocks
+    users, items = fit(residuals, sweeps, regularization)
+    biased = skew_join(pairs, users.toDF("user_id", "user_bias"), "user_id", "left")
+    biased = skew_join(biased, items.toDF("item_id", "item_bias"), "item_id", "left")
+    total = F.expr("coalesce(user_bias, 0) + coalesce(item_bias, 0)") + mean
+    return biased.select(*PAIR, scale.clamp(total).alias("prediction"))
+
+
+def _biases_by_blocks(residuals: DataFrame, sweeps: int, regularization: float) -> list[DataFrame]:
+    """The user and the item offsets, fitted as vectors of length one."""
+    damped = partial(kernels.damped_means, regularization=regularization)
+    with AlternatingSolver(residuals) as steps:
+        start = steps.users.withColumn("factors", F.array(F.lit(0.0)))
+        sides = steps.alternate(start, blocks.Rule(1, kernels.residual_sums, damped), sweeps)
+    return [side.selectExpr(key, "factors[0] bias") for key, side in zip(PAIR, sides, strict=True)]
 
+
+def _biases_by_broadcast(
+    residuals: DataFrame, sweeps: int, regularization: float
+) -> list[DataFrame]:
     def fit(kind: str, rows: DataFrame) -> DataFrame:
-        bias = F.expr(f"avg(residual - bias) / {1 + regularization}D AS bias")
+        bias = F.expr(f"avg(rating - bias) / {1 + regularization}D AS bias")
         return rows.groupBy(f"{kind}_id").agg(bias)
 
-    with AlternatingLayout(residuals, _BIAS_ROW_BYTES) as layout:
+    with AlternatingLayout(residuals) as layout:
         items = fit("item", residuals.withColumn("bias", F.lit(0.0)))
         for sweep in range(1, sweeps):
             if sweep % _SWEEPS_PER_TABLE == 0:
                 items = materialize(items, "item_biases")
             items = fit("item", layout.joined("item", fit("user", layout.joined("user", items))))
         items = materialize(items, "item_biases")
-        users = materialize(fit("user", layout.joined("user", items)), "user_biases")
-    biased = skew_join(pairs, users.toDF("user_id", "user_bias"), "user_id", "left")
-    biased = skew_join(biased, items.toDF("item_id", "item_bias"), "item_id", "left")
-    total = F.expr("coalesce(user_bias, 0) + coalesce(item_bias, 0)") + mean
-    return biased.select(*PAIR, scale.clamp(total).alias("prediction"))
+        return [materialize(fit("user", layout.joined("user", items)), "user_biases"), items]
 
 
 @dataclass(frozen=True)
