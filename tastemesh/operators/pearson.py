@@ -33,7 +33,7 @@ def correlate_sets(sets: overlaps.AnchoredSets, axis: Axis) -> DataFrame:
     )
     # Ratings are measured from the anchor's, so a shared anchor is one more point at the origin.
     scored = (
-        overlaps.group_by_pair(points)
+        overlaps.group_by_pair(points, sets.n_tasks)
         .agg(F.expr("count(*) + int(same_anchor) AS n_common"), *moment_sums("x", "y"))
         .where("n_common >= 2")
         .select("owner_a", "owner_b", "n_common", pearson_from_sums("n_common").alias("similarity"))
