@@ -40,3 +40,14 @@ def test_batches_cover_every_key_once(spark, monkeypatch):
     found = scratch.in_batches(spark, "id", 100, build)
     assert sorted(row.id for row in found.collect()) == list(range(100))
     assert len(sizes) == 3 and max(sizes) < 50
+
+
+def test_a_published_table_leaves_no_shuffle_files(spark, location):
+    before = shuffle_files(spark)
+    with session_settings(spark, {CLEANUP: "false"}):
+        table = location.publish_table(spark.range(1000).repartition(3))
+    deadline = time.monotonic() + 10
+    while shuffle_files(spark) - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files(spark) - before
+    assert table.count() == 1000

@@ -18,3 +18,16 @@ def test_an_iteration_shuffles_a_communitys_vectors_about_once(spark, monkeypatc
     )
     all_vectors = 2000 * 10 * 8
     assert twice - once < 2 * all_vectors
+
+
+def test_a_vector_that_only_its_own_block_needs_is_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(solver, "MAX_RATINGS_PER_BLOCK", 4000)
+    pairs = [(u, u // 20 * 20 + i) for u in range(1000) for i in range(20)]
+    ratings = ratings_table(spark, {(u, i): 1 + u * i * 7919 % 401 / 100 for u, i in pairs})
+    with solver.AlternatingSolver(ratings) as steps:
+        start = training.seeded_users(steps.users, AlsParams())
+        once, twice = (
+            bytes_shuffled(spark, lambda n=n: steps.iterate(start, AlsParams(), n)) for n in (1, 2)
+        )
+    all_vectors = 2000 * 10 * 8
+    assert twice - once < all_vectors / 10
