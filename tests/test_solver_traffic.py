@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from tastemesh.factorization import solver, training
 from tastemesh.factorization.model import AlsParams
+from tastemesh.sources.scratch import materialize
 from tests.support import bytes_shuffled, ratings_table
 
 
@@ -31,3 +32,13 @@ def test_a_vector_that_only_its_own_block_needs_is_not_shuffled(spark, monkeypat
         )
     all_vectors = 2000 * 10 * 8
     assert twice - once < all_vectors / 10
+
+
+def test_one_half_step_shuffles_no_vector_for_each_rating(spark):
+    n_ratings, params = 40_000, AlsParams()
+    ratings = spark.range(n_ratings).selectExpr(
+        "id % 2000 AS user_id", "id DIV 2000 AS item_id", "1D + id % 7 / 2 AS rating"
+    )
+    users = materialize(training.seeded_users(spark.range(2000).toDF("user_id"), params), "users")
+    n_bytes = bytes_shuffled(spark, lambda: solver.solve(ratings, "item", users, params))
+    assert n_bytes < n_ratings * 10 * 8 / 4
