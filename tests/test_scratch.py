@@ -5,8 +5,11 @@ from __future__ import annotations
 import time
 from pathlib import Path
 
+from tastemesh.factorization import training
+from tastemesh.factorization.model import AlsParams
 from tastemesh.sources import scratch
-from tests.support import session_settings
+from tests.datasets import WORKED_TRAIN
+from tests.support import ratings_table, session_settings
 
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -51,3 +54,14 @@ def test_a_published_table_leaves_no_shuffle_files(spark, location):
         time.sleep(0.1)
     assert not shuffle_files(spark) - before
     assert table.count() == 1000
+
+
+def test_training_and_retraining_leave_only_their_vectors(spark):
+    ratings = ratings_table(spark, WORKED_TRAIN)
+    with scratch.scratch_scope(spark):
+        folder = Path(scratch.scratch_location(spark, "unused").path).parent
+        model = training.fit(ratings, AlsParams(rank=2, iterations=5))
+        refined = training.refine(model, ratings, iterations=1)
+        tables = sorted(path.name.partition("-")[0] for path in folder.iterdir())
+        assert tables == ["item_factors", "item_factors", "user_factors", "user_factors"]
+        assert refined.predict(ratings).count() == len(WORKED_TRAIN)
