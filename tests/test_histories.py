@@ -10,7 +10,13 @@ from tastemesh.operators import histories, tiling
 from tastemesh.operators.user_based import UserBasedPredictor
 from tastemesh.plans import neighborhood, neighborhood_sql
 from tests.datasets import as_log, write_tables
-from tests.support import assert_matches_sql, pairs_table, ratings_table, rows_shuffled
+from tests.support import (
+    assert_matches_sql,
+    bytes_shuffled,
+    pairs_table,
+    ratings_table,
+    rows_shuffled,
+)
 
 
 def test_no_row_is_shuffled_for_each_two_raters_of_an_item(spark):
@@ -42,3 +48,12 @@ def test_a_blockbuster_and_tiled_items_lose_no_rater(
     ratings = {pair: rng.randint(1, 10) / 2 for pair in sorted(pairs)}
     folder = write_tables(tmp_path, {"ratings": as_log(ratings), "test_pairs": list(ratings)[::7]})
     assert_matches_sql(plan(spark, folder), sql, folder)
+
+
+def test_a_history_is_not_shuffled_again_for_each_request(spark):
+    rng = random.Random(3)
+    rated = {(u, i): rng.uniform(1, 5) for u in range(10) for i in rng.sample(range(6000), 4500)}
+    pairs = [(u, i) for u in range(10) for i in range(800) if (u, i) not in rated]
+    predictor, asked = UserBasedPredictor(ratings_table(spark, rated)), pairs_table(spark, pairs)
+    n_bytes = bytes_shuffled(spark, lambda: predictor.rater_pool(asked).collect())
+    assert n_bytes < len(pairs) * 4500 * 8 / 4
