@@ -71,7 +71,8 @@ class UserBasedPredictor:
     def predict(self, pairs: DataFrame, k: int | None = DEFAULT_NEIGHBORS) -> DataFrame:
         """A `prediction` and its `n_neighbors` for every pair, unknown users and items too."""
         offsets = _offsets(self._pool(pairs).contributions(k), PAIR)
-        return self._answer(pairs, offsets, PAIR).select(*PAIR, "prediction", "n_neighbors")
+        targets = self._with_means(pairs).join(offsets, PAIR, "left")
+        return self._answer(targets).select(*PAIR, "prediction", "n_neighbors")
 
     def predict_for_sizes(self, pairs: DataFrame, sizes: Sequence[int]) -> DataFrame:
         """Predict every pair for each neighbourhood size `k`, from a single neighbour search.
@@ -83,12 +84,17 @@ class UserBasedPredictor:
         each_size = F.explode(F.lit(list(sizes)))
         best = pool.contributions(max(*sizes, 1)).withColumn("k", each_size)
         keys = [*PAIR, "k"]
-        unlimited = _offsets(pool.contributions(None).withColumn("k", F.lit(0)), keys)
-        offsets = _offsets(best.where("rank <= k"), keys).unionByName(unlimited)
-        available = unlimited.selectExpr(*PAIR, "n_neighbors AS n_available")
-        targets = pairs.join(available, PAIR, "left").withColumn("k", each_size)
-        return self._answer(targets, offsets, keys).selectExpr(
-            *keys, "prediction", "coalesce(n_available, 0) > n_neighbors AS is_cut"
+        figures = "struct(offset, n_neighbors)"
+        # A pair stays one row through all joins, and only then becomes one for each size.
+        by_size = F.expr(f"map_from_entries(collect_list(struct(k, {figures}))) AS by_size")
+        limited = _offsets(best.where("rank <= k"), keys).groupBy(PAIR).agg(by_size)
+        unlimited = _offsets(pool.contributions(None), PAIR).selectExpr(*PAIR, f"{figures} whole")
+        joined = self._with_means(pairs).join(limited, PAIR, "left").join(unlimited, PAIR, "left")
+        targets = joined.withColumn("k", each_size).selectExpr(
+            "*", "if(k = 0, whole, try_element_at(by_size, k)) AS chosen"
+        )
+        return self._answer(targets.select("*", "chosen.*")).selectExpr(
+            *keys, "prediction", "coalesce(whole.n_neighbors, 0) > n_neighbors AS is_cut"
         )
 
     def rater_pool(self, pairs: DataFrame) -> DataFrame:
@@ -165,18 +171,19 @@ class UserBasedPredictor:
         applied = offset if self.signed_offsets else F.greatest(offset, F.lit(0.0))
         return self.scale.clamp(mean + applied)
 
-    def _answer(self, targets: DataFrame, offsets: DataFrame, keys: list[str]) -> DataFrame:
+    def _with_means(self, pairs: DataFrame) -> DataFrame:
         means = self._histories.users.selectExpr("user_id", "mean_rating AS user_mean")
         counts = self._histories.items.selectExpr("item_id", "degree AS item_count")
-        known = skew_join(skew_join(targets, means, "user_id", "left"), counts, "item_id", "left")
+        return skew_join(skew_join(pairs, means, "user_id", "left"), counts, "item_id", "left")
+
+    def _answer(self, targets: DataFrame) -> DataFrame:
         mean = F.col("user_mean")
         prediction = (
             F.when(mean.isNull(), self.scale.default)
             .when(F.expr("item_count IS NULL"), mean)
             .otherwise(self._shifted(mean, F.col("offset")))
         )
-        joined = known.join(offsets, keys, "left").fillna(0, ["offset", "n_neighbors"])
-        return joined.withColumn("prediction", prediction)
+        return targets.fillna(0, ["offset", "n_neighbors"]).withColumn("prediction", prediction)
 
 
 def _offsets(neighbors: DataFrame, keys: list[str]) -> DataFrame:

@@ -16,6 +16,7 @@ from tests.support import (
     pairs_table,
     ratings_table,
     rows_shuffled,
+    session_settings,
 )
 
 
@@ -57,3 +58,16 @@ def test_a_history_is_not_shuffled_again_for_each_request(spark):
     predictor, asked = UserBasedPredictor(ratings_table(spark, rated)), pairs_table(spark, pairs)
     n_bytes = bytes_shuffled(spark, lambda: predictor.rater_pool(asked).collect())
     assert n_bytes < len(pairs) * 4500 * 8 / 4
+
+
+def test_more_neighbourhood_sizes_shuffle_no_more_rows(spark):
+    rng = random.Random(4)
+    rated = {(u, i): rng.randint(1, 5) for u in range(60) for i in range(6) if i != u % 6}
+    predictor = UserBasedPredictor(ratings_table(spark, rated))
+    pairs = pairs_table(spark, [(u, u % 6) for u in range(60)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        few, many = (
+            rows_shuffled(spark, lambda s=sizes: predictor.predict_for_sizes(pairs, s).collect())
+            for sizes in ([9], range(10))
+        )
+    assert many == few
