@@ -5,7 +5,7 @@ from __future__ import annotations
 from tastemesh.factorization import solver, training
 from tastemesh.factorization.model import AlsParams
 from tastemesh.sources.scratch import materialize
-from tests.support import bytes_shuffled, ratings_table
+from tests.support import bytes_shuffled, ratings_table, rows_shuffled, session_settings
 
 
 def test_an_iteration_shuffles_a_communitys_vectors_about_once(spark, monkeypatch):
@@ -42,3 +42,11 @@ def test_one_half_step_shuffles_no_vector_for_each_rating(spark):
     users = materialize(training.seeded_users(spark.range(2000).toDF("user_id"), params), "users")
     n_bytes = bytes_shuffled(spark, lambda: solver.solve(ratings, "item", users, params))
     assert n_bytes < n_ratings * 10 * 8 / 4
+
+
+def test_a_seeded_start_shuffles_no_row_for_each_user(spark):
+    ratings = spark.range(3000).selectExpr("id AS user_id", "id % 9 AS item_id", "3D AS rating")
+    no_broadcast = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcast, solver.AlternatingSolver(ratings) as steps:
+        start = training.seeded_users(steps.users, AlsParams())
+        assert rows_shuffled(spark, lambda: steps.iterate(start, AlsParams(), 1)) < 3000
