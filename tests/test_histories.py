@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from tastemesh.functions import packing
 from tastemesh.operators import histories, tiling
 from tastemesh.operators.user_based import UserBasedPredictor
 from tastemesh.plans import neighborhood, neighborhood_sql
@@ -71,3 +72,9 @@ def test_more_neighbourhood_sizes_shuffle_no_more_rows(spark):
             for sizes in ([9], range(10))
         )
     assert many == few
+
+
+def test_no_history_travels_to_an_item_that_nobody_rated(spark):
+    train = ratings_table(spark, {(u, u): 3 for u in range(50)})
+    carried, _ = histories.Histories(train)._carry(pairs_table(spark, [(u, -1) for u in range(50)]))
+    assert sum(len(packing.unpack(row.packed)["user_id"]) for row in carried.collect()) == 50
