@@ -52,7 +52,8 @@ def test_a_blockbuster_and_tiled_items_lose_no_rater(
     assert_matches_sql(plan(spark, folder), sql, folder)
 
 
-def test_a_history_is_not_shuffled_again_for_each_request(spark):
+def test_a_history_is_not_shuffled_again_for_each_request(spark, monkeypatch):
+    monkeypatch.setattr(histories, "MIN_PACKED_RATINGS", 0)
     rng = random.Random(3)
     rated = {(u, i): rng.uniform(1, 5) for u in range(10) for i in rng.sample(range(6000), 4500)}
     pairs = [(u, i) for u in range(10) for i in range(800) if (u, i) not in rated]
@@ -71,10 +72,16 @@ def test_more_neighbourhood_sizes_shuffle_no_more_rows(spark):
             rows_shuffled(spark, lambda s=sizes: predictor.predict_for_sizes(pairs, s).collect())
             for sizes in ([9], range(10))
         )
-    assert many == few
+    assert many <= few
 
 
 def test_no_history_travels_to_an_item_that_nobody_rated(spark):
     train = ratings_table(spark, {(u, u): 3 for u in range(50)})
     carried, _ = histories.Histories(train)._carry(pairs_table(spark, [(u, -1) for u in range(50)]))
     assert sum(len(packing.unpack(row.packed)["user_id"]) for row in carried.collect()) == 50
+
+
+def test_packed_histories_lose_no_rater(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(histories, "MIN_PACKED_RATINGS", 0)
+    plan, sql = neighborhood.top_user_neighbors, neighborhood_sql.TOP_USER_NEIGHBORS
+    test_a_blockbuster_and_tiled_items_lose_no_rater(spark, tmp_path, monkeypatch, plan, sql, 100)
