@@ -50,3 +50,15 @@ def test_a_seeded_start_shuffles_no_row_for_each_user(spark):
     with no_broadcast, solver.AlternatingSolver(ratings) as steps:
         start = training.seeded_users(steps.users, AlsParams())
         assert rows_shuffled(spark, lambda: steps.iterate(start, AlsParams(), 1)) < 3000
+
+
+def test_a_popular_item_is_not_sent_the_vectors_of_its_raters(spark, monkeypatch):
+    monkeypatch.setattr(solver, "MAX_RATINGS_PER_BLOCK", 3000)
+    rated = {(u, i): 1 + u * i * 7919 % 4001 / 1000 for u in range(3000) for i in range(1, 5)}
+    with solver.AlternatingSolver(ratings_table(spark, rated)) as steps:
+        start = training.seeded_users(steps.users, AlsParams())
+        once, twice = (
+            bytes_shuffled(spark, lambda n=n: steps.iterate(start, AlsParams(), n)) for n in (1, 2)
+        )
+    user_vectors = 3000 * 10 * 8
+    assert twice - once < user_vectors / 4
