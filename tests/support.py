@@ -146,6 +146,10 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     return _stage_total(spark, action, "inputRecords")
 
 
+def rows_written(spark: SparkSession, action: Callable[[], object]) -> int:
+    return _stage_total(spark, action, "outputRecords")
+
+
 def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     return _stage_total(spark, action, "shuffleWriteRecords")
 

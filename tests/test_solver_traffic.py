@@ -5,7 +5,13 @@ from __future__ import annotations
 from tastemesh.factorization import solver, training
 from tastemesh.factorization.model import AlsParams
 from tastemesh.sources.scratch import materialize
-from tests.support import bytes_shuffled, ratings_table, rows_shuffled, session_settings
+from tests.support import (
+    bytes_shuffled,
+    ratings_table,
+    rows_shuffled,
+    rows_written,
+    session_settings,
+)
 
 
 def test_an_iteration_shuffles_a_communitys_vectors_about_once(spark, monkeypatch):
@@ -62,3 +68,11 @@ def test_a_popular_item_is_not_sent_the_vectors_of_its_raters(spark, monkeypatch
         )
     user_vectors = 3000 * 10 * 8
     assert twice - once < user_vectors / 4
+
+
+def test_a_kept_iteration_is_written_once(spark, location):
+    ratings = spark.range(3000).selectExpr("id AS user_id", "id % 9 AS item_id", "3D AS rating")
+    params, n_ids = AlsParams(iterations=2), 3009
+    n_rows = rows_written(spark, lambda: training.fit_reproducibly(ratings, location, params, 1))
+    # Each id has a count, and a vector in each of the two saved models.
+    assert n_rows == 3 * n_ids
