@@ -27,3 +27,8 @@ def shuffles_per_pair(spark, tmp_path):
 
 def test_a_pair_that_the_model_answers_is_not_joined_to_the_means(shuffles_per_pair):
     assert shuffles_per_pair(factors.als_with_fallback) < 3
+
+
+def test_the_model_report_looks_up_each_pair_once(shuffles_per_pair):
+    # A pair goes to its user and to its item; its prediction and its rating go to each other.
+    assert shuffles_per_pair(factors.model_based_cf_report) < 4.5
