@@ -57,12 +57,13 @@ class UserBasedPredictor:
     Neighbours are raters of the item who correlate positively with the user, and a deviation is a
     neighbour's rating minus their mean over other items. Unless `signed_offsets` is set, neighbours
     can only raise a prediction. An unrated item gets the user's mean, unclamped, and an unknown
-    user the scale's default.
+    user the scale's default. The `histories` of `train` may be shared with other predictors.
     """
 
     train: DataFrame
     signed_offsets: bool = False
     scale: RatingScale = FIVE_STARS
+    histories: Histories | None = None
 
     def neighbors(self, pairs: DataFrame, k: int = DEFAULT_NEIGHBORS) -> DataFrame:
         """Each pair's `k` best `neighbor_id`s, with `rank`, `similarity` and their `rating`."""
@@ -130,7 +131,7 @@ class UserBasedPredictor:
 
     @cached_property
     def _histories(self) -> Histories:
-        return Histories(self.train)
+        return self.histories or Histories(self.train)
 
     def _raters(self) -> DataFrame:
         """Every training rating as a neighbour would contribute it."""

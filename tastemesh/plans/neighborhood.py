@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -144,8 +144,9 @@ def positive_item_correlations(split: Holdout) -> DataFrame:
 
 def predict_both_ways(data: Dataset) -> dict[str, DataFrame]:
     """The 'user_based' and 'item_based' predictions of the test pairs, with default settings."""
-    item_based = data.item_based()
-    predictors = {"user_based": UserBasedPredictor(data.split.train), "item_based": item_based}
+    item_based = replace(data.item_based(), histories=data.histories)
+    user_based = UserBasedPredictor(data.split.train, histories=data.histories)
+    predictors = {"user_based": user_based, "item_based": item_based}
     return run_each(data.spark, predictors, lambda name: predictors[name].predict(data.split.pairs))
 
 
