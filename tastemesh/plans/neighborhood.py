@@ -108,10 +108,12 @@ def blended_predictions(spark: SparkSession, data_dir: str, output: str | None =
         rows.selectExpr(*PAIR, f"prediction AS {name}")
         for name, rows in predict_both_ways(data).items()
     )
-    both = materialize(user_based.join(item_based, PAIR), "predictions")
-    blend = baselines.Blend.fit(both.join(data.split.truth, PAIR))
+    # The predictions are still grouped by pair here, so adding the truth does not move them.
+    joined = user_based.join(item_based, PAIR).join(data.split.truth, PAIR, "left")
+    both = materialize(joined, "predictions")
+    blend = baselines.Blend.fit(both.where("rating IS NOT NULL"))
     (data.output(output, "blended_predictions") / "weights.json").write_json_once(asdict(blend))
-    return blend.apply(both)
+    return blend.apply(both.drop("rating"))
 
 
 def item_based_recommendations(

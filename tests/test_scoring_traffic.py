@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from tastemesh.plans import factors
+from tastemesh.operators.baselines import Blend
+from tastemesh.plans import factors, neighborhood
 from tests.datasets import as_log, write_tables
 from tests.support import rows_shuffled, session_settings
 
@@ -32,3 +33,12 @@ def test_a_pair_that_the_model_answers_is_not_joined_to_the_means(shuffles_per_p
 def test_the_model_report_looks_up_each_pair_once(shuffles_per_pair):
     # A pair goes to its user and to its item; its prediction and its rating go to each other.
     assert shuffles_per_pair(factors.model_based_cf_report) < 4.5
+
+
+def test_fitting_the_blend_shuffles_no_prediction(spark, tmp_path, monkeypatch):
+    fit, tuning_sets = Blend.fit, []
+    monkeypatch.setattr(Blend, "fit", lambda scored: tuning_sets.append(scored) or Blend())
+    folder = write_tables(tmp_path, {"ratings": as_log(RATINGS), "test_pairs": PAIRS})
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        neighborhood.blended_predictions(spark, folder)
+        assert rows_shuffled(spark, lambda: fit(*tuning_sets)) < len(PAIRS) / 10
