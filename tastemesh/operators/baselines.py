@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,14 +24,18 @@ _COLLINEAR = 1e-12
 
 
 def mean_predictions(
-    train: DataFrame, pairs: DataFrame, scale: RatingScale = FIVE_STARS
+    train: DataFrame,
+    pairs: DataFrame,
+    scale: RatingScale = FIVE_STARS,
+    known: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Add `global_mean`, `user_mean` and `item_mean` as three predictions for every pair.
 
     A missing mean is the scale's default. `user_count` and `item_count` say what each rests on.
+    Means that are `known` are passed on to `with_mean`.
     """
     return (
-        with_mean(with_mean(pairs, train, "user"), train, "item")
+        with_mean(with_mean(pairs, train, "user", known), train, "item", known)
         .fillna(scale.default, ["user_mean", "item_mean"])
         .fillna(0, ["user_count", "item_count"])
         .withColumn("global_mean", F.lit(overall_mean(train, scale.default)))

@@ -62,7 +62,7 @@ def predictor_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     neighborhood = predict_both_ways(data)
-    wide = mean_predictions(data.split.train, data.split.truth)
+    wide = mean_predictions(data.split.train, data.split.truth, known=data.histories.means)
     for name, predictions in neighborhood.items():
         wide = wide.join(predictions.selectExpr(*PAIR, f"prediction AS {name}"), PAIR)
     predictors = ["global_mean", "user_mean", "item_mean", *neighborhood]
@@ -122,7 +122,8 @@ def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     truth = data.split.truth
     for kind in KINDS:
         band = evaluation.support_band(f"coalesce({kind}_count, 0)")
-        truth = with_mean(truth, data.split.train, kind).withColumn(f"{kind}_band", band)
+        counted = with_mean(truth, data.split.train, kind, data.histories.means)
+        truth = counted.withColumn(f"{kind}_band", band)
     errors = evaluation.prediction_errors(predictions, truth)
     return accuracy(errors, ["predictor", "user_band", "item_band"]).drop("mae")
 

@@ -8,12 +8,15 @@ import pytest
 
 from tastemesh.operators import histories, tiling
 from tastemesh.operators.item_based import ItemBasedPredictor, ItemLinks
+from tastemesh.operators.ratings import with_mean
 from tastemesh.plans import neighborhood, neighborhood_sql
+from tastemesh.sources.scratch import materialize
 from tests.datasets import as_log, write_tables
 from tests.support import (
     assert_matches_sql,
     pairs_table,
     ratings_table,
+    rows_read,
     rows_shuffled,
     session_settings,
     similarity_table,
@@ -61,3 +64,11 @@ def test_a_link_is_not_shuffled_again_for_each_request(spark, no_broadcasts):
     links = ItemLinks(similarity_table(spark, {(a, b): 0.5 for b in range(60) for a in range(b)}))
     predictor = ItemBasedPredictor(train, links, histories=histories.Histories(train))
     assert rows_shuffled(spark, lambda: predictor.neighbors(pairs).collect()) < 2 * 60 * 59
+
+
+@pytest.mark.parametrize("kind", ["user", "item"])
+def test_known_means_spare_reading_the_ratings_again(spark, kind):
+    train, pairs = materialize(ratings_table(spark, RATED), "train"), pairs_table(spark, ASKED)
+    looked_up = with_mean(pairs, train, kind, histories.Histories(train).means)
+    assert rows_read(spark, looked_up.collect) < len(RATED)
+    assert sorted(looked_up.collect()) == sorted(with_mean(pairs, train, kind).collect())
