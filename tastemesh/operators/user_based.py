@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tastemesh.functions.numeric import FIVE_STARS, RatingScale
 from tastemesh.operators.cohorts import Cohorts, Strangers, blockbuster_degree
+from tastemesh.operators.gathering import Gathering
 from tastemesh.operators.histories import Histories
 from tastemesh.operators.joins import intersect_lists, skew_join
 from tastemesh.operators.ordering import top_k
@@ -30,6 +31,7 @@ class _Pool:
 
     listed: DataFrame
     strangers: Strangers | None = None
+    gathering: Gathering | None = None
 
     def totals(self) -> DataFrame:
         """Rows that stand for `n` raters of one `similarity`, with their summed `deviation`."""
@@ -47,6 +49,13 @@ class _Pool:
         """The `totals` of the `best`, or of all positively correlated raters if `k` is None."""
         if k is None:
             return self.totals().where("similarity > 0")
+        if self.gathering:
+            merged = self.gathering.merge_best(self.listed.where("similarity > 0"), k)
+            return top_k(merged, PAIR, NEAREST, k)
+        return self.ranked(k)
+
+    def ranked(self, k: int) -> DataFrame:
+        """The `totals` of the `best`, with a row and a `rank` for each of them."""
         return self.best(k).withColumn("n", F.expr("1L"))
 
 
@@ -83,7 +92,7 @@ class UserBasedPredictor:
         found = self._pool(pairs)
         pool = _Pool(materialize(found.listed.drop("rating"), "neighbors"), found.strangers)
         each_size = F.explode(F.lit(list(sizes)))
-        best = pool.contributions(max(*sizes, 1)).withColumn("k", each_size)
+        best = pool.ranked(max(*sizes, 1)).withColumn("k", each_size)
         keys = [*PAIR, "k"]
         figures = "struct(offset, n_neighbors)"
         # A pair stays one row through all joins, and only then becomes one for each size.
@@ -150,7 +159,8 @@ class UserBasedPredictor:
 
     def _pool(self, pairs: DataFrame, needed: str = "similarity > 0") -> _Pool:
         if self._histories.can_be_carried():
-            return _Pool(self._histories.comparable_raters(pairs).where(needed))
+            listed = self._histories.comparable_raters(pairs).where(needed)
+            return _Pool(listed, gathering=self._histories.gathering(pairs))
         users = pairs.select("user_id").distinct()
         weights, raters = run_together(
             pairs.sparkSession, [lambda: self._weights(users, needed), self._raters]

@@ -9,6 +9,7 @@ import pytest
 from tastemesh.operators import histories, tiling
 from tastemesh.operators.item_based import ItemBasedPredictor, ItemLinks
 from tastemesh.operators.ratings import with_mean
+from tastemesh.operators.user_based import UserBasedPredictor
 from tastemesh.plans import neighborhood, neighborhood_sql
 from tastemesh.sources.scratch import materialize
 from tests.datasets import as_log, write_tables
@@ -72,3 +73,10 @@ def test_known_means_spare_reading_the_ratings_again(spark, kind):
     looked_up = with_mean(pairs, train, kind, histories.Histories(train).means)
     assert rows_read(spark, looked_up.collect) < len(RATED)
     assert sorted(looked_up.collect()) == sorted(with_mean(pairs, train, kind).collect())
+
+
+def test_a_request_leaves_its_block_as_one_row_for_all_its_neighbours(spark, no_broadcasts):
+    predictor, pairs = UserBasedPredictor(ratings_table(spark, RATED)), pairs_table(spark, ASKED)
+    predictions = predictor.predict(pairs)
+    assert rows_shuffled(spark, predictions.collect) < 5 * len(ASKED)
+    assert {row.n_neighbors for row in predictions.collect()} == {10}
