@@ -5,10 +5,22 @@ from __future__ import annotations
 from pathlib import Path
 from urllib.parse import urlparse
 
+from tastemesh.operators.ratings import hold_out, mean_ratings
 from tastemesh.sources.scratch import materialize
+from tests.support import pairs_table, rows_shuffled, session_settings
 
 
 def test_line_numbers_take_little_room_in_a_scratch_table(spark):
     n_lines = 200_000
     files = materialize(spark.range(n_lines), "lines").inputFiles()
     assert sum(Path(urlparse(file).path).stat().st_size for file in files) < 2 * n_lines
+
+
+def test_a_split_keeps_each_users_ratings_together(spark):
+    log = spark.range(20_000).selectExpr(
+        "id AS seq_no", "id % 500 AS user_id", "id DIV 500 AS item_id", "3D AS rating"
+    )
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        train = hold_out(log, pairs_table(spark, [(0, 0)])).train
+    assert len(train.inputFiles()) > 1
+    assert rows_shuffled(spark, mean_ratings(train, "user_id").collect) < 510
