@@ -7,21 +7,38 @@ from pyspark.sql import functions as F
 
 from tastemesh.functions.correlation import moment_sums, pearson, pearson_from_sums
 from tastemesh.operators import overlaps
+from tastemesh.operators.histories import Histories
 from tastemesh.operators.joins import intersect_lists
-from tastemesh.operators.overlaps import Axis
+from tastemesh.operators.overlaps import ITEMS, Axis
 
 USER_PAIR = ("user_a", "user_b")
 
 
 def correlations(
-    ratings: DataFrame, axis: Axis, *, involving: DataFrame | None = None
+    ratings: DataFrame,
+    axis: Axis,
+    *,
+    involving: DataFrame | None = None,
+    histories: Histories | None = None,
 ) -> DataFrame:
     """`n_common` and `similarity` for every pair with at least two ratings in common.
 
     The correlation is centred on the shared ratings, rounded to nine decimals, and 0 if either side
     does not vary. Given `involving`, a table of distinct ids, only pairs with one of them are made.
+
+    Given the `histories` of the ratings, items are paired where their raters are gathered, and only
+    the co-ratings of two crowded items are shuffled one by one.
     """
-    return correlate_sets(overlaps.AnchoredSets(axis.members(ratings, "rating"), involving), axis)
+    pairs_all_items = histories and axis == ITEMS and involving is None
+    gathering = histories.gathering_for_items() if pairs_all_items else None
+    if gathering is None:
+        sets = overlaps.AnchoredSets(axis.members(ratings, "rating"), involving)
+        return correlate_sets(sets, axis)
+    similarity = pearson_from_sums("n_common").alias("similarity")
+    found = gathering.co_rating_sums().select("item_a", "item_b", "n_common", similarity)
+    if len(gathering.venues.crowded) < 2:
+        return found
+    return found.union(correlations(gathering.crowded(ratings), ITEMS))
 
 
 def correlate_sets(sets: overlaps.AnchoredSets, axis: Axis) -> DataFrame:

@@ -11,6 +11,7 @@ from tastemesh.functions.dates import month_label
 from tastemesh.operators import evaluation, jaccard, lsh
 from tastemesh.operators.baselines import mean_predictions
 from tastemesh.operators.evaluation import accuracy
+from tastemesh.operators.histories import Histories
 from tastemesh.operators.item_based import ItemBasedPredictor
 from tastemesh.operators.lsh import FOUR_BANDS
 from tastemesh.operators.ratings import KINDS, PAIR, Holdout, current_ratings, with_mean
@@ -83,16 +84,24 @@ def similarity_source_comparison(spark: SparkSession, data_dir: str) -> DataFram
     'exact_training' leaves held-out pairs out of the overlap, which shows how much they leak.
     """
     data = Dataset(spark, data_dir)
-    split, exact = run_together(spark, [lambda: data.split, lambda: data.exact_similar_items])
+
+    def exact_pairs() -> DataFrame:
+        raters = Histories(data.interactions.withColumn("rating", F.lit(0.0)))
+        found = jaccard.similar_pairs(data.interactions, histories=raters)
+        return materialize(found, "exact_pairs")
+
+    histories, exact = run_together(spark, [data.gathered_histories, exact_pairs])
+    split = data.split
     sources = {
         "lsh": lambda: lsh.sharing_a_bucket(
             exact, lsh.sign(data.interactions, FOUR_BANDS), FOUR_BANDS
         ),
         "exact": lambda: exact,
-        "exact_training": lambda: jaccard.similar_pairs(split.train),
-        "pearson": lambda: positive_item_correlations(split),
+        "exact_training": lambda: jaccard.similar_pairs(split.train, histories=histories),
+        "pearson": lambda: positive_item_correlations(split, histories),
     }
-    return stack(run_each(spark, sources, lambda name: _score(split, sources[name]())), "source")
+    scores = run_each(spark, sources, lambda name: _score(split, sources[name](), histories))
+    return stack(scores, "source")
 
 
 def similarity_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +157,9 @@ def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.catalog_coverage(data.item_based(all_ratings=True).recommend(), data.ratings)
 
 
-def _score(split: Holdout, similarities: DataFrame) -> DataFrame:
+def _score(
+    split: Holdout, similarities: DataFrame, histories: Histories | None = None
+) -> DataFrame:
     """One row: the accuracy of item-based prediction from these similarities, and their reach."""
-    errors = evaluation.prediction_errors(predict_from(split, similarities), split.truth)
+    errors = evaluation.prediction_errors(predict_from(split, similarities, histories), split.truth)
     return accuracy(errors, n_with_neighbors="n_neighbors > 0").drop("mae")

@@ -7,6 +7,7 @@ from dataclasses import asdict, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemesh.operators import baselines, jaccard, pearson
+from tastemesh.operators.histories import Histories
 from tastemesh.operators.item_based import ItemBasedPredictor, ItemLinks
 from tastemesh.operators.overlaps import ITEMS, USERS
 from tastemesh.operators.ratings import PAIR, Holdout, unordered_pairs
@@ -35,7 +36,8 @@ def user_pearson_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_pearson_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two items that share at least two training raters."""
-    return pearson.correlations(Dataset(spark, data_dir).split.train, ITEMS)
+    data = Dataset(spark, data_dir)
+    return pearson.correlations(data.split.train, ITEMS, histories=data.histories)
 
 
 def rater_pool(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +93,9 @@ def item_based_without_lsh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_based_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item-based predictions weighted by positive correlation instead of overlap."""
-    split = Dataset(spark, data_dir).split
-    return predict_from(split, positive_item_correlations(split))
+    data = Dataset(spark, data_dir)
+    split, histories = data.split, data.gathered_histories()
+    return predict_from(split, positive_item_correlations(split, histories), histories)
 
 
 def bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,14 +137,17 @@ def user_based_recommendations(
     return target.publish_table(UserBasedPredictor(data.ratings).recommend())
 
 
-def predict_from(split: Holdout, similarities: DataFrame) -> DataFrame:
+def predict_from(
+    split: Holdout, similarities: DataFrame, histories: Histories | None = None
+) -> DataFrame:
     """Item-based predictions of a split's test pairs from freshly computed similarities."""
-    return ItemBasedPredictor(split.train, ItemLinks(similarities)).predict(split.pairs)
+    predictor = ItemBasedPredictor(split.train, ItemLinks(similarities), histories=histories)
+    return predictor.predict(split.pairs)
 
 
-def positive_item_correlations(split: Holdout) -> DataFrame:
+def positive_item_correlations(split: Holdout, histories: Histories | None = None) -> DataFrame:
     """The item correlations that can serve as similarities."""
-    return pearson.correlations(split.train, ITEMS).where("similarity > 0")
+    return pearson.correlations(split.train, ITEMS, histories=histories).where("similarity > 0")
 
 
 def predict_both_ways(data: Dataset) -> dict[str, DataFrame]:

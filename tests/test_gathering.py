@@ -6,11 +6,12 @@ import random
 
 import pytest
 
-from tastemesh.operators import histories, tiling
+from tastemesh.operators import histories, jaccard, tiling
 from tastemesh.operators.item_based import ItemBasedPredictor, ItemLinks
 from tastemesh.operators.ratings import with_mean
 from tastemesh.operators.user_based import UserBasedPredictor
-from tastemesh.plans import neighborhood, neighborhood_sql
+from tastemesh.plans import accuracy, accuracy_sql, neighborhood, neighborhood_sql
+from tastemesh.plans.dataset import Dataset
 from tastemesh.sources.scratch import materialize
 from tests.datasets import as_log, write_tables
 from tests.support import (
@@ -80,3 +81,24 @@ def test_a_request_leaves_its_block_as_one_row_for_all_its_neighbours(spark, no_
     predictions = predictor.predict(pairs)
     assert rows_shuffled(spark, predictions.collect) < 5 * len(ASKED)
     assert {row.n_neighbors for row in predictions.collect()} == {10}
+
+
+def test_no_row_is_shuffled_for_each_rater_that_two_items_share(spark, tmp_path):
+    folder = write_tables(tmp_path, {"ratings": as_log(RATED)})
+    correlate = neighborhood.item_pearson_similarities
+    assert rows_shuffled(spark, lambda: correlate(spark, folder).collect()) < 2 * len(RATED)
+
+
+def test_items_paired_in_blocks_have_the_overlaps_of_the_prefix_search(spark, mixed_dir):
+    data = Dataset(spark, mixed_dir)
+    gathered, searched = (
+        sorted(jaccard.similar_pairs(data.split.train, 0.02, min_common=2, histories=h).collect())
+        for h in (data.histories, None)
+    )
+    assert gathered == searched
+    assert {row.item_a == -1 for row in gathered} == {True, False}
+
+
+def test_every_source_of_similarities_scores_the_same_in_blocks(spark, mixed_dir):
+    compared = accuracy.similarity_source_comparison(spark, mixed_dir)
+    assert_matches_sql(compared, accuracy_sql.SIMILARITY_SOURCE_COMPARISON, mixed_dir)
