@@ -86,7 +86,7 @@ def similarity_source_comparison(spark: SparkSession, data_dir: str) -> DataFram
     data = Dataset(spark, data_dir)
 
     def exact_pairs() -> DataFrame:
-        raters = Histories(data.interactions.withColumn("rating", F.lit(0.0)))
+        raters = Histories.of_interactions(data.interactions)
         found = jaccard.similar_pairs(data.interactions, histories=raters)
         return materialize(found, "exact_pairs")
 

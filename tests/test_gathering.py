@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from tastemesh.operators import histories, jaccard, tiling
+from tastemesh.operators import histories, jaccard, lsh, tiling
 from tastemesh.operators.item_based import ItemBasedPredictor, ItemLinks
 from tastemesh.operators.ratings import with_mean
 from tastemesh.operators.user_based import UserBasedPredictor
@@ -102,3 +102,10 @@ def test_items_paired_in_blocks_have_the_overlaps_of_the_prefix_search(spark, mi
 def test_every_source_of_similarities_scores_the_same_in_blocks(spark, mixed_dir):
     compared = accuracy.similarity_source_comparison(spark, mixed_dir)
     assert_matches_sql(compared, accuracy_sql.SIMILARITY_SOURCE_COMPARISON, mixed_dir)
+
+
+def test_the_banded_search_shuffles_each_interaction_about_once(spark, no_broadcasts):
+    rated = pairs_table(spark, RATED)
+    n_rows = rows_shuffled(spark, lambda: lsh.similar_items(rated, lsh.FOUR_BANDS).collect())
+    n_similar = 3 * 20 * 19 // 2
+    assert n_rows < 2 * len(RATED) + 4 * n_similar
