@@ -22,10 +22,18 @@ from tastemesh.llm.batches import with_derived
 from tastemesh.llm.components import follow, star_components
 from tastemesh.llm.documents import broadcast_if_few, unwrap, wrap
 from tastemesh.llm.minhash import MinHasher
+from tastemesh.operators.anchoring import AnchoredTable
 from tastemesh.operators.joins import skew_join
 from tastemesh.operators.ordering import top_k
 from tastemesh.operators.tiling import spread
-from tastemesh.sources.scratch import materialize, materialize_alone, materialize_measuring
+from tastemesh.sources.scratch import (
+    in_batches,
+    materialize,
+    materialize_alone,
+    materialize_measuring,
+    scratch_in,
+    scratch_location,
+)
 
 # A tile holds about this many shingles, with each document counted as at least a thousandth.
 TILE_SHINGLES = 1_000_000
@@ -72,19 +80,7 @@ def deduplicate(docs: DataFrame, hasher: MinHasher = DEFAULT_HASHER) -> DataFram
 
 
 def _components(texts: DataFrame, hasher: MinHasher) -> DataFrame:
-    sketched = with_derived(texts, "text", _SKETCH, hasher.sketch).drop("text")
-    sketches = materialize(sketched, "sketches")
-    linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    originals = materialize(
-        linkable.groupBy(*_DIGEST, "n_shingles").agg(
-            F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")
-        ),
-        "originals",
-    )
-    lowest = originals.selectExpr(*_DIGEST, "doc_id AS root")
-    copies = skew_join(linkable.select(*_DIGEST, "doc_id"), lowest, _DIGEST)
-
-    groups = materialize(_groups(originals), "groups")
+    sizes, copies, groups = _candidates(texts, hasher)
     involved = broadcast_if_few(groups.select("doc_id").distinct())
     described = with_derived(
         texts.join(involved, "doc_id", "left_semi"),
@@ -92,28 +88,60 @@ def _components(texts: DataFrame, hasher: MinHasher) -> DataFrame:
         "signature binary, shingles array<bigint>",
         hasher.describe,
     )
-    sets = materialize(described.drop("text"), "shingle_sets")
+    sets = AnchoredTable(described.drop("text"), "shingle_sets")
     tiled, (most_tiles,) = materialize_measuring(
         skew_join(groups, groups.groupBy("pivot").agg(_n_tiles("true", "n_tiles")), "pivot"),
         "tiled_groups",
         "max(n_tiles)",
     )
 
-    links = _link(_pivot_tiles(tiled), sets, hasher).union(copies.select("doc_id", "root"))
-    roots = star_components(links.where("node != root").distinct())
-    labelled = sketches.selectExpr("doc_id", "n_shingles", "doc_id AS component_id")
+    addressed = skew_join(_pivot_tiles(tiled), sets.rows.select("doc_id", "row_no"), "doc_id")
+    links = _link(sets.join(addressed.drop("doc_id")), hasher).union(copies)
+    roots = star_components(links.distinct())
+    labelled = sizes.selectExpr("doc_id", "n_shingles", "doc_id AS component_id")
     labelled = follow(labelled, "component_id", roots)
     if most_tiles <= 1:
         return labelled
     crowded = tiled.where("n_tiles > 1").drop("n_tiles").withColumn("node", F.col("doc_id"))
-    members = _still_linkable(materialize(follow(crowded, "node", roots), "crowded"), sets, hasher)
-    more_roots = star_components(_link(_cross_tiles(members), sets, hasher).distinct())
-    return follow(labelled, "component_id", more_roots)
+    crowded = materialize(follow(crowded, "node", roots), "crowded")
+    # A member's tiles grow with its crowd, so this join is shuffled, which shares them out.
+    set_rows = sets.rows.drop("row_no")
+    tiles = skew_join(_cross_tiles(_still_linkable(crowded, set_rows, hasher)), set_rows, "doc_id")
+    return follow(labelled, "component_id", star_components(_link(tiles, hasher).distinct()))
+
+
+def _candidates(texts: DataFrame, hasher: MinHasher) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every row's `n_shingles`, each exact copy with its `root`, and the `_groups` of the rest.
+
+    The buckets outweigh all three. They are matched in batches, and deleted once that is done.
+    """
+    spark = texts.sparkSession
+    bucket_tables = scratch_location(spark, "buckets")
+    with scratch_in(bucket_tables):
+        sketched = with_derived(texts, "text", _SKETCH, hasher.sketch).drop("text")
+        sketches = materialize(sketched, "sketches")
+        linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
+        originals, (n_members,) = materialize_measuring(
+            linkable.groupBy(*_DIGEST, "n_shingles").agg(
+                F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")
+            ),
+            "originals",
+            "sum(size(buckets))",
+        )
+    sizes = materialize(sketches.select("doc_id", "n_shingles"), "sizes")
+    lowest = originals.selectExpr(*_DIGEST, "doc_id AS root")
+    copies = skew_join(linkable.select(*_DIGEST, "doc_id"), lowest, _DIGEST)
+    copies = materialize(copies.where("doc_id != root").select("doc_id", "root"), "copies")
+    grouped = in_batches(spark, "bucket", 2 * n_members, partial(_groups, originals))
+    groups = materialize(grouped.distinct(), "groups")
+    bucket_tables.discard()
+    return sizes, copies, groups
 
 
-def _groups(originals: DataFrame) -> DataFrame:
-    """Each document with the `pivot` of every bucket that it shares with another."""
+def _groups(originals: DataFrame, in_batch: Column) -> DataFrame:
+    """Each document with the `pivot` of every bucket `in_batch` that it shares with another."""
     members = originals.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+    members = members.where(in_batch)
     buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.expr("count(*) AS n"))
     joined = skew_join(members, buckets.where("n > 1"), "bucket")
     return joined.select("pivot", "doc_id", "n_shingles").distinct()
@@ -138,8 +166,8 @@ def _pivot_tiles(groups: DataFrame) -> DataFrame:
     )
 
 
-def _link(tiles: DataFrame, sets: DataFrame, hasher: MinHasher) -> DataFrame:
-    gathered = spread(skew_join(tiles, sets, "doc_id"), "pivot", "tile").groupBy("pivot", "tile")
+def _link(tiled_sets: DataFrame, hasher: MinHasher) -> DataFrame:
+    gathered = spread(tiled_sets, "pivot", "tile").groupBy("pivot", "tile")
     return gathered.applyInArrow(lambda tile: hasher.link_tile(tile), "node bigint, root bigint")
 
 

@@ -2,7 +2,8 @@
 
 Only a document longer than a sequence is cut. The histogram of piece lengths, which has at most one
 row for each possible length, is solved as a cutting-stock problem; pieces are then ranked by
-length, and each rank has its place in one of the chosen patterns.
+length, and each rank has its place in one of the chosen patterns. The places are sent to the stored
+pieces, whose ids are not shuffled for it.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from tastemesh.llm.batches import (
 )
 from tastemesh.llm.cutting_stock import PackingPlan
 from tastemesh.llm.tokenization import ID_TYPE, Encoder
+from tastemesh.operators.anchoring import AnchoredTable
 from tastemesh.operators.ordering import with_position
-from tastemesh.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 4096
 
@@ -55,26 +56,24 @@ def place(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     `length` that is null or not from 1 to `capacity` is an error.
     """
     whole = F.struct("*").alias("piece")
-    numbered = pieces.drop("sequence_id", "offset").select(
-        whole, "length", "doc_id", "start", F.monotonically_increasing_id().alias("piece_no")
-    )
-    stored = materialize(numbered, "pieces")
-    histogram = dict(stored.groupBy("length").count().take(capacity + 1))
+    keyed = pieces.drop("sequence_id", "offset").select(whole, "length", "doc_id", "start")
+    stored = AnchoredTable(keyed, "pieces")
+    histogram = dict(stored.rows.groupBy("length").count().take(capacity + 1))
     if not all(length and 0 < length <= capacity for length in histogram):
         raise ValueError(f"every piece must have a length from 1 to {capacity}")
     plan = PackingPlan(histogram, capacity)
 
-    order = ["length", "doc_id", "start", "piece_no"]
+    order = ["length", "doc_id", "start", "row_no"]
     assigned = with_derived(
-        with_position(stored.select(order), order),
+        with_position(stored.rows.select(order), order),
         "position",
         "sequence_id bigint",
         lambda positions: [plan.sequence_of(positions.to_numpy())],
     )
     longest_first = Window.partitionBy("sequence_id").orderBy(F.desc("position"))
     offset = F.sum("length").over(longest_first) - F.col("length")
-    places = assigned.select("piece_no", "sequence_id", offset.alias("offset"))
-    return stored.join(places, "piece_no").select("piece.*", "sequence_id", "offset")
+    places = assigned.select("row_no", "sequence_id", offset.alias("offset"))
+    return stored.join(places).select("piece.*", "sequence_id", "offset")
 
 
 def sequences(placed: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
